@@ -13,6 +13,14 @@ BROADCAST_ROWS = 2_000_000
 _SHARES = 1000
 
 
+def join_by_row_id(rows: DataFrame, flags: DataFrame, flag_count: int, how: str) -> DataFrame:
+    """Join wide rows to at most ``flag_count`` rows of fixed-width ``flags``. Unique ids cannot be skewed.
+
+    Few flags are broadcast, so that the wide rows stay where they are.
+    """
+    return rows.join(F.broadcast(flags) if flag_count <= BROADCAST_ROWS else flags, "row_id", how)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, and how many parts each needs. At most ``_SHARES`` rows.
 

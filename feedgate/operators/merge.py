@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
 from feedgate.functions import sql
+from feedgate.functions.row_rules import RowRules
+from feedgate.operators import joins
 from feedgate.operators.dedup import first_row_ids
-from feedgate.operators.joins import BROADCAST_ROWS
+from feedgate.operators.validation import typed_cells, typed_column
 
 
 def narrow_to_candidates(stored_keys: DataFrame, keys: DataFrame, key: Sequence[str], key_rows: int) -> DataFrame:
@@ -20,7 +22,7 @@ def narrow_to_candidates(stored_keys: DataFrame, keys: DataFrame, key: Sequence[
 
     The hashes of the delivered keys are broadcast, and the scan passes on only the stored keys that share one.
     """
-    if key_rows > BROADCAST_ROWS:
+    if key_rows > joins.BROADCAST_ROWS:
         return stored_keys
     hashes = keys.select(F.xxhash64(*key).alias("_delivered_hash"))
     return stored_keys.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_delivered_hash"), "left_semi")
@@ -52,24 +54,27 @@ def verdicts(keys: DataFrame, key: Sequence[str], holders: DataFrame | None, ups
     return known.selectExpr("* EXCEPT (last_batch)", f"{wins} AS wins")
 
 
-def changed_cells(incoming: DataFrame, stored: DataFrame, contract: FeedContract) -> DataFrame:
-    """The cells in which typed rows with a ``row_id`` differ from the stored rows of the same key.
+def changed_cells(records: DataFrame, stored: DataFrame, contract: FeedContract) -> DataFrame:
+    """The cells of ``stored`` that an upsert of ``records`` would alter, with the ``row_id`` that does it.
 
     ``change_kind`` is ``filled``, ``cleared`` or ``changed``. Null equals null and NaN equals NaN.
     """
-    compared = [target for target in contract.targets if target not in contract.key]
+    key = [sql.name(target) for target in contract.key]
+    valid = records.where(RowRules(contract).is_valid).selectExpr(
+        *(typed_column(contract, column) for column in ["row_id", "process_date", *contract.key]),
+        f"{sql.array(map(sql.name, contract.targets))} AS cells",
+    )
+    # Spark applies a limit of one per key before the shuffle too, so a hot key sends one row per task.
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("process_date"), "row_id"))
+    winners = valid.withColumn("_rank", rank).where("_rank = 1")
 
-    def change_kind(target: str) -> str:
-        old, new = f"old.{sql.name(target)}", f"new.{sql.name(target)}"
-        return (
-            f"CASE WHEN {old} <=> {new} THEN NULL WHEN {old} IS NULL THEN 'filled'"
-            f" WHEN {new} IS NULL THEN 'cleared' ELSE 'changed' END"
-        )
+    def change_kind(old: str, new: str) -> str:
+        return f"IF({old} <=> {new}, NULL, IF({old} IS NULL, 'filled', IF({new} IS NULL, 'cleared', 'changed')))"
 
-    key = [sql.name(target) for target in contract.key]
-    pairs = incoming.alias("new").join(stored.alias("old"), contract.key)
-    kinds = pairs.selectExpr(*key, "row_id", f"{sql.array(map(change_kind, compared))} AS _kinds")
-    changes = kinds.selectExpr(*key, "row_id", "posexplode(_kinds) AS (_index, change_kind)")
+    compared = {target: value for target, value in typed_cells(contract).items() if target not in contract.key}
+    kinds = sql.array(change_kind(sql.name(target), value) for target, value in compared.items())
+    pairs = winners.join(stored, contract.key).selectExpr(*key, "row_id", f"{kinds} AS _kinds")
+    changes = pairs.selectExpr(*key, "row_id", "posexplode_outer(_kinds) AS (_index, change_kind)")
     return changes.where("change_kind IS NOT NULL").selectExpr(
         *key, f"{sql.text_array(compared)}[_index] AS column_name", "change_kind", "row_id"
     )

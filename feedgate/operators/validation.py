@@ -29,7 +29,9 @@ IS_VALID = "failed_reason = ''"
 def typed_column(contract: FeedContract, column: str) -> str:
     """A select item for ``column`` of a valid record: typed if it is a cell, else as it is."""
     name = sql.name(column)
-    return f"{contract[column].type.value(name)} AS {name}" if column in contract.targets else name
+    value = contract[column].type.value(name) if column in contract.targets else name
+    # Each needless alias of a validated column doubles the constraints that the optimizer keeps track of.
+    return name if value == name else f"{value} AS {name}"
 
 
 def typed_cells(contract: FeedContract) -> dict[str, str]:

@@ -15,7 +15,7 @@ from feedgate.operators import joins, merge
 from feedgate.operators.keys import RowKey
 from feedgate.operators.quarantine import pack_rejects
 from feedgate.operators.validation import IS_VALID, table_rows
-from feedgate.runtime import concurrently, holding
+from feedgate.runtime import computed, concurrently, holding
 from feedgate.sources.ledger import BatchReport
 from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse
 
@@ -59,7 +59,7 @@ def stage_split(
     commit: Commit, checked: DataFrame, contract: FeedContract, loaded_at: int, carry: Sequence[str] = ()
 ) -> None:
     """Append each held checked row to the table or to the quarantine, by validity alone."""
-    warehouse = commit.warehouse
+    warehouse, checked = commit.warehouse, computed(checked)
     valid = table_rows(checked.where(IS_VALID), contract, loaded_at, carry)
     invalid = pack_rejects(checked.where(f"NOT {IS_VALID}"), contract, loaded_at, carry=carry)
     concurrently(
@@ -108,12 +108,11 @@ class _Merge:
             verdicts = hold(verdicts)
             kept = _count_per_batch(verdicts, "is_known")
 
-            # Row ids are unique, so this join cannot be skewed. Where it has to shuffle, it does so once.
             flags = verdicts.select("row_id", "is_known", "wins")
-            if valid_count <= joins.BROADCAST_ROWS:
-                judged = checked.join(F.broadcast(flags), "row_id", "left")
-            else:
-                judged = hold(checked.join(flags.hint("shuffle_hash"), "row_id", "left"))
+            judged = joins.join_by_row_id(checked.drop("position"), flags, valid_count, "left")
+            if valid_count > joins.BROADCAST_ROWS:
+                # One shuffle of the wide rows then serves both outputs.
+                judged = computed(hold(judged))
             writes = [lambda: self._write_rejects(judged)]
             if kept:
                 writes.append(lambda: self._write_winners(judged, verdicts, last_batch=max(kept)))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
@@ -14,7 +14,7 @@ from feedgate.operators.quarantine import pack_rejects
 from feedgate.operators.validation import check_records, typed_column
 from feedgate.plans.load import stage_merge
 from feedgate.queries.workspace import Workspace
-from feedgate.runtime import checkpoint, holding
+from feedgate.runtime import checkpoint, computed, holding
 from feedgate.sources.snapshot import DEFECT_KEY, DEFECTS, INSPECTIONS, REPAIRS, Snapshot
 from feedgate.sources.warehouse import QUARANTINE
 
@@ -35,7 +35,9 @@ def dedup_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return dedup.conflicts(valid, ["process_date", *contract.key])
 
 
-def _quarantine(workspace: Workspace, rejected: DataFrame, contract: FeedContract, reason: str) -> None:
+def _quarantine(workspace: Workspace, contract: FeedContract, checked: DataFrame, ids: DataFrame, reason: str) -> None:
+    """Write the checked rows whose ``row_id`` is in ``ids`` to the quarantine."""
+    rejected = joins.join_by_row_id(checked, ids.select("row_id"), ids.count(), "left_semi")
     rejects = pack_rejects(rejected, contract, workspace.options.loaded_at, sql.literal(reason))
     with workspace.warehouse.commit() as commit:
         commit.write(workspace.warehouse.table(QUARANTINE), rejects)
@@ -47,10 +49,10 @@ def dedup_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     contract = workspace.snapshot.contracts[DEFECTS]
     key = RowKey(contract)
     with holding() as hold:
-        checked = hold(check_records(workspace.snapshot.records(DEFECTS), contract))
-        repeats = dedup.repeats(key.of_checked(checked), key.names)
+        checked = hold(check_records(workspace.snapshot.spread_records(DEFECTS), contract))
+        repeats = dedup.repeats(key.of_checked(computed(checked)), key.names)
         repeats = checkpoint(repeats.selectExpr("row_id", "kept_row_id", f"{lineage.MONTH} AS process_month"))
-        _quarantine(workspace, checked.join(repeats, "row_id", "left_semi"), contract, reasons.REPEAT_IN_BATCH)
+        _quarantine(workspace, contract, checked, repeats, reasons.REPEAT_IN_BATCH)
     return repeats.withColumn("failed_reason", F.lit(reasons.REPEAT_IN_BATCH))
 
 
@@ -83,10 +85,10 @@ def merge_insert_only_rejects(spark: SparkSession, snapshot_dir: str) -> DataFra
     key = RowKey(contract)
     holders = key.of_stored(workspace.snapshot.stored(REPAIRS)).distinct()
     with holding() as hold:
-        checked = hold(check_records(workspace.snapshot.records(REPAIRS), contract))
+        checked = hold(check_records(workspace.snapshot.spread_records(REPAIRS), contract))
         verdicts = merge.verdicts(key.of_checked(checked), key.names, holders, upsert=False)
         turned_away = checkpoint(verdicts.where("is_known"))
-        _quarantine(workspace, checked.join(turned_away, "row_id", "left_semi"), contract, reasons.ALREADY_STORED)
+        _quarantine(workspace, contract, checked, turned_away, reasons.ALREADY_STORED)
     return turned_away.selectExpr(
         "process_date",
         *(f"{name} AS {target}" for name, target in zip(key.names, contract.key)),
@@ -99,7 +101,7 @@ def merge_all_batches(workspace: Workspace, feed: str) -> DataFrame:
     """Merge all the feed's records into its table, leaving untouched rows in their month, and read it back."""
     contract = workspace.snapshot.contracts[feed]
     with workspace.warehouse.commit() as commit, holding() as hold:
-        checked = hold(check_records(workspace.snapshot.records(feed), contract))
+        checked = hold(check_records(workspace.snapshot.spread_records(feed), contract))
         stage_merge(commit, checked, contract, replace(workspace.options, restamp=False))
     return workspace.table(feed)
 
@@ -122,9 +124,4 @@ def merge_upsert_keep_months(spark: SparkSession, snapshot_dir: str) -> DataFram
 def upsert_changed_cells(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The cells of stored defect rows that an upsert of all batches would fill, clear or change."""
     snapshot = Snapshot(spark, snapshot_dir)
-    contract = snapshot.contracts[DEFECTS]
-    valid = snapshot.valid_rows(DEFECTS, "row_id", "process_date", *contract.targets)
-    # Spark applies a limit of one per key before the shuffle too, so a hot key sends one row per task.
-    rank = F.row_number().over(Window.partitionBy(*contract.key).orderBy(F.desc("process_date"), "row_id"))
-    winners = valid.withColumn("_rank", rank).where("_rank = 1")
-    return merge.changed_cells(winners, snapshot.stored(DEFECTS), contract)
+    return merge.changed_cells(snapshot.records(DEFECTS), snapshot.stored(DEFECTS), snapshot.contracts[DEFECTS])

@@ -17,7 +17,7 @@ from feedgate.sources.snapshot import DEFECT_KEY, DEFECTS, INSPECTIONS, RECORD_T
 def column_profile(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Per month and column of the defect feed: nulls, unfit cells, the longest text and the numeric range."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return profiling.monthly_profile(snapshot.records(DEFECTS), snapshot.contracts[DEFECTS])
+    return profiling.monthly_profile(snapshot.spread_records(DEFECTS), snapshot.contracts[DEFECTS])
 
 
 def top_bad_values(spark: SparkSession, snapshot_dir: str, top: int = 3) -> DataFrame:
@@ -39,7 +39,7 @@ def suggest_column_types(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def approx_distinct_cells(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The estimated number of distinct texts in each defect column, to spot key candidates and constants."""
-    cells = Snapshot(spark, snapshot_dir).records(DEFECTS).drop("row_id", "process_date", "file_name")
+    cells = Snapshot(spark, snapshot_dir).spread_records(DEFECTS).drop("row_id", "process_date", "file_name")
     return profiling.estimate_distinct(cells, cells.columns)
 
 

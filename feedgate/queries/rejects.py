@@ -23,7 +23,7 @@ def quarantine_payload(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     key = RowKey(contract)
     reason = f"IF({IS_VALID}, {sql.literal(reasons.REPEAT_IN_BATCH)}, failed_reason)"
     with workspace.warehouse.commit() as commit, holding() as hold:
-        checked = hold(check_records(workspace.snapshot.records(LOCATIONS), contract))
+        checked = hold(check_records(workspace.snapshot.spread_records(LOCATIONS), contract))
         rejected = checked.join(first_row_ids(key.of_checked(checked), key.names), "row_id", "left_anti")
         rejects = quarantine.pack_rejects(rejected, contract, workspace.options.loaded_at, reason)
         commit.write(workspace.warehouse.table(QUARANTINE), rejects)

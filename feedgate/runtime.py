@@ -64,6 +64,12 @@ def holding() -> Iterator[Hold]:
         yield hold
 
 
+def computed(held: DataFrame) -> DataFrame:
+    """Fill a held DataFrame now. Readers that start together would each compute it, on different executors."""
+    held.select().write.format("noop").mode("append").save()
+    return held
+
+
 def in_callers_context(spark: SparkSession, task: Callable[..., Result]) -> Callable[..., Result]:
     """Wrap ``task`` so that, on another thread, its jobs keep the caller's job group, tags and pool."""
     return inheritable_thread_target(spark)(task)

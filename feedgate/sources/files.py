@@ -58,6 +58,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def find(self, folder: str, pattern: str) -> Iterator[FileInfo]:
         """The files under ``folder`` that match the glob ``pattern``."""
         system, located = self._locate(f"{escape_glob(folder)}/{pattern}")

@@ -21,6 +21,7 @@ from feedgate.contracts import Contracts, FeedContract
 from feedgate.functions import lineage
 from feedgate.operators.validation import valid_rows
 from feedgate.runtime import concurrently
+from feedgate.sources.files import Files
 
 DEFECTS = "exception"
 REPAIRS = "remedialAction"
@@ -41,19 +42,24 @@ STORED_TABLES = {DEFECTS: "stored_exceptions", REPAIRS: "stored_actions"}
 
 DEFECT_KEY = ["defect_car_id", "status_change", "status_change_time"]
 
+# Parquet's default row group, the size below which Spark never splits a file, and the least worth a task.
+_ROW_GROUP_BYTES, _LEAST_SPLIT_BYTES, _LEAST_TASK_BYTES = 128 << 20, 4 << 20, 256 << 10
+
 
 class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self._path(name))
 
     @property
     def contract_entries(self) -> DataFrame:
-        reader = self.spark.read.schema("entry_no BIGINT, entry_json STRING")
-        return reader.parquet(f"{self.folder}/feed_contracts.parquet")
+        return self.spark.read.schema("entry_no BIGINT, entry_json STRING").parquet(self._path("feed_contracts"))
 
     @cached_property
     def contracts(self) -> Contracts:
@@ -63,6 +69,21 @@ class Snapshot:
     def records(self, feed: str) -> DataFrame:
         return self.table(RECORD_TABLES[feed])
 
+    def spread_records(self, feed: str) -> DataFrame:
+        """The records, for work that costs much more than reading them.
+
+        A table small enough to be a single row group is read by one task while the other cores idle, so it is
+        dealt out first. Any larger table is left as it is.
+        """
+        records = self.records(feed)
+        size = Files(self.spark).size(self._path(RECORD_TABLES[feed]))
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+        if tasks < 2 or size > _ROW_GROUP_BYTES:
+            return records
+        if size > _LEAST_SPLIT_BYTES and records.select(F.spark_partition_id()).distinct().count() > tasks / 2:
+            return records
+        return records.repartition(tasks, "row_id")
+
     def valid_rows(self, feed: str, *columns: str) -> DataFrame:
         """The given columns of the feed's valid records, with cells typed."""
         return valid_rows(self.records(feed), self.contracts[feed], *columns)

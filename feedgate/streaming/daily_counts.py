@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedgate.runtime import Hold, concurrently
+from feedgate.runtime import Hold, computed, concurrently
 from feedgate.sources.warehouse import Commit, Warehouse
 from feedgate.streaming.increments import commit_each_increment
 
@@ -48,7 +48,7 @@ class DailyCounts:
         seen_keys = self.warehouse.table(f"{self.name}_keys")
         seen = seen_keys.read(self.events.schema).where(F.col("process_month").isin(months))
         marked = copies.join(seen.select(*key, F.lit(0).alias("key_count")), key, "left")
-        marked = hold(marked.fillna({"key_count": 1}))
+        marked = computed(hold(marked.fillna({"key_count": 1})))
         concurrently(
             self.warehouse.spark,
             lambda: commit.write(seen_keys, marked.where("key_count = 1").select(*key, "process_month")),
