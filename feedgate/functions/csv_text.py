@@ -17,11 +17,10 @@ def has_content(line: str) -> str:
 
 def raw_cells(line: str) -> str:
     """The line cut at the commas outside quoted cells. A quote counts only where it starts a cell."""
-    comma_and_cell = sql.literal(f',((?:{_QUOTED})?+[^,]*+)')
-    return (
-        f"IF(contains({line}, '\"'), regexp_extract_all(concat(',', {line}), {comma_and_cell}, 1),"
-        f" split({line}, ',', -1))"
-    )
+    led_by_comma = f"concat(',', {line})"
+    has_quoted_comma = sql.all_of([f"contains({line}, '\"')", sql.matches(led_by_comma, ',"(?:[^",]++|"")*+,')])
+    comma_and_cell = sql.literal(f",((?:{_QUOTED})?+[^,]*+)")
+    return f"IF({has_quoted_comma}, regexp_extract_all({led_by_comma}, {comma_and_cell}, 1), split({line}, ',', -1))"
 
 
 def cells(line: str) -> str:

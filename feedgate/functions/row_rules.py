@@ -1,19 +1,24 @@
 """A feed's contract as SQL over one row: is the row valid, and if not, why.
 
-One ``CASE`` branch per column would generate a method too large for the JVM to compile, which then runs
-interpreted. The expressions here have two steps instead, and their code does not grow with the width:
+One ``CASE`` branch per column would generate a method too large for the JVM to compile, and would start a
+regular expression for every cell. The columns are taken in small groups instead, in two steps:
 
-1. The cells are joined and matched once against their usual spellings. That clears most rows.
-2. The other rows go cell by cell through the full rules, each distinct rule being stated once.
+1. A group's cells are joined and matched once against their usual spellings. That clears nearly all groups.
+2. Any other group goes cell by cell through the full rules.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import batched
+from typing import NamedTuple
 
 from feedgate.contracts import ColumnSpec, FeedContract
 from feedgate.functions import reasons, sql
 from feedgate.functions.cell_types import STRING, CellType
 
+_GROUP_SIZE = 16
+_NO_FAILURES = "CAST(array() AS ARRAY<STRUCT<index: INT, cell: STRING, reason: STRING>>)"
+
 
 def by_type(columns: Sequence[ColumnSpec], index: str, expression: Callable[[CellType], str]) -> str:
     """Apply ``expression`` for the type of ``columns[index]``, where ``index`` is known only at run time."""
@@ -24,6 +29,12 @@ def by_type(columns: Sequence[ColumnSpec], index: str, expression: Callable[[Cel
     return f"CASE {branches} END" if branches else "NULL"
 
 
+class _Check(NamedTuple):
+    index: int
+    column: ColumnSpec
+    cell: str
+
+
 class RowRules:
     """The checks of ``contract`` on a row whose cells, in declared order, are the expressions ``cells``.
 
@@ -33,53 +44,55 @@ class RowRules:
     def __init__(self, contract: FeedContract, cells: Sequence[str] | None = None):
         cells = cells or [sql.name(target) for target in contract.targets]
         # Other string cells cannot fail. Leaving them out lets a columnar scan skip them.
-        self._cells = {
-            column: cell for column, cell in zip(contract.columns, cells) if column.is_key or column.type is not STRING
-        }
-        self.checked_columns = list(self._cells)
-
-    @property
-    def checked_cells(self) -> str:
-        """An array of the cells of ``checked_columns``."""
-        return sql.array(self._cells.values())
+        self._checks = [
+            _Check(index, column, cell)
+            for index, (column, cell) in enumerate(zip(contract.columns, cells, strict=True))
+            if column.is_key or column.type is not STRING
+        ]
 
     @property
-    def is_plain(self) -> str:
-        """Whether the key is complete and every cell is spelled the usual way, which implies a valid row."""
-        typed = {cell: column.type for column, cell in self._cells.items() if column.type is not STRING}
-        conditions = [f"{cell} IS NOT NULL" for column, cell in self._cells.items() if column.is_key]
-        if typed:
-            filled = ", ".join(f"coalesce({cell}, {sql.literal(kind.sample)})" for cell, kind in typed.items())
-            spellings = r"\n".join(kind.plain for kind in typed.values())
-            conditions.append(sql.matches(rf"concat_ws('\n', {filled})", rf"^{spellings}\z"))
-        return sql.all_of(conditions)
-
-    @property
-    def cell_reasons(self) -> str:
-        """An array with the reason each of ``checked_columns`` fails for, or null where it passes.
-
-        The array itself may be null for a valid row.
-        """
-        columns = self.checked_columns
-        is_key = sql.array(str(column.is_key) for column in columns) + "[i]"
-        header = sql.text_array(column.header for column in columns) + "[i]"
-        null_key = f"IF({is_key}, {reasons.write(reasons.NULL_KEY, header=header)}, NULL)"
-        unfit = by_type(columns, "i", lambda kind: f"IF({kind.fits('cell')}, NULL, {kind.reason(header, 'cell')})")
-        each_cell = f"transform({self.checked_cells}, (cell, i) -> IF(cell IS NULL, {null_key}, {unfit}))"
-        return f"IF({self.is_plain}, NULL, {each_cell})"
+    def failures(self) -> str:
+        """An array of the failing cells in declared order, each with its column's ``index`` and its ``reason``."""
+        groups = (
+            f"IF({_is_plain(group)}, {_NO_FAILURES}, {_failures(group)})"
+            for group in batched(self._checks, _GROUP_SIZE)
+        )
+        return f"concat({', '.join(groups) or _NO_FAILURES})"
 
     @property
     def first_reason(self) -> str:
         """The reason of the first failing column in declared order; empty, never null, for a valid row."""
-        return f"coalesce(get(array_compact({self.cell_reasons}), 0), '')"
+        return f"coalesce(get({self.failures}, 0).reason, '')"
 
     @property
     def is_valid(self) -> str:
-        return f"({self.first_reason} = '')"
+        return f"(size({self.failures}) = 0)"
 
     @property
     def has_key(self) -> str:
         """Whether all key cells are present and fit, whatever the other cells hold."""
         return sql.all_of(
-            f"{cell} IS NOT NULL AND {column.type.fits(cell)}" for column, cell in self._cells.items() if column.is_key
+            f"{cell} IS NOT NULL AND {column.type.fits(cell)}" for _, column, cell in self._checks if column.is_key
         )
+
+
+def _is_plain(checks: Sequence[_Check]) -> str:
+    """Whether no key cell is null and every cell is spelled the usual way, which implies that all pass."""
+    conditions = [f"{cell} IS NOT NULL" for _, column, cell in checks if column.is_key]
+    if typed := {cell: column.type for _, column, cell in checks if column.type is not STRING}:
+        filled = ", ".join(f"coalesce({cell}, {sql.literal(kind.sample)})" for cell, kind in typed.items())
+        spellings = r"\n".join(kind.plain for kind in typed.values())
+        conditions.append(sql.matches(rf"concat_ws('\n', {filled})", rf"^{spellings}\z"))
+    return sql.all_of(conditions)
+
+
+def _failures(checks: Sequence[_Check]) -> str:
+    indexes, columns, cells = zip(*checks)
+    index = f"{sql.array(map(str, indexes))}[i]"
+    is_key = f"{sql.array(str(column.is_key) for column in columns)}[i]"
+    header = f"{sql.text_array(column.header for column in columns)}[i]"
+    fails = f"IF(cell IS NULL, {is_key}, NOT {by_type(columns, 'i', lambda kind: kind.fits('cell'))})"
+    unfit = by_type(columns, "i", lambda kind: kind.reason(header, "cell"))
+    reason = f"IF(cell IS NULL, {reasons.write(reasons.NULL_KEY, header=header)}, {unfit})"
+    failure = f"named_struct('index', {index}, 'cell', cell, 'reason', {reason})"
+    return f"array_compact(transform({sql.array(cells)}, (cell, i) -> IF({fails}, {failure}, NULL)))"

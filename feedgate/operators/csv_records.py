@@ -62,7 +62,7 @@ def _layouts(headers: DataFrame, contract: FeedContract) -> DataFrame:
     )"""
     places = f"transform({declared}, name -> int(array_position(header_names, name)) - 1)"
     # The names become map keys, and an undeclared header can come out as another column's target name.
-    unique = "transform(names, (name, place) -> IF(array_position(names, name) > place, name, concat(name, ' ', place)))"
+    unique = "transform(names, (name, at) -> IF(array_position(names, name) > at, name, concat(name, ' ', at)))"
     return headers.selectExpr(
         "source_file",
         "header_line_no",
@@ -90,14 +90,17 @@ def check_records(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataF
     on it: Spark would push the filter down and split the line anew for every cell that it mentions.
     """
     rules = RowRules(contract, [f"get(declared_cells, {index})" for index in range(len(contract.columns))])
-    indexes = sql.array(str(contract.columns.index(column)) for column in rules.checked_columns)
-    place = "coalesce(places[declared_index], declared_index)"
-    first_bad_cell = f"""array_min(zip_with({rules.cell_reasons}, {indexes}, (reason, declared_index) -> IF(
-        reason IS NOT NULL AND {place} >= 0, named_struct('place', {place}, 'reason', reason), NULL
+    place = "coalesce(places[failure.index], failure.index)"
+    first_bad_cell = f"""array_min(transform(failures, failure -> IF(
+        {place} < 0, NULL, named_struct('place', {place}, 'reason', failure.reason)
     )))"""
+    first_fault = f"IF(size(failures) = 0, header_fault, least(header_fault, {first_bad_cell}))"
     as_delivered = "transform(cell_names, (name, place) -> get(file_cells, place))"
-    return read_records(lines, contract, hold).selectExpr(
-        "* EXCEPT (header_line_no, places, header_fault, file_cells, declared_cells)",
-        f"coalesce(least(header_fault, {first_bad_cell}).reason, '') AS failed_reason",
+    judged = read_records(lines, contract, hold).selectExpr(
+        "* EXCEPT (header_line_no, file_cells, declared_cells)",
+        f"{rules.failures} AS failures",
         f"coalesce({as_delivered}, declared_cells) AS cells",
     )
+    return judged.selectExpr(
+        "* EXCEPT (places, header_fault, failures)", f"coalesce({first_fault}.reason, '') AS failed_reason"
+    )

@@ -1,10 +1,16 @@
-"""Many-to-one joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins that leave wide rows where they are if they can, and stay balanced when one key holds most rows.
+
+Nothing here is broadcast without a count, a measurement or a fixed bound, and each join has a way beyond it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.functions import sql
+from feedgate.runtime import Hold, checkpoint, computed
+
 # The most that is broadcast on request: bytes of any rows, or rows of a few fixed-width columns.
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROWS = 2_000_000
@@ -13,21 +19,58 @@ BROADCAST_ROWS = 2_000_000
 _SHARES = 1000
 
 
-def join_by_row_id(rows: DataFrame, flags: DataFrame, flag_count: int, how: str) -> DataFrame:
-    """Join wide rows to at most ``flag_count`` rows of fixed-width ``flags``. Unique ids cannot be skewed.
+def is_small(held: DataFrame) -> bool:
+    """Measure whether a held DataFrame may be broadcast."""
+    return held.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def flag_rows(rows: DataFrame, flags: DataFrame, at_most: int, hold: Hold) -> DataFrame:
+    """Add the boolean columns of ``flags`` to wide ``rows`` by ``row_id``; false for a row that is not listed.
+
+    ``flags`` has ``at_most`` rows. If those are too many to broadcast, the flags of 64 neighbouring ids are
+    packed into one word. Only if the words are still too many are the wide rows shuffled, once, and then held.
+    Ids are unique, so that shuffle cannot be skewed.
+    """
+    names = [name for name in flags.columns if name != "row_id"]
+    own_columns = [sql.name(column) for column in rows.columns]
+    if at_most <= BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(flags), "row_id", "left")
+        return joined.selectExpr(*own_columns, *(f"{name} IS TRUE AS {name}" for name in names))
+
+    word, bit = F.expr("shiftright(row_id, 6) AS _word"), "shiftleft(1L, int(row_id & 63))"
+    words = hold(flags.groupBy(word).agg(*(F.expr(f"bit_or(IF({name}, {bit}, 0L)) AS {name}") for name in names)))
+    are_few = words.count() <= BROADCAST_ROWS
+    joined = rows.select("*", word).join(F.broadcast(words) if are_few else words, "_word", "left")
+    flagged = joined.selectExpr(*own_columns, *(f"({name} & {bit} != 0) IS TRUE AS {name}" for name in names))
+    return flagged if are_few else computed(hold(flagged))
+
+
+def pick_rows(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """The wide ``rows`` whose ``row_id`` is among ``ids``, which has ``at_most`` rows."""
+    ids = ids.select("row_id")
+    return rows.join(F.broadcast(ids) if at_most <= BROADCAST_ROWS else ids, "row_id", "left_semi")
 
-    Few flags are broadcast, so that the wide rows stay where they are.
+
+def narrow_to_candidates(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
+    """Spare a large table most of a shuffle by dropping rows that cannot join ``wanted``, of ``at_most`` rows.
+
+    The hashes of the wanted keys are broadcast, and the scan passes on only the rows that share one.
     """
-    return rows.join(F.broadcast(flags) if flag_count <= BROADCAST_ROWS else flags, "row_id", how)
+    if at_most > BROADCAST_ROWS:
+        return rows
+    key_hash = F.xxhash64(*map(sql.name, key))
+    hashes = wanted.select(key_hash.alias("_wanted_hash"))
+    return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted_hash"), "left_semi")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, and how many parts each needs. At most ``_SHARES`` rows.
 
-    It takes one pass over the key columns with a sketch of fixed size. A wrong estimate costs balance only.
+    It takes one pass over the key columns, with one sketch of fixed size per core. A wrong estimate costs
+    balance only.
     """
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    sketched = hashes.selectExpr(f"approx_top_k(hash, {_SHARES}, {10 * _SHARES}) AS top", "count(*) AS total")
+    hashes = rows.select(F.xxhash64(*key).alias("hash")).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    sketched = hashes.selectExpr(f"approx_top_k(hash, {_SHARES}, {5 * _SHARES}) AS top", "count(*) AS total")
     frequent = sketched.selectExpr("total", "inline(top)")
     return frequent.selectExpr("item AS _hash", f"int(ceil(count / total * {_SHARES})) AS _parts").where("_parts > 1")
 
@@ -46,7 +89,8 @@ def salted_join(
     Only the ``lookup`` rows of hot keys are copied. ``spread_by`` must vary among the rows of a key, and be
     the same for a row when its task runs again. Pass ``hot`` if ``hot_keys`` has a cheaper source than ``rows``.
     """
-    parts = F.broadcast(hot_keys(rows, key) if hot is None else hot)
+    # Estimates differ from run to run, and both sides must split a key alike.
+    parts = F.broadcast(checkpoint(hot_keys(rows, key) if hot is None else hot))
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.withColumn("_hash", F.xxhash64(*key)).join(parts, "_hash", "left")
@@ -58,9 +102,10 @@ def salted_join(
     return joined.drop("_part")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str) -> DataFrame:
-    """An inner join with a held ``lookup`` that is usually small: broadcast if it measures so, else salted."""
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(key))
-    return salted_join(rows, lookup, key, spread_by=spread_by)
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a held ``lookup`` that is usually small: broadcast if it is, else salted."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, spread_by=spread_by, how=how)

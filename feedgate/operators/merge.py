@@ -11,21 +11,10 @@ from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
 from feedgate.functions import sql
-from feedgate.functions.row_rules import RowRules
 from feedgate.operators import joins
 from feedgate.operators.dedup import first_row_ids
-from feedgate.operators.validation import typed_cells, typed_column
-
-
-def narrow_to_candidates(stored_keys: DataFrame, keys: DataFrame, key: Sequence[str], key_rows: int) -> DataFrame:
-    """Spare a large table the shuffle when few rows are delivered, ``key_rows`` being their exact number.
-
-    The hashes of the delivered keys are broadcast, and the scan passes on only the stored keys that share one.
-    """
-    if key_rows > joins.BROADCAST_ROWS:
-        return stored_keys
-    hashes = keys.select(F.xxhash64(*key).alias("_delivered_hash"))
-    return stored_keys.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_delivered_hash"), "left_semi")
+from feedgate.operators.validation import typed_cells, typed_column, valid_rows
+from feedgate.runtime import checkpoint
 
 
 def verdicts(keys: DataFrame, key: Sequence[str], holders: DataFrame | None, upsert: bool) -> DataFrame:
@@ -60,20 +49,25 @@ def changed_cells(records: DataFrame, stored: DataFrame, contract: FeedContract)
     ``change_kind`` is ``filled``, ``cleared`` or ``changed``. Null equals null and NaN equals NaN.
     """
     key = [sql.name(target) for target in contract.key]
-    valid = records.where(RowRules(contract).is_valid).selectExpr(
-        *(typed_column(contract, column) for column in ["row_id", "process_date", *contract.key]),
-        f"{sql.array(map(sql.name, contract.targets))} AS cells",
-    )
+    delivered = valid_rows(records, contract, "row_id", "process_date", *contract.key)
     # Spark applies a limit of one per key before the shuffle too, so a hot key sends one row per task.
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("process_date"), "row_id"))
-    winners = valid.withColumn("_rank", rank).where("_rank = 1")
+    winners = delivered.withColumn("_rank", rank).where("_rank = 1")
+    # The pairs are settled on key columns alone, so that of the wide rows only those in a pair need move.
+    replacing = checkpoint(winners.join(stored, contract.key, "left_semi"))
+    pair_count = replacing.count()
+    old_rows = joins.narrow_to_candidates(stored, replacing, contract.key, pair_count)
+    new_rows = joins.pick_rows(records, replacing, pair_count).selectExpr(
+        *(typed_column(contract, column) for column in ["row_id", *contract.key]),
+        f"{sql.array(map(sql.name, contract.targets))} AS cells",
+    )
 
     def change_kind(old: str, new: str) -> str:
         return f"IF({old} <=> {new}, NULL, IF({old} IS NULL, 'filled', IF({new} IS NULL, 'cleared', 'changed')))"
 
     compared = {target: value for target, value in typed_cells(contract).items() if target not in contract.key}
     kinds = sql.array(change_kind(sql.name(target), value) for target, value in compared.items())
-    pairs = winners.join(stored, contract.key).selectExpr(*key, "row_id", f"{kinds} AS _kinds")
+    pairs = new_rows.join(old_rows, contract.key).selectExpr(*key, "row_id", f"{kinds} AS _kinds")
     changes = pairs.selectExpr(*key, "row_id", "posexplode_outer(_kinds) AS (_index, change_kind)")
     return changes.where("change_kind IS NOT NULL").selectExpr(
         *key, f"{sql.text_array(compared)}[_index] AS column_name", "change_kind", "row_id"

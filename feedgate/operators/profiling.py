@@ -4,6 +4,8 @@ Rows are unpivoted inside the scan and aggregated by column, so one small plan s
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +16,22 @@ from feedgate.functions.cell_types import BOOLEAN, DOUBLE, INT, LONG, CellType,
 from feedgate.functions.row_rules import by_type
 from feedgate.operators.validation import failing_cells
 
-_TIME_PATTERNS = ("yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "HH:mm:ss", "mm:ss")
-# The types to suggest, the most specific first.
-_CANDIDATES = {kind.label: kind for kind in (BOOLEAN, INT, LONG, DOUBLE)}
-_CANDIDATES |= {pattern: Time("timestamp", pattern) for pattern in _TIME_PATTERNS}
+
+def _patterns(*patterns: str) -> dict[str, CellType]:
+    return {pattern: Time("timestamp", pattern) for pattern in patterns}
+
+
+# The types to suggest, the most specific first. No text fits two families, and within a family a text that
+# fits one type fits all after it.
+_FAMILIES = (
+    {"boolean": BOOLEAN},
+    {"int": INT, "long": LONG, "double": DOUBLE},
+    _patterns("yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"),
+    _patterns("HH:mm:ss", "mm:ss"),
+)
+
+# A task that meets 128 groups of sketches gives up hashing and sorts all its input.
+_SKETCHES_PER_SCAN = 100
 
 
 def unpivot(records: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
@@ -72,15 +86,30 @@ def commonest_unfit_values(records: DataFrame, contract: FeedContract, top: int)
     return ranked.where(F.col("value_rank") <= top)
 
 
+def _most_specific_type(cell: str) -> str:
+    """SQL for the first type that a cell fits. Each family's widest type is tried first, to rule it out."""
+
+    def within(family: dict[str, CellType]) -> str:
+        *narrower, (label, widest) = family.items()
+        result = sql.literal(label)
+        for label, kind in reversed(narrower):
+            result = f"IF({kind.fits(cell)}, {sql.literal(label)}, {result})"
+        return f"WHEN {widest.fits(cell)} THEN {result}"
+
+    return f"CASE {' '.join(map(within, sorted(_FAMILIES, key=len, reverse=True)))} END"
+
+
 def suggest_types(records: DataFrame, columns: Sequence[str], percent: int = 95) -> DataFrame:
     """For each column the most specific type that at least ``percent`` of its filled cells fit."""
-    choices = sql.array(
-        f"named_struct('type', {sql.literal(label)}, 'fitting', count_if({kind.fits('cell_text')}))"
-        for label, kind in _CANDIDATES.items()
-    )
-    counts = unpivot(records, columns).where("cell_text IS NOT NULL").groupBy("_index").agg(
-        F.count("*").alias("filled"), F.expr(choices).alias("choices")
-    )
+
+    def choice(labels: Sequence[str]) -> str:
+        fitting = f"sum(IF(array_contains({sql.text_array(labels)}, type), count, 0))"
+        return f"named_struct('type', {sql.literal(labels[-1])}, 'fitting', {fitting})"
+
+    filled = unpivot(records, columns).where("cell_text IS NOT NULL")
+    by_first_fit = filled.groupBy("_index", F.expr(_most_specific_type("cell_text")).alias("type")).count()
+    choices = sql.array(choice(list(family)[: last + 1]) for family in _FAMILIES for last in range(len(family)))
+    counts = by_first_fit.groupBy("_index").agg(F.sum("count").alias("filled"), F.expr(choices).alias("choices"))
     best = f"get(filter(choices, choice -> choice.fitting * 100 >= filled * {percent}), 0)"
     return _for_every_column(counts, columns).selectExpr("*", f"{best} AS best").selectExpr(
         "column_name",
@@ -92,16 +121,21 @@ def suggest_types(records: DataFrame, columns: Sequence[str], percent: int = 95)
 
 def estimate_distinct(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column its exact ``filled_cells`` and a HyperLogLog ``distinct_estimate`` (standard error 0.8%)."""
-    counts = unpivot(records, columns).where("cell_text IS NOT NULL").groupBy("_index").agg(
-        F.count("*").alias("filled"),
-        # The sketch passes over empty strings, so it is fed hashes.
-        F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(cell_text), 14)) AS estimate"),
-    )
-    return _for_every_column(counts, columns).selectExpr(
-        "column_name",
-        "coalesce(filled, 0) AS filled_cells",
-        "coalesce(least(estimate, filled), 0) AS distinct_estimate",
-    )
+
+    def estimate(scanned: Sequence[str]) -> DataFrame:
+        filled = unpivot(records, scanned).where("cell_text IS NOT NULL")
+        counts = filled.groupBy("_index").agg(
+            F.count("*").alias("filled"),
+            # The sketch passes over empty strings, so it is fed hashes.
+            F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(cell_text), 14)) AS estimate"),
+        )
+        return _for_every_column(counts, scanned).selectExpr(
+            "column_name",
+            "coalesce(filled, 0) AS filled_cells",
+            "coalesce(least(estimate, filled), 0) AS distinct_estimate",
+        )
+
+    return reduce(DataFrame.union, map(estimate, batched(columns, _SKETCHES_PER_SCAN)))
 
 
 def _for_every_column(by_index: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,13 +147,14 @@ def _for_every_column(by_index: DataFrame, columns: Sequence[str]) -> DataFrame:
 def frequent_values(records: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Every text in at least ``share`` of the rows and none in under half that, from one sketch per column.
 
-    A sketch tracks a hundred times more texts than can be that frequent, which keeps its counts within a few
-    percent of ``share`` of the rows. Nothing but the sketches is shuffled.
+    A sketch tracks thirty times more texts than can be that frequent, which keeps its counts within a tenth of
+    ``share`` of the rows. Nothing is shuffled but the sketches, of which each core makes one set.
     """
     top = int(2 / share)
-    sketches = sql.array(f"approx_top_k({sql.name(column)}, {top}, {50 * top})" for column in columns)
+    sketches = sql.array(f"approx_top_k({sql.name(column)}, {top}, {15 * top})" for column in columns)
     return (
-        records.selectExpr("count(*) AS total", f"{sketches} AS tops")
+        records.coalesce(records.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("count(*) AS total", f"{sketches} AS tops")
         .selectExpr("total", "posexplode(tops) AS (_index, top)")
         .selectExpr("total", "_index", "inline(top)")
         .where(f"item IS NOT NULL AND count >= total * {0.75 * share}D")

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from feedgate.contracts import FeedContract
 from feedgate.functions import lineage, reasons, sql
 from feedgate.functions.row_rules import by_type
-from feedgate.operators.joins import salted_join
+from feedgate.operators.joins import lookup_join
 from feedgate.operators.validation import IS_VALID
+from feedgate.runtime import Hold
 
 _HEADER_TYPE = T.StructType(
     [*lineage.HEADER_TYPE, T.StructField("failed_reason", T.StringType()), T.StructField("table_name", T.StringType())]
@@ -60,7 +61,7 @@ def count_by_rule(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def flag_retry_copies(quarantine: DataFrame) -> DataFrame:
+def flag_retry_copies(quarantine: DataFrame, hold: Hold) -> DataFrame:
     """Add ``is_retry_copy`` to a scan of the quarantine: an equal reject was written by an earlier load.
 
     Equal rows of one load were really delivered twice and are not copies. Rejects are compared by a SHA-256
@@ -71,11 +72,11 @@ def flag_retry_copies(quarantine: DataFrame) -> DataFrame:
         ingestion_header.failed_reason, sort_array(map_entries(payload))
     )"""
     loaded_at = F.col("ingestion_header.ingestion_time")
-    rejects = quarantine.selectExpr("*", f"unhex(sha2(to_json({identity}), 256)) AS _digest")
-    loads = rejects.groupBy("_digest").agg(F.min(loaded_at).alias("_first"), F.max(loaded_at).alias("_last"))
-    retried = loads.where("_first < _last").drop("_last")
+    digested = quarantine.selectExpr("*", f"unhex(sha2(to_json({identity}), 256)) AS _digest")
     # Copies differ in nothing but their place in the scan, which a repeated task finds unchanged.
-    numbered = rejects.withColumn("_place", F.monotonically_increasing_id())
-    joined = salted_join(numbered, retried, ["_digest"], spread_by="_place", how="left")
+    rejects = hold(digested.withColumn("_place", F.monotonically_increasing_id()))
+    loads = rejects.groupBy("_digest").agg(F.min(loaded_at).alias("_first"), F.max(loaded_at).alias("_last"))
+    retried = hold(loads.where("_first < _last").drop("_last"))
+    joined = lookup_join(rejects, retried, ["_digest"], spread_by="_place", how="left")
     is_copy = F.coalesce(loaded_at > F.col("_first"), F.lit(False))
     return joined.select(*quarantine.columns, is_copy.alias("is_retry_copy"))

@@ -70,13 +70,13 @@ def table_rows(valid: DataFrame, contract: FeedContract, loaded_at: int, carry:
 
 def failing_cells(records: DataFrame, contract: FeedContract) -> DataFrame:
     """One row per failing cell, numbered within its record so that number 1 is the one a load reports."""
-    rules = RowRules(contract)
-    names = sql.text_array(column.target for column in rules.checked_columns)
-    failing = f"array_compact(transform({rules.cell_reasons}, (reason, at) -> IF(reason IS NULL, NULL, at)))"
-    exploded = records.selectExpr("*", f"posexplode({failing}) AS (_rank, _index)")
-    cell = f"{rules.checked_cells}[_index]"
-    return exploded.selectExpr(
-        "row_id", f"{names}[_index] AS column_name", "_rank + 1 AS failure_no", f"{cell} AS cell_text"
-    ).selectExpr(
-        "* EXCEPT (cell_text)", "IF(cell_text IS NULL, 'null_key', 'type_mismatch') AS failure", "cell_text"
+    judged = records.selectExpr("row_id", f"{RowRules(contract).failures} AS failures")
+    # Unlike a plain explode, the outer one does not make Spark work out the array a second time for a filter.
+    failures = judged.selectExpr("row_id", "posexplode_outer(failures) AS (place, found)")
+    return failures.where("place IS NOT NULL").selectExpr(
+        "row_id",
+        f"{sql.text_array(contract.targets)}[found.index] AS column_name",
+        "place + 1 AS failure_no",
+        "IF(found.cell IS NULL, 'null_key', 'type_mismatch') AS failure",
+        "found.cell AS cell_text",
     )

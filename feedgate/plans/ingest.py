@@ -63,7 +63,8 @@ class Ingestion:
         runs: list[Future] = []
         with ThreadPoolExecutor(self.parallel_feeds) as pool:
             for feed in dict.fromkeys(feeds):
-                runs.append(pool.submit(in_callers_context(self.warehouse.spark, self._run_feed), feed, cutoff, runs[:]))
+                run_feed = in_callers_context(self.warehouse.spark, self._run_feed)
+                runs.append(pool.submit(run_feed, feed, cutoff, earlier_feeds=list(runs)))
         return [report for run in runs for report in run.result()]
 
     def _run_feed(self, feed: str, cutoff: str, earlier_feeds: Sequence[Future]) -> list[BatchReport]:
@@ -109,14 +110,20 @@ class Ingestion:
             if contract.key:
                 with holding() as hold:
                     merged = stage_merge(commit, source.checked_rows(contract, filled, hold), contract, self.options)
-        reports = {batch: BatchReport(feed, batch, outcome, self.options.loaded_at) for batch, outcome in outcomes.items()}
-        return list((reports | {report.process_date: report for report in merged}).values())
+        with_rows = {report.process_date: report for report in merged}
+        return [
+            with_rows.get(batch) or BatchReport(feed, batch, outcome, self.options.loaded_at)
+            for batch, outcome in outcomes.items()
+        ]
 
     def _record(self, commit: Commit, reports: Sequence[BatchReport], marker: str) -> None:
         ledger.record(commit, reports)
         for report in reports:
             _log.info("%s", report)
-            commit.afterwards(self.landing.marker_moves(report.feed, report.process_date, DELIVERED, marker))
+            commit.mark(
+                self.landing.marker_move(report.feed, report.process_date, DELIVERED, marker),
+                making_way=self.landing.outdated_marker_moves(report.feed, report.process_date),
+            )
 
 
 def _await_success(runs: Iterable[Future]) -> None:

@@ -108,11 +108,8 @@ class _Merge:
             verdicts = hold(verdicts)
             kept = _count_per_batch(verdicts, "is_known")
 
-            flags = verdicts.select("row_id", "is_known", "wins")
-            judged = joins.join_by_row_id(checked.drop("position"), flags, valid_count, "left")
-            if valid_count > joins.BROADCAST_ROWS:
-                # One shuffle of the wide rows then serves both outputs.
-                judged = computed(hold(judged))
+            flags = verdicts.selectExpr("row_id", "true AS is_first", "wins")
+            judged = joins.flag_rows(checked.drop("position"), flags, valid_count, hold)
             writes = [lambda: self._write_rejects(judged)]
             if kept:
                 writes.append(lambda: self._write_winners(judged, verdicts, last_batch=max(kept)))
@@ -123,7 +120,7 @@ class _Merge:
         stored, declared = _types_by_name(self.stored_schema), _types_by_name(self.schema)
         if missing := [target for target in self.contract.key if target.lower() not in stored]:
             raise SchemaDrift(f"{self.table.path} lacks the key columns {missing}")
-        if retyped := [name for name, declared_type in declared.items() if stored.get(name, declared_type) != declared_type]:
+        if retyped := [name for name in declared if name in stored and stored[name] != declared[name]]:
             raise SchemaDrift(f"{self.table.path} holds {retyped} under other types than are declared")
 
     def _holders(self, keys: DataFrame, key_rows: int) -> DataFrame:
@@ -134,7 +131,7 @@ class _Merge:
             f"{'_metadata.file_path' if self.contract.upsert else 'string(NULL)'} AS file",
             f"{'process_date' if self.options.keep_batch_key else 'string(NULL)'} AS batch",
         )
-        candidates = merge.narrow_to_candidates(stored_keys, keys, self.key.names, key_rows)
+        candidates = joins.narrow_to_candidates(stored_keys, keys, self.key.names, key_rows)
         return candidates.groupBy(*self.key.names).agg(
             F.collect_set("file").alias("held_in"), F.max("batch").alias("held_batch")
         )
@@ -142,11 +139,11 @@ class _Merge:
     def _write_rejects(self, judged: DataFrame) -> None:
         reason = f"""CASE
             WHEN NOT {IS_VALID} THEN failed_reason
-            WHEN wins IS NULL THEN {sql.literal(reasons.REPEAT_IN_BATCH)}
+            WHEN NOT is_first THEN {sql.literal(reasons.REPEAT_IN_BATCH)}
             ELSE {sql.literal(reasons.ALREADY_STORED)}
         END"""
         # A row that loses an upsert is replaced, which is not a rejection.
-        rejected = judged.where("wins IS NULL" if self.contract.upsert else "wins IS NOT TRUE")
+        rejected = judged.where("NOT is_first" if self.contract.upsert else "NOT wins")
         rejects = pack_rejects(rejected, self.contract, self.options.loaded_at, reason)
         self.commit.write(self.commit.warehouse.table(QUARANTINE), rejects)
 
@@ -176,6 +173,8 @@ class _Merge:
         dropped = [column for column in self.stored_schema if column.name.lower() not in declared]
         stored = self.table.read(T.StructType([*self.schema, *dropped]), only=outdated)
         replaced = verdicts.where("wins AND is_stored").select(*self.key.names)
+        if joins.is_small(replaced):
+            replaced = F.broadcast(replaced)
         return self.key.of_stored(stored, "*").join(replaced, self.key.names, "left_anti").drop(*self.key.names)
 
     def _report(self, batch: str, raw: int, valid: int, kept: int, known: int) -> BatchReport:

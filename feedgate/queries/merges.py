@@ -6,15 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.contracts import FeedContract
 from feedgate.functions import lineage, reasons, sql
 from feedgate.operators import dedup, joins, keys, merge
-from feedgate.operators.keys import RowKey
 from feedgate.operators.quarantine import pack_rejects
-from feedgate.operators.validation import check_records, typed_column
+from feedgate.operators.validation import check_records, typed_column, valid_rows
 from feedgate.plans.load import stage_merge
 from feedgate.queries.workspace import Workspace
-from feedgate.runtime import checkpoint, computed, holding
+from feedgate.runtime import checkpoint, holding
 from feedgate.sources.snapshot import DEFECT_KEY, DEFECTS, INSPECTIONS, REPAIRS, Snapshot
 from feedgate.sources.warehouse import QUARANTINE
 
@@ -31,13 +29,20 @@ def dedup_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Repair keys that come more than once in a batch, and the columns in which their rows disagree."""
     snapshot = Snapshot(spark, snapshot_dir)
     contract = snapshot.contracts[REPAIRS]
-    valid = snapshot.valid_rows(REPAIRS, "process_date", *contract.targets)
+    suspects = dedup.possible_repeats(snapshot.records(REPAIRS), contract)
+    valid = valid_rows(suspects, contract, "process_date", *contract.targets)
     return dedup.conflicts(valid, ["process_date", *contract.key])
 
 
-def _quarantine(workspace: Workspace, contract: FeedContract, checked: DataFrame, ids: DataFrame, reason: str) -> None:
-    """Write the checked rows whose ``row_id`` is in ``ids`` to the quarantine."""
-    rejected = joins.join_by_row_id(checked, ids.select("row_id"), ids.count(), "left_semi")
+def _valid_keys(snapshot: Snapshot, feed: str) -> DataFrame:
+    keys = snapshot.valid_rows(feed, "row_id", "process_date", *snapshot.contracts[feed].key)
+    return keys.withColumn("position", F.col("row_id"))
+
+
+def _quarantine(workspace: Workspace, feed: str, ids: DataFrame, reason: str) -> None:
+    """Write the feed's records whose ``row_id`` is in ``ids`` to the quarantine."""
+    contract = workspace.snapshot.contracts[feed]
+    rejected = check_records(joins.pick_rows(workspace.snapshot.records(feed), ids, ids.count()), contract)
     rejects = pack_rejects(rejected, contract, workspace.options.loaded_at, sql.literal(reason))
     with workspace.warehouse.commit() as commit:
         commit.write(workspace.warehouse.table(QUARANTINE), rejects)
@@ -46,13 +51,10 @@ def _quarantine(workspace: Workspace, contract: FeedContract, checked: DataFrame
 def dedup_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Quarantine the defect rows that repeat a key within their batch, and name the row kept in their place."""
     workspace = Workspace(spark, snapshot_dir)
-    contract = workspace.snapshot.contracts[DEFECTS]
-    key = RowKey(contract)
     with holding() as hold:
-        checked = hold(check_records(workspace.snapshot.spread_records(DEFECTS), contract))
-        repeats = dedup.repeats(key.of_checked(computed(checked)), key.names)
+        repeats = dedup.repeats(hold(_valid_keys(workspace.snapshot, DEFECTS)), DEFECT_KEY, hold)
         repeats = checkpoint(repeats.selectExpr("row_id", "kept_row_id", f"{lineage.MONTH} AS process_month"))
-        _quarantine(workspace, contract, checked, repeats, reasons.REPEAT_IN_BATCH)
+    _quarantine(workspace, DEFECTS, repeats, reasons.REPEAT_IN_BATCH)
     return repeats.withColumn("failed_reason", F.lit(reasons.REPEAT_IN_BATCH))
 
 
@@ -81,17 +83,14 @@ def match_stored_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def merge_insert_only_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Quarantine the repair keys an insert-only merge turns away. ``held_by`` is null if the key was stored."""
     workspace = Workspace(spark, snapshot_dir)
-    contract = workspace.snapshot.contracts[REPAIRS]
-    key = RowKey(contract)
-    holders = key.of_stored(workspace.snapshot.stored(REPAIRS)).distinct()
-    with holding() as hold:
-        checked = hold(check_records(workspace.snapshot.spread_records(REPAIRS), contract))
-        verdicts = merge.verdicts(key.of_checked(checked), key.names, holders, upsert=False)
-        turned_away = checkpoint(verdicts.where("is_known"))
-        _quarantine(workspace, contract, checked, turned_away, reasons.ALREADY_STORED)
+    key = workspace.snapshot.contracts[REPAIRS].key
+    holders = workspace.snapshot.stored(REPAIRS).select(*key).distinct()
+    verdicts = merge.verdicts(_valid_keys(workspace.snapshot, REPAIRS), key, holders, upsert=False)
+    turned_away = checkpoint(verdicts.where("is_known"))
+    _quarantine(workspace, REPAIRS, turned_away, reasons.ALREADY_STORED)
     return turned_away.selectExpr(
         "process_date",
-        *(f"{name} AS {target}" for name, target in zip(key.names, contract.key)),
+        *key,
         "IF(is_stored, NULL, first_batch) AS held_by",
         f"{sql.literal(reasons.ALREADY_STORED)} AS failed_reason",
     )

@@ -54,7 +54,7 @@ def quarantine_drop_retry_copies(spark: SparkSession, snapshot_dir: str) -> Data
     """Write the stored quarantine without the copies that retries appended, and count both kinds per file."""
     workspace = Workspace(spark, snapshot_dir)
     with workspace.warehouse.commit() as commit, holding() as hold:
-        flagged = hold(quarantine.flag_retry_copies(workspace.snapshot.table("stored_rejects")))
+        flagged = quarantine.flag_retry_copies(workspace.snapshot.table("stored_rejects"), hold)
         commit.write(workspace.warehouse.table(QUARANTINE), flagged.where("NOT is_retry_copy").drop("is_retry_copy"))
         source_file = F.col("ingestion_header.source_file_location").alias("source_file")
         counts = flagged.groupBy("ingestion_header.table_name", source_file).agg(

@@ -36,7 +36,7 @@ def stream_validate_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame
     """Where each inspection record ends up when its stream is stopped part way and resumed later."""
     workspace = Workspace(spark, snapshot_dir)
     contract = workspace.snapshot.contracts[INSPECTIONS]
-    arrivals = Arrivals(workspace, workspace.snapshot.records(INSPECTIONS), together="row_id")
+    arrivals = Arrivals(workspace, workspace.snapshot.records(INSPECTIONS))
     catch_up(split_stream(arrivals.arrive(parts=1), contract, workspace.warehouse, workspace.position_folder))
     catch_up(split_stream(arrivals.arrive(), contract, workspace.warehouse, workspace.position_folder))
 
@@ -48,12 +48,12 @@ def stream_validate_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame
     )
 
 
-def _merge_as_stream(workspace: Workspace, feed: str, together: str) -> DataFrame:
+def _merge_as_stream(workspace: Workspace, feed: str) -> DataFrame:
     """Stream the feed's records into its stored table, and read the table back."""
     contract = workspace.snapshot.contracts[feed]
     arrivals, _ = concurrently(
         workspace.spark,
-        lambda: Arrivals(workspace, workspace.snapshot.records(feed), together),
+        lambda: Arrivals(workspace, workspace.snapshot.records(feed)),
         lambda: workspace.restore_table(feed),
     )
     catch_up(merge_stream(arrivals.arrive(), contract, workspace.warehouse, workspace.position_folder))
@@ -62,7 +62,7 @@ def _merge_as_stream(workspace: Workspace, feed: str, together: str) -> DataFram
 
 def stream_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The defect table after its batches were streamed in out of order. The highest batch key wins."""
-    table = _merge_as_stream(Workspace(spark, snapshot_dir), DEFECTS, together="process_date")
+    table = _merge_as_stream(Workspace(spark, snapshot_dir), DEFECTS)
     return table.select(*DEFECT_KEY, "process_date", "process_month", "severity", "peak_value")
 
 
@@ -70,7 +70,7 @@ def stream_insert_only(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each key of the repair table after an insert-only stream: is it new, and how many copies were rejected."""
     workspace = Workspace(spark, snapshot_dir)
     contract = workspace.snapshot.contracts[REPAIRS]
-    table = _merge_as_stream(workspace, REPAIRS, together="row_id").select(*contract.key)
+    table = _merge_as_stream(workspace, REPAIRS).select(*contract.key)
     stored = workspace.snapshot.stored(REPAIRS).selectExpr(*contract.key, "false AS is_new")
     rejects = workspace.quarantine().where(F.col("failed_reason").isin(reasons.REPEAT_IN_BATCH, reasons.ALREADY_STORED))
     key = [F.expr(contract[name].type.value(f"payload[{sql.literal(name)}]")).alias(name) for name in contract.key]
@@ -82,7 +82,7 @@ def stream_insert_only(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def stream_daily_status_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Defect rows and distinct status changes per day and status, kept up from a stream with late repeats."""
     workspace = Workspace(spark, snapshot_dir)
-    arrivals = Arrivals(workspace, workspace.snapshot.records(DEFECTS).select("row_id", *DEFECT_KEY), together="row_id")
+    arrivals = Arrivals(workspace, workspace.snapshot.records(DEFECTS).select(*DEFECT_KEY))
     date = TimePattern("yyyy-MM-dd HH:mm:ss").strict_date("status_change_time")
     changes = arrivals.arrive().selectExpr(*DEFECT_KEY, f"{date} AS change_date").dropna()
     counts = DailyCounts(workspace.warehouse, "status_counts", changes, "change_date", ["status_change"])

@@ -15,16 +15,18 @@ from feedgate.plans.ingest import Ingestion
 from feedgate.plans.load import LoadOptions
 from feedgate.runtime import concurrently, scratch_folder
 from feedgate.sources.deliveries import TableDeliveries
-from feedgate.sources.files import Files, escape_glob
+from feedgate.sources.files import Files, Move, escape_glob
 from feedgate.sources.landing import Landing
 from feedgate.sources.snapshot import RECORD_TABLES, STORED_TABLES, Snapshot
-from feedgate.sources.warehouse import QUARANTINE, Warehouse
+from feedgate.sources.warehouse import ORC_OPTIONS, QUARANTINE, Warehouse
 
 # The batch key up to which loads run unless told otherwise.
 CUTOFF = "2020082410"
 
 
 class Workspace:
+    """It starts empty, in a fresh folder on the cluster's shared scratch space."""
+
     def __init__(self, spark: SparkSession, snapshot_dir: str):
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_dir)
@@ -87,25 +89,24 @@ class Workspace:
 class Arrivals:
     """A folder through which a snapshot's records are replayed as a stream, in parts that arrive one by one.
 
-    Records that agree in the column ``together`` arrive in the same part; parts are in no meaningful order.
+    The files written last are read first, so the stream does not get the rows in the order of their delivery.
     """
 
     PARTS = 3
 
-    def __init__(self, workspace: Workspace, records: DataFrame, together: str):
+    def __init__(self, workspace: Workspace, records: DataFrame):
         self._files = workspace.files
         self._schema = records.schema
-        self._waiting, self._arrived = f"{workspace.folder}/waiting", f"{workspace.folder}/arrived"
-        in_parts = records.withColumn("part", F.pmod(F.hash(together), F.lit(self.PARTS)))
-        in_parts.write.partitionBy("part").parquet(self._waiting)
-        written = list(self._files.find(self._waiting, "part=*/*.parquet"))
-        self._parts = sorted({file.folder_name for file in written})
-        self._files_per_increment = max(1, math.ceil(len(written) / self.PARTS))
+        waiting, self._arrived = f"{workspace.folder}/waiting", f"{workspace.folder}/arrived"
+        most_per_file = math.ceil(records.count() / self.PARTS)
+        records.write.options(maxRecordsPerFile=most_per_file, **ORC_OPTIONS).orc(waiting)
+        self._waiting = sorted(self._files.find(waiting, "*.orc"), reverse=True)
+        self._files_per_part = max(1, math.ceil(len(self._waiting) / self.PARTS))
 
     def arrive(self, parts: int = PARTS) -> DataFrame:
         """Let that many more parts arrive, and return the stream of all that do."""
-        arriving, self._parts = self._parts[:parts], self._parts[parts:]
-        for part in arriving:
-            self._files.rename(f"{self._waiting}/{part}", f"{self._arrived}/{part.replace('=', '-')}")
-        reader = self._files.spark.readStream.option("maxFilesPerTrigger", self._files_per_increment)
-        return reader.schema(self._schema).parquet(f"{escape_glob(self._arrived)}/*")
+        count = parts * self._files_per_part
+        arriving, self._waiting = self._waiting[:count], self._waiting[count:]
+        self._files.rename_all(Move(file.path, f"{self._arrived}/{file.name}") for file in arriving)
+        reader = self._files.spark.readStream.options(maxFilesPerTrigger=self._files_per_part, latestFirst=True)
+        return reader.schema(self._schema).orc(f"{escape_glob(self._arrived)}/*")

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -59,7 +59,7 @@ def holding() -> Iterator[Hold]:
 
         def hold(frame: DataFrame) -> DataFrame:
             releases.callback(frame.unpersist)
-            return frame.persist(StorageLevel.MEMORY_AND_DISK)
+            return frame.persist()
 
         yield hold
 

@@ -2,12 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 16
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -87,6 +90,13 @@ class Files:
         if not (system.mkdirs(target.getParent()) and system.rename(self._path_class(source), target)):
             raise OSError(f"cannot rename {source} to {destination}")
 
+    def rename_all(self, moves: Iterable[Move]) -> None:
+        """Carry out renames that do not depend on each other, several at a time since each is a round trip."""
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            renames = [pool.submit(self.rename, *move) for move in moves]
+        for rename in renames:
+            rename.result()
+
 
 class StagingFolder:
     """A folder with a fresh name, for output that is not public yet. It is all the library ever removes."""

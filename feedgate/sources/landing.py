@@ -21,6 +21,8 @@ CSV_ENDING = ".CSV"
 
 
 class Landing:
+    """The batches and markers under ``root``."""
+
     def __init__(self, files: Files, root: str):
         self.files = files
         self.root = files.qualified(root)
@@ -52,19 +54,19 @@ class Landing:
         if not self.files.exists(path):
             self.files.create(path)
 
-    def marker_moves(self, feed: str, batch: str, old: str, new: str) -> list[Move]:
-        """The renames that leave ``new`` as the batch's only marker. Markers of earlier attempts get a suffix."""
+    def marker_move(self, feed: str, batch: str, old: str, new: str) -> Move:
         folder = self.batch_folder(feed, batch)
-        earlier = [f"{folder}/{marker}" for marker in MARKERS if marker != old]
-        moves = [Move(path, f"{path}.{uuid.uuid4().hex}") for path in earlier if self.files.exists(path)]
-        return [*moves, Move(f"{folder}/{old}", f"{folder}/{new}")]
+        return Move(f"{folder}/{old}", f"{folder}/{new}")
+
+    def outdated_marker_moves(self, feed: str, batch: str) -> list[Move]:
+        """The renames that give a suffix to the markers of earlier attempts at a batch, so that they lapse."""
+        earlier = (f"{self.batch_folder(feed, batch)}/{marker}" for marker in (FAILED, PROCESSED))
+        return [Move(path, f"{path}.{uuid.uuid4().hex}") for path in earlier if self.files.exists(path)]
 
     def release_failed(self, feed: str, cutoff: str) -> list[str]:
         """Make the failed batches up to ``cutoff`` due again, and return their keys."""
         failed = sorted(batch for batch, state in self.states(feed).items() if state == FAILED and batch <= cutoff)
-        for batch in failed:
-            for move in self.marker_moves(feed, batch, FAILED, DELIVERED):
-                self.files.rename(*move)
+        self.files.rename_all(self.marker_move(feed, batch, FAILED, DELIVERED) for batch in failed)
         return failed
 
     def write_files(self, rows: DataFrame, order: str, file_format: str, **options: str | bool) -> None:

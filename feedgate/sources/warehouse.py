@@ -16,8 +16,9 @@ This needs a file system with atomic renames, and one writing job per warehouse
 
 import itertools
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -26,6 +27,9 @@ from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_
 
 QUARANTINE, LEDGER = "quarantine", "ledger"
 
+# Building string dictionaries takes half the time of writing a wide table, and saves about a fifth of its size.
+ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
+
 
 class UnfinishedCommit(Exception):
     """A change is half published, so that the tables would show some of its rows and not others."""
@@ -65,6 +69,13 @@ class Table:
         return reader.orc([escape_glob(path) for path in only])
 
 
+class _Step(Enum):
+    RETIRE = auto()
+    RESTAMP = auto()
+    ADD = auto()
+    MARK = auto()
+
+
 class Commit:
     """Changes to any number of tables that become visible together. Its methods may run on several threads."""
 
@@ -73,13 +84,12 @@ class Commit:
         self._files = warehouse.files
         self._staging = staging
         self._numbers = itertools.count()
-        self._of_stored: list[Move] = []
-        self._of_staged: list[Move] = []
-        self._afterwards: list[Move] = []
+        self._moves: dict[_Step, list[Move]] = {step: [] for step in _Step}
 
     @property
-    def moves(self) -> list[Move]:
-        return [*self._of_stored, *self._of_staged, *self._afterwards]
+    def steps(self) -> list[list[Move]]:
+        """The renames that publish the commit. Those of one step can be carried out in any order."""
+        return list(self._moves.values())
 
     def write(self, table: Table, rows: DataFrame, *, replacing: Sequence[str] = (), restamp: bool = False) -> None:
         """Add ``rows`` to the table, and take out the files in ``replacing``.
@@ -88,23 +98,24 @@ class Commit:
         month is only a folder name, so those files are renamed and not rewritten.
         """
         staged = f"{self._staging.path}/{next(self._numbers)}"
-        rows.write.partitionBy("process_month").orc(staged)
+        rows.write.options(**self.warehouse.orc_options).partitionBy("process_month").orc(staged)
         written = list(Table(self._files, staged).data_files())
         retired = f"{self.warehouse.root}/_retired/{self._staging.id}"
-        self._of_stored.extend([Move(path, "/".join([retired, *path.split("/")[-3:]])) for path in replacing])
+        self._moves[_Step.RETIRE] += [Move(path, "/".join([retired, *path.split("/")[-3:]])) for path in replacing]
         if restamp and written:
-            self._of_stored.extend(self._gather(table, written[0].folder_name, set(replacing)))
-        self._of_staged.extend([Move(file.path, self._new_file(table, file.folder_name)) for file in written])
+            self._moves[_Step.RESTAMP] += self._gather(table, written[0].folder_name, set(replacing))
+        self._moves[_Step.ADD] += [Move(file.path, self._new_file(table, file.folder_name)) for file in written]
 
     def write_text(self, folder: str, ending: str, content: str) -> None:
         """Add a small file to a folder of the warehouse."""
         name = f"{self._staging.id}-{next(self._numbers)}{ending}"
         self._files.create(f"{self._staging.path}/{name}", content)
-        self._of_staged.append(Move(f"{self._staging.path}/{name}", f"{self.warehouse.root}/{folder}/{name}"))
+        self._moves[_Step.ADD].append(Move(f"{self._staging.path}/{name}", f"{self.warehouse.root}/{folder}/{name}"))
 
-    def afterwards(self, moves: Iterable[Move]) -> None:
-        """Renames outside the warehouse, such as of batch markers, to follow once all data is in place."""
-        self._afterwards.extend(moves)
+    def mark(self, move: Move, *, making_way: Iterable[Move] = ()) -> None:
+        """Rename a marker outside the warehouse, once all data is in place and ``making_way`` is done."""
+        self._moves[_Step.RETIRE] += making_way
+        self._moves[_Step.MARK].append(move)
 
     def _new_file(self, table: Table, month_folder: str) -> str:
         return f"{table.path}/{month_folder}/part-{self._staging.id}-{next(self._numbers):05}.orc"
@@ -119,10 +130,13 @@ class Commit:
 
 
 class Warehouse:
-    def __init__(self, files: Files, root: str):
+    """The tables under ``root``. ``orc_options`` go to Spark's ORC writer."""
+
+    def __init__(self, files: Files, root: str, orc_options: Mapping[str, str] = ORC_OPTIONS):
         self.files = files
         self.spark = files.spark
         self.root = files.qualified(root)
+        self.orc_options = orc_options
         self._open_journals = f"{self.root}/_journal/open"
         self._done_journals = f"{self.root}/_journal/done"
 
@@ -149,18 +163,20 @@ class Warehouse:
             staging.remove()
             raise
         journal = f"{name or staging.id}.json"
-        self.files.create(f"{staging.path}/{journal}", json.dumps(commit.moves))
+        self.files.create(f"{staging.path}/{journal}", json.dumps(commit.steps))
         self.files.rename(f"{staging.path}/{journal}", f"{self._open_journals}/{journal}")
-        self._carry_out(journal, commit.moves)
+        self._carry_out(journal, commit.steps)
         staging.remove()
 
     def recover(self) -> None:
         """Finish publishing what a stopped job had committed. Every writing job starts with this."""
         for journal in self.files.find(self._open_journals, "*.json"):
-            moves = [Move(*move) for move in json.loads(self.files.read_text(journal.path))]
-            self._carry_out(journal.name, (move for move in moves if not self.files.exists(move.destination)))
+            self._carry_out(journal.name, map(self._outstanding, json.loads(self.files.read_text(journal.path))))
+
+    def _outstanding(self, step: Iterable[Sequence[str]]) -> list[Move]:
+        return [Move(source, destination) for source, destination in step if not self.files.exists(destination)]
 
-    def _carry_out(self, journal: str, moves: Iterable[Move]) -> None:
-        for move in moves:
-            self.files.rename(*move)
+    def _carry_out(self, journal: str, steps: Iterable[Sequence[Move]]) -> None:
+        for moves in steps:
+            self.files.rename_all(moves)
         self.files.rename(f"{self._open_journals}/{journal}", f"{self._done_journals}/{journal}")

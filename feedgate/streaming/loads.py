@@ -12,6 +12,7 @@ from feedgate.contracts import FeedContract
 from feedgate.operators.validation import check_records
 from feedgate.plans.load import LoadOptions, stage_merge, stage_split
 from feedgate.runtime import Hold, concurrently
+from feedgate.sources import ledger
 from feedgate.sources.deliveries import check_lines, locate_lines, number_lines
 from feedgate.sources.files import escape_glob
 from feedgate.sources.landing import BATCH_PREFIX, CSV_ENDING, Landing
@@ -29,10 +30,10 @@ def merge_stream(
 ) -> DataStreamWriter:
     """Merge a stream of records into the feed's table as its contract says, and quarantine the rest."""
 
-    def stage(commit: Commit, increment: DataFrame, hold: Hold) -> None:
-        stage_merge(commit, hold(check_records(increment, contract)), contract, stream_options(contract))
+    def stage(commit: Commit, checked: DataFrame, hold: Hold) -> None:
+        ledger.record(commit, stage_merge(commit, hold(checked), contract, stream_options(contract)))
 
-    return commit_each_increment(records, warehouse, position_folder, stage)
+    return commit_each_increment(check_records(records, contract), warehouse, position_folder, stage)
 
 
 def split_stream(
@@ -40,10 +41,10 @@ def split_stream(
 ) -> DataStreamWriter:
     """Append each record of a stream, with its ``row_id``, to the feed's table or to the quarantine."""
 
-    def stage(commit: Commit, increment: DataFrame, hold: Hold) -> None:
-        stage_split(commit, hold(check_records(increment, contract)), contract, int(time.time()), carry=["row_id"])
+    def stage(commit: Commit, checked: DataFrame, hold: Hold) -> None:
+        stage_split(commit, hold(checked), contract, int(time.time()), carry=["row_id"])
 
-    return commit_each_increment(records, warehouse, position_folder, stage)
+    return commit_each_increment(check_records(records, contract), warehouse, position_folder, stage)
 
 
 def watch_landing(
