@@ -47,6 +47,7 @@ def tidy_names(header_cells: str) -> str:
 
 def number_repeats(names: str) -> str:
     """Append its position to every name that occurs more than once, ignoring case."""
-    return f"""transform({names}, (name, position) -> IF(
+    all_differ = f"size(array_distinct(transform({names}, name -> lower(name)))) = size({names})"
+    return f"""IF({all_differ}, {names}, transform({names}, (name, position) -> IF(
         size(filter({names}, other -> lower(other) = lower(name))) > 1, concat(name, position), name
-    ))"""
+    )))"""

@@ -5,7 +5,7 @@ from collections import defaultdict
 from functools import partial
 
 from feedgate.runtime import concurrently
-from feedgate.sources.files import FileInfo, escape_glob
+from feedgate.sources.files import FileInfo
 from feedgate.sources.warehouse import Commit, Table, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -30,7 +30,6 @@ def compact(warehouse: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYT
 
 def _merge_files(commit: Commit, table: Table, files: list[FileInfo], target_bytes: int) -> None:
     paths = [file.path for file in files]
-    # Files written under different versions of the contract keep all their columns.
-    schema = commit.warehouse.spark.read.orc([escape_glob(path) for path in paths], mergeSchema=True).schema
+    rows = table.read(table.merged_schema(paths), only=paths)
     file_count = math.ceil(sum(file.size for file in files) / target_bytes)
-    commit.write(table, table.read(schema, only=paths).coalesce(file_count), replacing=paths)
+    commit.write(table, rows.coalesce(file_count), replacing=paths)

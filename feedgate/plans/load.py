@@ -15,7 +15,7 @@ from feedgate.operators import joins, merge
 from feedgate.operators.keys import RowKey
 from feedgate.operators.quarantine import pack_rejects
 from feedgate.operators.validation import IS_VALID, table_rows
-from feedgate.runtime import computed, concurrently, holding
+from feedgate.runtime import checkpoint, computed, concurrently, holding
 from feedgate.sources.ledger import BatchReport
 from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse
 
@@ -99,23 +99,27 @@ class _Merge:
     def stage(self, checked: DataFrame) -> list[BatchReport]:
         delivered = _count_per_batch(checked, IS_VALID)
         valid_count = sum(valid for _, valid in delivered.values())
-        keys = self.key.of_checked(checked)
-        holders = self._holders(keys, valid_count) if self.stored_schema else None
+        last_batch = max((batch for batch, (_, valid) in delivered.items() if valid), default=None)
+        verdicts = self._verdicts(self.key.of_checked(checked), valid_count)
+        flags = verdicts.selectExpr("row_id", "true AS is_first", "wins")
         with holding() as hold:
-            verdicts = merge.verdicts(keys, self.key.names, holders, self.contract.upsert)
-            if holders is not None and self.options.keep_batch_key:
-                verdicts = verdicts.withColumn("wins", F.expr("wins AND (held_batch >= process_date) IS NOT TRUE"))
-            verdicts = hold(verdicts)
-            kept = _count_per_batch(verdicts, "is_known")
-
-            flags = verdicts.selectExpr("row_id", "true AS is_first", "wins")
             judged = joins.flag_rows(checked.drop("position"), flags, valid_count, hold)
-            writes = [lambda: self._write_rejects(judged)]
-            if kept:
-                writes.append(lambda: self._write_winners(judged, verdicts, last_batch=max(kept)))
-            concurrently(checked.sparkSession, *writes)
+            actions = [lambda: _count_per_batch(verdicts, "is_known"), lambda: self._write_rejects(judged)]
+            if last_batch:
+                actions.append(lambda: self._write_winners(judged, verdicts, last_batch))
+            kept, *_ = concurrently(checked.sparkSession, *actions)
         return [self._report(batch, *delivered[batch], *kept.get(batch, (0, 0))) for batch in sorted(delivered)]
 
+    def _verdicts(self, keys: DataFrame, key_rows: int) -> DataFrame:
+        """Checkpointed, so that the table, the quarantine and the ledger all follow the same decisions."""
+        holders = self._holders(keys, key_rows) if self.stored_schema else None
+        verdicts = merge.verdicts(keys, self.key.names, holders, self.contract.upsert)
+        if holders is None or not self.contract.upsert:
+            return checkpoint(verdicts.select("row_id", "process_date", "is_known", "wins"))
+        if self.options.keep_batch_key:
+            verdicts = verdicts.withColumn("wins", F.expr("wins AND (held_batch >= process_date) IS NOT TRUE"))
+        return checkpoint(verdicts.drop("first_batch", "held_batch"))
+
     def _refuse_drift(self) -> None:
         stored, declared = _types_by_name(self.stored_schema), _types_by_name(self.schema)
         if missing := [target for target in self.contract.key if target.lower() not in stored]:
@@ -124,14 +128,13 @@ class _Merge:
             raise SchemaDrift(f"{self.table.path} holds {retyped} under other types than are declared")
 
     def _holders(self, keys: DataFrame, key_rows: int) -> DataFrame:
-        """One row per stored key that may be delivered, with what this merge needs to know about it."""
+        """One row per stored key that may be delivered. An upsert also learns its files and its batch."""
         stored = self.table.read(self.schema, skip_corrupt_files=self.options.skip_corrupt_files)
-        stored_keys = self.key.of_stored(
-            stored,
-            f"{'_metadata.file_path' if self.contract.upsert else 'string(NULL)'} AS file",
-            f"{'process_date' if self.options.keep_batch_key else 'string(NULL)'} AS batch",
-        )
+        batch = "process_date" if self.options.keep_batch_key else "string(NULL)"
+        stored_keys = self.key.of_stored(stored, "_metadata.file_path AS file", f"{batch} AS batch")
         candidates = joins.narrow_to_candidates(stored_keys, keys, self.key.names, key_rows)
+        if not self.contract.upsert:
+            return candidates.select(*self.key.names).distinct()
         return candidates.groupBy(*self.key.names).agg(
             F.collect_set("file").alias("held_in"), F.max("batch").alias("held_batch")
         )
@@ -170,8 +173,9 @@ class _Merge:
     def _survivors(self, outdated: Sequence[str], verdicts: DataFrame) -> DataFrame:
         """The rows of the outdated files that are not replaced, with any columns the contract has dropped."""
         declared = _types_by_name(self.schema)
-        dropped = [column for column in self.stored_schema if column.name.lower() not in declared]
-        stored = self.table.read(T.StructType([*self.schema, *dropped]), only=outdated)
+        skip = self.options.skip_corrupt_files
+        dropped = [column for column in self.table.merged_schema(outdated, skip) if column.name.lower() not in declared]
+        stored = self.table.read(T.StructType([*self.schema, *dropped]), only=outdated, skip_corrupt_files=skip)
         replaced = verdicts.where("wins AND is_stored").select(*self.key.names)
         if joins.is_small(replaced):
             replaced = F.broadcast(replaced)

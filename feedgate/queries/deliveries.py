@@ -10,7 +10,7 @@ from feedgate.functions import lineage, sql
 from feedgate.operators import batches, contract_audit, csv_audit, csv_records
 from feedgate.queries.workspace import CUTOFF, Workspace
 from feedgate.runtime import checkpoint, concurrently
-from feedgate.sources.deliveries import read_lines
+from feedgate.sources.deliveries import CsvDeliveries
 from feedgate.sources.landing import CSV_ENDING
 from feedgate.sources.snapshot import COMPLIANCE, RECORD_TABLES, TEST_FEED, Snapshot
 
@@ -58,7 +58,8 @@ def csv_read_records(spark: SparkSession, snapshot_dir: str, feed: str = TEST_FE
     workspace = Workspace(spark, snapshot_dir)
     workspace.restore_files(feed)
     contract = workspace.snapshot.contracts[feed]
-    lines = read_lines(spark, workspace.landing.csv_files(feed), checkpoint)
+    delivered = CsvDeliveries(workspace.landing)
+    lines = delivered.lines(feed, delivered.with_files(feed, workspace.landing.batches(feed)), checkpoint)
     records = csv_records.read_records(lines, contract, checkpoint)
     cells = (f"declared_cells[{index}] AS {sql.name(target)}" for index, target in enumerate(contract.targets))
     return records.selectExpr(*lineage.SOURCE_FILE_PARTS, *cells).drop("feed")

@@ -25,8 +25,10 @@ def stream_csv_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     feeds = [TEST_FEED, COMPLIANCE]
     workspace.restore_files(*feeds)
     contracts = [workspace.snapshot.contracts[feed] for feed in feeds]
-    half = max(1, math.ceil(sum(len(workspace.landing.csv_files(feed)) for feed in feeds) / 2))
-    catch_up(watch_landing(workspace.landing, contracts, workspace.warehouse, workspace.position_folder, half))
+    landing = workspace.landing
+    file_count = sum(1 for feed in feeds for batch in landing.batches(feed) for _ in landing.csv_files(feed, batch))
+    half = max(1, math.ceil(file_count / 2))
+    catch_up(watch_landing(landing, contracts, workspace.warehouse, workspace.position_folder, half))
     return split_rows_by_file(workspace, *feeds).selectExpr(
         *lineage.SOURCE_FILE_PARTS, "valid_rows AS valid_records", "invalid_rows AS invalid_records"
     )

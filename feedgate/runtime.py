@@ -15,12 +15,14 @@ Result = TypeVar("Result")
 # Makes a DataFrame cheap and safe to read more than once: ``checkpoint``, or what ``holding`` yields.
 Hold = Callable[[DataFrame], DataFrame]
 
-# Results do not depend on these settings; speed does.
+# Results do not depend on these settings; speed and disk use do.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Wide feeds generate methods that the JVM will not compile. Above this size Spark splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.rdd.compress": "true",
+    # Every merge leaves a checkpoint. Spark drops those that are no longer in use only if asked to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _MAX_THREADS = 8

@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
 from feedgate.operators import csv_records
 from feedgate.operators.validation import check_records
 from feedgate.runtime import Hold
-from feedgate.sources.files import escape_glob
 from feedgate.sources.landing import CSV_ENDING, Landing
 
 
@@ -42,12 +41,6 @@ def number_lines(located: DataFrame, hold: Hold) -> DataFrame:
     return numbered.selectExpr("source_file", "row_id", "struct(split_start, row_id) AS line_no", "line_text")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], hold: Hold, skip_corrupt_files: bool = False) -> DataFrame:
-    """The numbered lines of files in batch folders."""
-    text = spark.read.option("ignoreCorruptFiles", skip_corrupt_files).text([escape_glob(path) for path in paths])
-    return number_lines(locate_lines(text), hold)
-
-
 def check_lines(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFrame:
     """The checked rows of numbered lines. Within a batch, files count as delivered in the order of their names."""
     records = csv_records.check_records(lines, contract, hold)
@@ -63,12 +56,16 @@ class CsvDeliveries:
         self._skip_corrupt_files = skip_corrupt_files
 
     def with_files(self, feed: str, batches: Sequence[str]) -> list[str]:
-        return [batch for batch in batches if self._landing.csv_files(feed, batch)]
+        return [batch for batch in batches if any(self._landing.csv_files(feed, batch))]
+
+    def lines(self, feed: str, batches: Sequence[str], hold: Hold) -> DataFrame:
+        """The numbered lines of the .CSV files of batches that each have at least one."""
+        reader = self._landing.files.spark.read.option("ignoreCorruptFiles", self._skip_corrupt_files)
+        text = reader.text([self._landing.csv_glob(feed, batch) for batch in batches])
+        return number_lines(locate_lines(text), hold)
 
     def checked_rows(self, contract: FeedContract, batches: Sequence[str], hold: Hold) -> DataFrame:
-        paths = [path for batch in batches for path in self._landing.csv_files(contract.feed, batch)]
-        lines = read_lines(self._landing.files.spark, paths, hold, self._skip_corrupt_files)
-        return check_lines(lines, contract, hold)
+        return check_lines(self.lines(contract.feed, batches, hold), contract, hold)
 
 
 class TableDeliveries:

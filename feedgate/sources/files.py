@@ -66,13 +66,20 @@ class Files:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
+    def _glob(self, folder: str, pattern: str):
+        system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
+        return system.globStatus(located) or ()
+
     def find(self, folder: str, pattern: str) -> Iterator[FileInfo]:
         """The files under ``folder`` that match the glob ``pattern``."""
-        system, located = self._locate(f"{escape_glob(folder)}/{pattern}")
-        for status in system.globStatus(located) or ():
+        for status in self._glob(folder, pattern):
             if status.isFile():
                 yield FileInfo(status.getPath().toString(), status.getLen())
 
+    def folder_names(self, folder: str, pattern: str) -> list[str]:
+        """The names of the folders in ``folder`` that match the glob ``pattern``."""
+        return [status.getPath().getName() for status in self._glob(folder, pattern) if status.isDirectory()]
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         with closing(system.open(located)) as stream:

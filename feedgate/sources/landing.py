@@ -6,11 +6,12 @@ turns it into ``_PROCESSED`` or ``_ERROR``. Batch keys are compared as text: ``2
 """
 
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from feedgate.sources.files import Files, Move, StagingFolder, escape_glob
+from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_glob
 
 DELIVERED, FAILED, PROCESSED = "_SUCCESS", "_ERROR", "_PROCESSED"
 # Where a folder holds several markers, the first of these decides.
@@ -43,11 +44,18 @@ class Landing:
         """The deciding marker of each of the feed's batches."""
         return {batch: marker for marker in reversed(MARKERS) for batch in self.marked_batches(feed, marker)}
 
-    def csv_files(self, feed: str, batch: str | None = None) -> list[str]:
-        """The .CSV files of one batch, or of all the feed's batches."""
-        batches = "?*" if batch is None else escape_glob(batch)
-        found = self.files.find(f"{self.root}/{feed}", f"{BATCH_PREFIX}{batches}/*{CSV_ENDING}")
-        return [file.path for file in found if not file.is_hidden]
+    def batches(self, feed: str) -> list[str]:
+        """The keys of all the feed's batch folders, marked or not, in order."""
+        folders = self.files.folder_names(f"{self.root}/{feed}", f"{BATCH_PREFIX}?*")
+        return sorted(folder.removeprefix(BATCH_PREFIX) for folder in folders)
+
+    def csv_files(self, feed: str, batch: str) -> Iterator[FileInfo]:
+        found = self.files.find(self.batch_folder(feed, batch), f"*{CSV_ENDING}")
+        return (file for file in found if not file.is_hidden)
+
+    def csv_glob(self, feed: str, batch: str) -> str:
+        """A pattern for the batch's .CSV files, so that Spark lists them however many there are."""
+        return f"{escape_glob(self.batch_folder(feed, batch))}/*{CSV_ENDING}"
 
     def add_marker(self, feed: str, batch: str, marker: str = DELIVERED) -> None:
         path = f"{self.batch_folder(feed, batch)}/{marker}"
@@ -79,6 +87,8 @@ class Landing:
         in_order = in_order.sortWithinPartitions("source_file", order).drop(order)
         writer = in_order.write.format(file_format).options(maxRecordsPerFile=0, **options)
         writer.partitionBy("source_file").save(staging.path)
-        for part in self.files.find(staging.path, "source_file=*/part-*"):
-            self.files.rename(part.path, f"{self.root}/{unquote(part.folder_name.partition('=')[2])}")
+        self.files.rename_all(
+            Move(part.path, f"{self.root}/{unquote(part.folder_name.removeprefix('source_file='))}")
+            for part in self.files.find(staging.path, "source_file=*/part-*")
+        )
         staging.remove()

@@ -42,8 +42,14 @@ class Table:
         self._files = files
         self.path = path
 
-    def data_files(self) -> Iterator[FileInfo]:
-        return (file for file in self._files.find(self.path, "process_month=*/*") if file.size and not file.is_hidden)
+    def month_folders(self) -> list[str]:
+        return self._files.folder_names(self.path, "process_month=*")
+
+    def data_files(self, month_folder: str | None = None) -> Iterator[FileInfo]:
+        """The files of one month, or of all. A month is listed only when the iteration reaches it."""
+        for folder in [month_folder] if month_folder else self.month_folders():
+            found = self._files.find(f"{self.path}/{folder}", "*")
+            yield from (file for file in found if file.size and not file.is_hidden)
 
     def file_schema(self, skip_corrupt_files: bool = False) -> T.StructType | None:
         """The columns of one of the table's files; ``None`` if the table has no files."""
@@ -53,6 +59,11 @@ class Table:
         reader = self._files.spark.read.options(ignoreCorruptFiles=skip_corrupt_files, recursiveFileLookup=True)
         return reader.orc(escape_glob(self.path if skip_corrupt_files else first.path)).schema
 
+    def merged_schema(self, paths: Sequence[str], skip_corrupt_files: bool = False) -> T.StructType:
+        """All columns of the given files, which may have been written under different versions of a contract."""
+        reader = self._files.spark.read.options(ignoreCorruptFiles=skip_corrupt_files, mergeSchema=True)
+        return reader.orc([escape_glob(path) for path in paths]).schema
+
     def read(
         self, schema: T.StructType, *, only: Sequence[str] | None = None, skip_corrupt_files: bool = False
     ) -> DataFrame:
@@ -121,12 +132,15 @@ class Commit:
         return f"{table.path}/{month_folder}/part-{self._staging.id}-{next(self._numbers):05}.orc"
 
     def _gather(self, table: Table, month_folder: str, leaving: set[str]) -> list[Move]:
-        others = [file for file in table.data_files() if file.folder_name != month_folder and file.path not in leaving]
-        folders = {file.folder_name for file in others}
-        if len(folders) == 1 and not self._files.exists(f"{table.path}/{month_folder}"):
+        def staying(folder: str) -> Iterator[FileInfo]:
+            return (file for file in table.data_files(folder) if file.path not in leaving)
+
+        folders = table.month_folders()
+        others = [folder for folder in folders if folder != month_folder and any(staying(folder))]
+        if len(others) == 1 and month_folder not in folders:
             # The usual turn of the month: one rename, however many files the table has.
-            return [Move(f"{table.path}/{folders.pop()}", f"{table.path}/{month_folder}")]
-        return [Move(file.path, self._new_file(table, month_folder)) for file in others]
+            return [Move(f"{table.path}/{others[0]}", f"{table.path}/{month_folder}")]
+        return [Move(file.path, self._new_file(table, month_folder)) for folder in others for file in staying(folder)]
 
 
 class Warehouse:

@@ -23,7 +23,8 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
 
 
 def duckdb_over(snapshot_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect(config={"TimeZone": "UTC"})
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for table in Path(snapshot_dir).glob("*.parquet"):
         connection.read_parquet(str(table)).create_view(table.stem)
     return connection
