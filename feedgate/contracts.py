@@ -6,12 +6,14 @@ A contract file is JSON of this form::
         {"name": "Check ID", "hiveName": "check_id", "colType": "int", "isPK": true},
         {"name": "Checked", "hiveName": "checked", "colType": "date", "format": "yyyy-MM-dd"}]}]}
 
-``isOwerwrite`` is spelled as existing contract files spell it; true means upsert. Missing flags are false.
+``isOwerwrite`` is spelled as existing contract files spell it; true means upsert. A column with
+``"strict": true`` rejects times that are not exactly their pattern and decimals that would be stored as null.
+Missing flags are false.
 """
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
@@ -34,11 +36,23 @@ class ColumnSpec:
     declared_type: str
     declared_format: str | None = None
     is_key: bool = False
+    strict: bool = False
+
+    @classmethod
+    def from_entry(cls, entry: Mapping[str, Any]) -> "ColumnSpec":
+        return cls(
+            header=entry["name"],
+            target=entry["hiveName"],
+            declared_type=entry["colType"],
+            declared_format=entry.get("format"),
+            is_key=bool(entry.get("isPK")),
+            strict=bool(entry.get("strict")),
+        )
 
     @cached_property
     def type(self) -> CellType:
         try:
-            return cell_type(self.declared_type, self.declared_format)
+            return cell_type(self.declared_type, self.declared_format, self.strict)
         except ValueError as error:
             raise ContractError(f"column {self.header!r}: {error}") from error
 
@@ -54,10 +68,7 @@ class FeedContract:
     @classmethod
     def from_entry(cls, entry: Mapping[str, Any]) -> "FeedContract":
         try:
-            columns = tuple(
-                ColumnSpec(col["name"], col["hiveName"], col["colType"], col.get("format"), bool(col.get("isPK")))
-                for col in entry["cols"]
-            )
+            columns = tuple(map(ColumnSpec.from_entry, entry["cols"]))
         except KeyError as error:
             raise ContractError(f"the contract of {entry['name']} lacks the field {error}") from error
         return cls(entry["name"], columns, bool(entry.get("isOwerwrite")))
@@ -86,6 +97,9 @@ class FeedContract:
     def declared_as(self, *declared_types: str) -> list[ColumnSpec]:
         return [column for column in self.columns if column.declared_type in declared_types]
 
+    def made_strict(self) -> "FeedContract":
+        return replace(self, columns=tuple(replace(column, strict=True) for column in self.columns))
+
     @property
     def table_schema(self) -> T.StructType:
         """The columns in the files of the feed's table: the ingestion header, then the typed cells."""

@@ -115,6 +115,19 @@ class Decimal(CellType):
         return f"try_cast({text} AS {self.data_type.simpleString()})"
 
 
+class StrictDecimal(Decimal):
+    """A decimal that fits only if it has a value, so that no cell passes and then turns null."""
+
+    def __init__(self, declared_format: str):
+        super().__init__(declared_format)
+        whole_digits = self.data_type.precision - self.data_type.scale
+        whole = f"[0-9]{{1,{whole_digits}}}+" if whole_digits else "0"
+        self.plain = rf"[+-]?+{whole}(?:\.[0-9]{{0,{self.data_type.scale}}}+)?+"
+
+    def fits(self, cell: str) -> str:
+        return f"({self.value(cell)} IS NOT NULL)"
+
+
 class Boolean(CellType):
     """``true`` or ``false`` in any case."""
 
@@ -142,6 +155,17 @@ class Time(CellType):
         return self.pattern.fits(cell)
 
 
+class StrictTime(Time):
+    """A time that fits only if it is exactly its pattern: padded, a real date and time, any zone as an offset."""
+
+    def __init__(self, declared_type: str, declared_format: str):
+        super().__init__(declared_type, declared_format)
+        self.plain, self.sample = self.pattern.plain_strict_regex, self.pattern.strict_sample
+
+    def fits(self, cell: str) -> str:
+        return self.pattern.is_strict(cell)
+
+
 class Unreadable(CellType):
     """A column whose declaration is incomplete. Only rows that leave it empty can be loaded."""
 
@@ -167,7 +191,7 @@ TYPES_WITHOUT_FORMAT = {known.label: known for known in (STRING, INT, LONG, DOUB
 TYPES_WITH_FORMAT = ("decimal", "timestamp", "date")
 
 
-def cell_type(declared_type: str, declared_format: str | None = None) -> CellType:
+def cell_type(declared_type: str, declared_format: str | None = None, strict: bool = False) -> CellType:
     """The type behind a declaration. Raises ``ValueError`` for a format that is given but unusable."""
     if declared_type in TYPES_WITHOUT_FORMAT:
         return TYPES_WITHOUT_FORMAT[declared_type]
@@ -175,4 +199,6 @@ def cell_type(declared_type: str, declared_format: str | None = None) -> CellTyp
         return Unreadable(declared_type, reasons.UNKNOWN_TYPE)
     if not declared_format:
         return Unreadable(declared_type, reasons.MISSING_FORMAT)
-    return Decimal(declared_format) if declared_type == "decimal" else Time(declared_type, declared_format)
+    if declared_type == "decimal":
+        return (StrictDecimal if strict else Decimal)(declared_format)
+    return (StrictTime if strict else Time)(declared_type, declared_format)

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from feedgate.contracts import FeedContract
-from feedgate.functions import sql
+from feedgate.functions import reasons, sql
 from feedgate.functions.cell_types import BOOLEAN
 from feedgate.functions.row_rules import RowRules
 from feedgate.functions.times import TimePattern
@@ -20,7 +20,8 @@ def register_validator(spark: SparkSession, contract: FeedContract) -> None:
     ``cells`` is an array of the row's cells in declared order, such as ``array(* EXCEPT (row_id))``.
     """
     width = len(contract.columns)
-    reason = RowRules(contract, [f"get(cells, {index})" for index in range(width)]).first_reason
+    rules = RowRules(contract, [f"get(cells, {index})" for index in range(width)])
+    reason = f"IF(size(cells) = {width}, {rules.first_reason}, {sql.literal(reasons.COLUMN_COUNT)})"
     _register(spark, f"{sql.name('validate_' + contract.feed)}(cells ARRAY<STRING>) RETURNS STRING", reason)
 
 

@@ -105,6 +105,17 @@ class TimePattern:
             "0" * len(part.text) if part.is_number else "UTC" if part.letter else part.text for part in self._parts
         )
 
+    @property
+    def plain_strict_regex(self) -> str:
+        """The strict spelling of the days that every month has. Whatever matches it is strict."""
+        return self._strict_regex(d="(?:0[1-9]|1[0-9]|2[0-8])")
+
+    @property
+    def strict_sample(self) -> str:
+        """Some text that matches ``plain_strict_regex``."""
+        fields = {letter: f"{field.default:0{field.width}}" for letter, field in _FIELDS.items()} | {"z": "+0000"}
+        return "".join(fields.get(part.letter, part.text) for part in self._parts)
+
     def fits(self, cell: str) -> str:
         """Whether the cell starts like the pattern. Fields may hold any value and trailing text is ignored."""
         return sql.matches(cell, "^" + self._regex())
@@ -174,9 +185,12 @@ class TimePattern:
         clock = " + ".join(f"{fields[letter]} * {size}" for letter, size in _MILLIS_PER_FIELD.items())
         return f"try_add(try_multiply({days}, {MILLIS_PER_DAY}L), {clock} - {self.offset_minutes(cell)} * 60000L)"
 
+    def _strict_regex(self, **narrowed: str) -> str:
+        fields = {letter: field.regex for letter, field in _FIELDS.items()} | narrowed
+        return "".join(fields.get(part.letter, re.escape(part.text)) for part in self._parts)
+
     def _has_strict_shape(self, cell: str) -> str:
-        shape = "".join(_FIELDS[part.letter].regex if part.letter else re.escape(part.text) for part in self._parts)
-        return sql.matches(cell, rf"^{shape}\z")
+        return sql.matches(cell, rf"^{self._strict_regex()}\z")
 
     def _strict_field(self, cell: str, letter: str) -> str:
         start = 1

@@ -18,6 +18,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
 from feedgate.functions import lineage, sql
@@ -80,3 +81,14 @@ def failing_cells(records: DataFrame, contract: FeedContract) -> DataFrame:
         "IF(found.cell IS NULL, 'null_key', 'type_mismatch') AS failure",
         "found.cell AS cell_text",
     )
+
+
+def change_impact(records: DataFrame, current: FeedContract, proposed: FeedContract) -> DataFrame:
+    """What a change of contract would cost, per column, among the records that are valid today.
+
+    ``failing_cells`` counts the cells that would fail, and ``rejected_rows`` those that are their row's first.
+    """
+    failures = failing_cells(records.where(RowRules(current).is_valid), proposed)
+    return failures.groupBy("column_name").agg(
+        F.count("*").alias("failing_cells"), F.count_if(F.col("failure_no") == 1).alias("rejected_rows")
+    )

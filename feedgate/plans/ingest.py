@@ -12,6 +12,7 @@ from feedgate.contracts import Contracts
 from feedgate.plans.load import LoadOptions, stage_merge
 from feedgate.runtime import holding, in_callers_context
 from feedgate.sources import ledger
+from feedgate.sources.contract_file import read_contracts
 from feedgate.sources.deliveries import CsvDeliveries, Deliveries
 from feedgate.sources.files import Files
 from feedgate.sources.landing import DELIVERED, FAILED, PROCESSED, Landing
@@ -146,6 +147,6 @@ def ingest(
     ``settings`` are the optional attributes of ``Ingestion``. Raises ``BatchFailed`` if a batch fails.
     """
     files = Files(spark)
-    contracts = Contracts.from_json(files.read_text(contract_file))
+    contracts = read_contracts(files, contract_file)
     ingestion = Ingestion(contracts, Landing(files, input_folder), Warehouse(files, output_folder), **settings)
     return ingestion.run([feed.strip() for feed in feeds.split(",") if feed.strip()], cutoff)

@@ -19,6 +19,10 @@ from feedgate.runtime import checkpoint, computed, concurrently, holding
 from feedgate.sources.ledger import BatchReport
 from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse
 
+_DELIVERY_COLUMNS = T.StructType().add("process_date", T.StringType()).add("row_id", T.LongType())
+# Greater for the row that an upsert prefers, and least for a stored row that lacks these columns.
+_PRECEDENCE = "struct(process_date, ~row_id AS earliness)"
+
 
 class SchemaDrift(Exception):
     """The stored table lacks a key column, or holds a declared column under another type."""
@@ -32,21 +36,20 @@ class LoadOptions:
         loaded_at: The ingestion time on every row, in epoch seconds.
         restamp: After an upsert, file the whole table under the month of the last batch with a valid row.
             Otherwise each row stays in the month of the batch that brought it.
-        keep_batch_key: Store each row's ``process_date``, and let an upsert replace a row only by one from a
-            higher batch key. Otherwise the batch loaded last wins.
+        any_order: Store each row's ``process_date`` and ``row_id``, so that an upsert keeps the first row of
+            the highest batch key in whatever order rows are loaded. Otherwise the batch loaded last wins.
         joined_keys: Compare keys as their '@'-joined text, as older tables did, rather than cell by cell.
         skip_corrupt_files: Pass over unreadable files instead of failing. Their keys count as not stored.
     """
 
     loaded_at: int = field(default_factory=lambda: int(time.time()))
     restamp: bool = True
-    keep_batch_key: bool = False
+    any_order: bool = False
     joined_keys: bool = False
     skip_corrupt_files: bool = False
 
     def table_schema(self, contract: FeedContract) -> T.StructType:
-        schema = contract.table_schema
-        return schema.add("process_date", T.StringType()) if self.keep_batch_key else schema
+        return T.StructType([*contract.table_schema, *_DELIVERY_COLUMNS]) if self.any_order else contract.table_schema
 
 
 def feed_table(warehouse: Warehouse, contract: FeedContract) -> Table:
@@ -116,9 +119,9 @@ class _Merge:
         verdicts = merge.verdicts(keys, self.key.names, holders, self.contract.upsert)
         if holders is None or not self.contract.upsert:
             return checkpoint(verdicts.select("row_id", "process_date", "is_known", "wins"))
-        if self.options.keep_batch_key:
-            verdicts = verdicts.withColumn("wins", F.expr("wins AND (held_batch >= process_date) IS NOT TRUE"))
-        return checkpoint(verdicts.drop("first_batch", "held_batch"))
+        if self.options.any_order:
+            verdicts = verdicts.withColumn("wins", F.expr(f"wins AND (precedence >= {_PRECEDENCE}) IS NOT TRUE"))
+        return checkpoint(verdicts.drop("first_batch", "precedence"))
 
     def _refuse_drift(self) -> None:
         stored, declared = _types_by_name(self.stored_schema), _types_by_name(self.schema)
@@ -128,15 +131,15 @@ class _Merge:
             raise SchemaDrift(f"{self.table.path} holds {retyped} under other types than are declared")
 
     def _holders(self, keys: DataFrame, key_rows: int) -> DataFrame:
-        """One row per stored key that may be delivered. An upsert also learns its files and its batch."""
+        """One row per stored key that may be delivered. An upsert also learns its files and precedence."""
         stored = self.table.read(self.schema, skip_corrupt_files=self.options.skip_corrupt_files)
-        batch = "process_date" if self.options.keep_batch_key else "string(NULL)"
-        stored_keys = self.key.of_stored(stored, "_metadata.file_path AS file", f"{batch} AS batch")
+        precedence = _PRECEDENCE if self.options.any_order else "NULL"
+        stored_keys = self.key.of_stored(stored, "_metadata.file_path AS file", f"{precedence} AS precedence")
         candidates = joins.narrow_to_candidates(stored_keys, keys, self.key.names, key_rows)
         if not self.contract.upsert:
             return candidates.select(*self.key.names).distinct()
         return candidates.groupBy(*self.key.names).agg(
-            F.collect_set("file").alias("held_in"), F.max("batch").alias("held_batch")
+            F.collect_set("file").alias("held_in"), F.max("precedence").alias("precedence")
         )
 
     def _write_rejects(self, judged: DataFrame) -> None:
@@ -151,7 +154,7 @@ class _Merge:
         self.commit.write(self.commit.warehouse.table(QUARANTINE), rejects)
 
     def _write_winners(self, judged: DataFrame, verdicts: DataFrame, last_batch: str) -> None:
-        carry = ["process_date"] if self.options.keep_batch_key else []
+        carry = _DELIVERY_COLUMNS.names if self.options.any_order else []
         rows = table_rows(judged.where("wins"), self.contract, self.options.loaded_at, carry)
         if not self.contract.upsert:
             self.commit.write(self.table, rows)

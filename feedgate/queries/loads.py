@@ -28,8 +28,8 @@ _log = logging.getLogger(__name__)
 ALL_FEEDS = (MISSING_INSPECTIONS, REPAIRS, INSPECTIONS, LOCATIONS, COMPLIANCE, DEFECTS)
 
 
-def _load_feed(spark: SparkSession, snapshot_dir: str, feed: str, cutoff: str) -> DataFrame:
-    workspace = Workspace(spark, snapshot_dir)
+def _load_feed(spark: SparkSession, snapshot_dir: str, feed: str, cutoff: str, **options: bool) -> DataFrame:
+    workspace = Workspace(spark, snapshot_dir, **options)
     workspace.restore(feed)
     workspace.ingestion(feed).run([feed], cutoff)
     return workspace.table(feed)
@@ -65,6 +65,14 @@ def ingest_test_feed_csv(spark: SparkSession, snapshot_dir: str, cutoff: str = C
     return _load_feed(spark, snapshot_dir, TEST_FEED, cutoff)
 
 
+def ingest_with_joined_keys(spark: SparkSession, snapshot_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """The defect table after an upsert that compares keys as '@'-joined text, as tables of older loads did.
+
+    Different keys with the same joined text replace each other here. ``joined_key_collisions`` lists them.
+    """
+    return _load_feed(spark, snapshot_dir, DEFECTS, cutoff, joined_keys=True).select(*DEFECT_KEY, "process_date")
+
+
 def _ingest(workspace: Workspace, feeds: Sequence[str], cutoff: str, parallel_feeds: int) -> None:
     """Run the load as a scheduler does: from a contract file, two folders and a feed list."""
     contract_file = f"{workspace.folder}/contract.json"

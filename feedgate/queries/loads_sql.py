@@ -16,7 +16,8 @@ _CELLS = "* EXCLUDE (row_id, process_date, file_name, feed, source_file, process
 
 
 def _inserted(rows: str, key: str) -> str:
-    return f"SELECT {_CELLS}, process_date, process_month, source_file FROM {first_per_key(due(rows), key, 'process_date')}"
+    earliest = first_per_key(due(rows), key, "process_date")
+    return f"SELECT {_CELLS}, process_date, process_month, source_file FROM {earliest}"
 
 
 def row_fates(name: str, key: str, stored: str = "", upsert: bool = False) -> str:
@@ -91,6 +92,15 @@ INGEST_TEST_FEED_CSV = statement(f"""
     SELECT {_CELLS}, process_date, max(process_month) OVER () AS process_month, source_file
     FROM {first_per_key(due("test_valid"), "pk_key, str_1", "process_date DESC")}""")
 
+INGEST_WITH_JOINED_KEYS = statement(
+    f"""
+    SELECT {DEFECT_KEY}, process_date FROM {first_per_key("sent", "joined", "process_date DESC")}
+    UNION ALL
+    SELECT {DEFECT_KEY}, NULL FROM stored_exceptions
+    WHERE concat_ws('@', {DEFECT_KEY}) NOT IN (SELECT joined FROM sent)""",
+    sent=f"SELECT *, concat_ws('@', {DEFECT_KEY}) AS joined FROM {due('defect_valid')}",
+)
+
 INGEST_NEXT_BATCH = statement(
     f"""
     SELECT {DEFECT_KEY}, outcome, coalesce((SELECT max(process_month) FROM oldest), process_month) AS process_month,

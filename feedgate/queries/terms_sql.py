@@ -99,7 +99,8 @@ _REASON = """CASE
     WHEN NOT fits THEN 'CSV template failure:Data type mismatch for ' || header_name || ' expected ' || declared_type
         || if(declared_type IN ('timestamp', 'date'), ' ' || declared_format, '') || ' got ' || cell_text
 END"""
-_LINEAGE = "feed || '/process_date=' || process_date || '/' || file_name AS source_file, process_date[:6] AS process_month"
+_LINEAGE = """
+    feed || '/process_date=' || process_date || '/' || file_name AS source_file, process_date[:6] AS process_month"""
 
 FILE = "feed, process_date, file_name"
 DEFECT_KEY = "defect_car_id, status_change, status_change_time"

@@ -6,7 +6,7 @@ from feedgate.contracts import FeedContract
 from feedgate.functions.registry import register_readers, register_validator
 from feedgate.functions.row_rules import RowRules
 from feedgate.operators.batches import failure_spikes
-from feedgate.operators.validation import check_records, failing_cells
+from feedgate.operators.validation import change_impact, check_records, failing_cells
 from feedgate.plans.load import stage_split
 from feedgate.queries.tables import split_rows_by_file
 from feedgate.queries.workspace import Workspace
@@ -38,6 +38,15 @@ def validate_all_failures(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return Snapshot(spark, snapshot_dir).per_feed(RECORD_TABLES, failing_cells)
 
 
+def validate_strict_impact(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The valid rows that each column would reject if it were strict, to see where that can be switched on."""
+
+    def impact(records: DataFrame, contract: FeedContract) -> DataFrame:
+        return change_impact(records, contract, contract.made_strict())
+
+    return Snapshot(spark, snapshot_dir).per_feed(RECORD_TABLES, impact)
+
+
 def validate_split(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Write each inspection record to the table or the quarantine, unmerged, and count both per file."""
     workspace = Workspace(spark, snapshot_dir)

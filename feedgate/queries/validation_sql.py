@@ -1,6 +1,6 @@
 """The results of ``feedgate.queries.validation``, restated for DuckDB."""
 
-from feedgate.queries.terms_sql import RECORD_FEEDS, as_boolean, lenient_millis, statement
+from feedgate.queries.terms_sql import RECORD_FEEDS, as_boolean, as_decimal, lenient_millis, statement, strict_time
 
 VALIDATE_FIRST_FAILURE = statement("SELECT row_id, failed_reason FROM defect_rows")
 
@@ -10,6 +10,28 @@ VALIDATE_ALL_FAILURES = statement("""
         if(cell_text IS NULL, 'null_key', 'type_mismatch') AS failure, cell_text
     FROM all_cells WHERE reason IS NOT NULL""")
 
+VALIDATE_STRICT_IMPACT = statement(
+    rf"""
+    SELECT feed, target_name AS column_name, count(*) AS failing_cells,
+        count(*) FILTER (column_no = first_no) AS rejected_rows
+    FROM (
+        SELECT *, min(column_no) OVER (PARTITION BY feed, row_id) AS first_no
+        FROM valid_cells
+        WHERE cell_text IS NOT NULL AND CASE
+            WHEN declared_type = 'decimal' THEN {as_decimal("cell_text")} IS NULL
+            WHEN declared_type NOT IN ('timestamp', 'date') THEN false
+            WHEN declared_format = 'yyyy-MM-dd' THEN {strict_time("cell_text", "%Y-%m-%d")} IS NULL
+            WHEN declared_format = 'mm:ss' THEN {strict_time("cell_text", "%M:%S")} IS NULL
+            WHEN {strict_time("cell_text[:19]")} IS NULL THEN true
+            WHEN declared_format[20:] = '' THEN cell_text[20:] != ''
+            WHEN declared_format[20:] = '.SSS' THEN NOT regexp_full_match(cell_text[20:], '\.\d\d\d')
+            ELSE NOT regexp_full_match(cell_text[20:], ' [+-]([01]\d|2[0-3])[0-5]\d')
+        END
+    )
+    GROUP BY ALL""",
+    valid_cells="FROM all_cells QUALIFY count(reason) OVER (PARTITION BY feed, row_id) = 0",
+)
+
 VALIDATE_SPLIT = statement("""
     SELECT source_file, process_month, count(*) FILTER (failed_reason = '') AS valid_rows,
         count(*) FILTER (failed_reason != '') AS invalid_rows

@@ -25,9 +25,9 @@ CUTOFF = "2020082410"
 
 
 class Workspace:
-    """It starts empty, in a fresh folder on the cluster's shared scratch space."""
+    """It starts empty, in a fresh folder on the cluster's shared scratch space. ``options`` are ``LoadOptions``."""
 
-    def __init__(self, spark: SparkSession, snapshot_dir: str):
+    def __init__(self, spark: SparkSession, snapshot_dir: str, **options: bool):
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_dir)
         self.files = Files(spark)
@@ -35,7 +35,7 @@ class Workspace:
         self.landing = Landing(self.files, f"{self.folder}/landing")
         self.warehouse = Warehouse(self.files, f"{self.folder}/warehouse")
         self.position_folder = f"{self.folder}/stream_position"
-        self.options = LoadOptions()
+        self.options = LoadOptions(**options)
 
     def restore(self, *feeds: str, markers_where: str = "true") -> None:
         """Restore all that a load of the feeds starts from: markers, CSV files and stored tables."""

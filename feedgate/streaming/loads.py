@@ -21,8 +21,8 @@ from feedgate.streaming.increments import commit_each_increment
 
 
 def stream_options(contract: FeedContract) -> LoadOptions:
-    """Arrival order means nothing in a stream, so an upserted table remembers each row's batch key."""
-    return LoadOptions(restamp=False, keep_batch_key=contract.upsert)
+    """Arrival order means nothing in a stream, so an upserted table remembers where each row was delivered."""
+    return LoadOptions(restamp=False, any_order=contract.upsert)
 
 
 def merge_stream(

@@ -1,12 +1,17 @@
-"""Helpers to compare results."""
+"""Helpers to evaluate expressions and to compare results."""
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def _comparable(value: object) -> object:
@@ -22,6 +27,37 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A small DataFrame. It is handed over through Arrow, so that reading it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> dict:
+    """The value of an SQL expression over ``cell`` for each text. The shuffle makes it run as generated code."""
+    cells = frame(spark, [(text,) for text in texts], "cell STRING").repartition(1)
+    return dict(cells.selectExpr("cell", expression).collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def duckdb_over(snapshot_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
