@@ -26,7 +26,7 @@ def keep_first(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
 
 def first_row_ids(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per batch and key, the ``row_id`` of the first delivered row and the number of ``copies``."""
-    return keys.groupBy("process_date", *key).agg(
+    return keys.groupBy(*key, "process_date").agg(
         F.min_by("row_id", "position").alias("row_id"), F.count("*").alias("copies")
     )
 

@@ -42,14 +42,12 @@ def pack_rejects(
     canonical = by_type(contract.columns, "i", lambda kind: kind.canonical_text("cell"))
     values = f"IF({IS_VALID}, transform(cells, (cell, i) -> {canonical}), cells)"
     header = lineage.header(loaded_at, failed_reason=reason, table_name=sql.literal(contract.feed))
-    packed = rejected.selectExpr(
+    return rejected.selectExpr(
         f"{header} AS ingestion_header",
         f"map_from_arrays(coalesce(cell_names, {sql.text_array(contract.targets)}), {values}) AS payload",
         *carry,
         f"{lineage.MONTH} AS process_month",
     )
-    # Every task has a few rejects. This gathers them into files of a useful size, and splits large months.
-    return packed.hint("rebalance", "process_month")
 
 
 def count_by_rule(quarantine: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ SUGGEST_COLUMN_TYPES = statement(f"""
         SELECT *, list_filter(fitting, lambda kind: kind.cells > 0 AND 20 * kind.cells >= 19 * filled_cells)[1] AS best
         FROM (
             SELECT feed, target_name, declared_type, count(cell_text) AS filled_cells, [{_FITTING}] AS fitting
-            FROM (FROM inspection_cells UNION ALL FROM repair_cells) GROUP BY ALL
+            FROM (FROM inspection_cells UNION ALL FROM repair_cells UNION ALL BY NAME FROM declared_columns)
+            WHERE feed IN ('inspectionRecord', 'remedialAction') GROUP BY ALL
         )
     )""")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions import lineage, reasons, sql
 from feedgate.functions.row_rules import RowRules
-from feedgate.operators import quarantine
+from feedgate.operators import joins, quarantine
 from feedgate.operators.dedup import first_row_ids
 from feedgate.operators.keys import RowKey
 from feedgate.operators.validation import IS_VALID, check_records, typed_column
@@ -24,7 +24,8 @@ def quarantine_payload(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     reason = f"IF({IS_VALID}, {sql.literal(reasons.REPEAT_IN_BATCH)}, failed_reason)"
     with workspace.warehouse.commit() as commit, holding() as hold:
         checked = hold(check_records(workspace.snapshot.spread_records(LOCATIONS), contract))
-        rejected = checked.join(first_row_ids(key.of_checked(checked), key.names), "row_id", "left_anti")
+        firsts = first_row_ids(key.of_checked(checked), key.names).selectExpr("row_id", "true AS is_first")
+        rejected = joins.flag_rows(checked, firsts, checked.count(), hold).where("NOT is_first")
         rejects = quarantine.pack_rejects(rejected, contract, workspace.options.loaded_at, reason)
         commit.write(workspace.warehouse.table(QUARANTINE), rejects)
     return workspace.quarantine().selectExpr(

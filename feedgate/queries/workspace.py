@@ -93,13 +93,16 @@ class Arrivals:
     """
 
     PARTS = 3
+    # A part is written as one file per core, unless that would leave fewer rows than this in each.
+    _LEAST_FILE_ROWS = 5000
 
     def __init__(self, workspace: Workspace, records: DataFrame):
         self._files = workspace.files
         self._schema = records.schema
         waiting, self._arrived = f"{workspace.folder}/waiting", f"{workspace.folder}/arrived"
-        most_per_file = math.ceil(records.count() / self.PARTS)
-        records.write.options(maxRecordsPerFile=most_per_file, **ORC_OPTIONS).orc(waiting)
+        part_rows = math.ceil(records.count() / self.PARTS)
+        part_files = max(1, min(workspace.spark.sparkContext.defaultParallelism, part_rows // self._LEAST_FILE_ROWS))
+        records.write.options(maxRecordsPerFile=math.ceil(part_rows / part_files), **ORC_OPTIONS).orc(waiting)
         self._waiting = sorted(self._files.find(waiting, "*.orc"), reverse=True)
         self._files_per_part = max(1, math.ceil(len(self._waiting) / self.PARTS))
 

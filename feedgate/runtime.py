@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Wide feeds generate methods that the JVM will not compile. Above this size Spark splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates about as many classes as Spark caches by default, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.rdd.compress": "true",
     # Every merge leaves a checkpoint. Spark drops those that are no longer in use only if asked to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

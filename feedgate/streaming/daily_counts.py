@@ -27,13 +27,18 @@ class DailyCounts:
     date: str
     group: Sequence[str]
 
+    @property
+    def _as_stored(self) -> DataFrame:
+        """The date is stored as text, because ORC would shift the ten days that its calendar lacks in 1582."""
+        return self.events.withColumn(self.date, F.col(self.date).cast("string"))
+
     def writer(self, position_folder: str) -> DataStreamWriter:
-        return commit_each_increment(self.events, self.warehouse, position_folder, self._stage)
+        return commit_each_increment(self._as_stored, self.warehouse, position_folder, self._stage)
 
     def read(self) -> DataFrame:
         """The current ``row_count`` and ``key_count`` per day and group."""
-        schema = self.events.selectExpr(self.date, *self.group, "0L AS row_count", "0L AS key_count").schema
-        return self._add_up(self.warehouse.read(self.name, schema))
+        schema = self._as_stored.selectExpr(self.date, *self.group, "0L AS row_count", "0L AS key_count").schema
+        return self._add_up(self.warehouse.read(self.name, schema)).withColumn(self.date, F.to_date(self.date))
 
     def _add_up(self, counts: DataFrame, *by: str) -> DataFrame:
         totals = (F.sum(column).alias(column) for column in ("row_count", "key_count"))
@@ -42,11 +47,11 @@ class DailyCounts:
     def _stage(self, commit: Commit, increment: DataFrame, hold: Hold) -> None:
         key = self.events.columns
         copies = increment.groupBy(*key).agg(F.count("*").alias("row_count"))
-        copies = hold(copies.selectExpr("*", f"replace(left(string({self.date}), 7), '-') AS process_month"))
+        copies = hold(copies.selectExpr("*", f"replace(left({self.date}, 7), '-') AS process_month"))
         months = [row.process_month for row in copies.select("process_month").distinct().collect()]
 
         seen_keys = self.warehouse.table(f"{self.name}_keys")
-        seen = seen_keys.read(self.events.schema).where(F.col("process_month").isin(months))
+        seen = seen_keys.read(increment.schema).where(F.col("process_month").isin(months))
         marked = copies.join(seen.select(*key, F.lit(0).alias("key_count")), key, "left")
         marked = computed(hold(marked.fillna({"key_count": 1})))
         concurrently(

@@ -58,10 +58,11 @@ def watch_landing(
     feeds = ",".join(escape_glob(contract.feed) for contract in contracts)
     text = warehouse.spark.readStream.options(
         maxFilesPerTrigger=files_per_increment,
-        pathGlobFilter=f"*{CSV_ENDING}",
+        # Without this, a name like report[2].CSV makes Spark read the other files of its increment twice.
+        recursiveFileLookup=True,
         # By default Spark ignores files a week older than the newest it has seen, and late copies keep their age.
         maxFileAge="36500d",
-    ).text(f"{escape_glob(landing.root)}/{{{feeds}}}/{BATCH_PREFIX}*")
+    ).text(f"{escape_glob(landing.root)}/{{{feeds}}}/{BATCH_PREFIX}?*/*{CSV_ENDING}")
 
     def stage(commit: Commit, increment: DataFrame, hold: Hold) -> None:
         lines = number_lines(increment, hold)

@@ -66,9 +66,9 @@ def test_daily_counts_take_in_late_and_repeated_rows(site, inbox):
     assert bag(counts.read()) == bag([(date(2020, 6, 1), "A", 2, 1)])
 
     inbox.forget_that_increment_ended(0)
-    inbox.send(*((JULY, "A", post, None, day) for post in "12" for day in ("2020-06-01", "1999-01-01")))
+    inbox.send(*((JULY, "A", post, None, day) for post in "12" for day in ("2020-06-01", "1582-10-10")))
     catch_up(counts.writer(inbox.position))
-    assert bag(counts.read()) == bag([(date(2020, 6, 1), "A", 4, 2), (date(1999, 1, 1), "A", 2, 2)])
+    assert bag(counts.read()) == bag([(date(2020, 6, 1), "A", 4, 2), (date(1582, 10, 10), "A", 2, 2)])
 
 
 def test_each_landed_file_is_read_once_however_old_it_looks(site):
@@ -80,3 +80,11 @@ def test_each_landed_file_is_read_once_however_old_it_looks(site):
     catch_up(writer)
     assert bag(site.table(INSERTED).select("track", "post")) == bag([("A", 1), ("B", 2)])
     assert bag(site.rejects("payload.post")) == bag([("x",)])
+
+
+def test_brackets_in_a_file_name_do_not_double_other_files(site):
+    site.deliver(INSERTED, JUNE, "A,1", name="report.CSV")
+    site.deliver(INSERTED, JUNE, "A,2", name="report[2].CSV")
+    site.deliver(INSERTED, JUNE, "A,3", name="report.CSV.tmp")
+    catch_up(watch_landing(site.landing, [CONTRACTS[INSERTED]], site.warehouse, str(site.folder / "position")))
+    assert bag(site.table(INSERTED).select("post")) == bag([(1,), (2,)])
