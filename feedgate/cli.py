@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.operators import contract_audit
+from feedgate.operators.batches import batch_states
 from feedgate.operators.quarantine import QUARANTINE_SCHEMA, count_by_rule
 from feedgate.plans.compaction import compact
 from feedgate.plans.ingest import BatchFailed, Ingestion, ingest
@@ -36,9 +37,9 @@ _ARGUMENT_HELP = {
 
 
 def _print_rows(rows: DataFrame) -> int:
-    """Print a report as JSON lines, a partition at a time, and return how many there were."""
+    """Print a report as sorted JSON lines, a partition at a time, and return how many there were."""
     count = 0
-    for count, row in enumerate(rows.toLocalIterator(), start=1):
+    for count, row in enumerate(rows.orderBy(*rows.columns).toLocalIterator(), start=1):
         print(json.dumps(row.asDict()))
     return count
 
@@ -69,6 +70,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if any(report.outcome == "failed" for report in reports) else 0
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print every batch with its state and its numbers of files."""
+    landing = Landing(Files(spark), args.input_folder)
+    _print_rows(batch_states(landing.marker_listing(), landing.file_listing()))
+    return 0
+
+
 def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     """Make a feed's failed batches due again, and print their keys."""
     for batch in Landing(Files(spark), args.input_folder).release_failed(args.feed, args.cutoff):
@@ -94,15 +102,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the quarantine by feed, month, rule and column."""
-    counts = count_by_rule(Warehouse(Files(spark), args.output_folder).read(QUARANTINE, QUARANTINE_SCHEMA))
-    _print_rows(counts.orderBy(*counts.columns))
+    _print_rows(count_by_rule(Warehouse(Files(spark), args.output_folder).read(QUARANTINE, QUARANTINE_SCHEMA)))
     return 0
 
 
 def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the contract's faults, and fail if there are any."""
     faults = contract_audit.faults(read_entries(spark, args.contract_file))
-    return 1 if _print_rows(faults.orderBy(*faults.columns)) else 0
+    fault_count = _print_rows(faults)
+    errors = read_contracts(Files(spark), args.contract_file).errors()
+    for feed, error in errors.items():
+        print(json.dumps({"feed": feed, "fault": "unusable", "error": error}))
+    return 1 if fault_count or errors else 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--keep-going", action="store_true", help="go on after a batch has failed")
     load.add_argument("--batches-per-commit", type=int, default=Ingestion.batches_per_commit, metavar="N")
     load.add_argument("--parallel-feeds", type=int, default=Ingestion.parallel_feeds, metavar="N")
+    add("status", _status, "input_folder")
     add("release", _release, "input_folder", "feed", "cutoff")
     add("replay", _replay, "contract_file", "output_folder", "feed")
     add("compact", _compact, "output_folder", "table")

@@ -77,6 +77,8 @@ class FeedContract:
         for kind, names in ("header", self.headers), ("target", [target.lower() for target in self.targets]):
             if len(set(names)) < len(names):
                 raise ContractError(f"the contract of {self.feed} repeats a {kind} name")
+        if taken := [target for target in self.targets if target.lower() in ("ingestion_header", "process_month")]:
+            raise ContractError(f"the contract of {self.feed} declares {taken}, which every table has already")
 
     def __getitem__(self, target: str) -> ColumnSpec:
         return self.columns[self.targets.index(target)]
@@ -123,6 +125,16 @@ class Contracts:
     def to_json(self) -> str:
         return json.dumps({"tables": self._entries}, indent=1)
 
+    def errors(self) -> dict[str, str]:
+        """For each feed whose entry cannot be applied at all, the error that its batches would fail with."""
+        errors = {}
+        for feed in dict.fromkeys(entry["name"] for entry in self._entries if "name" in entry):
+            try:
+                _ = self[feed].table_schema
+            except ContractError as error:
+                errors[feed] = str(error)
+        return errors
+
     def __getitem__(self, feed: str) -> FeedContract:
         for entry in self._entries:
             if entry.get("name") == feed:

@@ -21,7 +21,8 @@ class CellType:
     """A declared type. This base is ``string``, which every text fits.
 
     ``plain`` is a cheap regular expression for the type's usual spelling and ``sample`` a text that matches
-    it. Whatever matches must fit, because the validator skips the full rule for such cells.
+    it. Whatever matches must fit, because the validator skips the full rule for such cells, and must match in
+    only one way, because the expressions of many cells are chained.
     """
 
     label = "string"
@@ -56,11 +57,13 @@ class WholeNumber(CellType):
     plain = "[+-]?+[0-9]{1,9}+"
     sample = "0"
 
-    def __init__(self, label: str, data_type: T.DataType):
+    def __init__(self, label: str, data_type: T.DataType, most_digits: int):
         self.label, self.data_type = label, data_type
+        # A cast that overflows costs an exception, so numbers with too many digits are ruled out before it.
+        self._regex = rf"^[+-]?+(?=[0-9])0*+[0-9]{{0,{most_digits}}}+\z"
 
     def fits(self, cell: str) -> str:
-        return sql.all_of([sql.matches(cell, r"^[+-]?+[0-9]++\z"), f"{self.value(cell)} IS NOT NULL"])
+        return sql.all_of([sql.matches(cell, self._regex), f"{self.value(cell)} IS NOT NULL"])
 
     def value(self, cell: str) -> str:
         return f"try_cast({cell} AS {self.data_type.simpleString()})"
@@ -71,7 +74,7 @@ class Double(CellType):
 
     label = "double"
     data_type = T.DoubleType()
-    plain = r"[+-]?+[0-9]++\.?+[0-9]*+"
+    plain = r"[+-]?[0-9]+(?:\.[0-9]*)?"
     sample = "0"
 
     def fits(self, cell: str) -> str:
@@ -182,8 +185,8 @@ class Unreadable(CellType):
 
 
 STRING = CellType()
-INT = WholeNumber("int", T.IntegerType())
-LONG = WholeNumber("long", T.LongType())
+INT = WholeNumber("int", T.IntegerType(), most_digits=10)
+LONG = WholeNumber("long", T.LongType(), most_digits=19)
 DOUBLE = Double()
 BOOLEAN = Boolean()
 

@@ -17,6 +17,12 @@ def markers(listing: DataFrame) -> DataFrame:
     )
 
 
+def deciding_markers(listing: DataFrame) -> DataFrame:
+    """Per marked batch, the one ``marker`` that tells its state."""
+    precedence = F.array_position(F.lit(list(MARKERS)), F.col("marker"))
+    return markers(listing).groupBy("feed", "process_date").agg(F.min_by("marker", precedence).alias("marker"))
+
+
 def due_batches(listing: DataFrame, cutoff: str) -> DataFrame:
     """The batches that a load up to ``cutoff`` would take, numbered per feed in the order it would take them."""
     due = markers(listing).where((F.col("marker") == DELIVERED) & (F.col("process_date") <= cutoff))
@@ -31,12 +37,12 @@ def due_batches(listing: DataFrame, cutoff: str) -> DataFrame:
 def batch_states(listing: DataFrame, files: DataFrame) -> DataFrame:
     """Each batch that has a marker or occurs in ``files``, with its state and its numbers of files."""
     names = files.select("feed", "process_date", "file_name").distinct()
-    entries = markers(listing).unionByName(names, allowMissingColumns=True)
+    entries = deciding_markers(listing).unionByName(names, allowMissingColumns=True)
     is_csv = F.col("file_name").endswith(CSV_ENDING)
-    state = f"""CASE
-        WHEN any(marker = '{DELIVERED}') THEN 'delivered'
-        WHEN any(marker = '{FAILED}') THEN 'failed'
-        WHEN any(marker = '{PROCESSED}') THEN 'processed'
+    state = f"""CASE max(marker)
+        WHEN '{DELIVERED}' THEN 'delivered'
+        WHEN '{FAILED}' THEN 'failed'
+        WHEN '{PROCESSED}' THEN 'processed'
         ELSE 'incomplete'
     END"""
     return entries.groupBy("feed", "process_date").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from feedgate.functions import csv_text, lineage
 from feedgate.operators.csv_records import file_headers, record_lines, target_name
-from feedgate.runtime import Hold
 
 
 def _headers_with_contract(lines: DataFrame, declared: DataFrame, how: str) -> DataFrame:
@@ -54,7 +53,7 @@ def header_drift(lines: DataFrame, declared: DataFrame) -> DataFrame:
     )
 
 
-def ragged_records(lines: DataFrame, hold: Hold) -> DataFrame:
+def ragged_records(lines: DataFrame) -> DataFrame:
     """The records that a load would pad, cut or read half of, with ``problem`` and both cell counts."""
     widths = file_headers(lines).selectExpr("source_file", "header_line_no", "size(header_cells) AS header_cells")
     finding = f"""named_struct('record_cells', size(cells), 'problem', CASE
@@ -64,4 +63,4 @@ def ragged_records(lines: DataFrame, hold: Hold) -> DataFrame:
     END)"""
     # Bound to a lambda, the line is split once; a filter on a projection would split it at every mention.
     findings = f"inline(transform(array({csv_text.raw_cells('line_text')}), cells -> {finding}))"
-    return record_lines(lines, widths, hold).selectExpr("*", findings).where("problem IS NOT NULL")
+    return record_lines(lines, widths).selectExpr("*", findings).where("problem IS NOT NULL")

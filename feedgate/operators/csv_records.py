@@ -12,7 +12,6 @@ from feedgate.contracts import FeedContract
 from feedgate.functions import csv_text, lineage, reasons, sql
 from feedgate.functions.row_rules import RowRules
 from feedgate.operators.joins import lookup_join
-from feedgate.runtime import Hold
 
 _HAS_CONTENT = csv_text.has_content("line_text")
 
@@ -31,9 +30,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def record_lines(lines: DataFrame, headers: DataFrame, hold: Hold) -> DataFrame:
+def record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that are records, each with the columns of its file's row in ``headers``."""
-    joined = lookup_join(lines.where(_HAS_CONTENT), hold(headers), ["source_file"], spread_by="line_no")
+    joined = lookup_join(lines.where(_HAS_CONTENT), headers, ["source_file"], spread_by="line_no")
     return joined.where("line_no != header_line_no")
 
 
@@ -73,9 +72,9 @@ def _layouts(headers: DataFrame, contract: FeedContract) -> DataFrame:
     ).selectExpr("* EXCEPT (names)", f"IF(header_fault IS NULL, NULL, {unique}) AS cell_names")
 
 
-def read_records(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFrame:
+def read_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
     """Add ``process_date`` and ``declared_cells``: the cells in declared order, null where there is none."""
-    records = record_lines(lines, _layouts(file_headers(lines), contract), hold)
+    records = record_lines(lines, _layouts(file_headers(lines), contract))
     width = len(contract.columns)
     rearranged = f"transform(coalesce(places, sequence(0, {width - 1})), place -> get(file_cells, place))"
     return records.selectExpr("* EXCEPT (line_text)", f"{csv_text.cells('line_text')} AS file_cells").selectExpr(
@@ -83,7 +82,7 @@ def read_records(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFr
     )
 
 
-def check_records(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFrame:
+def check_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
     """Add ``process_date``, ``failed_reason``, ``cells`` and ``cell_names`` as checked rows have them.
 
     The reason is that of the first failing column in the file's own order. Hold the result before filtering
@@ -96,7 +95,7 @@ def check_records(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataF
     )))"""
     first_fault = f"IF(size(failures) = 0, header_fault, least(header_fault, {first_bad_cell}))"
     as_delivered = "transform(cell_names, (name, place) -> get(file_cells, place))"
-    judged = read_records(lines, contract, hold).selectExpr(
+    judged = read_records(lines, contract).selectExpr(
         "* EXCEPT (header_line_no, file_cells, declared_cells)",
         f"{rules.failures} AS failures",
         f"coalesce({as_delivered}, declared_cells) AS cells",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from feedgate.contracts import FeedContract
 from feedgate.functions import sql
 from feedgate.operators.joins import lookup_join
-from feedgate.runtime import Hold, checkpoint
 
 
 def keep_first(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -31,11 +30,11 @@ def first_row_ids(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def repeats(keys: DataFrame, key: Sequence[str], hold: Hold) -> DataFrame:
+def repeats(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The held rows after the first delivered one of their batch and key, with that row's id as ``kept_row_id``."""
     group = ["process_date", *key]
     kept = first_row_ids(keys, key).where("copies > 1").selectExpr(*group, "row_id AS kept_row_id")
-    return lookup_join(keys, hold(kept), group, spread_by="row_id").where("row_id != kept_row_id")
+    return lookup_join(keys, kept, group, spread_by="row_id").where("row_id != kept_row_id")
 
 
 def possible_repeats(records: DataFrame, contract: FeedContract) -> DataFrame:
@@ -45,7 +44,7 @@ def possible_repeats(records: DataFrame, contract: FeedContract) -> DataFrame:
     """
     key = ", ".join(contract[target].type.value(sql.name(target)) for target in contract.key)
     hashed = records.selectExpr("*", f"xxhash64(process_date, {key}) AS _group")
-    repeated = checkpoint(hashed.groupBy("_group").count().where("count > 1").select("_group"))
+    repeated = hashed.groupBy("_group").count().where("count > 1").select("_group")
     return lookup_join(hashed, repeated, ["_group"], spread_by="row_id").drop("_group")
 
 

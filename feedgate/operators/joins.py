@@ -38,7 +38,8 @@ def flag_rows(rows: DataFrame, flags: DataFrame, at_most: int, hold: Hold) -> Da
         return joined.selectExpr(*own_columns, *(f"{name} IS TRUE AS {name}" for name in names))
 
     word, bit = F.expr("shiftright(row_id, 6) AS _word"), "shiftleft(1L, int(row_id & 63))"
-    words = hold(flags.groupBy(word).agg(*(F.expr(f"bit_or(IF({name}, {bit}, 0L)) AS {name}") for name in names)))
+    packed = (F.expr(f"bit_or(IF({name}, {bit}, 0L)) AS {name}") for name in names)
+    words = checkpoint(flags.groupBy(word).agg(*packed))
     are_few = words.count() <= BROADCAST_ROWS
     joined = rows.select("*", word).join(F.broadcast(words) if are_few else words, "_word", "left")
     flagged = joined.selectExpr(*own_columns, *(f"({name} & {bit} != 0) IS TRUE AS {name}" for name in names))
@@ -105,7 +106,8 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join with a held ``lookup`` that is usually small: broadcast if it is, else salted."""
+    """An inner or left join with a ``lookup`` that is usually small: broadcast if it is, else salted."""
+    lookup = checkpoint(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, spread_by=spread_by, how=how)

@@ -105,7 +105,7 @@ def flag_value_outliers(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, snapshot_dir)
     usable = f"exc_type IS NOT NULL AND {sql.is_finite('peak_value')}"
     history = snapshot.stored(DEFECTS).where(usable).selectExpr("exc_type", "abs(peak_value) AS size")
-    limits = checkpoint(quartile_fences(history, "exc_type", "size", reach=3.0, min_count=8))
+    limits = quartile_fences(history, "exc_type", "size", reach=3.0, min_count=8)
     measured = snapshot.records(DEFECTS).selectExpr(
         "row_id", "exc_type", f"{DOUBLE.value_if_fits('peak_value')} AS peak_value"
     )

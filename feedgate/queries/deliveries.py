@@ -49,7 +49,7 @@ def csv_header_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def csv_ragged_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The CSV records that a load would silently pad, cut or split."""
-    ragged = csv_audit.ragged_records(Snapshot(spark, snapshot_dir).lines(), checkpoint)
+    ragged = csv_audit.ragged_records(Snapshot(spark, snapshot_dir).lines())
     return ragged.select("feed", "process_date", "file_name", "line_no", "problem", "header_cells", "record_cells")
 
 
@@ -60,7 +60,7 @@ def csv_read_records(spark: SparkSession, snapshot_dir: str, feed: str = TEST_FE
     contract = workspace.snapshot.contracts[feed]
     delivered = CsvDeliveries(workspace.landing)
     lines = delivered.lines(feed, delivered.with_files(feed, workspace.landing.batches(feed)), checkpoint)
-    records = csv_records.read_records(lines, contract, checkpoint)
+    records = csv_records.read_records(lines, contract)
     cells = (f"declared_cells[{index}] AS {sql.name(target)}" for index, target in enumerate(contract.targets))
     return records.selectExpr(*lineage.SOURCE_FILE_PARTS, *cells).drop("feed")
 
@@ -68,7 +68,7 @@ def csv_read_records(spark: SparkSession, snapshot_dir: str, feed: str = TEST_FE
 def _record_reasons(snapshot: Snapshot, *feeds: str) -> DataFrame:
     def of_feed(contract: FeedContract) -> DataFrame:
         lines = snapshot.lines(contract.feed).where(F.col("file_name").endswith(CSV_ENDING)).drop("process_date")
-        checked = csv_records.check_records(lines, contract, checkpoint)
+        checked = csv_records.check_records(lines, contract)
         return checked.select("feed", "process_date", "file_name", "line_no", "failed_reason")
 
     reasons = concurrently(snapshot.spark, *(partial(of_feed, snapshot.contracts[feed]) for feed in feeds))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.operators.batches import deciding_markers, due_batches
 from feedgate.plans.ingest import BatchFailed, ingest
 from feedgate.queries.merges import with_outcome
 from feedgate.queries.workspace import CUTOFF, Workspace
@@ -130,15 +131,13 @@ def ingest_stop_on_error(
     """Load feeds in order until a batch fails, and show each due batch's outcome and marker afterwards."""
     workspace = Workspace(spark, snapshot_dir)
     workspace.restore(*feeds)
-    due = {feed: workspace.landing.due_batches(feed, cutoff) for feed in feeds}
+    due = due_batches(workspace.landing.marker_listing(), cutoff)
     try:
         _ingest(workspace, feeds, cutoff, parallel_feeds=1)
     except BatchFailed as failure:
         _log.info("the load stopped: %s", failure)
-    states = {feed: workspace.landing.states(feed) for feed in feeds}
-    marked = [(feed, batch, states[feed][batch]) for feed, batches in due.items() for batch in batches]
     return (
-        spark.createDataFrame(marked, "feed STRING, process_date STRING, marker STRING")
+        due.join(deciding_markers(workspace.landing.marker_listing()), ["feed", "process_date"])
         .join(read_ledger(workspace.warehouse), ["feed", "process_date"], "left")
         .selectExpr("feed", "process_date", "coalesce(outcome, 'not_reached') AS outcome", "marker", "error_text")
     )

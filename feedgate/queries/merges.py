@@ -52,7 +52,7 @@ def dedup_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Quarantine the defect rows that repeat a key within their batch, and name the row kept in their place."""
     workspace = Workspace(spark, snapshot_dir)
     with holding() as hold:
-        repeats = dedup.repeats(hold(_valid_keys(workspace.snapshot, DEFECTS)), DEFECT_KEY, hold)
+        repeats = dedup.repeats(hold(_valid_keys(workspace.snapshot, DEFECTS)), DEFECT_KEY)
         repeats = checkpoint(repeats.selectExpr("row_id", "kept_row_id", f"{lineage.MONTH} AS process_month"))
     _quarantine(workspace, DEFECTS, repeats, reasons.REPEAT_IN_BATCH)
     return repeats.withColumn("failed_reason", F.lit(reasons.REPEAT_IN_BATCH))

@@ -34,7 +34,7 @@ def suggest_column_types(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         suggestions = profiling.suggest_types(records, contract.targets)
         return suggestions.selectExpr("column_name", declared, "* EXCEPT (column_name)")
 
-    return Snapshot(spark, snapshot_dir).per_feed([INSPECTIONS, REPAIRS], suggest)
+    return Snapshot(spark, snapshot_dir).per_feed([INSPECTIONS, REPAIRS], suggest, spread=True)
 
 
 def approx_distinct_cells(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from feedgate.contracts import FeedContract
 from feedgate.operators import csv_records
 from feedgate.operators.validation import check_records
 from feedgate.runtime import Hold
-from feedgate.sources.landing import CSV_ENDING, Landing
+from feedgate.sources.landing import CSV_ENDING, CSV_FILES, Landing
 
 
 class Deliveries(Protocol):
@@ -43,7 +43,7 @@ def number_lines(located: DataFrame, hold: Hold) -> DataFrame:
 
 def check_lines(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFrame:
     """The checked rows of numbered lines. Within a batch, files count as delivered in the order of their names."""
-    records = csv_records.check_records(lines, contract, hold)
+    records = csv_records.check_records(lines, contract)
     kept = ["row_id", "process_date", "source_file", "failed_reason", "cells", "cell_names"]
     return hold(records.selectExpr(*kept, "line_no")).selectExpr(*kept, "struct(source_file, line_no) AS position")
 
@@ -61,7 +61,7 @@ class CsvDeliveries:
     def lines(self, feed: str, batches: Sequence[str], hold: Hold) -> DataFrame:
         """The numbered lines of the .CSV files of batches that each have at least one."""
         reader = self._landing.files.spark.read.option("ignoreCorruptFiles", self._skip_corrupt_files)
-        text = reader.text([self._landing.csv_glob(feed, batch) for batch in batches])
+        text = reader.text([self._landing.csv_glob(feed, batch) for batch in batches], pathGlobFilter=CSV_FILES)
         return number_lines(locate_lines(text), hold)
 
     def checked_rows(self, contract: FeedContract, batches: Sequence[str], hold: Hold) -> DataFrame:

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from feedgate.functions import lineage, sql
 from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_glob
 
 DELIVERED, FAILED, PROCESSED = "_SUCCESS", "_ERROR", "_PROCESSED"
@@ -19,6 +20,7 @@ MARKERS = (DELIVERED, FAILED, PROCESSED)
 
 BATCH_PREFIX = "process_date="
 CSV_ENDING = ".CSV"
+CSV_FILES = f"*{CSV_ENDING}"
 
 
 class Landing:
@@ -50,12 +52,24 @@ class Landing:
         return sorted(folder.removeprefix(BATCH_PREFIX) for folder in folders)
 
     def csv_files(self, feed: str, batch: str) -> Iterator[FileInfo]:
-        found = self.files.find(self.batch_folder(feed, batch), f"*{CSV_ENDING}")
+        found = self.files.find(self.batch_folder(feed, batch), CSV_FILES)
         return (file for file in found if not file.is_hidden)
 
     def csv_glob(self, feed: str, batch: str) -> str:
         """A pattern for the batch's .CSV files, so that Spark lists them however many there are."""
-        return f"{escape_glob(self.batch_folder(feed, batch))}/*{CSV_ENDING}"
+        return f"{escape_glob(self.batch_folder(feed, batch))}/{CSV_FILES}"
+
+    def marker_listing(self) -> DataFrame:
+        """The ``marker_path`` of every marker there is now, from the feed's folder on. A batch has three at most."""
+        found = self.files.find(self.root, f"*/{BATCH_PREFIX}?*/{{{','.join(MARKERS)}}}")
+        paths = sql.text_array(file.path.removeprefix(f"{self.root}/") for file in found)
+        return self.files.spark.range(1, numPartitions=1).selectExpr(f"explode({paths}) AS marker_path")
+
+    def file_listing(self) -> DataFrame:
+        """The ``feed``, ``process_date`` and ``file_name`` of every delivered file that is not empty."""
+        files = self.files.spark.read.load(escape_glob(self.root), "binaryFile", recursiveFileLookup=True)
+        named = files.selectExpr("substring_index(path, '/', -3) AS source_file")
+        return named.selectExpr(*lineage.SOURCE_FILE_PARTS).where("process_date IS NOT NULL")
 
     def add_marker(self, feed: str, batch: str, marker: str = DELIVERED) -> None:
         path = f"{self.batch_folder(feed, batch)}/{marker}"

@@ -100,11 +100,14 @@ class Snapshot:
         lines = self.table("csv_lines").selectExpr("*", f"{lineage.source_file('feed')} AS source_file")
         return lines.where(F.col("feed").isin(*feeds)) if feeds else lines
 
-    def per_feed(self, feeds: Iterable[str], report: Callable[[DataFrame, FeedContract], DataFrame]) -> DataFrame:
+    def per_feed(
+        self, feeds: Iterable[str], report: Callable[[DataFrame, FeedContract], DataFrame], spread: bool = False
+    ) -> DataFrame:
         """One report over several feeds: ``report`` of each one's records, after a first column ``feed``."""
+        records = self.spread_records if spread else self.records
 
         def of_feed(contract: FeedContract) -> DataFrame:
-            return report(self.records(contract.feed), contract).select(F.lit(contract.feed).alias("feed"), "*")
+            return report(records(contract.feed), contract).select(F.lit(contract.feed).alias("feed"), "*")
 
         reports = concurrently(self.spark, *(partial(of_feed, self.contracts[feed]) for feed in feeds))
         return reduce(DataFrame.union, reports)

@@ -54,8 +54,11 @@ class DailyCounts:
         seen = seen_keys.read(increment.schema).where(F.col("process_month").isin(months))
         marked = copies.join(seen.select(*key, F.lit(0).alias("key_count")), key, "left")
         marked = computed(hold(marked.fillna({"key_count": 1})))
+        new_keys = marked.where("key_count = 1").select(*key, "process_month")
+        gains = self._add_up(marked, "process_month")
+        # Late rows reach many months. Without a rebalance every task would add a small file to each of them.
         concurrently(
             self.warehouse.spark,
-            lambda: commit.write(seen_keys, marked.where("key_count = 1").select(*key, "process_month")),
-            lambda: commit.write(self.warehouse.table(self.name), self._add_up(marked, "process_month")),
+            lambda: commit.write(seen_keys, new_keys.hint("rebalance", "process_month")),
+            lambda: commit.write(self.warehouse.table(self.name), gains.hint("rebalance", "process_month")),
         )

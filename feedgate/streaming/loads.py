@@ -15,7 +15,7 @@ from feedgate.runtime import Hold, concurrently
 from feedgate.sources import ledger
 from feedgate.sources.deliveries import check_lines, locate_lines, number_lines
 from feedgate.sources.files import escape_glob
-from feedgate.sources.landing import BATCH_PREFIX, CSV_ENDING, Landing
+from feedgate.sources.landing import BATCH_PREFIX, CSV_FILES, Landing
 from feedgate.sources.warehouse import Commit, Warehouse
 from feedgate.streaming.increments import commit_each_increment
 
@@ -58,11 +58,12 @@ def watch_landing(
     feeds = ",".join(escape_glob(contract.feed) for contract in contracts)
     text = warehouse.spark.readStream.options(
         maxFilesPerTrigger=files_per_increment,
+        pathGlobFilter=CSV_FILES,
         # Without this, a name like report[2].CSV makes Spark read the other files of its increment twice.
         recursiveFileLookup=True,
         # By default Spark ignores files a week older than the newest it has seen, and late copies keep their age.
         maxFileAge="36500d",
-    ).text(f"{escape_glob(landing.root)}/{{{feeds}}}/{BATCH_PREFIX}?*/*{CSV_ENDING}")
+    ).text(f"{escape_glob(landing.root)}/{{{feeds}}}/{BATCH_PREFIX}?*/{CSV_FILES}")
 
     def stage(commit: Commit, increment: DataFrame, hold: Hold) -> None:
         lines = number_lines(increment, hold)

@@ -47,6 +47,20 @@ def test_a_failed_batch_sets_the_exit_status_and_can_be_released(site, contract_
     assert site.landing.due_batches("unknown", CUTOFF) == [BATCH]
 
 
+def test_status_shows_complete_and_incomplete_batches(site, capsys):
+    site.deliver("a feed", "1", "A,1")
+    site.deliver("a feed", "1", "A,1", name="b.csv")
+    (site.batch_folder("a feed", "1") / "_ERROR").touch()
+    (site.batch_folder("a feed", "2") / "_ERROR").touch()
+    (site.batch_folder("a feed", "3") / "a.CSV").write_text("Track")
+    assert main(["status", site.landing.root]) == 0
+    assert printed(capsys, "feed", "process_date", "batch_state", "csv_files", "ignored_files") == [
+        ("a feed", "1", "delivered", 1, 1),
+        ("a feed", "2", "failed", 0, 0),
+        ("a feed", "3", "incomplete", 1, 0),
+    ]
+
+
 def test_lint_fails_on_a_faulty_contract(spark, contract_file, capsys):
     assert main(["lint", contract_file]) == 1
     assert printed(capsys, "feed", "fault") == [(KEYLESS, "no_key")]

@@ -38,6 +38,12 @@ def test_a_faulty_entry_stops_only_its_own_feed(feed, message):
         contracts[feed]
 
 
+def test_entries_that_cannot_be_applied_are_known_before_a_load():
+    columns = {"pattern": column("A", "date", format="qq"), "taken": column("Process_Month"), "fine": column("A")}
+    errors = Contracts({"name": feed, "cols": [only]} for feed, only in columns.items()).errors()
+    assert errors.keys() == {"pattern", "taken"}
+
+
 def test_every_fault_in_a_contract_file_is_found(spark, tmp_path):
     columns = [column("A", "float"), column("B", "date"), column("C", "decimal", format="13")]
     columns += [column("A"), column("No."), column("D", "long")]

@@ -7,7 +7,7 @@ import random
 from feedgate.functions import csv_text
 from feedgate.operators.csv_audit import ragged_records
 from feedgate.operators.csv_records import file_headers
-from feedgate.runtime import checkpoint, holding
+from feedgate.runtime import holding
 from feedgate.sources.deliveries import CsvDeliveries
 from tests.site import CONTRACTS, HEADER, INSERTED
 from tests.support import bag, evaluate, frame, settings
@@ -61,7 +61,7 @@ def test_header_names_are_cleaned(spark):
 
 def test_ragged_records_are_found(spark):
     lines = lines_of(spark, "a,b", "1,2", "1", "1,2,", '1,"2', '"1,2",3', "")
-    found = ragged_records(lines, checkpoint).select("line_no", "problem", "record_cells")
+    found = ragged_records(lines).select("line_no", "problem", "record_cells")
     assert bag(found) == bag([(2, "short", 1), (3, "long", 3), (4, "open_quote", 2)])
 
 

@@ -86,6 +86,12 @@ def test_checking_cells_in_groups_finds_what_checking_each_alone_finds(spark):
     assert bag(found.select("row_id", "column_name")) == bag(expected)
 
 
+def test_one_bad_cell_after_many_long_numbers_is_found_without_endless_backtracking(spark):
+    columns = tuple(ColumnSpec(f"C{n}", f"c{n}", "double") for n in range(16))
+    rules = RowRules(FeedContract("feed", columns), ["cell"] + [f"concat(cell, '{n}')" for n in [*range(14), "x"]])
+    assert list(evaluate(spark, f"{rules.failures}.index", ["1" * 5000]).values()) == [[15]]
+
+
 def test_sql_users_can_call_the_rules_by_name(spark):
     register_validator(spark, CONTRACTS[INSERTED])
     register_readers(spark, ["mm:ss", "yyyy-MM-dd"])
