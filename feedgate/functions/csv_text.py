@@ -4,6 +4,8 @@ Spark's CSV reader names the columns of all files after one file's header and hi
 had. Deliveries drift from file to file, so lines are split here, into arrays of whatever length they have.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from feedgate.functions import sql
 
 # An opening quote and all that follows it, up to but without the closing quote.
@@ -45,9 +47,15 @@ def tidy_names(header_cells: str) -> str:
     ))"""
 
 
+def _lower(text: str) -> str:
+    """The first ``lower`` in a JVM takes seconds to load Unicode tables, which ASCII text does not need."""
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"IF({is_ascii}, translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), lower({text}))"
+
+
 def number_repeats(names: str) -> str:
     """Append its position to every name that occurs more than once, ignoring case."""
-    all_differ = f"size(array_distinct(transform({names}, name -> lower(name)))) = size({names})"
+    all_differ = f"size(array_distinct(transform({names}, name -> {_lower('name')}))) = size({names})"
     return f"""IF({all_differ}, {names}, transform({names}, (name, position) -> IF(
-        size(filter({names}, other -> lower(other) = lower(name))) > 1, concat(name, position), name
+        size(filter({names}, other -> {_lower("other")} = {_lower("name")})) > 1, concat(name, position), name
     )))"""

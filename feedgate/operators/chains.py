@@ -1,6 +1,6 @@
 """Chains and groups of linked ids, over any number of links, in a logarithmic number of steps.
 
-Every join here is between plain shuffles of checkpoints. That is the form in which adaptive execution can
+Every join here is between plain shuffles of written tables. That is the form in which adaptive execution can
 split an id that very many others point to.
 """
 
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.runtime import checkpoint
+from feedgate.runtime import written
 
 
 def follow_to_end(nodes: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
     )
     finished, unfinished = [], None
     while True:
-        walks = checkpoint(walks)
+        walks = written(walks)
         finished.append(walks.where("chain_end IS NOT NULL"))
         walking = walks.where("chain_end IS NULL")
         before, unfinished = unfinished, walking.count()
@@ -50,16 +50,16 @@ def least_linked_id(links: DataFrame) -> DataFrame:
     roots, and the links are redrawn between roots. Two phases at least halve the ids that still have links.
     """
     phases = []
-    links = checkpoint(_downward(links))
+    links = written(_downward(links))
     while not links.isEmpty():
         # Roots get no row here, so every walk ends one step short of its root.
         trees = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("parent"))
         roots = follow_to_end(trees).selectExpr("id", "parent AS least")
         phases.append(roots)
-        links = checkpoint(_downward(_relabel(_relabel(links, "a", roots), "b", roots)))
+        links = written(_downward(_relabel(_relabel(links, "a", roots), "b", roots)))
     labels = phases.pop() if phases else links.toDF("id", "least")
     for roots in reversed(phases):
-        labels = checkpoint(_relabel(roots, "least", labels).union(labels))
+        labels = written(_relabel(roots, "least", labels).union(labels))
     return labels
 
 

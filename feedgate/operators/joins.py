@@ -52,6 +52,22 @@ def pick_rows(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(ids) if at_most <= BROADCAST_ROWS else ids, "row_id", "left_semi")
 
 
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Filter ``rows`` to the range of the ``wanted`` keys, so that their scan skips files by statistics.
+
+    Keys that hold a time or a counter let a small batch pass over nearly all of a large table. Doubles and
+    non-ASCII bounds are not used, because ORC orders NaN and some characters differently from Spark.
+    """
+    ordered = [sql.name(name) for name, kind in wanted.dtypes if name in key and kind in ("string", "int", "bigint")]
+    if not ordered:
+        return rows
+    ranges = wanted.selectExpr(*(f"array(min({column}), max({column}))" for column in ordered)).first()
+    for column, (low, high) in zip(ordered, ranges):
+        if f"{low}{high}".isascii():
+            rows = rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+    return rows
+
+
 def narrow_to_candidates(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
     """Spare a large table most of a shuffle by dropping rows that cannot join ``wanted``, of ``at_most`` rows.
 

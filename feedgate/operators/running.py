@@ -72,14 +72,16 @@ class OrderedGroups:
         totals = self.rows.groupBy(*part).agg(
             *(run.aggregate(run.value).alias(name) for name, run in aggregates.items())
         )
+        # Joined as a struct, in which null equals null.
+        whole_part = F.struct(*part).alias("_part")
         handed_on = totals.select(
-            *part,
+            whole_part,
             F.count("*").over(earlier_slices).alias("_earlier_slices"),
             *(run.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, run in aggregates.items()),
         )
         # Only a slice's first group can have begun earlier, so this is at most one row per slice.
         continued = F.broadcast(handed_on.where("_earlier_slices > 0").drop("_earlier_slices"))
-        rows = self.rows.join(continued, part, "left").select(
+        rows = self.rows.select("*", whole_part).join(continued, "_part", "left").select(
             *self.rows.columns,
             *(
                 run.combine(run.aggregate(run.value).over(earlier_rows), F.col(f"_{name}")).alias(name)

@@ -115,7 +115,7 @@ class _Merge:
 
     def _verdicts(self, keys: DataFrame, key_rows: int) -> DataFrame:
         """Checkpointed, so that the table, the quarantine and the ledger all follow the same decisions."""
-        holders = self._holders(keys, key_rows) if self.stored_schema else None
+        holders = self._holders(keys, key_rows) if self.stored_schema and key_rows else None
         verdicts = merge.verdicts(keys, self.key.names, holders, self.contract.upsert)
         if holders is None or not self.contract.upsert:
             return checkpoint(verdicts.select("row_id", "process_date", "is_known", "wins"))
@@ -135,7 +135,8 @@ class _Merge:
         stored = self.table.read(self.schema, skip_corrupt_files=self.options.skip_corrupt_files)
         precedence = _PRECEDENCE if self.options.any_order else "NULL"
         stored_keys = self.key.of_stored(stored, "_metadata.file_path AS file", f"{precedence} AS precedence")
-        candidates = joins.narrow_to_candidates(stored_keys, keys, self.key.names, key_rows)
+        in_range = joins.within_key_range(stored_keys, keys, self.key.names)
+        candidates = joins.narrow_to_candidates(in_range, keys, self.key.names, key_rows)
         if not self.contract.upsert:
             return candidates.select(*self.key.names).distinct()
         return candidates.groupBy(*self.key.names).agg(

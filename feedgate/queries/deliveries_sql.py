@@ -57,7 +57,8 @@ CONTRACT_LINT = statement(rf"""
     SELECT entry_no, column_no, 'unreachable_header', feed FROM entry_columns
     WHERE contains(header_name, '.') OR header_name != {trimmed("header_name")}""")
 
-CSV_READ_RECORDS = statement("SELECT * EXCLUDE (row_id, feed, source_file, process_month, failed_reason) FROM test_rows")
+CSV_READ_RECORDS = statement("""
+    SELECT * EXCLUDE (row_id, feed, source_file, process_month, failed_reason) FROM test_rows""")
 
 CSV_HEADER_MAPPING = statement("""
     SELECT csv_headers.*, known.target_name IS NOT NULL AS declared,

@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgate.sources.files import escape_glob
+
 Result = TypeVar("Result")
 
 # Makes a DataFrame cheap and safe to read more than once: ``checkpoint``, or what ``holding`` yields.
@@ -56,6 +58,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size Spark knows. Loops need this.
+
+    A checkpoint inherits the size estimate of its plan, and each self-join squares it. After some twenty steps
+    the estimate has millions of digits, and planning stalls on the arithmetic.
+    """
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))
+
+
 @contextmanager
 def holding() -> Iterator[Hold]:
     """Yield a function that persists DataFrames until the block ends. Lost blocks are recomputed."""

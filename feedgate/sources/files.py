@@ -98,7 +98,7 @@ class Files:
             raise OSError(f"cannot rename {source} to {destination}")
 
     def rename_all(self, moves: Iterable[Move]) -> None:
-        """Carry out renames that do not depend on each other, several at a time since each is a round trip."""
+        """Carry out renames that do not depend on each other, several at a time since each is a remote call."""
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             renames = [pool.submit(self.rename, *move) for move in moves]
         for rename in renames:

@@ -1,6 +1,7 @@
 """Chains and groups of linked ids, against walking them one link at a time."""
 
 import random
+import re
 
 from feedgate.operators.chains import follow_to_end, least_linked_id
 from tests.support import bag, frame
@@ -39,5 +40,10 @@ def test_linked_ids_get_the_least_of_their_group(spark):
     assert bag(least_linked_id(frame(spark, links, "a INT, b INT"))) == bag(expected)
 
 
+def test_size_estimates_do_not_compound_from_step_to_step(spark, capsys):
+    follow_to_end(spark.range(10).selectExpr("id", "nullif(id - 1, -1) AS parent")).explain("cost")
+    assert set(re.findall(r"sizeInBytes=[0-9.]+(.*?B)", capsys.readouterr().out)) <= {" B", " KiB"}
+
+
 def test_no_links_make_no_groups(spark):
     assert least_linked_id(frame(spark, [], "a INT, b INT")).isEmpty()

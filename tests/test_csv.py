@@ -54,8 +54,8 @@ def test_a_very_long_cell_is_read_whole(spark):
 
 
 def test_header_names_are_cleaned(spark):
-    header = file_headers(lines_of(spark, " \t", '\tPost No. ,,com,"Com", ', "1", "", "2")).first()
-    assert header.header_names == ["Post No_", "_c1", "com2", "Com3", "_c4"]
+    header = file_headers(lines_of(spark, " \t", '\tPost No. ,,com,"Com", ,Été,éTÉ', "1", "", "2")).first()
+    assert header.header_names == ["Post No_", "_c1", "com2", "Com3", "_c4", "Été5", "éTÉ6"]
     assert header.record_count == 2
 
 

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from feedgate import BatchFailed, BatchReport, Contracts
 from feedgate.sources.ledger import read_ledger
 from tests.site import COLUMNS, CUTOFF, INSERTED, KEYLESS, UPSERTED, Site
-from tests.support import bag
+from tests.support import bag, frame
 
 JUNE, JULY, AUGUST = "2020060100", "2020070100", "2020080100"
 
@@ -136,6 +136,15 @@ def test_double_keys_compare_by_value(site, upsert):
     assert bag(site.table("widths", contracts).select("note")) == {("new" if upsert else "old",): 3}
 
 
+@pytest.mark.parametrize("track", [" A", "z" * 3000, "\uffee", "\U0001f6e4"], ids=["padded", "long", "high", "astral"])
+def test_file_statistics_never_hide_a_stored_key(spark, site, track):
+    stored = frame(spark, [(" A",), ("z" * 3000,), ("\uffee",), ("\U0001f6e4",)], "track STRING").coalesce(2)
+    with site.warehouse.commit() as commit:
+        commit.write(site.warehouse.table(INSERTED), stored.selectExpr("*", "1 AS post", "'202005' AS process_month"))
+    site.deliver(INSERTED, JUNE, f"{track},1")
+    assert [report.rejected_rows for report in site.ingestion().run([INSERTED], CUTOFF)] == [1]
+
+
 @pytest.mark.parametrize(("joined_keys", "inserted"), [(False, 2), (True, 1)])
 def test_keys_collide_only_if_compared_as_joined_text(site, joined_keys, inserted):
     contracts = Contracts([{"name": "texts", "cols": [column | {"colType": "string"} for column in COLUMNS]}])

@@ -1,5 +1,7 @@
 """Joins give the same rows whichever way their size sends them, and hot keys are spread."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,15 @@ def test_flags_reach_their_rows_as_rows_as_words_or_by_shuffle(spark, monkeypatc
         flagged = joins.flag_rows(rows, frame(spark, flags, "row_id BIGINT, a BOOLEAN, b BOOLEAN"), len(ids), hold)
         assert bag(flagged) == bag(flags + [(row_id, False, False) for row_id in ids if not row_id % 5])
         assert ("BroadcastHashJoin" in physical_plan(flagged)) == broadcasts
+
+
+def test_the_range_of_wanted_keys_reaches_the_scan(spark, tmp_path):
+    key = ["post", "day", "mile", "name"]
+    spark.range(100).selectExpr(
+        "id AS post", "string(DATE '2020-01-01' + int(id)) AS day", "double('NaN') AS mile", "'\U0001f6e4' AS name"
+    ).write.orc(str(tmp_path / "table"))
+    table = spark.read.orc(str(tmp_path / "table"))
+    in_range = joins.within_key_range(table, table.where("post IN (95, 98)"), key)
+    assert bag(in_range.select("post")) == bag([(95,), (96,), (97,), (98,)])
+    pushed = re.findall(r"GreaterThanOrEqual\((.*?)\)", physical_plan(in_range))
+    assert sorted(pushed) == ["day,2020-04-05", "post,95"]

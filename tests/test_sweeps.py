@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ def whole_miles(stretches):
     return {(track, mile) for track, low, high in stretches for mile in range(int(low), int(high))}
 
 
-def test_running_aggregates_equal_those_of_a_window(spark, many_tasks):
-    rows = spark.range(600).selectExpr("IF(id % 2 = 0, 7, id % 15) AS key", "id", "nullif(id * 37 % 11, 3) AS value")
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_running_aggregates_equal_those_of_a_window(spark, many_tasks, hot_key):
+    key = f"IF(id % 2 = 0, {hot_key}, id % 15) AS key"
+    rows = spark.range(600).selectExpr(key, "id", "nullif(id * 37 % 11, 3) AS value")
     groups = OrderedGroups.of(rows, ["key"], ["id"])
     found = groups.preceding(before=running_sum("value")).following(after=running_min("value")).rows
     window = Window.partitionBy("key").orderBy("id")
@@ -34,7 +37,7 @@ def test_running_aggregates_equal_those_of_a_window(spark, many_tasks):
         F.zeroifnull(F.sum("value").over(window.rowsBetween(Window.unboundedPreceding, -1))),
         F.min("value").over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
-    assert found.where("key = 7").select("_slice").distinct().count() >= 4
+    assert found.where(f"key <=> {hot_key}").select("_slice").distinct().count() >= 4
     assert bag(found.drop("_slice")) == bag(expected)
 
 
