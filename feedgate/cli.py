@@ -16,6 +16,7 @@ from feedgate.plans.compaction import compact
 from feedgate.plans.ingest import BatchFailed, Ingestion, ingest
 from feedgate.plans.load import LoadOptions
 from feedgate.plans.replay import replay_quarantine
+from feedgate.plans.withdrawal import withdraw
 from feedgate.runtime import session_builder
 from feedgate.sources.contract_file import read_contracts, read_entries
 from feedgate.sources.files import Files
@@ -32,6 +33,7 @@ _ARGUMENT_HELP = {
     "output_folder": "the warehouse",
     "feeds": "feed names, separated by commas",
     "feed": "a feed name",
+    "batch": "a batch key",
     "table": f"a feed name, or '{QUARANTINE}'",
 }
 
@@ -94,6 +96,13 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take a loaded batch of an insert-only feed out of its table and out of the quarantine."""
+    warehouse = Warehouse(Files(spark), args.output_folder)
+    withdraw(warehouse, read_contracts(warehouse.files, args.contract_file)[args.feed], args.batch, int(time.time()))
+    return 0
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a table's small files."""
     compact(Warehouse(Files(spark), args.output_folder), args.table)
@@ -137,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("status", _status, "input_folder")
     add("release", _release, "input_folder", "feed", "cutoff")
     add("replay", _replay, "contract_file", "output_folder", "feed")
+    add("withdraw", _withdraw, "contract_file", "output_folder", "feed", "batch")
     add("compact", _compact, "output_folder", "table")
     add("rejects", _rejects, "output_folder")
     add("lint", _lint, "contract_file")

@@ -1 +1 @@
-"""Jobs that change the warehouse: loads, replays of the quarantine and compaction."""
+"""Jobs that change the warehouse: loads and their withdrawal, replays of the quarantine and compaction."""

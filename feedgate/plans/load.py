@@ -3,7 +3,6 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from feedgate.operators.quarantine import pack_rejects
 from feedgate.operators.validation import IS_VALID, table_rows
 from feedgate.runtime import checkpoint, computed, concurrently, holding
 from feedgate.sources.ledger import BatchReport
-from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse
+from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse, file_paths
 
 _DELIVERY_COLUMNS = T.StructType().add("process_date", T.StringType()).add("row_id", T.LongType())
 # Greater for the row that an upsert prefers, and least for a stored row that lacks these columns.
@@ -171,8 +170,7 @@ class _Merge:
         """The files an upsert rewrites: those with a replaced row, or all if the contract has gained columns."""
         if _types_by_name(self.schema).keys() - _types_by_name(self.stored_schema).keys():
             return [file.path for file in self.table.data_files()]
-        uris = verdicts.where("wins").selectExpr("explode(held_in) AS uri").distinct()
-        return sorted(unquote(row.uri) for row in uris.collect())
+        return file_paths(verdicts.where("wins").select(F.explode("held_in")))
 
     def _survivors(self, outdated: Sequence[str], verdicts: DataFrame) -> DataFrame:
         """The rows of the outdated files that are not replaced, with any columns the contract has dropped."""

@@ -8,6 +8,7 @@ from feedgate.functions.cell_types import DOUBLE, INT
 from feedgate.functions.row_rules import RowRules
 from feedgate.functions.times import TimePattern
 from feedgate.operators import chains, joins
+from feedgate.operators.as_of import as_of_join
 from feedgate.operators.outliers import quartile_fences
 from feedgate.operators.running import OrderedGroups, running_min, running_sum
 from feedgate.operators.severity import SEVERITIES, SeverityModel
@@ -54,6 +55,19 @@ def defect_status_periods(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
 
 
+def defect_status_at_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each step of a repair with its defect's status at that moment, to find work on closed or unseen defects."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    steps = _timed_changes(snapshot, REPAIRS, *snapshot.contracts[REPAIRS].key)
+    statuses = _timed_changes(snapshot, DEFECTS, *DEFECT_KEY).selectExpr(
+        "defect_car_id AS car_defect_number",
+        "status_change_time",
+        "status_change AS defect_status",
+        "status_change_time AS defect_status_since",
+    )
+    return as_of_join(steps, statuses, ["car_defect_number"], "status_change_time")
+
+
 def defect_time_to_repair(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each defect's time from first being seen to its first finished repair since then, if there is one."""
     snapshot = Snapshot(spark, snapshot_dir)

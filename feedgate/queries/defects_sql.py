@@ -28,6 +28,19 @@ DEFECT_STATUS_PERIODS = statement(
     changes=_CHANGES,
 )
 
+DEFECT_STATUS_AT_REPAIR = statement(
+    f"""
+    SELECT {REPAIR_KEY}, defect_status, defect_status_since
+    FROM steps ASOF LEFT JOIN statuses ON car_defect_number = defect_car_id AND happened >= changed""",
+    statuses=f"""
+        SELECT defect_car_id, changed, max(status_change) AS defect_status, status_change_time AS defect_status_since
+        FROM ({_CHANGES}) GROUP BY ALL""",
+    steps=f"""
+        SELECT *, {_REPAIR_TIME} AS happened
+        FROM (SELECT {REPAIR_KEY} FROM stored_actions UNION SELECT {REPAIR_KEY} FROM repair_valid)
+        WHERE happened IS NOT NULL""",
+)
+
 DEFECT_TIME_TO_REPAIR = statement(
     """
     SELECT defect_car_id, first_seen, arg_min(status_change_time, done) AS repaired_at,

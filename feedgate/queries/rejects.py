@@ -10,8 +10,10 @@ from feedgate.operators.dedup import first_row_ids
 from feedgate.operators.keys import RowKey
 from feedgate.operators.validation import IS_VALID, check_records, typed_column
 from feedgate.plans.replay import replay_quarantine
+from feedgate.plans.withdrawal import withdraw
+from feedgate.queries.tables import split_rows_by_file
 from feedgate.queries.workspace import Workspace
-from feedgate.runtime import checkpoint, holding
+from feedgate.runtime import checkpoint, concurrently, holding
 from feedgate.sources.snapshot import LOCATIONS, REPAIRS, STORED_TABLES, Snapshot
 from feedgate.sources.warehouse import QUARANTINE
 
@@ -99,3 +101,20 @@ def lineage_by_source_file(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         F.expr("min(loaded) AS first_loaded"),
         F.expr("max(loaded) AS last_loaded"),
     )
+
+
+def withdraw_last_batch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Undo the last batch in the stored repair table, and count what each file still has there or in quarantine."""
+    workspace = Workspace(spark, snapshot_dir)
+    snapshot = workspace.snapshot
+    batch = lineage.batch_key("ingestion_header.source_file_location")
+    (last_batch,), *_ = concurrently(
+        spark,
+        snapshot.stored(REPAIRS).selectExpr(f"max({batch})").first,
+        lambda: workspace.restore_table(REPAIRS),
+        lambda: workspace.restore_table(QUARANTINE, snapshot.table("stored_rejects")),
+    )
+    if last_batch:
+        withdraw(workspace.warehouse, snapshot.contracts[REPAIRS], last_batch, workspace.options.loaded_at)
+    counts = split_rows_by_file(workspace, REPAIRS)
+    return counts.withColumnsRenamed({"valid_rows": "stored_rows", "invalid_rows": "rejected_rows"})

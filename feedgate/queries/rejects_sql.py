@@ -118,3 +118,20 @@ LINEAGE_BY_SOURCE_FILE = """
         SELECT ingestion_header.*, 'remedialAction' AS table_name, true AS is_stored FROM stored_actions
     )
     GROUP BY ALL"""
+
+WITHDRAW_LAST_BATCH = statement(
+    """
+    SELECT source_file_location AS source_file, process_month, count(is_stored) AS stored_rows,
+        count(*) - count(is_stored) AS rejected_rows
+    FROM traced
+    WHERE (table_name = 'remedialAction' AND batch = (SELECT max(batch) FROM traced WHERE is_stored)) IS NOT TRUE
+    GROUP BY ALL""",
+    traced="""
+        SELECT *, nullif(regexp_extract(source_file_location, '/process_date=([^/]*)/', 1), '') AS batch
+        FROM (
+            SELECT process_month, ingestion_header.* FROM stored_rejects
+            UNION ALL BY NAME
+            SELECT process_month, ingestion_header.*, 'remedialAction' AS table_name, true AS is_stored
+            FROM stored_actions
+        )""",
+)

@@ -52,8 +52,7 @@ class Workspace:
         concurrently(self.spark, *(partial(self.landing.add_marker, *row) for row in rows))
 
     def restore_files(self, *feeds: str) -> None:
-        lines = self.snapshot.lines(*feeds).select("source_file", "line_no", "line_text")
-        self.landing.write_files(lines, "line_no", "text")
+        self.landing.write_files(self.snapshot.lines(*feeds))
 
     def restore_table(self, name: str, rows: DataFrame | None = None) -> None:
         """Start a table off with ``rows``, by default the snapshot's stored rows of the feed ``name``."""

@@ -91,16 +91,15 @@ class Landing:
         self.files.rename_all(self.marker_move(feed, batch, FAILED, DELIVERED) for batch in failed)
         return failed
 
-    def write_files(self, rows: DataFrame, order: str, file_format: str, **options: str | bool) -> None:
-        """Restore deliveries: write each row into the file that its ``source_file`` names, sorted by ``order``.
+    def write_files(self, lines: DataFrame) -> None:
+        """Restore deliveries from their lines, which have ``source_file``, ``line_no`` and ``line_text``.
 
-        The other columns are the content. A file has one writer, which streams it from a spillable sort.
+        A file can have only one writer, which streams it from a spillable sort.
         """
         staging = StagingFolder(self.files, self.root)
-        in_order = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "source_file")
-        in_order = in_order.sortWithinPartitions("source_file", order).drop(order)
-        writer = in_order.write.format(file_format).options(maxRecordsPerFile=0, **options)
-        writer.partitionBy("source_file").save(staging.path)
+        by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "source_file")
+        in_order = by_file.sortWithinPartitions("source_file", "line_no").select("source_file", "line_text")
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("source_file").text(staging.path)
         self.files.rename_all(
             Move(part.path, f"{self.root}/{unquote(part.folder_name.removeprefix('source_file='))}")
             for part in self.files.find(staging.path, "source_file=*/part-*")

@@ -14,7 +14,7 @@ from feedgate.sources.warehouse import LEDGER, Commit, Warehouse
 class BatchReport:
     """One attempt at one batch. ``raw_rows`` is the sum of the five counts after it.
 
-    ``outcome`` is ``loaded``, ``skipped_empty``, ``skipped_no_key`` or ``failed``.
+    ``outcome`` is ``loaded``, ``skipped_empty``, ``skipped_no_key``, ``failed`` or ``withdrawn``.
     """
 
     feed: str

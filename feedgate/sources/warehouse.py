@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from enum import Enum, auto
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,6 +36,11 @@ class UnfinishedCommit(Exception):
     """A change is half published, so that the tables would show some of its rows and not others."""
 
 
+def file_paths(uris: DataFrame) -> list[str]:
+    """The distinct files in a single column of ``_metadata.file_path`` values, however many rows name them."""
+    return sorted(unquote(uri) for (uri,) in uris.distinct().collect())
+
+
 class Table:
     """A folder of ORC files, partitioned by ``process_month``."""
 

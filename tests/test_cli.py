@@ -22,7 +22,7 @@ def printed(capsys, *fields):
     return [tuple(json.loads(line)[field] for field in fields) for line in capsys.readouterr().out.splitlines()]
 
 
-def test_load_report_replay_and_compact(site, contract_file, capsys):
+def test_load_report_replay_compact_and_withdraw(site, contract_file, capsys):
     site.deliver(INSERTED, BATCH, "A,1", "A, 2")
     assert main(["ingest", contract_file, CUTOFF, site.landing.root, site.warehouse.root, INSERTED]) == 0
     assert printed(capsys, "process_date", "invalid_rows", "inserted_rows") == [(BATCH, 1, 1)]
@@ -37,6 +37,9 @@ def test_load_report_replay_and_compact(site, contract_file, capsys):
     assert len(list(site.warehouse.table(INSERTED).data_files())) == 1
     assert bag(site.table(INSERTED).select("post")) == bag([(1,), (2,)])
 
+    assert main(["withdraw", contract_file, site.warehouse.root, INSERTED, BATCH]) == 0
+    assert site.table(INSERTED).isEmpty()
+
 
 @pytest.mark.parametrize("flags", [[], ["--keep-going"]], ids=str)
 def test_a_failed_batch_sets_the_exit_status_and_can_be_released(site, contract_file, flags):

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedgate.operators import intervals
+from feedgate.operators.as_of import as_of_join
 from feedgate.operators.outliers import quartile_fences
 from feedgate.operators.running import OrderedGroups, running_min, running_sum
 from tests.support import bag, frame
@@ -41,6 +42,20 @@ def test_running_aggregates_equal_those_of_a_window(spark, many_tasks, hot_key):
     assert bag(found.drop("_slice")) == bag(expected)
 
 
+def test_each_event_gets_the_last_change_at_or_before_its_time(spark, many_tasks):
+    chance = random.Random(0)
+    events = [(chance.choice("AAABCD"), chance.randint(0, 99), chance.choice([1, None])) for _ in range(300)]
+    changes = [(chance.choice("AAABC"), chance.randint(9, 40), chance.choice("xyz")) for _ in range(80)]
+
+    def status(key, at):
+        return max(((when, state) for of, when, state in changes if of == key and when <= at), default=[None])[-1]
+
+    columns = "key STRING, at INT"
+    sides = frame(spark, events, f"{columns}, item INT"), frame(spark, changes, f"{columns}, status STRING")
+    expected = {(key, at, item, status(key, at)) for key, at, item in events}
+    assert bag(as_of_join(*sides, ["key"], "at")) == bag(expected)
+
+
 def test_stretches_that_overlap_or_touch_are_joined(spark, many_tasks):
     stretches = random_stretches(0, 150, 4) * 2 + [("A", 0.0, 120.0)]
     miles = whole_miles(stretches)
