@@ -1,7 +1,6 @@
 """Chains and groups of linked ids, over any number of links, in a logarithmic number of steps.
 
-Every join here is between plain shuffles of written tables. That is the form in which adaptive execution can
-split an id that very many others point to.
+Chains converge, so that ever more ids point to the same one. Every large join here is therefore salted.
 """
 
 from functools import reduce
@@ -9,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.operators.joins import counted_left_join
 from feedgate.runtime import written
 
 
@@ -17,8 +17,7 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
 
     The result has ``id``, the ``last`` node reached, its ``parent``, the ``hops`` to it and ``chain_end``:
     ``origin`` if it has no parent, ``dangling`` if its parent is no node, or ``cycle``, with nulls, if there
-    is no end. In each step a walk takes over the progress of the node ahead of it, which doubles its length.
-    Finished walks are not written again.
+    is no end. Finished walks are not written again.
     """
     walks = nodes.selectExpr(
         "id", "id AS last", "parent", "0L AS hops", "IF(parent IS NULL, 'origin', NULL) AS chain_end"
@@ -33,14 +32,19 @@ def follow_to_end(nodes: DataFrame) -> DataFrame:
         if unfinished in (0, before):
             cycles = walking.selectExpr("id", "'cycle' AS chain_end")
             return reduce(DataFrame.union, finished).unionByName(cycles, allowMissingColumns=True)
-        onward = reduce(DataFrame.union, [*finished, walking]).alias("onward")
-        walks = walking.alias("walk").join(onward, F.expr("walk.parent = onward.id"), "left").selectExpr(
-            "walk.id",
-            "coalesce(onward.last, walk.last) AS last",
-            "IF(onward.id IS NULL, walk.parent, onward.parent) AS parent",
-            "coalesce(walk.hops + 1 + onward.hops, walk.hops) AS hops",
-            "IF(onward.id IS NULL, 'dangling', onward.chain_end) AS chain_end",
-        )
+        walks = _extend(walking, unfinished, reduce(DataFrame.union, [*finished[:-1], walks]))
+
+
+def _extend(walking: DataFrame, count: int, all_walks: DataFrame) -> DataFrame:
+    """Let each walk take over the progress of the node ahead of it, which doubles its length."""
+    ahead = all_walks.selectExpr("id AS parent", "struct(* EXCEPT (id)) AS ahead")
+    return counted_left_join(walking, ahead, ["parent"], spread_by="id", at_most=count).selectExpr(
+        "id",
+        "coalesce(ahead.last, last) AS last",
+        "IF(ahead IS NULL, parent, ahead.parent) AS parent",
+        "coalesce(hops + 1 + ahead.hops, hops) AS hops",
+        "IF(ahead IS NULL, 'dangling', ahead.chain_end) AS chain_end",
+    )
 
 
 def least_linked_id(links: DataFrame) -> DataFrame:
@@ -51,15 +55,17 @@ def least_linked_id(links: DataFrame) -> DataFrame:
     """
     phases = []
     links = written(_downward(links))
-    while not links.isEmpty():
+    while count := links.count():
         # Roots get no row here, so every walk ends one step short of its root.
         trees = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("parent"))
         roots = follow_to_end(trees).selectExpr("id", "parent AS least")
-        phases.append(roots)
-        links = written(_downward(_relabel(_relabel(links, "a", roots), "b", roots)))
-    labels = phases.pop() if phases else links.toDF("id", "least")
-    for roots in reversed(phases):
-        labels = written(_relabel(roots, "least", labels).union(labels))
+        phases.append((roots, count))
+        # Links that have become equal could not be spread by any salt, so they are merged in between.
+        half_redrawn = _relabel(links, count, "a", roots).distinct()
+        links = written(_downward(_relabel(half_redrawn, count, "b", roots)))
+    labels = phases.pop()[0] if phases else links.toDF("id", "least")
+    for roots, count in reversed(phases):
+        labels = written(_relabel(roots, count, "least", labels).union(labels))
     return labels
 
 
@@ -67,6 +73,7 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labelled = rows.join(labels.toDF(column, "_label"), column, "left")
+def _relabel(rows: DataFrame, at_most: int, column: str, labels: DataFrame) -> DataFrame:
+    lookup = labels.toDF(column, "_label")
+    labelled = counted_left_join(rows, lookup, [column], spread_by=F.struct(*rows.columns), at_most=at_most)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions import sql
-from feedgate.runtime import Hold, checkpoint, computed
+from feedgate.runtime import Hold, checkpoint, computed, full_width
 
 # The most that is broadcast on request: bytes of any rows, or rows of a few fixed-width columns.
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROWS = 2_000_000
 
+# So many narrow rows are no burden for one task, even if they all share a key.
+ONE_TASK_ROWS = 500_000
+
 # A key is split until each of its parts holds at most one row in this many.
 _SHARES = 1000
 
@@ -83,10 +86,10 @@ def narrow_to_candidates(rows: DataFrame, wanted: DataFrame, key: Sequence[str],
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, and how many parts each needs. At most ``_SHARES`` rows.
 
-    It takes one pass over the key columns, with one sketch of fixed size per core. A wrong estimate costs
+    It takes one pass over the key columns, with one sketch of fixed size per task. A wrong estimate costs
     balance only.
     """
-    hashes = rows.select(F.xxhash64(*key).alias("hash")).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    hashes = rows.select(F.xxhash64(*key).alias("hash")).coalesce(full_width(rows.sparkSession))
     sketched = hashes.selectExpr(f"approx_top_k(hash, {_SHARES}, {5 * _SHARES}) AS top", "count(*) AS total")
     frequent = sketched.selectExpr("total", "inline(top)")
     return frequent.selectExpr("item AS _hash", f"int(ceil(count / total * {_SHARES})) AS _parts").where("_parts > 1")
@@ -119,6 +122,15 @@ def salted_join(
     return joined.drop("_part")
 
 
+def counted_left_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str, at_most: int
+) -> DataFrame:
+    """A left join of ``at_most`` narrow ``rows``: salted, unless they are too few for a hot key to matter."""
+    if at_most <= ONE_TASK_ROWS:
+        return rows.join(lookup, list(key), "left")
+    return salted_join(rows, lookup, key, spread_by=spread_by, how="left")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from feedgate.functions import lineage, sql
 from feedgate.functions.cell_types import BOOLEAN, DOUBLE, INT, LONG, CellType, Time
 from feedgate.functions.row_rules import by_type
 from feedgate.operators.validation import failing_cells
+from feedgate.runtime import full_width
 
 
 def _patterns(*patterns: str) -> dict[str, CellType]:
@@ -148,12 +149,12 @@ def frequent_values(records: DataFrame, columns: Sequence[str], share: float) ->
     """Every text in at least ``share`` of the rows and none in under half that, from one sketch per column.
 
     A sketch tracks thirty times more texts than can be that frequent, which keeps its counts within a tenth of
-    ``share`` of the rows. Nothing is shuffled but the sketches, of which each core makes one set.
+    ``share`` of the rows. Nothing is shuffled but the sketches, of which each task makes one set.
     """
     top = int(2 / share)
     sketches = sql.array(f"approx_top_k({sql.name(column)}, {top}, {15 * top})" for column in columns)
     return (
-        records.coalesce(records.sparkSession.sparkContext.defaultParallelism)
+        records.coalesce(full_width(records.sparkSession))
         .selectExpr("count(*) AS total", f"{sketches} AS tops")
         .selectExpr("total", "posexplode(tops) AS (_index, top)")
         .selectExpr("total", "_index", "inline(top)")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from feedgate.contracts import Contracts
 from feedgate.plans.load import LoadOptions, stage_merge
-from feedgate.runtime import holding, in_callers_context
+from feedgate.runtime import holding, in_callers_context, shared_folder
 from feedgate.sources import ledger
 from feedgate.sources.contract_file import read_contracts
 from feedgate.sources.deliveries import CsvDeliveries, Deliveries
@@ -60,6 +60,8 @@ class Ingestion:
 
         It is safe to run again after a stop at any point: no row is lost or added twice.
         """
+        # A missing setting must stop the run here, and not be recorded as the failure of its first batch.
+        shared_folder(self.warehouse.spark)
         self.warehouse.recover()
         runs: list[Future] = []
         with ThreadPoolExecutor(self.parallel_feeds) as pool:

@@ -145,7 +145,7 @@ def repeat_defect_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Defects grouped by any chain of links, to find chronic spots and those tangled by a reused id."""
     links = checkpoint(_defect_links(Snapshot(spark, snapshot_dir)).distinct())
     defects = checkpoint(links.select("id").distinct())
-    between_defects = links.toDF("a", "b").join(defects.toDF("b"), "b", "left_semi")
+    between_defects = joins.salted_join(links.dropna().toDF("a", "b"), defects.toDF("b"), ["b"], spread_by="a")
     labelled = defects.join(chains.least_linked_id(between_defects), "id", "left")
     members = checkpoint(labelled.selectExpr("id AS defect_car_id", "coalesce(least, id) AS group_id"))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))

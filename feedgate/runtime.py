@@ -37,7 +37,13 @@ def session_builder(app_name: str = "feedgate") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def full_width(spark: SparkSession) -> int:
+    """Enough tasks to occupy the cluster, even one that allocates dynamically and has few executors as yet."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``. Only in local mode may that be unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -48,13 +54,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark)}/feedgate-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/feedgate-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where the loss of an executor cannot touch it."""
-    _shared_folder(frame.sparkSession)
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from feedgate.functions import lineage, sql
+from feedgate.runtime import full_width
 from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_glob
 
 DELIVERED, FAILED, PROCESSED = "_SUCCESS", "_ERROR", "_PROCESSED"
@@ -97,7 +98,7 @@ class Landing:
         A file can have only one writer, which streams it from a spillable sort.
         """
         staging = StagingFolder(self.files, self.root)
-        by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "source_file")
+        by_file = lines.repartition(full_width(lines.sparkSession), "source_file")
         in_order = by_file.sortWithinPartitions("source_file", "line_no").select("source_file", "line_text")
         in_order.write.option("maxRecordsPerFile", 0).partitionBy("source_file").text(staging.path)
         self.files.rename_all(

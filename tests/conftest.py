@@ -44,8 +44,8 @@ def either_join(request: pytest.FixtureRequest, spark: SparkSession, monkeypatch
     if request.param == "broadcast":
         yield
         return
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    for limit in "BROADCAST_BYTES", "BROADCAST_ROWS", "ONE_TASK_ROWS":
+        monkeypatch.setattr(joins, limit, -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

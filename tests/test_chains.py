@@ -16,7 +16,7 @@ def walk(parents, start):
     return start, None, None, "cycle"
 
 
-def test_every_chain_is_followed_to_its_end(spark):
+def test_every_chain_is_followed_to_its_end(spark, either_join):
     chance = random.Random(0)
     parents = {node: None if chance.random() < 0.1 else chance.randrange(-20, 200) for node in range(200)}
     long_chain = {1000: None} | {node: node - 1 for node in range(1001, 1070)}
@@ -26,7 +26,7 @@ def test_every_chain_is_followed_to_its_end(spark):
     assert bag(ends.select("id", "last", "hops", "chain_end")) == bag(walk(parents, node) for node in parents)
 
 
-def test_linked_ids_get_the_least_of_their_group(spark):
+def test_linked_ids_get_the_least_of_their_group(spark, either_join):
     chance = random.Random(0)
     path = chance.sample(range(1000, 1040), 40)
     links = [(chance.randrange(200), chance.randrange(200)) for _ in range(120)] * 2
