@@ -9,6 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgate.contracts import ContractError
 from feedgate.operators import contract_audit
 from feedgate.operators.batches import batch_states
 from feedgate.operators.quarantine import QUARANTINE_SCHEMA, count_by_rule
@@ -21,7 +22,7 @@ from feedgate.runtime import session_builder
 from feedgate.sources.contract_file import read_contracts, read_entries
 from feedgate.sources.files import Files
 from feedgate.sources.landing import Landing
-from feedgate.sources.warehouse import QUARANTINE, Warehouse
+from feedgate.sources.warehouse import QUARANTINE, UnfinishedCommit, Warehouse
 
 # A command returns the exit status of the process.
 _Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -51,22 +52,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     options = LoadOptions(
         restamp=not args.keep_months, joined_keys=args.joined_keys, skip_corrupt_files=args.skip_corrupt_files
     )
-    try:
-        reports = ingest(
-            spark,
-            args.contract_file,
-            args.cutoff,
-            args.input_folder,
-            args.output_folder,
-            args.feeds,
-            options=options,
-            batches_per_commit=args.batches_per_commit,
-            parallel_feeds=args.parallel_feeds,
-            stop_on_error=not args.keep_going,
-        )
-    except BatchFailed as failure:
-        print(failure, file=sys.stderr)
-        return 1
+    reports = ingest(
+        spark,
+        args.contract_file,
+        args.cutoff,
+        args.input_folder,
+        args.output_folder,
+        args.feeds,
+        options=options,
+        batches_per_commit=args.batches_per_commit,
+        parallel_feeds=args.parallel_feeds,
+        stop_on_error=not args.keep_going,
+    )
     for report in reports:
         print(json.dumps(asdict(report)))
     return 1 if any(report.outcome == "failed" for report in reports) else 0
@@ -156,4 +153,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in the active session, or in a new one with the library's settings."""
     args = _parser().parse_args(arguments)
-    return args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    try:
+        return args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    except (BatchFailed, ContractError, UnfinishedCommit) as error:
+        print(error, file=sys.stderr)
+        return 1

@@ -168,7 +168,7 @@ class _Merge:
 
     def _outdated_files(self, verdicts: DataFrame) -> list[str]:
         """The files an upsert rewrites: those with a replaced row, or all if the contract has gained columns."""
-        if _types_by_name(self.schema).keys() - _types_by_name(self.stored_schema).keys():
+        if _types_by_name(self.contract.table_schema).keys() - _types_by_name(self.stored_schema).keys():
             return [file.path for file in self.table.data_files()]
         return file_paths(verdicts.where("wins").select(F.explode("held_in")))
 

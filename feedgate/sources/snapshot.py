@@ -72,15 +72,15 @@ class Snapshot:
     def spread_records(self, feed: str) -> DataFrame:
         """The records, for work that costs much more than reading them.
 
-        A table small enough to be a single row group is read by one task while the other cores idle, so it is
-        dealt out first. Any larger table is left as it is.
+        A row group is read by one task. A table with too few of them to occupy half the cores is therefore
+        dealt out first. Any other table is left as it is.
         """
         records = self.records(feed)
         size = Files(self.spark).size(self._path(RECORD_TABLES[feed]))
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-        if tasks < 2 or size > _ROW_GROUP_BYTES:
+        if tasks < 2 or size > _ROW_GROUP_BYTES * tasks / 2:
             return records
-        if size > _LEAST_SPLIT_BYTES and records.select(F.spark_partition_id()).distinct().count() > tasks / 2:
+        if size > _LEAST_SPLIT_BYTES and records.select(F.spark_partition_id()).distinct().count() >= tasks / 2:
             return records
         return records.repartition(tasks, "row_id")
 

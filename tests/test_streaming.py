@@ -48,6 +48,17 @@ def test_the_highest_batch_key_wins_an_upsert_even_if_it_arrives_first(site, inb
     assert bag(site.table(UPSERTED).select("post", "note", "process_month")) == bag(expected)
 
 
+def test_a_stream_takes_over_a_loaded_table_without_rewriting_it(site, inbox):
+    site.deliver(UPSERTED, JUNE, "A,1,,loaded")
+    site.deliver(UPSERTED, JULY, "A,2,,loaded")
+    site.ingestion(restamp=False).run([UPSERTED], JULY)
+    june, _ = site.warehouse.table(UPSERTED).data_files()
+    inbox.send((AUGUST, "A", "2", None, "streamed"))
+    catch_up(merge_stream(inbox.stream, CONTRACTS[UPSERTED], site.warehouse, inbox.position))
+    assert june in site.warehouse.table(UPSERTED).data_files()
+    assert bag(site.table(UPSERTED).select("post", "note")) == bag([(1, "loaded"), (2, "streamed")])
+
+
 @pytest.mark.parametrize(("load", "stored", "rejected"), [(merge_stream, 1, 2), (split_stream, 2, 1)])
 def test_an_increment_that_is_handed_over_twice_is_written_once(site, inbox, load, stored, rejected):
     writer = load(inbox.stream, CONTRACTS[INSERTED], site.warehouse, inbox.position)
