@@ -4,8 +4,9 @@ Chains converge, so that ever more ids point to the same one. Every large join h
 """
 
 from functools import reduce
+from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import counted_left_join
@@ -50,30 +51,39 @@ def _extend(walking: DataFrame, count: int, all_walks: DataFrame) -> DataFrame:
 def least_linked_id(links: DataFrame) -> DataFrame:
     """Connected groups of undirected links ``(a, b)``: ``id`` and ``least`` for each id but its group's least.
 
-    In each phase every id attaches itself to its least lower neighbour, the resulting trees shrink to their
-    roots, and the links are redrawn between roots. Two phases at least halve the ids that still have links.
+    Links point from the greater id ``a`` to the lesser ``b``. Large-star and small-star steps (Kiveris and others,
+    "Connected Components in MapReduce and Beyond") redraw them in turn, until neither moves a link. Every group
+    is then one star around its least id.
     """
-    phases = []
-    links = written(_downward(links))
-    while count := links.count():
-        # Roots get no row here, so every walk ends one step short of its root.
-        trees = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("parent"))
-        roots = follow_to_end(trees).selectExpr("id", "parent AS least")
-        phases.append((roots, count))
-        # Links that have become equal could not be spread by any salt, so they are merged in between.
-        half_redrawn = _relabel(links, count, "a", roots).distinct()
-        links = written(_downward(_relabel(half_redrawn, count, "b", roots)))
-    labels = phases.pop()[0] if phases else links.toDF("id", "least")
-    for roots, count in reversed(phases):
-        labels = written(_relabel(roots, count, "least", labels).union(labels))
-    return labels
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-
-
-def _relabel(rows: DataFrame, at_most: int, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.toDF(column, "_label")
-    labelled = counted_left_join(rows, lookup, [column], spread_by=F.struct(*rows.columns), at_most=at_most)
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    downward = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "false AS moved")
+    links, count, _ = _stored(downward)
+    steps, idle_steps = cycle([_large_star, _small_star]), 0
+    while count and idle_steps < 2:
+        links, count, moved = _stored(next(steps)(links, count))
+        idle_steps = 0 if moved else idle_steps + 1
+    return links.toDF("id", "least")
+
+
+def _stored(redrawn: DataFrame) -> tuple[DataFrame, int, int]:
+    """The distinct links as a table, how many there are, and how many of them have just moved."""
+    counts = Observation()
+    merged = redrawn.groupBy("a", "b").agg(F.max("moved").alias("moved"))
+    links = written(merged.observe(counts, F.count("*").alias("all"), F.count_if("moved").alias("moved")).drop("moved"))
+    return links, counts.get["all"], counts.get["moved"]
+
+
+def _with_least_below(links: DataFrame, count: int, end: str) -> DataFrame:
+    least = links.groupBy(F.col("a").alias(end)).agg(F.min("b").alias("least"))
+    return counted_left_join(links, least, [end], spread_by=F.struct("a", "b"), at_most=count)
+
+
+def _large_star(links: DataFrame, count: int) -> DataFrame:
+    """Each id hands its greater neighbours on to its least one."""
+    with_least = _with_least_below(links, count, "b")
+    return with_least.selectExpr("a", "coalesce(least, b) AS b", "least IS NOT NULL AS moved")
+
+
+def _small_star(links: DataFrame, count: int) -> DataFrame:
+    """Each id keeps the link to its least neighbour, and hands its other lesser neighbours on to that one."""
+    with_least = _with_least_below(links, count, "a")
+    return with_least.selectExpr("IF(b = least, a, b) AS a", "least AS b", "b != least AS moved")
