@@ -85,10 +85,10 @@ class Files:
         with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
-    def create(self, path: str, content: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         system, located = self._locate(path)
         with closing(system.create(located, False)) as stream:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def rename(self, source: str, destination: str) -> None:
         system, target = self._locate(destination)
