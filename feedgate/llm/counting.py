@@ -24,7 +24,9 @@ BROADCAST_KEYS = 1 << 20
 _PENDING_COUNTS = 1 << 20
 
 
-def partial_counts(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], group: Column | None = None) -> DataFrame:
+def partial_counts(
+    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], group: Column | None = None
+) -> DataFrame:
     """Rows of ``group``, ``key`` and ``count``, to be summed. ``group`` is a small integer that is never null."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:

@@ -7,7 +7,7 @@ together with its cost under a character language model. The text as written is
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import groupby
 
@@ -44,8 +44,8 @@ LOOK_ALIKES = {
 _SEPARATORS = " ._-"
 
 # Costs in nats: of a sign that stands for a letter, of a stretched letter, of a separator inside a word, and of a
-# sign that is meant as written, inside a word and at its end. Marks of emphasis at the end are free.
-_SWAPPED, _STRETCHED, _SPACED, _SIGN_INSIDE, _SIGN_AT_END = 1.5, 2.0, 0.3, 8.0, 4.0
+# sign that is meant as written, inside a word and at its end. There, marks of emphasis and longer runs are free.
+_SWAPPED, _STRETCHED, _SPACED, _SIGN_INSIDE, _SIGN_AT_END = 1.5, 2.0, 0.3, 8.0, 7.0
 _EMPHASIS = "!*"
 
 # The model's symbols: 0 between words, 1 to 26 for a to z, and five that all other letters share.
@@ -88,7 +88,7 @@ class Restorer:
         return pa.array([_SUSPECT.sub(self._read, own) for own in pc.utf8_lower(texts).to_pylist()], pa.large_string())
 
     @cached_property
-    def _remembered(self):
+    def _remembered(self) -> Callable[[str], str]:
         return lru_cache(_CACHED_WORDS)(self._decode)
 
     def _read(self, span: re.Match) -> str:
@@ -134,7 +134,7 @@ def _readings(character: str, length: int, is_last: bool) -> list[tuple[str, lis
         return [(as_written, [0], 0.0), ("", [], _SPACED)]
     readings, letters, cost = [], character, 0.0
     if character in LOOK_ALIKES:
-        at_end = 0.0 if character in _EMPHASIS else _SIGN_AT_END
+        at_end = 0.0 if character in _EMPHASIS or length > 2 else _SIGN_AT_END
         readings.append((as_written, [0], at_end if is_last else _SIGN_INSIDE))
         letters, cost = LOOK_ALIKES[character], _SWAPPED
     for letter in letters:

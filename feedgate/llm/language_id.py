@@ -91,7 +91,8 @@ def fit_language_filters(
         rate = F.sum("count") / F.lit([float(row.size) for row in sizes])[F.col("group")]
         uses = counts.groupBy("key", "group").agg(rate.alias("rate"))
         by_gram = uses.groupBy("key").agg(F.max("rate").alias("top"), F.expr("collect_list((group, rate)) AS uses"))
-        members = by_gram.select("key", "top", F.inline("uses")).where(F.col("rate") >= min_relative_rate * F.col("top"))
+        is_typical = F.col("rate") >= min_relative_rate * F.col("top")
+        members = by_gram.select("key", "top", F.inline("uses")).where(is_typical)
         for page, content in _pages(members, slot_bits).collect():
             slices.reshape(-1, len(content))[page] = np.frombuffer(content, np.uint8)
     fill = np.array([_bits(slices, number).mean() for number in range(len(languages))])

@@ -53,8 +53,8 @@ def score_documents(docs: DataFrame, *, train: Column | None = None, order: int
         symbols = Ragged.of_lengths(np.insert(content.values + 1, content.offsets[1:], 0), content.lengths + 1)
         return symbols.windows(order + 1, _SYMBOLS)
 
-    windows = partial_counts(docs, lambda texts: windows_of(texts).values, F.col("train"))
-    windows = written(windows.groupBy("key").agg(F.expr("sum(count) AS count"), F.expr("sum(count * group) AS learned")))
+    windows = partial_counts(docs, lambda texts: windows_of(texts).values, F.col("train")).groupBy("key")
+    windows = written(windows.agg(F.expr("sum(count) AS count"), F.expr("sum(count * group) AS learned")))
     words = partial_counts(docs.where("train"), lambda texts: text.word_hashes(texts).values)
     words = written(words.groupBy("key").agg(F.sum("count").alias("count")))
     lookups = {

@@ -10,7 +10,7 @@ side is broadcast: bounded parts of the index meet bounded blocks of queries. On
 bounds exclude little, and the search becomes a blocked scan.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +39,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     Rows take no part if the id or the vector is null, if a component is null or not finite, or if the vector is so
     long that its product with itself does not fit in 64 bits.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS vector")
+    vector = f"transform(embedding, x -> {scale} * double(x))"
+    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"{vector} AS vector")
     usable = scaled.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + x * x) < 9.2e18")
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
 
@@ -115,7 +116,8 @@ def build_index(vectors: DataFrame, *, pivots: int = 64, sample_size: int = 4096
 
     schema = "vec_id BIGINT, vector ARRAY<BIGINT>, pivot INT, distance DOUBLE, length DOUBLE"
     entries = written(map_batches(vectors, keyed, schema))
-    summary = entries.groupBy("pivot").agg(F.count("*"), F.min("distance"), F.max("distance"), F.max("length")).collect()
+    extents = F.min("distance"), F.max("distance"), F.max("length")
+    summary = entries.groupBy("pivot").agg(F.count("*"), *extents).collect()
     shells = {number: Annulus(centres[number], *extent) for number, _, *extent in sorted(summary)}
     return PivotIndex(entries, dimensions, shells, {number: size for number, size, *_ in summary})
 
@@ -133,9 +135,9 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     hits = queries.sparkSession.createDataFrame([], _HITS)
     if index.shells:
         queries = written(queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")))
-        probed = _search(index, queries.withColumn("floor", F.lit(None).cast("bigint")), k, probing=True)
-        floors = _ranked(probed, k).where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
-        hits = _search(index, queries.join(floors, "query_id", "left"), k, probing=False)
+        floors = _ranked(_probe(index, queries, k), k).where(F.col("rank") == k).select("query_id", "score")
+        floored = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", F.lit(_NO_SCORE)))
+        hits = _search(index, floored.drop("score"), k)
     return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -144,45 +146,67 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _search(index: PivotIndex, queries: DataFrame, k: int, *, probing: bool) -> DataFrame:
-    """The best hits from one part of each query's nearest pivot, or from all parts that may reach its ``floor``."""
-    dimensions, numbers, shells = index.dimensions, np.array([*index.shells]), [*index.shells.values()]
+def _probe(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's best hits in one part of its nearest pivot. A block of queries probes one part."""
+    numbers, centres = np.array([*index.shells]), np.array([shell.pivot for shell in index.shells.values()])
+    unfloored = queries.withColumn("floor", F.lit(_NO_SCORE))
+    visits, blocks = _visits(index, unfloored, lambda vectors, _: numbers[_nearest(vectors, centres), None])
+    entries, parts = _parts(index)
+    probed = entries.where(F.col("part") < blocks).withColumn("block", F.explode(F.sequence("part", blocks - 1, parts)))
+    return _meet(index, visits.withColumn("part", F.col("block") % parts), probed, k)
+
+
+def _search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's best hits in every part of the pivots that may reach its ``floor``."""
+    numbers, shells = np.array([*index.shells]), [*index.shells.values()]
+
+    def reachable(vectors: np.ndarray, floors: np.ndarray) -> Iterator[np.ndarray]:
+        return (numbers[own] for own in np.array([shell.best_scores(vectors) >= floors for shell in shells]).T)
+
+    visits, blocks = _visits(index, queries, reachable)
+    entries, parts = _parts(index)
+    visited = entries.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return _meet(index, visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), visited, k)
+
+
+def _pieces(index: PivotIndex, rows: dict[int, int], piece_values: int) -> Column:
+    """The number of pieces that the vectors at a row's pivot make, given the ``rows`` at each pivot."""
+    counts = [-(-rows.get(number, 0) * index.dimensions // piece_values) for number in range(max(index.shells) + 1)]
+    return F.lit(counts)[F.col("pivot")].cast("bigint")
+
+
+def _parts(index: PivotIndex) -> tuple[DataFrame, Column]:
+    """The entries with their ``part``, and the number of parts at a row's pivot."""
+    parts = _pieces(index, index.sizes, PART_VALUES)
+    return index.entries.drop("length").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), parts
+
+
+def _visits(
+    index: PivotIndex, queries: DataFrame, route: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
+) -> tuple[DataFrame, Column]:
+    """The queries at each ``pivot`` on their route with their ``block``, and the number of blocks at a row's pivot."""
+    dimensions = index.dimensions
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            matrix, floors = _matrix(batch["vector"], dimensions), batch["floor"].fill_null(_NO_SCORE)
-            if probing:
-                routes = numbers[_nearest(matrix, np.array([shell.pivot for shell in shells])), None]
-            else:
-                reachable = np.array([shell.best_scores(matrix) >= floors.to_numpy() for shell in shells])
-                routes = (numbers[own] for own in reachable.T)
-            yield batch["query_id"], batch["vector"], floors, list(routes)
-
-    def pieces(sizes: dict[int, int], values: int) -> Column:
-        """The number of pieces that the rows at each row's pivot make."""
-        counts = [-(-sizes.get(number, 0) * dimensions // values) for number in range(max(index.shells) + 1)]
-        return F.lit(counts)[F.col("pivot")].cast("bigint")
-
-    routes = written(map_batches(queries, routed, "query_id BIGINT, vector ARRAY<BIGINT>, floor BIGINT, route ARRAY<INT>"))
-    visits = routes.withColumn("pivot", F.explode("route")).drop("route")
-    parts, blocks = pieces(index.sizes, PART_VALUES), pieces(dict(visits.groupBy("pivot").count().collect()), BLOCK_VALUES)
-    entries = index.entries.drop("length").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)).where(blocks > 0)
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks))
-    if probing:
-        visits = visits.withColumn("part", F.col("block") % parts)
-        entries = entries.where(F.col("part") < blocks).withColumn("block", F.explode(F.sequence("part", blocks - 1, parts)))
-    else:
-        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            yield *batch.columns, [*route(_matrix(batch["vector"], dimensions), batch["floor"].to_numpy())]
+
+    routes = map_batches(queries, routed, "query_id BIGINT, vector ARRAY<BIGINT>, floor BIGINT, route ARRAY<INT>")
+    visits = written(routes).withColumn("pivot", F.explode("route")).drop("route")
+    blocks = _pieces(index, dict(visits.groupBy("pivot").count().collect()), BLOCK_VALUES)
+    return visits.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)), blocks
+
+
+def _meet(index: PivotIndex, visits: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     centres = {number: shell.pivot for number, shell in index.shells.items()}
 
-    def meet(key: tuple, block: pa.Table, part: pa.Table) -> pa.Table:
+    def searched(key: tuple, block: pa.Table, part: pa.Table) -> pa.Table:
         found = _Part(part, centres[key[0].as_py()]).search(block, k) if len(block) and len(part) else []
         columns = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
         return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 
     meeting = ("pivot", "part", "block")
-    return visits.groupBy(*meeting).cogroup(entries.groupBy(*meeting)).applyInArrow(meet, _HITS)
+    return visits.groupBy(*meeting).cogroup(entries.groupBy(*meeting)).applyInArrow(searched, _HITS)
 
 
 class _Part:

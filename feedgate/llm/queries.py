@@ -89,8 +89,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of three quarters of them."""
     docs, held_out = _documents(spark, folder), in_fold(2, 4)
     model = fit_toxicity_model(docs, Snapshot(spark, folder).table("labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from feedgate.llm import text
 from feedgate.llm.counting import KeyTable
-from feedgate.llm.ragged import Ragged, distinct
+from feedgate.llm.ragged import GOLDEN, Ragged, distinct
 
 # An order key holds a shingle's commonness above the leading bits of its hash.
 _HASH_BITS, _MAX_COMMONNESS = 52, 2047
@@ -26,10 +26,10 @@ class Similarity:
     width: int
     threshold: Fraction
 
-    def shingles(self, words: Ragged, radix: int | None = None) -> Ragged:
-        """One key for each window of words. A shorter text is one window."""
-        windows = words.windows(self.width) if radix is None else words.windows(self.width, radix)
-        return windows.where(words.positions >= words.spread(np.minimum(words.lengths, self.width) - 1))
+    def shingles(self, words: Ragged, radix: int = GOLDEN) -> Ragged:
+        """The hash of each window of words, or with a radix of 1 its sum. A shorter text is one window."""
+        is_complete = words.positions >= words.spread(np.minimum(words.lengths, self.width) - 1)
+        return words.windows(self.width, radix).where(is_complete)
 
     def suffices(self, overlap: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self.threshold.denominator >= (summed_sizes - overlap) * self.threshold.numerator

@@ -22,8 +22,11 @@ from feedgate.runtime import written
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
 
+# The log likelihood ratio from which a cue is considered. Chance gives so much to a few cues in ten thousand.
+_LEAST_EVIDENCE = 6.5
+
 # The penalties on the sum and on the squares of the weights, and the number of passes over all of them.
-_SPARSITY, _RIDGE, _SWEEPS = 0.3, 0.02, 40
+_SPARSITY, _RIDGE, _SWEEPS = 0.05, 0.1, 40
 
 
 @dataclass(frozen=True)
@@ -105,8 +108,8 @@ def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / F.col("texts")
     evidence = toxic * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
-    leaning = counts.where((toxic > 1) & (share > rate)).orderBy(evidence.desc(), "key").limit(limit)
-    return np.array([row.key for row in leaning.collect()], np.int64)
+    leaning = counts.where((toxic > 1) & (share > rate) & (evidence > _LEAST_EVIDENCE))
+    return np.array([row.key for row in leaning.orderBy(evidence.desc(), "key").take(limit)], np.int64)
 
 
 def _fit_weights(holders: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:

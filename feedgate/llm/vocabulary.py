@@ -9,7 +9,7 @@ from typing import Self
 from tokenizers import Tokenizer
 
 # Unicode's white space. No supported tokenizer joins what lies on either side of the start of a run of it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SEGMENT = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 
 # Options of a tokenizer file that would change its results and are not implemented.
