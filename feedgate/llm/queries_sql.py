@@ -8,7 +8,7 @@ WITH RECURSIVE
 words AS (SELECT doc_id, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 1, 2)), i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))
+        list_transform(range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i : i + 2], ' '))
     ) AS shingle
     FROM words WHERE len(words) > 0
 ),
@@ -30,8 +30,8 @@ FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 
 NEAREST_VECTORS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scores AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
@@ -60,12 +60,12 @@ QUALITY_MEASURES = rf"""
 WITH parts AS (
     SELECT
         doc_id, coalesce(text, '') AS content, {_WORDS.format("content")} AS words,
-        list_filter(string_split(content, chr(10)), line -> len({_WORDS.format("line")}) > 0) AS lines
+        list_filter(string_split(content, chr(10)), lambda line: len({_WORDS.format("line")}) > 0) AS lines
     FROM documents
 ),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 1)) AS start, unnest(
-        list_transform(range(1, len(words) - 1), i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))
+        list_transform(range(1, len(words) - 1), lambda i: array_to_string(words[i : i + 2], ' '))
     ) AS run
     FROM parts
 ),

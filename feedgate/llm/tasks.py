@@ -59,7 +59,7 @@ def annotate(
     column: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``describe`` computes from chunks of ``column``. No other goes to Python."""
+    """Add the columns of ``schema``, which ``describe`` computes from chunks of ``column``, the only one it gets."""
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
