@@ -12,10 +12,8 @@ def quartile_fences(rows: DataFrame, group: str, value: str, *, reach: float, mi
     Spark's exact percentile gathers a group's values in one task; ranks from running counts do not.
     """
     histogram = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
-    ranked = (
-        OrderedGroups.of(histogram, [group], [value])
-        .preceding(below=running_sum("copies"))
-        .following(above=running_sum("copies"))
+    ranked = OrderedGroups.of(histogram, [group], [value]).around(
+        preceding={"below": running_sum("copies")}, following={"above": running_sum("copies")}
     )
 
     def quartile(number: int) -> Column:

@@ -2,10 +2,11 @@
 
 A window puts a whole group into one task. Here the rows are first cut into slices of about equal size, in the
 order of the group and its sort columns. Windows then run per slice, and a group that continues from one slice
-into the next hands on its total.
+into the next hands on its total. These few totals are worked out ahead, so that however many aggregates build on
+each other, the final plan shuffles the rows once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -56,19 +57,16 @@ class OrderedGroups:
 
     def preceding(self, **aggregates: Running) -> "OrderedGroups":
         """Add aggregates over the earlier rows of each row's group."""
-        return self._scan(F.asc, aggregates)
+        return self.around(aggregates, {})
 
-    def following(self, **aggregates: Running) -> "OrderedGroups":
-        """Add aggregates over the later rows of each row's group."""
-        return self._scan(F.desc, aggregates)
+    def around(self, preceding: Mapping[str, Running], following: Mapping[str, Running]) -> "OrderedGroups":
+        """Add aggregates over the earlier and over the later rows of each row's group, from one table of totals."""
 
-    def _scan(self, direction: Callable[[str], Column], aggregates: dict[str, Running]) -> "OrderedGroups":
-        def before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
+        def window(name: str, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            ordered = Window.partitionBy(*partition).orderBy(*map(F.asc if name in preceding else F.desc, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-        part = [*self.group, "_slice"]
-        earlier_slices, earlier_rows = before(self.group, ["_slice"]), before(part, self.order)
+        aggregates, part = {**preceding, **following}, [*self.group, "_slice"]
         totals = self.rows.groupBy(*part).agg(
             *(run.aggregate(run.value).alias(name) for name, run in aggregates.items())
         )
@@ -76,16 +74,15 @@ class OrderedGroups:
         whole_part = F.struct(*part).alias("_part")
         handed_on = totals.select(
             whole_part,
-            F.count("*").over(earlier_slices).alias("_earlier_slices"),
-            *(run.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, run in aggregates.items()),
-        )
-        # Only a slice's first group can have begun earlier, so this is at most one row per slice.
-        continued = F.broadcast(handed_on.where("_earlier_slices > 0").drop("_earlier_slices"))
-        rows = self.rows.select("*", whole_part).join(continued, "_part", "left").select(
-            *self.rows.columns,
+            F.count("*").over(Window.partitionBy(*self.group)).alias("_slices"),
             *(
-                run.combine(run.aggregate(run.value).over(earlier_rows), F.col(f"_{name}")).alias(name)
+                run.aggregate(name).over(window(name, self.group, ["_slice"])).alias(f"_{name}")
                 for name, run in aggregates.items()
             ),
         )
+        # Only a slice's first and last group can reach beyond it, so this is at most two rows per slice.
+        continued = F.broadcast(checkpoint(handed_on.where("_slices > 1").drop("_slices")))
+        own = {name: run.aggregate(run.value).over(window(name, part, self.order)) for name, run in aggregates.items()}
+        combined = (run.combine(own[name], F.col(f"_{name}")).alias(name) for name, run in aggregates.items())
+        rows = self.rows.select("*", whole_part).join(continued, "_part", "left").select(*self.rows.columns, *combined)
         return replace(self, rows=rows)

@@ -41,10 +41,8 @@ def defect_status_periods(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each status change as a period that lasts until the next, to look up a defect's status at any time."""
     snapshot = Snapshot(spark, snapshot_dir)
     changes = _timed_changes(snapshot, DEFECTS, *DEFECT_KEY).distinct()
-    periods = (
-        OrderedGroups.of(changes, ["defect_car_id"], ["status_change_time", "status_change"])
-        .preceding(earlier_changes=running_sum(F.lit(1)))
-        .following(valid_to=running_min("status_change_time"))
+    periods = OrderedGroups.of(changes, ["defect_car_id"], ["status_change_time", "status_change"]).around(
+        preceding={"earlier_changes": running_sum(F.lit(1))}, following={"valid_to": running_min("status_change_time")}
     )
     millis = _change_time(snapshot, DEFECTS).strict_millis
     return periods.rows.selectExpr(

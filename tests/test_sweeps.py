@@ -31,7 +31,7 @@ def test_running_aggregates_equal_those_of_a_window(spark, many_tasks, hot_key):
     key = f"IF(id % 2 = 0, {hot_key}, id % 15) AS key"
     rows = spark.range(600).selectExpr(key, "id", "nullif(id * 37 % 11, 3) AS value")
     groups = OrderedGroups.of(rows, ["key"], ["id"])
-    found = groups.preceding(before=running_sum("value")).following(after=running_min("value")).rows
+    found = groups.around({"before": running_sum("value")}, {"after": running_min("value")}).rows
     window = Window.partitionBy("key").orderBy("id")
     expected = rows.select(
         "*",
