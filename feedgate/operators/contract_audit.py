@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from feedgate.functions import sql
 from feedgate.functions.cell_types import TYPES_WITH_FORMAT, TYPES_WITHOUT_FORMAT
 
+# The types that every loader of such contracts knows, and all that this one loads.
+BASIC_TYPES = ("string", "int", "double", "decimal", "boolean", "timestamp", "date")
+LOADABLE_TYPES = (*TYPES_WITHOUT_FORMAT, *TYPES_WITH_FORMAT)
+
 _ENTRY_TYPE = """name STRING, isOwerwrite BOOLEAN,
     cols ARRAY<STRUCT<name: STRING, colType: STRING, isPK: BOOLEAN, hiveName: STRING, format: STRING>>"""
 
@@ -45,7 +49,6 @@ _ENTRY_FAULTS = {
     "no_key": "exists(cols, col -> col.isPK) IS NOT TRUE",
 }
 _COLUMN_FAULTS = {
-    "unknown_type": _one_of("col.colType", [*TYPES_WITHOUT_FORMAT, *TYPES_WITH_FORMAT]) + " IS NOT TRUE",
     "missing_format": _one_of("col.colType", TYPES_WITH_FORMAT) + " AND coalesce(col.format, '') = ''",
     "bad_format": "col.colType = 'decimal' AND NOT " + sql.matches("col.format", r"^([0-9]+,[0-9]+)?\z"),
     "repeated_header": "exists(slice(cols, 1, place), earlier -> earlier.name = col.name)",
@@ -60,9 +63,10 @@ def _each_fault(conditions: dict[str, str]) -> str:
     return f"explode(array_compact({found})) AS fault"
 
 
-def faults(entries: DataFrame) -> DataFrame:
+def faults(entries: DataFrame, known_types: Iterable[str] = BASIC_TYPES) -> DataFrame:
     """One row per fault of any entry. ``column_no`` is 0 for a fault of the entry as a whole."""
     parsed = _parse(entries)
     of_entries = parsed.selectExpr("entry_no", "0 AS column_no", _each_fault(_ENTRY_FAULTS), "feed")
     columns = parsed.selectExpr("*", "posexplode(cols) AS (place, col)")
-    return of_entries.union(columns.selectExpr("entry_no", "place + 1", _each_fault(_COLUMN_FAULTS), "feed"))
+    column_faults = {"unknown_type": f"{_one_of('col.colType', known_types)} IS NOT TRUE", **_COLUMN_FAULTS}
+    return of_entries.union(columns.selectExpr("entry_no", "place + 1", _each_fault(column_faults), "feed"))

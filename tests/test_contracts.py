@@ -5,7 +5,7 @@ import json
 import pytest
 
 from feedgate import ColumnSpec, ContractError, Contracts, Files
-from feedgate.operators.contract_audit import faults
+from feedgate.operators.contract_audit import LOADABLE_TYPES, faults
 from feedgate.sources.contract_file import read_contracts, read_entries
 from tests.support import bag
 
@@ -53,5 +53,7 @@ def test_every_fault_in_a_contract_file_is_found(spark, tmp_path):
 
     expected = [(0, "shadowed"), (0, "no_key"), (1, "unknown_type"), (2, "missing_format"), (3, "bad_format")]
     expected += [(4, "repeated_header"), (4, "repeated_target"), (5, "unreachable_header")]
-    assert bag(faults(read_entries(spark, str(path)))) == bag((2, *fault, "f") for fault in expected)
+    found = read_entries(spark, str(path))
+    assert bag(faults(found)) == bag((2, *fault, "f") for fault in [*expected, (6, "unknown_type")])
+    assert bag(faults(found, LOADABLE_TYPES)) == bag((2, *fault, "f") for fault in expected)
     assert read_contracts(Files(spark), str(path))["f"].key == ["a"]
