@@ -8,7 +8,7 @@ A contract file is JSON of this form::
 
 ``isOwerwrite`` is spelled as existing contract files spell it; true means upsert. A column with
 ``"strict": true`` rejects times that are not exactly their pattern and decimals that would be stored as null.
-Missing flags are false.
+One with ``"wideZones": true`` also takes spelled-out and European zone names. Missing flags are false.
 """
 
 import json
@@ -19,7 +19,7 @@ from typing import Any
 
 from pyspark.sql import types as T
 
-from feedgate.functions import lineage
+from feedgate.functions import lineage, reasons
 from feedgate.functions.cell_types import CellType, cell_type
 
 
@@ -37,6 +37,7 @@ class ColumnSpec:
     declared_format: str | None = None
     is_key: bool = False
     strict: bool = False
+    wide_zones: bool = False
 
     @classmethod
     def from_entry(cls, entry: Mapping[str, Any]) -> "ColumnSpec":
@@ -47,12 +48,23 @@ class ColumnSpec:
             declared_format=entry.get("format"),
             is_key=bool(entry.get("isPK")),
             strict=bool(entry.get("strict")),
+            wide_zones=bool(entry.get("wideZones")),
         )
 
+    def to_entry(self) -> dict[str, Any]:
+        flags = {"isPK": self.is_key, "strict": self.strict, "wideZones": self.wide_zones}
+        given = {option: value for option, value in {"format": self.declared_format, **flags}.items() if value}
+        return {"name": self.header, "hiveName": self.target, "colType": self.declared_type, **given}
+
+    @property
+    def declaration(self) -> tuple[str, str | None, bool, bool]:
+        """All that decides which cells fit and how they are stored."""
+        return self.declared_type, self.declared_format or None, self.strict, self.wide_zones
+
     @cached_property
     def type(self) -> CellType:
         try:
-            return cell_type(self.declared_type, self.declared_format, self.strict)
+            return cell_type(*self.declaration)
         except ValueError as error:
             raise ContractError(f"column {self.header!r}: {error}") from error
 
@@ -102,6 +114,18 @@ class FeedContract:
     def made_strict(self) -> "FeedContract":
         return replace(self, columns=tuple(replace(column, strict=True) for column in self.columns))
 
+    def with_wide_zones(self) -> "FeedContract":
+        return replace(self, columns=tuple(replace(column, wide_zones=True) for column in self.columns))
+
+    def revised(self, **changes: Mapping[str, Any]) -> "FeedContract":
+        """A copy in which the columns with these target names have other attributes."""
+        if unknown := sorted(changes.keys() - set(self.targets)):
+            raise ContractError(f"the contract of {self.feed} does not declare {unknown}")
+        return replace(self, columns=tuple(replace(own, **changes.get(own.target, {})) for own in self.columns))
+
+    def to_entry(self) -> dict[str, Any]:
+        return {"name": self.feed, "isOwerwrite": self.upsert, "cols": [column.to_entry() for column in self.columns]}
+
     @property
     def table_schema(self) -> T.StructType:
         """The columns in the files of the feed's table: the ingestion header, then the typed cells."""
@@ -125,10 +149,14 @@ class Contracts:
     def to_json(self) -> str:
         return json.dumps({"tables": self._entries}, indent=1)
 
+    @property
+    def feeds(self) -> list[str]:
+        return list(dict.fromkeys(entry["name"] for entry in self._entries if "name" in entry))
+
     def errors(self) -> dict[str, str]:
         """For each feed whose entry cannot be applied at all, the error that its batches would fail with."""
         errors = {}
-        for feed in dict.fromkeys(entry["name"] for entry in self._entries if "name" in entry):
+        for feed in self.feeds:
             try:
                 _ = self[feed].table_schema
             except ContractError as error:
@@ -139,4 +167,4 @@ class Contracts:
         for entry in self._entries:
             if entry.get("name") == feed:
                 return FeedContract.from_entry(entry)
-        raise ContractError(f"{feed} not found in the schema")
+        raise ContractError(reasons.UNKNOWN_FEED.format(feed=feed))

@@ -149,9 +149,9 @@ class Boolean(CellType):
 class Time(CellType):
     """A ``timestamp`` or ``date`` that starts like its pattern. It is stored as the text that was delivered."""
 
-    def __init__(self, declared_type: str, declared_format: str):
+    def __init__(self, declared_type: str, declared_format: str, wide_zones: bool = False):
         self.label = f"{declared_type} {declared_format}"
-        self.pattern = TimePattern(declared_format)
+        self.pattern = TimePattern(declared_format, wide_zones)
         self.plain, self.sample = self.pattern.plain_regex, self.pattern.sample
 
     def fits(self, cell: str) -> str:
@@ -161,8 +161,8 @@ class Time(CellType):
 class StrictTime(Time):
     """A time that fits only if it is exactly its pattern: padded, a real date and time, any zone as an offset."""
 
-    def __init__(self, declared_type: str, declared_format: str):
-        super().__init__(declared_type, declared_format)
+    def __init__(self, declared_type: str, declared_format: str, wide_zones: bool = False):
+        super().__init__(declared_type, declared_format, wide_zones)
         self.plain, self.sample = self.pattern.plain_strict_regex, self.pattern.strict_sample
 
     def fits(self, cell: str) -> str:
@@ -194,7 +194,9 @@ TYPES_WITHOUT_FORMAT = {known.label: known for known in (STRING, INT, LONG, DOUB
 TYPES_WITH_FORMAT = ("decimal", "timestamp", "date")
 
 
-def cell_type(declared_type: str, declared_format: str | None = None, strict: bool = False) -> CellType:
+def cell_type(
+    declared_type: str, declared_format: str | None = None, strict: bool = False, wide_zones: bool = False
+) -> CellType:
     """The type behind a declaration. Raises ``ValueError`` for a format that is given but unusable."""
     if declared_type in TYPES_WITHOUT_FORMAT:
         return TYPES_WITHOUT_FORMAT[declared_type]
@@ -204,4 +206,4 @@ def cell_type(declared_type: str, declared_format: str | None = None, strict: bo
         return Unreadable(declared_type, reasons.MISSING_FORMAT)
     if declared_type == "decimal":
         return (StrictDecimal if strict else Decimal)(declared_format)
-    return (StrictTime if strict else Time)(declared_type, declared_format)
+    return (StrictTime if strict else Time)(declared_type, declared_format, wide_zones)

@@ -4,8 +4,6 @@ Spark's CSV reader names the columns of all files after one file's header and hi
 had. Deliveries drift from file to file, so lines are split here, into arrays of whatever length they have.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from feedgate.functions import sql
 
 # An opening quote and all that follows it, up to but without the closing quote.
@@ -34,6 +32,13 @@ def cells(line: str) -> str:
     END)"""
 
 
+def line(cells: str) -> str:
+    """An array of cells as one line. Line breaks become spaces, and only cells with a comma or quote are quoted."""
+    quoted = """concat('"', replace(cell, '"', '""'), '"')"""
+    as_written = f"""IF(contains(cell, ',') OR contains(cell, '"'), {quoted}, cell)"""
+    return rf"replace(replace(array_join(transform({cells}, cell -> {as_written}), ',', ''), '\r', ' '), '\n', ' ')"
+
+
 def is_left_open(raw_cell: str) -> str:
     """Whether a cell opens a quote and never closes it, as the first half of a broken record does."""
     return sql.matches(raw_cell, rf"^{_QUOTED}\z")
@@ -48,9 +53,7 @@ def tidy_names(header_cells: str) -> str:
 
 
 def _lower(text: str) -> str:
-    """The first ``lower`` in a JVM takes seconds to load Unicode tables, which ASCII text does not need."""
-    is_ascii = f"length({text}) = octet_length({text})"
-    return f"IF({is_ascii}, translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), lower({text}))"
+    return f"IF(length({text}) = octet_length({text}), {sql.ascii_lower(text)}, lower({text}))"
 
 
 def number_repeats(names: str) -> str:

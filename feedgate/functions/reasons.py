@@ -5,6 +5,7 @@ import re
 from feedgate.functions import sql
 
 # Reason texts. Quarantines already hold them and reports match on them, so the wording is fixed.
+UNKNOWN_FEED = "{feed} not found in the schema"
 COLUMN_COUNT = "Mismatch in the count of cols"
 UNKNOWN_HEADER = "CSV template failure:Col not in schema : {header}"
 NULL_KEY = "PK is null : {header}"

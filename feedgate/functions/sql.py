@@ -1,6 +1,7 @@
 """Quoting and small combinators for SQL expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 
 def literal(text: str) -> str:
@@ -23,11 +24,30 @@ def text_array(texts: Iterable[str]) -> str:
     return f"CAST({array(map(literal, texts))} AS ARRAY<STRING>)"
 
 
+def case(text: str, results: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The expression that ``results`` gives for the value of ``text``. Texts with equal results share a branch."""
+    texts_by_result: dict[str, list[str]] = {}
+    for value, result in results.items():
+        texts_by_result.setdefault(result, []).append(literal(value))
+    branches = " ".join(f"WHEN {text} IN ({', '.join(own)}) THEN {result}" for result, own in texts_by_result.items())
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+
+
+def let(variable: str, value: str, body: str) -> str:
+    """``body`` with ``variable`` standing for ``value``, which is worked out once however often it is mentioned."""
+    return f"transform(array({value}), {variable} -> {body})[0]"
+
+
 def matches(text: str, regex: str) -> str:
     """Whether the Java regular expression ``regex`` is found in ``text``."""
     return f"({text} RLIKE {literal(regex)})"
 
 
+def ascii_lower(text: str) -> str:
+    """The first ``lower`` in a JVM takes seconds to load Unicode tables, which ASCII text does not need."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return f"({' AND '.join(conditions) or 'true'})"
 

@@ -3,95 +3,50 @@
 Senders rely on lenient reading. A duration of ``75:10`` under ``mm:ss`` is valid, and so are unpadded
 fields and trailing text. No parser policy of Spark accepts all of that, so a declared pattern is turned into
 a regular expression instead. Instants come from plain arithmetic and do not depend on the session time zone.
+``feedgate.functions.time_fields`` lists what a pattern may hold.
 """
 
 import re
 from typing import NamedTuple
 
-from feedgate.functions import sql
-
-# Zone names that a cell may carry, with their offset east of UTC in minutes.
-ZONE_OFFSETS = {
-    "UTC": 0, "GMT": 0,
-    "NST": -210, "NDT": -150,
-    "AST": -240, "ADT": -180,
-    "EST": -300, "EDT": -240,
-    "CST": -360, "CDT": -300,
-    "MST": -420, "MDT": -360,
-    "PST": -480, "PDT": -420,
-}
-
-MILLIS_PER_DAY = 86_400_000
-_MILLIS_PER_FIELD = {"H": 3_600_000, "m": 60_000, "s": 1000, "S": 1}
-# Lenient instants are reported for the years 1600 to 9999.
-_FIRST_MILLIS, _LAST_MILLIS = -11_676_096_000_000, 253_402_300_799_999
-# The Gregorian calendar repeats every 400 years.
-_CYCLE_MONTHS, _CYCLE_DAYS = 4800, 146_097
-
-_HOUR, _MINUTE = "(?:[01][0-9]|2[0-3])", "[0-5][0-9]"
-_OFFSET = f"[+-]{_HOUR}{_MINUTE}"
-_ZONE = f"(?i:{_OFFSET}|GMT[+-](?:{_HOUR}|[0-9]):{_MINUTE}|(?!GMT[+-])(?:{'|'.join(ZONE_OFFSETS)}))"
-
-
-class _Field(NamedTuple):
-    """How a field is written in a strict cell, and its value where a pattern leaves it out."""
-
-    regex: str
-    width: int
-    default: int
-
-
-_FIELDS = {
-    "y": _Field("(?!0000)[0-9]{4}", 4, 1970),
-    "M": _Field("(?:0[1-9]|1[0-2])", 2, 1),
-    "d": _Field("[0-3][0-9]", 2, 1),
-    "H": _Field(_HOUR, 2, 0),
-    "m": _Field(_MINUTE, 2, 0),
-    "s": _Field(_MINUTE, 2, 0),
-    "S": _Field("[0-9]{3}", 3, 0),
-    "z": _Field(_OFFSET, 5, 0),
-}
+from feedgate.functions import sql, time_fields
+from feedgate.functions.time_fields import ANY_NUMBER, DEFAULTS, MILLIS_PER_DAY, MILLIS_PER_UNIT, PADDING, Field
 
 
 class _Part(NamedTuple):
-    """A run of one pattern letter, or literal text if ``letter`` is empty."""
+    """A run of one pattern letter, or literal text if it has no ``field``."""
 
-    letter: str
     text: str
+    field: Field | None = None
 
     @property
     def is_number(self) -> bool:
-        return self.letter not in ("", "z")
+        return self.field is not None and self.field.words is None
 
 
-def _split_pattern(pattern: str) -> list[_Part]:
+def _split_pattern(pattern: str, wide_zones: bool) -> list[_Part]:
     parts = []
-    for token in re.finditer(r"([A-Za-z])\1*|'((?:[^']|'')*)'|.", pattern, re.DOTALL):
+    for token in re.finditer(time_fields.TOKEN, pattern):
         text, letter, quoted = token.group(0, 1, 2)
         if quoted is not None:
-            parts.append(_Part("", quoted.replace("''", "'") or "'"))
-        elif letter in ("z", "Z"):
-            parts.append(_Part("z", text))
-        elif letter in _FIELDS and not text.startswith("MMM"):
-            parts.append(_Part(letter, text))
+            parts.append(_Part(quoted.replace("''", "'") or "'"))
+        elif letter and (field := time_fields.field(text, wide_zones)):
+            parts.append(_Part(text, field))
         elif letter or text == "'":
             raise ValueError(f"unsupported {text!r} in time pattern {pattern!r}")
         else:
-            parts.append(_Part("", text))
+            parts.append(_Part(text))
     return parts
 
 
-def _minutes(hhmm: str) -> str:
-    """Minutes in a signed number whose last two digits are minutes and whose others are hours."""
-    return f"({hhmm} div 100 * 60 + {hhmm} % 100)"
-
-
 class TimePattern:
     """A pattern such as ``yyyy-MM-dd HH:mm:ss zzz``, with the SQL to check and read cells by it."""
 
-    def __init__(self, pattern: str):
-        self._parts = _split_pattern(pattern)
-        self._letters = [part.letter for part in self._parts if part.letter]
+    def __init__(self, pattern: str, wide_zones: bool = False):
+        self._parts = _split_pattern(pattern, wide_zones)
+        self._units = [part.field.unit for part in self._parts if part.field]
+        # Where a unit comes twice, the first counts.
+        self._fields = {part.field.unit: part.field for part in reversed(self._parts) if part.field}
 
     @property
     def plain_regex(self) -> str:
@@ -101,20 +56,17 @@ class TimePattern:
     @property
     def sample(self) -> str:
         """Some text that matches ``plain_regex``."""
-        return "".join(
-            "0" * len(part.text) if part.is_number else "UTC" if part.letter else part.text for part in self._parts
-        )
+        return "".join("0" * len(part.text) if part.is_number else self._sample(part) for part in self._parts)
 
     @property
     def plain_strict_regex(self) -> str:
         """The strict spelling of the days that every month has. Whatever matches it is strict."""
-        return self._strict_regex(d="(?:0[1-9]|1[0-9]|2[0-8])")
+        return "(?!)" if self._names_a_dates_weekday else self._strict_regex(before_day="(?!0*+(?:29|3[0-9]))")
 
     @property
     def strict_sample(self) -> str:
-        """Some text that matches ``plain_strict_regex``."""
-        fields = {letter: f"{field.default:0{field.width}}" for letter, field in _FIELDS.items()} | {"z": "+0000"}
-        return "".join(fields.get(part.letter, part.text) for part in self._parts)
+        """Some text in the strict spelling."""
+        return "".join(map(self._sample, self._parts))
 
     def fits(self, cell: str) -> str:
         """Whether the cell starts like the pattern. Fields may hold any value and trailing text is ignored."""
@@ -130,11 +82,9 @@ class TimePattern:
 
     def strict_millis(self, cell: str) -> str:
         """The epoch milliseconds of a strict cell; null for any other cell."""
-        fields = {letter: f"try_cast({self._strict_field(cell, letter)} AS BIGINT)" for letter in self._letters}
+        clock = {unit: size for unit, size in MILLIS_PER_UNIT.items() if unit in self._fields}
         terms = [f"unix_date({self._strict_date(cell)}) * {MILLIS_PER_DAY}L"]
-        terms += [f"{fields[letter]} * {size}" for letter, size in _MILLIS_PER_FIELD.items() if letter in fields]
-        if "z" in fields:
-            terms.append(f"{_minutes(fields['z'])} * -60000")
+        terms += [f"{self._strict_value(cell, unit)} * {size}" for unit, size in clock.items()]
         return f"CASE WHEN {self._has_strict_shape(cell)} THEN {' + '.join(terms)} END"
 
     def lenient_millis(self, cell: str) -> str:
@@ -143,25 +93,32 @@ class TimePattern:
         June 31 is July 1, and ``SSS`` is a count of milliseconds rather than a fraction. The result is null
         for unfit text, for a field of over nine digits and outside the years 1600 to 9999.
         """
-        millis = f"coalesce({self.strict_millis(cell)}, {self._carried_millis(cell)})"
-        return f"CASE WHEN {millis} >= {_FIRST_MILLIS} AND {millis} <= {_LAST_MILLIS} THEN {millis} END"
+        regex = self._regex(number=time_fields.READABLE_NUMBER)
+        values = {unit: field.value(self._extract(cell, regex, unit)) for unit, field in self._fields.items()}
+        carried = f"IF({sql.matches(cell, '^' + regex)}, {time_fields.carried_millis(values)}, NULL)"
+        return time_fields.if_reported(f"coalesce({self.strict_millis(cell)}, {carried})")
 
     def offset_minutes(self, cell: str) -> str:
         """The cell's offset east of UTC: 0 under a pattern without a zone, null if the cell does not fit."""
-        if "z" not in self._letters:
-            return f"CASE WHEN {self.fits(cell)} THEN 0 END"
-        zone = self._extract(cell, self._regex(), "z")
-        named = ", ".join(f"'{zone_name}', {offset}" for zone_name, offset in ZONE_OFFSETS.items())
-        hhmm = f"int(nullif(regexp_replace({zone}, '[^-0-9]', ''), ''))"
-        return f"int(coalesce(try_element_at(map({named}), upper({zone})), {_minutes(hhmm)}))"
-
-    def _regex(self, number: str = "-?[0-9]++", padding: str = r"[ \t]*+", group: str = "({})") -> str:
+        zone = self._fields.get("zone")
+        offset = zone.value(self._extract(cell, self._regex(), "zone")) if zone else "0"
+        return f"CASE WHEN {self.fits(cell)} THEN int({offset}) END"
+
+    @staticmethod
+    def _sample(part: _Part) -> str:
+        return part.field.sample if part.field else part.text
+
+    @property
+    def _names_a_dates_weekday(self) -> bool:
+        return {"year", "month", "day", "weekday"} <= self._fields.keys()
+
+    def _regex(self, number: str = ANY_NUMBER, padding: str = PADDING, group: str = "({})") -> str:
         pieces = []
-        for part, following in zip(self._parts, [*self._parts[1:], _Part("", "")]):
-            if not part.letter:
+        for part, following in zip(self._parts, [*self._parts[1:], _Part("")]):
+            if not part.field:
                 pieces.append(re.escape(part.text))
             elif not part.is_number:
-                pieces.append(padding + group.format(_ZONE))
+                pieces.append(padding + group.format(part.field.words))
             elif following.is_number:
                 # Nothing but their width separates the fields of a pattern like yyyyMMdd.
                 pieces.append(padding + group.format(f"[0-9]{{{len(part.text)}}}"))
@@ -169,38 +126,34 @@ class TimePattern:
                 pieces.append(padding + group.format(number))
         return "".join(pieces)
 
-    def _extract(self, cell: str, regex: str, letter: str) -> str:
-        return f"regexp_extract({cell}, {sql.literal('^' + regex)}, {self._letters.index(letter) + 1})"
-
-    def _carried_millis(self, cell: str) -> str:
-        regex = self._regex(number="-?[0-9]{1,9}+(?![0-9])")
-        fields = {letter: f"{field.default}L" for letter, field in _FIELDS.items()}
-        fields |= {letter: f"bigint(nullif({self._extract(cell, regex, letter)}, ''))" for letter in self._letters}
-        months = f"(({fields['y']} - 2000) * 12 + {fields['M']} - 1)"
-        days = (
-            f"floor({months} / {_CYCLE_MONTHS}) * {_CYCLE_DAYS}"
-            f" + unix_date(add_months(DATE '2000-01-01', int(pmod({months}, {_CYCLE_MONTHS}))))"
-            f" + {fields['d']} - 1"
-        )
-        clock = " + ".join(f"{fields[letter]} * {size}" for letter, size in _MILLIS_PER_FIELD.items())
-        return f"try_add(try_multiply({days}, {MILLIS_PER_DAY}L), {clock} - {self.offset_minutes(cell)} * 60000L)"
+    def _extract(self, cell: str, regex: str, unit: str) -> str:
+        return f"regexp_extract({cell}, {sql.literal('^' + regex)}, {self._units.index(unit) + 1})"
 
-    def _strict_regex(self, **narrowed: str) -> str:
-        fields = {letter: field.regex for letter, field in _FIELDS.items()} | narrowed
-        return "".join(fields.get(part.letter, re.escape(part.text)) for part in self._parts)
+    def _strict_regex(self, before_day: str = "", group: str = "{}") -> str:
+        return "".join(
+            group.format(before_day * (field.unit == "day") + field.strict) if field else re.escape(text)
+            for text, field in self._parts
+        )
 
     def _has_strict_shape(self, cell: str) -> str:
         return sql.matches(cell, rf"^{self._strict_regex()}\z")
 
-    def _strict_field(self, cell: str, letter: str) -> str:
+    def _strict_value(self, cell: str, unit: str) -> str:
+        """A field of a cell of strict shape. It is cut out by position, unless a width before its end varies."""
+        if unit not in self._fields:
+            return str(DEFAULTS[unit])
         start = 1
         for part in self._parts:
-            width = _FIELDS[part.letter].width if part.letter else len(part.text)
-            if part.letter == letter:
-                return f"substring({cell}, {start}, {width})"
-            start += width
-        return f"'{_FIELDS[letter].default}'"
+            if part.field and not part.field.has_fixed_width:
+                break
+            if part.field and part.field.unit == unit:
+                return part.field.value(f"substring({cell}, {start}, {len(part.field.sample)})")
+            start += len(self._sample(part))
+        return self._fields[unit].value(self._extract(cell, self._strict_regex(group="({})"), unit))
 
     def _strict_date(self, cell: str) -> str:
-        fields = ", '-', ".join(self._strict_field(cell, letter) for letter in "yMd")
-        return f"try_cast(concat({fields}) AS DATE)"
+        fields = ", '-', ".join(self._strict_value(cell, unit) for unit in ("year", "month", "day"))
+        date = f"try_cast(concat('000', {fields}) AS DATE)"
+        if self._names_a_dates_weekday:
+            return f"IF(weekday({date}) + 1 = {self._strict_value(cell, 'weekday')}, {date}, NULL)"
+        return date

@@ -70,7 +70,7 @@ def test_written_doubles_read_back_exactly(spark):
 
 
 @pytest.mark.parametrize(
-    "declaration", [("decimal", "13"), ("decimal", "2,3"), ("decimal", "39,0"), ("date", "dd MMM"), ("date", "qq")]
+    "declaration", [("decimal", "13"), ("decimal", "2,3"), ("decimal", "39,0"), ("date", "dd 'of"), ("date", "qq")]
 )
 def test_unusable_formats_are_refused(declaration):
     with pytest.raises(ValueError, match=declaration[1]):
