@@ -6,12 +6,14 @@ from feedgate.plans.load import LoadOptions, SchemaDrift
 from feedgate.sources.files import Files
 from feedgate.sources.landing import Landing
 from feedgate.sources.ledger import BatchReport
-from feedgate.sources.warehouse import Warehouse
+from feedgate.sources.tables import StoredNames
+from feedgate.sources.warehouse import ConcurrentWrite, Warehouse
 
 __all__ = [
     "BatchFailed",
     "BatchReport",
     "ColumnSpec",
+    "ConcurrentWrite",
     "ContractError",
     "Contracts",
     "FeedContract",
@@ -20,6 +22,7 @@ __all__ = [
     "Landing",
     "LoadOptions",
     "SchemaDrift",
+    "StoredNames",
     "Warehouse",
     "ingest",
 ]

@@ -14,21 +14,27 @@ from feedgate.operators import contract_audit
 from feedgate.operators.batches import batch_states
 from feedgate.operators.quarantine import QUARANTINE_SCHEMA, count_by_rule
 from feedgate.plans.compaction import compact
+from feedgate.plans.export import export_rejects
 from feedgate.plans.ingest import BatchFailed, Ingestion, ingest
-from feedgate.plans.load import LoadOptions
+from feedgate.plans.load import LoadOptions, SchemaDrift
+from feedgate.plans.migration import migrate
 from feedgate.plans.replay import replay_quarantine
 from feedgate.plans.withdrawal import withdraw
 from feedgate.runtime import session_builder
 from feedgate.sources.contract_file import read_contracts, read_entries
 from feedgate.sources.files import Files
 from feedgate.sources.landing import Landing
-from feedgate.sources.warehouse import QUARANTINE, UnfinishedCommit, Warehouse
+from feedgate.sources.tables import StoredNames
+from feedgate.sources.warehouse import QUARANTINE, ConcurrentWrite, Warehouse
 
 # A command returns the exit status of the process.
 _Command = Callable[[SparkSession, argparse.Namespace], int]
 
 _ARGUMENT_HELP = {
     "contract_file": "the JSON contract of all feeds",
+    "revised_file": "the JSON contract that the table is to follow",
+    "latest_by": "the column whose greatest value tells which row of a key stays",
+    "export_folder": "a folder that does not exist yet",
     "cutoff": "the highest batch key to take, compared as text",
     "input_folder": "the landing folder, with batches as FEED/process_date=KEY",
     "output_folder": "the warehouse",
@@ -37,6 +43,15 @@ _ARGUMENT_HELP = {
     "batch": "a batch key",
     "table": f"a feed name, or '{QUARANTINE}'",
 }
+_NAMES_HELP = f"the names in an inherited folder, as OWN=STORED,... for {', '.join(asdict(StoredNames()))}"
+
+
+def _stored_names(pairs: str) -> StoredNames:
+    return StoredNames(**dict(pair.split("=") for pair in pairs.split(",")))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(Files(spark), args.output_folder, names=args.names)
 
 
 def _print_rows(rows: DataFrame) -> int:
@@ -50,7 +65,10 @@ def _print_rows(rows: DataFrame) -> int:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the feeds' due batches, and print a line for each."""
     options = LoadOptions(
-        restamp=not args.keep_months, joined_keys=args.joined_keys, skip_corrupt_files=args.skip_corrupt_files
+        restamp=not args.keep_months,
+        joined_keys=args.joined_keys,
+        skip_corrupt_files=args.skip_corrupt_files,
+        wide_zones=args.wide_zones,
     )
     reports = ingest(
         spark,
@@ -59,8 +77,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
         args.input_folder,
         args.output_folder,
         args.feeds,
+        names=args.names,
         options=options,
         batches_per_commit=args.batches_per_commit,
+        bytes_per_commit=args.bytes_per_commit,
         parallel_feeds=args.parallel_feeds,
         stop_on_error=not args.keep_going,
     )
@@ -85,9 +105,8 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     """Repair a feed's quarantined rows, and load those that are then valid and new."""
-    warehouse = Warehouse(Files(spark), args.output_folder)
+    warehouse = _warehouse(spark, args)
     contract = read_contracts(warehouse.files, args.contract_file)[args.feed]
-    warehouse.recover()
     recovered = replay_quarantine(warehouse, warehouse.read(QUARANTINE, QUARANTINE_SCHEMA), contract, int(time.time()))
     print(json.dumps({"feed": args.feed, "recovered_rows": recovered.count()}))
     return 0
@@ -95,26 +114,50 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> int:
     """Take a loaded batch of an insert-only feed out of its table and out of the quarantine."""
-    warehouse = Warehouse(Files(spark), args.output_folder)
+    warehouse = _warehouse(spark, args)
     withdraw(warehouse, read_contracts(warehouse.files, args.contract_file)[args.feed], args.batch, int(time.time()))
     return 0
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge a table's small files."""
-    compact(Warehouse(Files(spark), args.output_folder), args.table)
+    compact(_warehouse(spark, args), args.table)
     return 0
 
 
 def _rejects(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the quarantine by feed, month, rule and column."""
-    _print_rows(count_by_rule(Warehouse(Files(spark), args.output_folder).read(QUARANTINE, QUARANTINE_SCHEMA)))
+    _print_rows(count_by_rule(_warehouse(spark, args).read(QUARANTINE, QUARANTINE_SCHEMA)))
+    return 0
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rebuild a feed's table under a revised contract, and quarantine the rows that no longer pass."""
+    warehouse = _warehouse(spark, args)
+    old, new = (read_contracts(warehouse.files, path)[args.feed] for path in (args.contract_file, args.revised_file))
+    migrate(warehouse, old, new, args.latest_by, int(time.time()))
+    return 0
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the rejects that senders can correct as CSV files, with a list of their reasons."""
+    warehouse = _warehouse(spark, args)
+    contracts = read_contracts(warehouse.files, args.contract_file)
+    quarantine = warehouse.read(QUARANTINE, QUARANTINE_SCHEMA)
+    _print_rows(export_rejects(warehouse.files, quarantine, contracts, args.export_folder).groupBy("feed").count())
+    return 0
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the folders of replaced files that are old enough to be deleted."""
+    for folder in _warehouse(spark, args).retired_folders(before=int(time.time() - args.days * 86_400) + 1):
+        print(folder)
     return 0
 
 
 def _lint(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the contract's faults, and fail if there are any."""
-    faults = contract_audit.faults(read_entries(spark, args.contract_file))
+    faults = contract_audit.faults(read_entries(spark, args.contract_file), contract_audit.LOADABLE_TYPES)
     fault_count = _print_rows(faults)
     errors = read_contracts(Files(spark), args.contract_file).errors()
     for feed, error in errors.items():
@@ -131,14 +174,18 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, help=_ARGUMENT_HELP[argument])
+        if "output_folder" in arguments:
+            command.add_argument("--names", type=_stored_names, default=StoredNames(), help=_NAMES_HELP)
         return command
 
     load = add("ingest", _ingest, "contract_file", "cutoff", "input_folder", "output_folder", "feeds")
     load.add_argument("--keep-months", action="store_true", help="leave untouched rows of an upsert in their month")
     load.add_argument("--joined-keys", action="store_true", help="compare keys as '@'-joined text")
     load.add_argument("--skip-corrupt-files", action="store_true", help="pass over unreadable files")
+    load.add_argument("--wide-zones", action="store_true", help="accept spelled-out and European zone names")
     load.add_argument("--keep-going", action="store_true", help="go on after a batch has failed")
     load.add_argument("--batches-per-commit", type=int, default=Ingestion.batches_per_commit, metavar="N")
+    load.add_argument("--bytes-per-commit", type=int, default=Ingestion.bytes_per_commit, metavar="N")
     load.add_argument("--parallel-feeds", type=int, default=Ingestion.parallel_feeds, metavar="N")
     add("status", _status, "input_folder")
     add("release", _release, "input_folder", "feed", "cutoff")
@@ -146,6 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     add("withdraw", _withdraw, "contract_file", "output_folder", "feed", "batch")
     add("compact", _compact, "output_folder", "table")
     add("rejects", _rejects, "output_folder")
+    add("export", _export, "contract_file", "output_folder", "export_folder")
+    add("migrate", _migrate, "contract_file", "revised_file", "output_folder", "feed", "latest_by")
+    add("retired", _retired, "output_folder").add_argument("--days", type=float, default=7, help="the least age")
     add("lint", _lint, "contract_file")
     return parser
 
@@ -155,6 +205,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         return args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (BatchFailed, ContractError, UnfinishedCommit) as error:
+    except (BatchFailed, ConcurrentWrite, ContractError, FileExistsError, SchemaDrift) as error:
         print(error, file=sys.stderr)
         return 1

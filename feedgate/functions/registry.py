@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from feedgate.contracts import FeedContract
-from feedgate.functions import reasons, sql
+from feedgate.functions import late_rules, reasons, sql
 from feedgate.functions.cell_types import BOOLEAN
 from feedgate.functions.row_rules import RowRules
 from feedgate.functions.times import TimePattern
@@ -25,17 +25,26 @@ def register_validator(spark: SparkSession, contract: FeedContract) -> None:
     _register(spark, f"{sql.name('validate_' + contract.feed)}(cells ARRAY<STRING>) RETURNS STRING", reason)
 
 
-def register_readers(spark: SparkSession, time_patterns: Iterable[str]) -> None:
-    """Register the cell readers, which give null for null, empty and unfit text.
+def register_functions(spark: SparkSession, usual_patterns: Iterable[str] = ()) -> None:
+    """Register the functions that take all their settings as arguments.
 
+    * ``validate_row(cells, feed, contract)`` gives a row's first failure reason, or empty text. ``cells`` is a map
+      from header names to cells, in any order, and ``contract`` the text of a contract file.
+    * ``read_time(cell, pattern)`` reads a timestamp leniently, under a pattern that may differ from row to row. Any
+      pattern works, and the ``usual_patterns`` are compiled ahead for speed.
     * ``read_boolean(cell)`` reads ``true`` and ``false`` in any case.
-    * ``read_time(cell, pattern)`` reads a timestamp leniently. ``pattern`` must be one of ``time_patterns``.
+
+    The readers give null for null, empty and unfit text. The first two take ``wide_zones => true`` as well.
     """
+    wide = "wide_zones BOOLEAN DEFAULT false"
+    reason = late_rules.first_reason("cells", "feed", "contract", "wide_zones")
+    row = "cells MAP<STRING, STRING>, feed STRING, contract STRING"
+    _register(spark, f"validate_row({row}, {wide}) RETURNS STRING", reason)
+    compiled = {usual: TimePattern(usual).lenient_millis("cell") for usual in usual_patterns}
+    any_other = late_rules.lenient_millis("cell", "pattern", "wide_zones")
+    millis = sql.case("IF(wide_zones, NULL, pattern)", compiled, any_other)
+    _register(spark, f"read_time(cell STRING, pattern STRING, {wide}) RETURNS TIMESTAMP", f"timestamp_millis({millis})")
     _register(spark, "read_boolean(cell STRING) RETURNS BOOLEAN", BOOLEAN.value_if_fits("cell"))
-    millis = "bigint(raise_error(concat('read_time: pattern not registered: ', pattern)))"
-    for known in dict.fromkeys(time_patterns):
-        millis = f"IF(pattern = {sql.literal(known)}, {TimePattern(known).lenient_millis('cell')}, {millis})"
-    _register(spark, "read_time(cell STRING, pattern STRING) RETURNS TIMESTAMP", f"timestamp_millis({millis})")
 
 
 def _register(spark: SparkSession, signature: str, body: str) -> None:

@@ -6,11 +6,11 @@ Chains converge, so that ever more ids point to the same one. Every large join h
 from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import counted_left_join
-from feedgate.runtime import written
+from feedgate.runtime import observed, written
 
 
 def follow_to_end(nodes: DataFrame) -> DataFrame:
@@ -66,10 +66,9 @@ def least_linked_id(links: DataFrame) -> DataFrame:
 
 def _stored(redrawn: DataFrame) -> tuple[DataFrame, int, int]:
     """The distinct links as a table, how many there are, and how many of them have just moved."""
-    counts = Observation()
     merged = redrawn.groupBy("a", "b").agg(F.max("moved").alias("moved"))
-    links = written(merged.observe(counts, F.count("*").alias("all"), F.count_if("moved").alias("moved")).drop("moved"))
-    return links, counts.get["all"], counts.get["moved"]
+    links, counts = observed(merged, written, all="count(*)", moved="count_if(moved)")
+    return links.drop("moved"), counts["all"], counts["moved"]
 
 
 def _with_least_below(links: DataFrame, count: int, end: str) -> DataFrame:

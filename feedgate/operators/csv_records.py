@@ -5,7 +5,7 @@ worked out once per file and joined back to the lines. So there is one plan howe
 no file has to pass through a single task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
@@ -16,12 +16,16 @@ from feedgate.operators.joins import lookup_join
 _HAS_CONTENT = csv_text.has_content("line_text")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file that is not blank: ``header_line_no``, ``header_cells``, ``header_names`` and ``record_count``."""
+def file_headers(lines: DataFrame, *more: Column) -> DataFrame:
+    """Per file that is not blank: ``header_line_no``, ``header_cells``, ``header_names`` and ``record_count``.
+
+    ``more`` are further aggregates over the file's lines.
+    """
     first_lines = lines.where(_HAS_CONTENT).groupBy("source_file").agg(
         F.expr("min(line_no) AS header_line_no"),
         F.expr("min_by(line_text, line_no) AS header_text"),
         F.expr("count(*) - 1 AS record_count"),
+        *more,
     )
     return (
         first_lines.selectExpr("* EXCEPT (header_text)", f"{csv_text.cells('header_text')} AS header_cells")
@@ -63,8 +67,7 @@ def _layouts(headers: DataFrame, contract: FeedContract) -> DataFrame:
     # The names become map keys, and an undeclared header can come out as another column's target name.
     unique = "transform(names, (name, at) -> IF(array_position(names, name) > at, name, concat(name, ' ', at)))"
     return headers.selectExpr(
-        "source_file",
-        "header_line_no",
+        "* EXCEPT (header_cells, header_names, record_count)",
         f"{lineage.batch_key('source_file')} AS process_date",
         f"IF(header_names = {declared}, NULL, {places}) AS places",
         f"{fault} AS header_fault",
@@ -72,9 +75,9 @@ def _layouts(headers: DataFrame, contract: FeedContract) -> DataFrame:
     ).selectExpr("* EXCEPT (names)", f"IF(header_fault IS NULL, NULL, {unique}) AS cell_names")
 
 
-def read_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
+def read_records(lines: DataFrame, contract: FeedContract, headers: DataFrame) -> DataFrame:
     """Add ``process_date`` and ``declared_cells``: the cells in declared order, null where there is none."""
-    records = record_lines(lines, _layouts(file_headers(lines), contract))
+    records = record_lines(lines, _layouts(headers, contract))
     width = len(contract.columns)
     rearranged = f"transform(coalesce(places, sequence(0, {width - 1})), place -> get(file_cells, place))"
     return records.selectExpr("* EXCEPT (line_text)", f"{csv_text.cells('line_text')} AS file_cells").selectExpr(
@@ -82,7 +85,7 @@ def read_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
     )
 
 
-def check_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
+def check_records(lines: DataFrame, contract: FeedContract, headers: DataFrame) -> DataFrame:
     """Add ``process_date``, ``failed_reason``, ``cells`` and ``cell_names`` as checked rows have them.
 
     The reason is that of the first failing column in the file's own order. Hold the result before filtering
@@ -95,7 +98,7 @@ def check_records(lines: DataFrame, contract: FeedContract) -> DataFrame:
     )))"""
     first_fault = f"IF(size(failures) = 0, header_fault, least(header_fault, {first_bad_cell}))"
     as_delivered = "transform(cell_names, (name, place) -> get(file_cells, place))"
-    judged = read_records(lines, contract).selectExpr(
+    judged = read_records(lines, contract, headers).selectExpr(
         "* EXCEPT (header_line_no, file_cells, declared_cells)",
         f"{rules.failures} AS failures",
         f"coalesce({as_delivered}, declared_cells) AS cells",

@@ -3,13 +3,13 @@
 Nothing here is broadcast without a count, a measurement or a fixed bound, and each join has a way beyond it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions import sql
-from feedgate.runtime import Hold, checkpoint, computed, full_width
+from feedgate.runtime import Hold, checkpoint, computed, full_width, observed
 
 # The most that is broadcast on request: bytes of any rows, or rows of a few fixed-width columns.
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -21,10 +21,13 @@ ONE_TASK_ROWS = 500_000
 # A key is split until each of its parts holds at most one row in this many.
 _SHARES = 1000
 
+# The 64-bit words of the table of bits that stands in for a large set of keys.
+_KEY_WORDS = 2_000_000
 
-def is_small(held: DataFrame) -> bool:
-    """Measure whether a held DataFrame may be broadcast."""
-    return held.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+def row_bytes(columns: Iterable[str]) -> str:
+    """SQL for a generous measure of the size of some columns of a row."""
+    return f"octet_length(to_json(struct({', '.join(columns)})))"
 
 
 def flag_rows(rows: DataFrame, flags: DataFrame, at_most: int, hold: Hold) -> DataFrame:
@@ -55,22 +58,39 @@ def pick_rows(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(ids) if at_most <= BROADCAST_ROWS else ids, "row_id", "left_semi")
 
 
-def within_key_range(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Filter ``rows`` to the range of the ``wanted`` keys, so that their scan skips files by statistics.
+def within_key_range(rows: DataFrame, ranges: Mapping[str, Sequence]) -> DataFrame:
+    """Filter ``rows`` to the least and greatest value of each key column, so that their scan skips by statistics.
 
     Keys that hold a time or a counter let a small batch pass over nearly all of a large table. Doubles and
-    non-ASCII bounds are not used, because ORC orders NaN and some characters differently from Spark.
+    non-ASCII bounds are not used, because ORC orders NaN and some characters differently from Spark. Rows that
+    lack a key cell are in no range, and are passed on so that they are noticed.
     """
-    ordered = [sql.name(name) for name, kind in wanted.dtypes if name in key and kind in ("string", "int", "bigint")]
-    if not ordered:
-        return rows
-    ranges = wanted.selectExpr(*(f"array(min({column}), max({column}))" for column in ordered)).first()
-    for column, (low, high) in zip(ordered, ranges):
-        if f"{low}{high}".isascii():
-            rows = rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+    kinds = dict(rows.dtypes)
+    is_incomplete = F.expr(" OR ".join(f"{sql.name(name)} IS NULL" for name in ranges))
+    for name, (low, high) in ranges.items():
+        if kinds[name] in ("string", "int", "bigint") and f"{low}{high}".isascii():
+            rows = rows.where(F.col(sql.name(name)).between(F.lit(low), F.lit(high)) | is_incomplete)
     return rows
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The wide ``rows`` that agree with no row of the materialised ``keys``, which take ``key_bytes``.
+
+    If the keys are too many to broadcast, a table of bits of fixed size is, in which each key sets one. Only the
+    rows whose bit is set are shuffled for the exact test. The others are read apart, and stay where they are.
+    """
+    if key_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    key_hash = f"xxhash64({', '.join(map(sql.name, keys.columns))})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_KEY_WORDS}) AS _word")
+    bit = f"shiftleft(1L, int({key_hash} & 63))"
+    words = keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    screened = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"(_bits & {bit} != 0) IS TRUE")
+    unmatched = screened.where(may_match).join(keys, keys.columns, "left_anti")
+    return screened.where(~may_match).unionByName(unmatched).drop("_word", "_bits")
+
+
 def narrow_to_candidates(rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int) -> DataFrame:
     """Spare a large table most of a shuffle by dropping rows that cannot join ``wanted``, of ``at_most`` rows.
 
@@ -135,7 +155,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], *, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join with a ``lookup`` that is usually small: broadcast if it is, else salted."""
-    lookup = checkpoint(lookup)
-    if is_small(lookup):
+    lookup, size = observed(lookup, checkpoint, bytes=f"coalesce(sum({row_bytes(map(sql.name, lookup.columns))}), 0)")
+    if size["bytes"] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, spread_by=spread_by, how=how)

@@ -10,6 +10,8 @@ from feedgate.contracts import FeedContract
 from feedgate.functions import sql
 from feedgate.operators.validation import IS_VALID, typed_cells
 
+NULL_STORED_KEY = "a stored row lacks a key cell"
+
 
 def joined_key(parts: Iterable[str]) -> str:
     """SQL for key cells as one text. It is ambiguous: ('a@b', 'c') and ('a', 'b@c') give the same."""
@@ -38,8 +40,9 @@ class RowKey:
         return checked.where(IS_VALID).selectExpr("row_id", "position", "process_date", *key)
 
     def of_stored(self, stored: DataFrame, *more: str) -> DataFrame:
-        """The select items ``more`` and the key of every row of a typed table."""
-        return stored.selectExpr(*more, *self._select_items([sql.name(target) for target in self.contract.key]))
+        """The select items ``more`` and the key of every row of a typed table. A null key cell fails the job."""
+        parts = [f"coalesce({sql.name(target)}, raise_error('{NULL_STORED_KEY}'))" for target in self.contract.key]
+        return stored.selectExpr(*more, *self._select_items(parts))
 
 
 def joined_key_collisions(keys: DataFrame) -> DataFrame:

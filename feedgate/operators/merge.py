@@ -20,24 +20,27 @@ from feedgate.runtime import checkpoint
 def verdicts(keys: DataFrame, key: Sequence[str], holders: DataFrame | None, upsert: bool) -> DataFrame:
     """One row for the first delivered row of each batch and key. Rows without a verdict are repeats.
 
-    ``holders`` has at most one row per stored key, and its other columns are passed on. Besides the key,
-    ``process_date`` and ``row_id``, a verdict has:
+    ``holders`` are the stored keys. Their other columns are passed on, as the set of values that a key has.
+    Besides the key, ``process_date`` and ``row_id``, a verdict has:
 
     * ``is_stored``: the table holds the key;
     * ``first_batch``: the lowest batch key that delivers it;
     * ``is_known``: the table would hold the key by the time this row's batch is loaded;
     * ``wins``: this row is in the table once all batches are loaded.
     """
-    # After deduplication a key has one row per batch at most, however hot it is.
-    deliveries = Window.partitionBy(*key)
-    firsts = first_row_ids(keys, key).drop("copies").withColumns(
-        {"first_batch": F.min("process_date").over(deliveries), "last_batch": F.max("process_date").over(deliveries)}
-    )
-    if holders is None:
-        matched = firsts.withColumn("is_stored", F.lit(False))
-    else:
-        matched = firsts.join(holders.withColumn("is_stored", F.lit(True)), list(key), "left")
-        matched = matched.withColumn("is_stored", F.col("is_stored").isNotNull())
+    rows = first_row_ids(keys, key).drop("copies")
+    passed_on = []
+    if holders is not None:
+        passed_on = [name for name in holders.columns if name not in key]
+        rows = rows.unionByName(holders, allowMissingColumns=True)
+    # After deduplication a key has one row per batch and its stored one at most, however hot it is.
+    of_key = Window.partitionBy(*key)
+    facts = {name: F.collect_set(name) for name in passed_on} | {
+        "first_batch": F.min("process_date"),
+        "last_batch": F.max("process_date"),
+        "is_stored": F.max(F.isnull("row_id")),
+    }
+    matched = rows.withColumns({name: fact.over(of_key) for name, fact in facts.items()}).where("row_id IS NOT NULL")
     known = matched.selectExpr("*", "is_stored OR first_batch < process_date AS is_known")
     wins = "process_date = last_batch" if upsert else "NOT is_known"
     return known.selectExpr("* EXCEPT (last_batch)", f"{wins} AS wins")

@@ -33,8 +33,9 @@ def pack_rejects(
     loaded_at: int,
     reason: str = "failed_reason",
     carry: Sequence[str] = (),
+    month: str = lineage.MONTH,
 ) -> DataFrame:
-    """Checked rows as the quarantine stores them, ``reason`` being SQL.
+    """Checked rows as the quarantine stores them, ``reason`` and ``month`` being SQL.
 
     An invalid row keeps its cells as delivered, so that the sender can see the fault. A valid row is rejected
     for its key, and shows its cells as they were compared: typed.
@@ -46,7 +47,7 @@ def pack_rejects(
         f"{header} AS ingestion_header",
         f"map_from_arrays(coalesce(cell_names, {sql.text_array(contract.targets)}), {values}) AS payload",
         *carry,
-        f"{lineage.MONTH} AS process_month",
+        f"{month} AS process_month",
     )
 
 

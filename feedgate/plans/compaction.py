@@ -6,7 +6,8 @@ from functools import partial
 
 from feedgate.runtime import concurrently
 from feedgate.sources.files import FileInfo
-from feedgate.sources.warehouse import Commit, Table, Warehouse
+from feedgate.sources.tables import Table
+from feedgate.sources.warehouse import Commit, Warehouse
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -17,14 +18,13 @@ def compact(warehouse: Warehouse, name: str, target_bytes: int = TARGET_FILE_BYT
     Large files, and months with nothing to merge, are not read. Each new file is one task and nothing is
     shuffled. All months are swapped in by one commit.
     """
-    warehouse.recover()
     table = warehouse.table(name)
-    small_files = defaultdict(list)
-    for file in table.data_files():
-        if file.size < target_bytes / 2:
-            small_files[file.folder_name].append(file)
-    crowded = [files for files in small_files.values() if len(files) > 1]
     with warehouse.commit() as commit:
+        small_files = defaultdict(list)
+        for file in table.data_files():
+            if file.size < target_bytes / 2:
+                small_files[file.folder_name].append(file)
+        crowded = [files for files in small_files.values() if len(files) > 1]
         concurrently(warehouse.spark, *(partial(_merge_files, commit, table, files, target_bytes) for files in crowded))
 
 

@@ -1,15 +1,17 @@
 """The load from end to end: find the due batches, merge them and mark them."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedgate.contracts import Contracts
-from feedgate.plans.load import LoadOptions, stage_merge
+from feedgate.contracts import ContractError, Contracts
+from feedgate.plans.load import LoadOptions, SchemaDrift, stage_merge
 from feedgate.runtime import holding, in_callers_context, shared_folder
 from feedgate.sources import ledger
 from feedgate.sources.contract_file import read_contracts
@@ -17,6 +19,7 @@ from feedgate.sources.deliveries import CsvDeliveries, Deliveries
 from feedgate.sources.files import Files
 from feedgate.sources.landing import DELIVERED, FAILED, PROCESSED, Landing
 from feedgate.sources.ledger import BatchReport
+from feedgate.sources.tables import StoredNames
 from feedgate.sources.warehouse import Commit, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -41,7 +44,8 @@ class Ingestion:
     Attributes:
         deliveries: Sources for the feeds that do not come as CSV files in the landing folder.
         batches_per_commit: How many batches are merged in one pass over the table and published together.
-            Lower it to bound the cached data and the work that a stop can waste.
+        bytes_per_commit: How large their files may be together, which bounds the held rows and the work that a
+            stop can waste. A larger batch is merged on its own.
         parallel_feeds: How many feeds are prepared at once. They are published in the order listed.
         stop_on_error: Whether a failed batch ends the run.
     """
@@ -52,13 +56,15 @@ class Ingestion:
     options: LoadOptions = field(default_factory=LoadOptions)
     deliveries: Mapping[str, Deliveries] = field(default_factory=dict)
     batches_per_commit: int = 100
+    bytes_per_commit: int = 256 * 1024**3
     parallel_feeds: int = 1
     stop_on_error: bool = True
 
     def run(self, feeds: Iterable[str], cutoff: str) -> list[BatchReport]:
         """Load the feeds in order, each one's batches up to ``cutoff`` in key order.
 
-        It is safe to run again after a stop at any point: no row is lost or added twice.
+        It is safe to run again after a stop at any point: no row is lost or added twice. Raises
+        ``ConcurrentWrite`` if another job loads one of the feeds at the same time and publishes first.
         """
         # A missing setting must stop the run here, and not be recorded as the failure of its first batch.
         shared_folder(self.warehouse.spark)
@@ -72,11 +78,20 @@ class Ingestion:
 
     def _run_feed(self, feed: str, cutoff: str, earlier_feeds: Sequence[Future]) -> list[BatchReport]:
         _await_success(run for run in earlier_feeds if run.done())
-        due = self.landing.due_batches(feed, cutoff)
-        reports = []
-        for start in range(0, len(due), self.batches_per_commit):
-            reports += self._load(feed, due[start : start + self.batches_per_commit], earlier_feeds)
-        return reports
+        groups = self._commit_groups(feed, self.landing.due_batches(feed, cutoff))
+        return [report for batches in groups for report in self._load(feed, batches, earlier_feeds)]
+
+    def _commit_groups(self, feed: str, batches: Sequence[str]) -> Iterator[list[str]]:
+        group, group_bytes = [], 0
+        for batch in batches:
+            size = self.landing.files.size(self.landing.batch_folder(feed, batch))
+            if group and (len(group) == self.batches_per_commit or group_bytes + size > self.bytes_per_commit):
+                yield group
+                group, group_bytes = [], 0
+            group.append(batch)
+            group_bytes += size
+        if group:
+            yield group
 
     def _load(self, feed: str, batches: Sequence[str], earlier_feeds: Sequence[Future]) -> list[BatchReport]:
         """Load batches together. If that fails, halve them until the batch at fault stands alone."""
@@ -85,6 +100,7 @@ class Ingestion:
                 try:
                     reports = self._stage(commit, feed, batches)
                 except Exception as error:
+                    commit.refuse_if_overtaken()
                     raise _NotStaged from error
                 _await_success(earlier_feeds)
                 self._record(commit, reports, PROCESSED)
@@ -92,9 +108,10 @@ class Ingestion:
         except _NotStaged as failure:
             cause = failure.__cause__
         if len(batches) > 1:
-            _log.warning("%d batches of %s failed together and are tried in halves: %s", len(batches), feed, cause)
-            half = len(batches) // 2
-            return self._load(feed, batches[:half], earlier_feeds) + self._load(feed, batches[half:], earlier_feeds)
+            _log.warning("%d batches of %s failed together and are tried in parts: %s", len(batches), feed, cause)
+            # A fault of the contract or the table fails the first batch with a file, so there is nothing to search.
+            size = 1 if isinstance(cause, ContractError | SchemaDrift) else math.ceil(len(batches) / 2)
+            return [report for part in batched(batches, size) for report in self._load(feed, part, earlier_feeds)]
         _await_success(earlier_feeds)
         report = BatchReport(feed, batches[0], "failed", self.options.loaded_at, error_text=str(cause))
         with self.warehouse.commit() as commit:
@@ -108,7 +125,7 @@ class Ingestion:
         outcomes = dict.fromkeys(batches, "skipped_empty")
         merged = []
         if filled := source.with_files(feed, batches):
-            contract = self.contracts[feed]
+            contract = self.contracts[feed].with_wide_zones() if self.options.wide_zones else self.contracts[feed]
             outcomes |= dict.fromkeys(filled, "loaded" if contract.key else "skipped_no_key")
             if contract.key:
                 with holding() as hold:
@@ -142,13 +159,16 @@ def ingest(
     input_folder: str,
     output_folder: str,
     feeds: str,
+    names: StoredNames = StoredNames(),
     **settings: Any,
 ) -> list[BatchReport]:
     """Load the comma-separated ``feeds`` up to the batch key ``cutoff``, and report on every batch.
 
-    ``settings`` are the optional attributes of ``Ingestion``. Raises ``BatchFailed`` if a batch fails.
+    ``names`` are those that the output folder uses, and ``settings`` the optional attributes of ``Ingestion``.
+    Raises ``BatchFailed`` if a batch fails.
     """
     files = Files(spark)
     contracts = read_contracts(files, contract_file)
-    ingestion = Ingestion(contracts, Landing(files, input_folder), Warehouse(files, output_folder), **settings)
+    warehouse = Warehouse(files, output_folder, names=names)
+    ingestion = Ingestion(contracts, Landing(files, input_folder), warehouse, **settings)
     return ingestion.run([feed.strip() for feed in feeds.split(",") if feed.strip()], cutoff)

@@ -3,6 +3,8 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,13 @@ from pyspark.sql import types as T
 from feedgate.contracts import ContractError, FeedContract
 from feedgate.functions import reasons, sql
 from feedgate.operators import joins, merge
-from feedgate.operators.keys import RowKey
+from feedgate.operators.keys import NULL_STORED_KEY, RowKey
 from feedgate.operators.quarantine import pack_rejects
-from feedgate.operators.validation import IS_VALID, table_rows
-from feedgate.runtime import checkpoint, computed, concurrently, holding
+from feedgate.operators.validation import IS_VALID, table_rows, typed_cells
+from feedgate.runtime import checkpoint, computed, concurrently, holding, measure, observed
 from feedgate.sources.ledger import BatchReport
-from feedgate.sources.warehouse import LEDGER, QUARANTINE, Commit, Table, Warehouse, file_paths
+from feedgate.sources.tables import Table
+from feedgate.sources.warehouse import LEDGER, QUARANTINE, UNMERGED, Commit, Warehouse
 
 _DELIVERY_COLUMNS = T.StructType().add("process_date", T.StringType()).add("row_id", T.LongType())
 # Greater for the row that an upsert prefers, and least for a stored row that lacks these columns.
@@ -24,12 +27,12 @@ _PRECEDENCE = "struct(process_date, ~row_id AS earliness)"
 
 
 class SchemaDrift(Exception):
-    """The stored table lacks a key column, or holds a declared column under another type."""
+    """The stored table lacks a key column or key cell, or holds a declared column under another type."""
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How rows are merged.
+    """How rows are checked and merged.
 
     Attributes:
         loaded_at: The ingestion time on every row, in epoch seconds.
@@ -39,6 +42,7 @@ class LoadOptions:
             the highest batch key in whatever order rows are loaded. Otherwise the batch loaded last wins.
         joined_keys: Compare keys as their '@'-joined text, as older tables did, rather than cell by cell.
         skip_corrupt_files: Pass over unreadable files instead of failing. Their keys count as not stored.
+        wide_zones: Accept spelled-out and European zone names in every time column, whatever its contract says.
     """
 
     loaded_at: int = field(default_factory=lambda: int(time.time()))
@@ -46,103 +50,140 @@ class LoadOptions:
     any_order: bool = False
     joined_keys: bool = False
     skip_corrupt_files: bool = False
+    wide_zones: bool = False
 
     def table_schema(self, contract: FeedContract) -> T.StructType:
         return T.StructType([*contract.table_schema, *_DELIVERY_COLUMNS]) if self.any_order else contract.table_schema
 
 
 def feed_table(warehouse: Warehouse, contract: FeedContract) -> Table:
-    if contract.feed in (QUARANTINE, LEDGER) or contract.feed.startswith(("_", ".")):
+    """The table that holds one row for each of the feed's keys."""
+    if not contract.key:
+        raise ContractError(f"{contract.feed} has no key to merge by")
+    return warehouse.table(_folder_name(warehouse, contract))
+
+
+def _folder_name(warehouse: Warehouse, contract: FeedContract) -> str:
+    taken = (QUARANTINE, LEDGER, UNMERGED, warehouse.names.quarantine)
+    if contract.feed in taken or contract.feed.startswith(("_", ".")):
         raise ContractError(f"a feed cannot be named {contract.feed!r}")
-    return warehouse.table(contract.feed)
+    return contract.feed
 
 
 def stage_split(
     commit: Commit, checked: DataFrame, contract: FeedContract, loaded_at: int, carry: Sequence[str] = ()
 ) -> None:
-    """Append each held checked row to the table or to the quarantine, by validity alone."""
+    """Append each held checked row to the feed's unmerged table or the unmerged quarantine, by validity alone."""
     warehouse, checked = commit.warehouse, computed(checked)
+    table = warehouse.table(f"{UNMERGED}/{_folder_name(warehouse, contract)}")
     valid = table_rows(checked.where(IS_VALID), contract, loaded_at, carry)
     invalid = pack_rejects(checked.where(f"NOT {IS_VALID}"), contract, loaded_at, carry=carry)
     concurrently(
-        warehouse.spark,
-        lambda: commit.write(feed_table(warehouse, contract), valid),
-        lambda: commit.write(warehouse.table(QUARANTINE), invalid),
+        warehouse.spark, lambda: commit.write(table, valid), lambda: commit.reject(invalid, f"{UNMERGED}/{QUARANTINE}")
     )
 
 
 def stage_merge(commit: Commit, checked: DataFrame, contract: FeedContract, options: LoadOptions) -> list[BatchReport]:
     """Merge held checked rows of any number of batches into the table, and report on each batch with rows."""
-    if not contract.key:
-        raise ContractError(f"{contract.feed} has no key to merge by")
     return _Merge(commit, contract, options).stage(checked)
 
 
-def _count_per_batch(rows: DataFrame, condition: str) -> dict[str, tuple[int, int]]:
-    """For each batch key, its number of rows and how many of them meet ``condition``."""
-    counts = rows.groupBy("process_date").agg(F.count("*"), F.count_if(F.expr(condition)))
-    return {batch: (total, meeting) for batch, total, meeting in counts.collect()}
+def refuse_drift(table: Table, stored: T.StructType, declared: T.StructType, key: Sequence[str]) -> None:
+    """Raise ``SchemaDrift`` if files with the ``stored`` columns cannot be read as the ``declared`` ones."""
+    stored_types, declared_types = _types_by_name(stored), _types_by_name(declared)
+    if missing := [target for target in key if target.lower() not in stored_types]:
+        raise SchemaDrift(f"{table.path} lacks the key columns {missing}")
+    if retyped := [name for name, kind in declared_types.items() if stored_types.get(name, kind) != kind]:
+        raise SchemaDrift(f"{table.path} holds {retyped} under other types than are declared")
 
 
 def _types_by_name(schema: T.StructType) -> dict[str, str]:
     return {column.name.lower(): column.dataType.simpleString() for column in schema}
 
 
+def _totals(condition: str) -> str:
+    """The aggregate that ``_count_per_batch`` starts from."""
+    return f"struct(collect_set(process_date), count(*), count_if({condition}))"
+
+
+def _count_per_batch(rows: DataFrame, condition: str, totals: Sequence) -> dict[str, tuple[int, int]]:
+    """For each batch key, its number of rows and how many meet ``condition``. A single batch takes no job."""
+    batches, total, meeting = totals
+    if len(batches) <= 1:
+        return dict.fromkeys(batches, (total, meeting))
+    counts = rows.groupBy("process_date").agg(F.count("*"), F.count_if(F.expr(condition)))
+    return {batch: (total, meeting) for batch, total, meeting in counts.collect()}
+
+
 class _Merge:
+    """Counts, key bounds, sizes and file lists are observed on the jobs that run anyway."""
+
     def __init__(self, commit: Commit, contract: FeedContract, options: LoadOptions):
         self.commit, self.contract, self.options = commit, contract, options
         self.key = RowKey(contract, options.joined_keys)
         self.table = feed_table(commit.warehouse, contract)
         self.schema = options.table_schema(contract)
-        self.stored_schema = self.table.file_schema(options.skip_corrupt_files)
-        if self.stored_schema:
-            self._refuse_drift()
+        commit.claim(self.table)
+        self.layouts = self.table.layouts(options.skip_corrupt_files)
+        for layout in self.layouts:
+            refuse_drift(self.table, layout.schema, self.schema, contract.key)
 
     def stage(self, checked: DataFrame) -> list[BatchReport]:
-        delivered = _count_per_batch(checked, IS_VALID)
+        delivered, key_ranges = self._count_and_bound(checked)
         valid_count = sum(valid for _, valid in delivered.values())
         last_batch = max((batch for batch, (_, valid) in delivered.items() if valid), default=None)
-        verdicts = self._verdicts(self.key.of_checked(checked), valid_count)
+        verdicts, facts = self._verdicts(self.key.of_checked(checked), valid_count, key_ranges)
         flags = verdicts.selectExpr("row_id", "true AS is_first", "wins")
         with holding() as hold:
             judged = joins.flag_rows(checked.drop("position"), flags, valid_count, hold)
-            actions = [lambda: _count_per_batch(verdicts, "is_known"), lambda: self._write_rejects(judged)]
+            actions = [lambda: _count_per_batch(verdicts, "is_known", facts["totals"]), lambda: self._reject(judged)]
             if last_batch:
-                actions.append(lambda: self._write_winners(judged, verdicts, last_batch))
+                actions.append(lambda: self._write_winners(judged, verdicts, facts, last_batch))
             kept, *_ = concurrently(checked.sparkSession, *actions)
         return [self._report(batch, *delivered[batch], *kept.get(batch, (0, 0))) for batch in sorted(delivered)]
 
-    def _verdicts(self, keys: DataFrame, key_rows: int) -> DataFrame:
+    def _count_and_bound(self, checked: DataFrame) -> tuple[dict[str, tuple[int, int]], dict[str, Sequence]]:
+        """Fill the held rows. Returns each batch's rows and valid rows, and each key column's least and greatest."""
+        typed = typed_cells(self.contract)
+        parts = {f"part_{number}": typed[target] for number, target in enumerate(self.contract.key)}
+        of_valid = (f"IF({IS_VALID}, {value}, NULL) AS {part}" for part, value in parts.items())
+        ranges = {part: f"array(min({part}), max({part}))" for part in parts}
+        narrow = checked.selectExpr("process_date", "failed_reason", *of_valid)
+        found = measure(narrow, totals=_totals(IS_VALID), **ranges)
+        return _count_per_batch(checked, IS_VALID, found["totals"]), dict(zip(self.contract.key, map(found.get, parts)))
+
+    def _verdicts(self, keys: DataFrame, key_rows: int, key_ranges: dict[str, Sequence]) -> tuple[DataFrame, dict]:
         """Checkpointed, so that the table, the quarantine and the ledger all follow the same decisions."""
-        holders = self._holders(keys, key_rows) if self.stored_schema and key_rows else None
+        holders = self._holders(keys, key_rows, key_ranges) if self.layouts and key_rows else None
         verdicts = merge.verdicts(keys, self.key.names, holders, self.contract.upsert)
+        facts = {"totals": _totals("is_known")}
         if holders is None or not self.contract.upsert:
-            return checkpoint(verdicts.select("row_id", "process_date", "is_known", "wins"))
-        if self.options.any_order:
-            verdicts = verdicts.withColumn("wins", F.expr(f"wins AND (precedence >= {_PRECEDENCE}) IS NOT TRUE"))
-        return checkpoint(verdicts.drop("first_batch", "precedence"))
-
-    def _refuse_drift(self) -> None:
-        stored, declared = _types_by_name(self.stored_schema), _types_by_name(self.schema)
-        if missing := [target for target in self.contract.key if target.lower() not in stored]:
-            raise SchemaDrift(f"{self.table.path} lacks the key columns {missing}")
-        if retyped := [name for name in declared if name in stored and stored[name] != declared[name]]:
-            raise SchemaDrift(f"{self.table.path} holds {retyped} under other types than are declared")
-
-    def _holders(self, keys: DataFrame, key_rows: int) -> DataFrame:
-        """One row per stored key that may be delivered. An upsert also learns its files and precedence."""
+            verdicts = verdicts.select("row_id", "process_date", "is_known", "wins")
+        else:
+            if self.options.any_order:
+                is_outranked = f"(array_max(precedence) >= {_PRECEDENCE}) IS TRUE"
+                verdicts = verdicts.withColumn("wins", F.expr(f"wins AND NOT {is_outranked}"))
+            verdicts = verdicts.drop("first_batch", "precedence")
+            facts["hit_files"] = "collect_set(IF(wins, file, NULL))"
+            facts["replaced_bytes"] = f"coalesce(sum(IF(wins AND is_stored, {joins.row_bytes(self.key.names)}, 0)), 0)"
+        try:
+            return observed(verdicts, checkpoint, **facts)
+        except Exception as error:
+            if NULL_STORED_KEY in str(error):
+                raise SchemaDrift(f"{self.table.path}: {NULL_STORED_KEY}") from error
+            raise
+
+    def _holders(self, keys: DataFrame, key_rows: int, key_ranges: dict[str, Sequence]) -> DataFrame:
+        """The stored keys that may be delivered. An upsert also learns their ``file`` and ``precedence``."""
         stored = self.table.read(self.schema, skip_corrupt_files=self.options.skip_corrupt_files)
-        precedence = _PRECEDENCE if self.options.any_order else "NULL"
-        stored_keys = self.key.of_stored(stored, "_metadata.file_path AS file", f"{precedence} AS precedence")
-        in_range = joins.within_key_range(stored_keys, keys, self.key.names)
-        candidates = joins.narrow_to_candidates(in_range, keys, self.key.names, key_rows)
-        if not self.contract.upsert:
-            return candidates.select(*self.key.names).distinct()
-        return candidates.groupBy(*self.key.names).agg(
-            F.collect_set("file").alias("held_in"), F.max("precedence").alias("precedence")
-        )
+        more = ["_metadata.file_path AS file"] if self.contract.upsert else []
+        if self.options.any_order:
+            more.append(f"{_PRECEDENCE} AS precedence")
+        # Keys with the same joined text need not be near each other in any one column.
+        in_range = stored if self.options.joined_keys else joins.within_key_range(stored, key_ranges)
+        return joins.narrow_to_candidates(self.key.of_stored(in_range, *more), keys, self.key.names, key_rows)
 
-    def _write_rejects(self, judged: DataFrame) -> None:
+    def _reject(self, judged: DataFrame) -> None:
         reason = f"""CASE
             WHEN NOT {IS_VALID} THEN failed_reason
             WHEN NOT is_first THEN {sql.literal(reasons.REPEAT_IN_BATCH)}
@@ -150,38 +191,40 @@ class _Merge:
         END"""
         # A row that loses an upsert is replaced, which is not a rejection.
         rejected = judged.where("NOT is_first" if self.contract.upsert else "NOT wins")
-        rejects = pack_rejects(rejected, self.contract, self.options.loaded_at, reason)
-        self.commit.write(self.commit.warehouse.table(QUARANTINE), rejects)
+        self.commit.reject(pack_rejects(rejected, self.contract, self.options.loaded_at, reason))
 
-    def _write_winners(self, judged: DataFrame, verdicts: DataFrame, last_batch: str) -> None:
+    def _write_winners(self, judged: DataFrame, verdicts: DataFrame, facts: dict[str, Any], last_batch: str) -> None:
         carry = _DELIVERY_COLUMNS.names if self.options.any_order else []
         rows = table_rows(judged.where("wins"), self.contract, self.options.loaded_at, carry)
         if not self.contract.upsert:
             self.commit.write(self.table, rows)
             return
-        outdated = self._outdated_files(verdicts) if self.stored_schema else []
+        outdated = self._outdated_files(facts.get("hit_files", []))
         if outdated:
-            rows = rows.unionByName(self._survivors(outdated, verdicts), allowMissingColumns=True)
+            survivors = self._survivors(outdated, verdicts, facts["replaced_bytes"])
+            rows = rows.unionByName(survivors, allowMissingColumns=True)
         if self.options.restamp:
             rows = rows.withColumn("process_month", F.lit(last_batch[:6]))
-        self.commit.write(self.table, rows, replacing=outdated, restamp=self.options.restamp)
+        # In key order, the statistics of a file's row groups let the next batch skip most of them.
+        in_order = rows.sortWithinPartitions("process_month", *map(sql.name, self.contract.key))
+        self.commit.write(self.table, in_order, replacing=sorted(outdated), restamp=self.options.restamp)
 
-    def _outdated_files(self, verdicts: DataFrame) -> list[str]:
-        """The files an upsert rewrites: those with a replaced row, or all if the contract has gained columns."""
-        if _types_by_name(self.contract.table_schema).keys() - _types_by_name(self.stored_schema).keys():
-            return [file.path for file in self.table.data_files()]
-        return file_paths(verdicts.where("wins").select(F.explode("held_in")))
+    def _outdated_files(self, hit_files: Sequence[Sequence[str]]) -> set[str]:
+        """The files an upsert rewrites: those with a replaced row, and those that lack a declared column."""
+        declared = _types_by_name(self.contract.table_schema).keys()
+        narrower = (layout.paths for layout in self.layouts if declared - _types_by_name(layout.schema).keys())
+        return {unquote(uri) for uris in hit_files for uri in uris}.union(*narrower)
 
-    def _survivors(self, outdated: Sequence[str], verdicts: DataFrame) -> DataFrame:
+    def _survivors(self, outdated: set[str], verdicts: DataFrame, replaced_bytes: int) -> DataFrame:
         """The rows of the outdated files that are not replaced, with any columns the contract has dropped."""
-        declared = _types_by_name(self.schema)
+        columns = {}
+        for schema in self.schema, *(layout.schema for layout in self.layouts if outdated.intersection(layout.paths)):
+            for column in schema:
+                columns.setdefault(column.name.lower(), column)
         skip = self.options.skip_corrupt_files
-        dropped = [column for column in self.table.merged_schema(outdated, skip) if column.name.lower() not in declared]
-        stored = self.table.read(T.StructType([*self.schema, *dropped]), only=outdated, skip_corrupt_files=skip)
+        stored = self.table.read(T.StructType([*columns.values()]), only=sorted(outdated), skip_corrupt_files=skip)
         replaced = verdicts.where("wins AND is_stored").select(*self.key.names)
-        if joins.is_small(replaced):
-            replaced = F.broadcast(replaced)
-        return self.key.of_stored(stored, "*").join(replaced, self.key.names, "left_anti").drop(*self.key.names)
+        return joins.without_keys(self.key.of_stored(stored, "*"), replaced, replaced_bytes).drop(*self.key.names)
 
     def _report(self, batch: str, raw: int, valid: int, kept: int, known: int) -> BatchReport:
         return BatchReport(

@@ -11,7 +11,8 @@ from feedgate.plans.load import feed_table
 from feedgate.runtime import concurrently
 from feedgate.sources import ledger
 from feedgate.sources.ledger import BatchReport
-from feedgate.sources.warehouse import QUARANTINE, Commit, Table, Warehouse, file_paths
+from feedgate.sources.tables import Table, file_paths
+from feedgate.sources.warehouse import QUARANTINE, Commit, Warehouse
 
 
 def withdraw(warehouse: Warehouse, contract: FeedContract, batch: str, withdrawn_at: int) -> None:
@@ -22,7 +23,6 @@ def withdraw(warehouse: Warehouse, contract: FeedContract, batch: str, withdrawn
     """
     if contract.upsert:
         raise ContractError(f"{contract.feed} is upserted, so its batches cannot be withdrawn")
-    warehouse.recover()
     of_batch = F.expr(lineage.batch_key("ingestion_header.source_file_location")).eqNullSafe(batch)
     of_feed = F.col("ingestion_header.table_name").eqNullSafe(contract.feed)
     with warehouse.commit() as commit:

@@ -9,8 +9,8 @@ from feedgate.contracts import FeedContract
 from feedgate.functions import lineage, sql
 from feedgate.operators import batches, contract_audit, csv_audit, csv_records
 from feedgate.queries.workspace import CUTOFF, Workspace
-from feedgate.runtime import checkpoint, concurrently
-from feedgate.sources.deliveries import CsvDeliveries
+from feedgate.runtime import concurrently
+from feedgate.sources.deliveries import CsvDeliveries, split_headers
 from feedgate.sources.landing import CSV_ENDING
 from feedgate.sources.snapshot import COMPLIANCE, RECORD_TABLES, TEST_FEED, Snapshot
 
@@ -59,8 +59,8 @@ def csv_read_records(spark: SparkSession, snapshot_dir: str, feed: str = TEST_FE
     workspace.restore_files(feed)
     contract = workspace.snapshot.contracts[feed]
     delivered = CsvDeliveries(workspace.landing)
-    lines = delivered.lines(feed, delivered.with_files(feed, workspace.landing.batches(feed)), checkpoint)
-    records = csv_records.read_records(lines, contract)
+    lines = delivered.lines(feed, delivered.with_files(feed, workspace.landing.batches(feed)))
+    records = csv_records.read_records(lines, contract, split_headers(lines))
     cells = (f"declared_cells[{index}] AS {sql.name(target)}" for index, target in enumerate(contract.targets))
     return records.selectExpr(*lineage.SOURCE_FILE_PARTS, *cells).drop("feed")
 
@@ -68,7 +68,7 @@ def csv_read_records(spark: SparkSession, snapshot_dir: str, feed: str = TEST_FE
 def _record_reasons(snapshot: Snapshot, *feeds: str) -> DataFrame:
     def of_feed(contract: FeedContract) -> DataFrame:
         lines = snapshot.lines(contract.feed).where(F.col("file_name").endswith(CSV_ENDING)).drop("process_date")
-        checked = csv_records.check_records(lines, contract)
+        checked = csv_records.check_records(lines, contract, csv_records.file_headers(lines))
         return checked.select("feed", "process_date", "file_name", "line_no", "failed_reason")
 
     reasons = concurrently(snapshot.spark, *(partial(of_feed, snapshot.contracts[feed]) for feed in feeds))

@@ -38,7 +38,8 @@ class _DoomedFiles(Files):
 
 def run_until_killed(ingestion: Ingestion, feed: str, cutoff: str, before_renaming: Callable[[str], bool]) -> None:
     """Run a load, but let it die instead of renaming any path for which ``before_renaming`` holds."""
-    doomed = Warehouse(_DoomedFiles(ingestion.warehouse.spark, before_renaming), ingestion.warehouse.root)
+    sound = ingestion.warehouse
+    doomed = Warehouse(_DoomedFiles(sound.spark, before_renaming), sound.root, sound.orc_options, sound.names)
     with suppress(_Killed):
         replace(ingestion, warehouse=doomed).run([feed], cutoff)
 

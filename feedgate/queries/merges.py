@@ -11,10 +11,10 @@ from feedgate.operators import dedup, joins, keys, merge
 from feedgate.operators.quarantine import pack_rejects
 from feedgate.operators.validation import check_records, typed_column, valid_rows
 from feedgate.plans.load import stage_merge
+from feedgate.plans.migration import migrate
 from feedgate.queries.workspace import Workspace
 from feedgate.runtime import checkpoint, holding
 from feedgate.sources.snapshot import DEFECT_KEY, DEFECTS, INSPECTIONS, REPAIRS, Snapshot
-from feedgate.sources.warehouse import QUARANTINE
 
 
 def dedup_keep_first(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def _quarantine(workspace: Workspace, feed: str, ids: DataFrame, reason: str) ->
     rejected = check_records(joins.pick_rows(workspace.snapshot.records(feed), ids, ids.count()), contract)
     rejects = pack_rejects(rejected, contract, workspace.options.loaded_at, sql.literal(reason))
     with workspace.warehouse.commit() as commit:
-        commit.write(workspace.warehouse.table(QUARANTINE), rejects)
+        commit.reject(rejects)
 
 
 def dedup_rejects(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def merge_insert_only_rejects(spark: SparkSession, snapshot_dir: str) -> DataFra
     """Quarantine the repair keys an insert-only merge turns away. ``held_by`` is null if the key was stored."""
     workspace = Workspace(spark, snapshot_dir)
     key = workspace.snapshot.contracts[REPAIRS].key
-    holders = workspace.snapshot.stored(REPAIRS).select(*key).distinct()
+    holders = workspace.snapshot.stored(REPAIRS).select(*key)
     verdicts = merge.verdicts(_valid_keys(workspace.snapshot, REPAIRS), key, holders, upsert=False)
     turned_away = checkpoint(verdicts.where("is_known"))
     _quarantine(workspace, REPAIRS, turned_away, reasons.ALREADY_STORED)
@@ -124,3 +124,36 @@ def upsert_changed_cells(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The cells of stored defect rows that an upsert of all batches would fill, clear or change."""
     snapshot = Snapshot(spark, snapshot_dir)
     return merge.changed_cells(snapshot.records(DEFECTS), snapshot.stored(DEFECTS), snapshot.contracts[DEFECTS])
+
+
+def migrate_table_to_new_contract(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Where each stored defect row ends up when subdivisions become numbers and a run keeps one row per status."""
+    workspace = Workspace(spark, snapshot_dir)
+    workspace.restore_table(DEFECTS)
+    old = workspace.snapshot.contracts[DEFECTS]
+    new = old.revised(
+        peak_sub_division_id={"declared_type": "int"},
+        exc_type={"target": "defect_kind"},
+        run_id={"is_key": True},
+        status_change_time={"is_key": False},
+    )
+    migrate(workspace.warehouse, old, new, latest_by="status_change_time", migrated_at=workspace.options.loaded_at)
+
+    table = workspace.warehouse.read(DEFECTS, new.table_schema).selectExpr(
+        *DEFECT_KEY,
+        "run_id",
+        "'table' AS destination",
+        "'' AS failed_reason",
+        "peak_sub_division_id",
+        "defect_kind",
+        "process_month",
+        "ingestion_header.source_file_location AS source_file",
+    )
+    rejects = workspace.quarantine().selectExpr(
+        *(f"payload.{cell}" for cell in [*DEFECT_KEY, "run_id", "defect_kind"]),
+        "'quarantine' AS destination",
+        "failed_reason",
+        "process_month",
+        "source_file_location AS source_file",
+    )
+    return table.unionByName(rejects, allowMissingColumns=True)

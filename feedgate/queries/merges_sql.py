@@ -7,6 +7,7 @@ from feedgate.queries.terms_sql import (
     as_boolean,
     as_decimal,
     as_double,
+    as_whole,
     first_per_key,
     statement,
     upserted_defects,
@@ -84,3 +85,23 @@ UPSERT_CHANGED_CELLS = statement(
         FROM (SELECT COLUMNS(* EXCLUDE (process_month, ingestion_header))::VARCHAR FROM stored_exceptions)
         UNPIVOT INCLUDE NULLS (stored_text FOR target_name IN (COLUMNS(* EXCLUDE ({DEFECT_KEY}))))""",
 )
+
+MIGRATE_TABLE_TO_NEW_CONTRACT = f"""
+    SELECT {DEFECT_KEY}, run_id, if(reason = '', 'table', 'quarantine') AS destination, reason AS failed_reason,
+        if(reason = '', number, NULL) AS peak_sub_division_id, exc_type AS defect_kind, process_month,
+        ingestion_header.source_file_location AS source_file
+    FROM (
+        SELECT *, coalesce(fault, if(
+            status_change_time = max(status_change_time) OVER same_key, '', 'Duplicate record failure'
+        )) AS reason
+        FROM (
+            SELECT *, {as_whole("peak_sub_division_id")} AS number, CASE
+                WHEN number IS NULL AND peak_sub_division_id IS NOT NULL
+                    THEN 'CSV template failure:Data type mismatch for Peak Sub-Division ID expected int got '
+                        || peak_sub_division_id
+                WHEN run_id IS NULL THEN 'PK is null : Run ID'
+            END AS fault
+            FROM stored_exceptions
+        )
+        WINDOW same_key AS (PARTITION BY fault, defect_car_id, run_id, status_change)
+    )"""

@@ -9,9 +9,10 @@ from feedgate.operators import joins, quarantine
 from feedgate.operators.dedup import first_row_ids
 from feedgate.operators.keys import RowKey
 from feedgate.operators.validation import IS_VALID, check_records, typed_column
+from feedgate.plans.export import export_rejects
 from feedgate.plans.replay import replay_quarantine
 from feedgate.plans.withdrawal import withdraw
-from feedgate.queries.tables import split_rows_by_file
+from feedgate.queries.tables import rows_by_file
 from feedgate.queries.workspace import Workspace
 from feedgate.runtime import checkpoint, concurrently, holding
 from feedgate.sources.snapshot import LOCATIONS, REPAIRS, STORED_TABLES, Snapshot
@@ -29,7 +30,7 @@ def quarantine_payload(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         firsts = first_row_ids(key.of_checked(checked), key.names).selectExpr("row_id", "true AS is_first")
         rejected = joins.flag_rows(checked, firsts, checked.count(), hold).where("NOT is_first")
         rejects = quarantine.pack_rejects(rejected, contract, workspace.options.loaded_at, reason)
-        commit.write(workspace.warehouse.table(QUARANTINE), rejects)
+        commit.reject(rejects)
     return workspace.quarantine().selectExpr(
         "source_file_location AS source_file",
         "process_month",
@@ -66,6 +67,13 @@ def quarantine_drop_retry_copies(spark: SparkSession, snapshot_dir: str) -> Data
         return checkpoint(counts)
 
 
+def export_rejects_as_csv(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Write the stored rejects that senders can correct as CSV files in the delivery layout, and list the records."""
+    workspace = Workspace(spark, snapshot_dir)
+    rejects = workspace.snapshot.table("stored_rejects")
+    return export_rejects(workspace.files, rejects, workspace.snapshot.contracts, f"{workspace.folder}/export")
+
+
 def unresolved_rejected_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Repair keys that were rejected and never came in valid form, to ask the sender for them again."""
     snapshot = Snapshot(spark, snapshot_dir)
@@ -116,5 +124,5 @@ def withdraw_last_batch(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     )
     if last_batch:
         withdraw(workspace.warehouse, snapshot.contracts[REPAIRS], last_batch, workspace.options.loaded_at)
-    counts = split_rows_by_file(workspace, REPAIRS)
+    counts = rows_by_file(workspace.warehouse, [REPAIRS])
     return counts.withColumnsRenamed({"valid_rows": "stored_rows", "invalid_rows": "rejected_rows"})

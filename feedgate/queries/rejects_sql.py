@@ -135,3 +135,14 @@ WITHDRAW_LAST_BATCH = statement(
             FROM stored_actions
         )""",
 )
+
+EXPORT_REJECTS_AS_CSV = statement(r"""
+    SELECT feed, process_month, ingestion_header.source_file_location AS source_file, ingestion_header.failed_reason,
+        array_to_string(list_transform(
+            list_transform(targets, lambda target: regexp_replace(coalesce(payload[target], ''), '[\r\n]', ' ', 'g')),
+            lambda cell: if(regexp_matches(cell, '[,"]'), '"' || replace(cell, '"', '""') || '"', cell)
+        ), ',') AS record_text
+    FROM stored_rejects
+    JOIN (SELECT feed, list(target_name ORDER BY column_no) AS targets FROM declared_columns GROUP BY feed)
+        ON feed = ingestion_header.table_name
+    WHERE NOT regexp_full_match(coalesce(ingestion_header.failed_reason, ''), 'Duplicate record failure( in raw)?')""")

@@ -1,39 +1,62 @@
 """The streaming jobs, each run over a replay of the snapshot until it has caught up."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
+from feedgate.contracts import FeedContract
 from feedgate.functions import lineage, reasons, sql
 from feedgate.functions.times import TimePattern
 from feedgate.operators.quarantine import QUARANTINE_SCHEMA
-from feedgate.queries.tables import split_rows_by_file
+from feedgate.queries.tables import rows_by_file
 from feedgate.queries.workspace import Arrivals, Workspace
 from feedgate.runtime import concurrently
 from feedgate.sources.snapshot import COMPLIANCE, DEFECT_KEY, DEFECTS, INSPECTIONS, REPAIRS, TEST_FEED
-from feedgate.sources.warehouse import QUARANTINE
+from feedgate.sources.warehouse import QUARANTINE, UNMERGED
 from feedgate.streaming.daily_counts import DailyCounts
 from feedgate.streaming.increments import catch_up
-from feedgate.streaming.loads import merge_stream, split_stream, stream_options, watch_landing
+from feedgate.streaming.loads import merge_landing, merge_stream, split_stream, stream_options, watch_landing
 
 
-def stream_csv_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Validate each CSV file of two feeds as it lands, and count its records in the two outputs."""
-    workspace = Workspace(spark, snapshot_dir)
-    feeds = [TEST_FEED, COMPLIANCE]
+def _land_as_stream(workspace: Workspace, job: Callable[..., DataStreamWriter], *feeds: str) -> None:
+    """Lay the feeds' lines out as files, and let ``job`` take them in two increments."""
     workspace.restore_files(*feeds)
     contracts = [workspace.snapshot.contracts[feed] for feed in feeds]
     landing = workspace.landing
     file_count = sum(1 for feed in feeds for batch in landing.batches(feed) for _ in landing.csv_files(feed, batch))
     half = max(1, math.ceil(file_count / 2))
-    catch_up(watch_landing(landing, contracts, workspace.warehouse, workspace.position_folder, half))
-    return split_rows_by_file(workspace, *feeds).selectExpr(
+    catch_up(job(landing, contracts, workspace.warehouse, workspace.position_folder, half))
+
+
+def _with_duplicates(table: DataFrame, workspace: Workspace, contract: FeedContract) -> DataFrame:
+    """Add to each key of a table how many ``duplicates`` of it are in the quarantine."""
+    rejects = workspace.quarantine().where(F.col("failed_reason").isin(reasons.REPEAT_IN_BATCH, reasons.ALREADY_STORED))
+    key = [F.expr(contract[name].type.value(f"payload[{sql.literal(name)}]")).alias(name) for name in contract.key]
+    duplicates = rejects.groupBy(*key).agg(F.count("*").alias("duplicates"))
+    return table.join(duplicates, contract.key, "left").select(*table.columns, "duplicates").fillna({"duplicates": 0})
+
+
+def stream_csv_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Validate each CSV file of two feeds as it lands, and count its records in the two outputs."""
+    workspace = Workspace(spark, snapshot_dir)
+    _land_as_stream(workspace, watch_landing, TEST_FEED, COMPLIANCE)
+    return rows_by_file(workspace.warehouse, [TEST_FEED, COMPLIANCE], unmerged=True).selectExpr(
         *lineage.SOURCE_FILE_PARTS, "valid_rows AS valid_records", "invalid_rows AS invalid_records"
     )
 
 
+def stream_csv_into_table(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The compliance table after its CSV files were merged as they landed, with each key's rejected copies."""
+    workspace = Workspace(spark, snapshot_dir)
+    _land_as_stream(workspace, merge_landing, COMPLIANCE)
+    table = workspace.table(COMPLIANCE).drop("process_date")
+    return _with_duplicates(table, workspace, workspace.snapshot.contracts[COMPLIANCE])
+
+
 def stream_validate_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Where each inspection record ends up when its stream is stopped part way and resumed later."""
     workspace = Workspace(spark, snapshot_dir)
@@ -43,8 +66,8 @@ def stream_validate_restart(spark: SparkSession, snapshot_dir: str) -> DataFrame
     catch_up(split_stream(arrivals.arrive(), contract, workspace.warehouse, workspace.position_folder))
 
     row_id = T.StructField("row_id", T.LongType())
-    valid = workspace.warehouse.read(INSPECTIONS, T.StructType([row_id]))
-    invalid = workspace.warehouse.read(QUARANTINE, T.StructType([row_id, *QUARANTINE_SCHEMA]))
+    valid = workspace.warehouse.read(f"{UNMERGED}/{INSPECTIONS}", T.StructType([row_id]))
+    invalid = workspace.warehouse.read(f"{UNMERGED}/{QUARANTINE}", T.StructType([row_id, *QUARANTINE_SCHEMA]))
     return valid.selectExpr("row_id", "'table' AS destination", "'' AS failed_reason", "process_month").union(
         invalid.selectExpr("row_id", "'quarantine'", "ingestion_header.failed_reason", "process_month")
     )
@@ -74,11 +97,7 @@ def stream_insert_only(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     contract = workspace.snapshot.contracts[REPAIRS]
     table = _merge_as_stream(workspace, REPAIRS).select(*contract.key)
     stored = workspace.snapshot.stored(REPAIRS).selectExpr(*contract.key, "false AS is_new")
-    rejects = workspace.quarantine().where(F.col("failed_reason").isin(reasons.REPEAT_IN_BATCH, reasons.ALREADY_STORED))
-    key = [F.expr(contract[name].type.value(f"payload[{sql.literal(name)}]")).alias(name) for name in contract.key]
-    duplicates = rejects.groupBy(*key).agg(F.count("*").alias("duplicates"))
-    matched = table.join(stored, contract.key, "left").join(duplicates, contract.key, "left")
-    return matched.fillna({"is_new": True, "duplicates": 0})
+    return _with_duplicates(table.join(stored, contract.key, "left").fillna({"is_new": True}), workspace, contract)
 
 
 def stream_daily_status_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:

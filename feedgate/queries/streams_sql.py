@@ -1,12 +1,26 @@
 """The final results of ``feedgate.queries.streams``, restated for DuckDB over all input at once."""
 
-from feedgate.queries.terms_sql import DEFECT_KEY, FILE, REPAIR_KEY, statement, strict_time, upserted_defects
+from feedgate.queries.terms_sql import (
+    DEFECT_KEY,
+    FILE,
+    REPAIR_KEY,
+    STRETCH_REPORT_KEY,
+    statement,
+    strict_time,
+    upserted_defects,
+)
 
 STREAM_CSV_LANDING = statement(f"""
     SELECT {FILE}, count(*) FILTER (failed_reason = '') AS valid_records,
         count(*) FILTER (failed_reason != '') AS invalid_records
     FROM csv_reasons WHERE feed IN ('test', 'trackCompliance') GROUP BY ALL""")
 
+# Which record of a key a stream of CSV files adds depends on their arrival, so these are all that it may add.
+COMPLIANCE_CANDIDATES = statement(f"""
+    SELECT * EXCLUDE (row_id, process_date, file_name, feed, source_file, failed_reason), source_file,
+        count(*) OVER (PARTITION BY {STRETCH_REPORT_KEY}) - 1 AS duplicates
+    FROM compliance_valid""")
+
 STREAM_VALIDATE_RESTART = statement("""
     SELECT row_id, if(failed_reason = '', 'table', 'quarantine') AS destination, failed_reason, process_month
     FROM inspection_rows""")

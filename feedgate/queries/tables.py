@@ -1,5 +1,8 @@
 """Counts from written tables, for reconciling a warehouse after a split, a restart or disk damage."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,15 +10,19 @@ from pyspark.sql import types as T
 from feedgate.functions import lineage, reasons
 from feedgate.queries.workspace import Workspace
 from feedgate.sources.snapshot import DEFECTS
-from feedgate.sources.warehouse import Warehouse
+from feedgate.sources.warehouse import QUARANTINE, UNMERGED, Warehouse
 
 
-def split_rows_by_file(workspace: Workspace, *feeds: str) -> DataFrame:
+def rows_by_file(warehouse: Warehouse, feeds: Iterable[str], *, unmerged: bool = False) -> DataFrame:
     """Per source file and month, its ``valid_rows`` in the feeds' tables and ``invalid_rows`` in the quarantine."""
-    rejects = workspace.quarantine()
-    rows = rejects.selectExpr("source_file_location AS source_file", "process_month", "false AS is_valid")
-    for feed in feeds:
-        rows = rows.union(workspace.table(feed).selectExpr("source_file", "process_month", "true"))
+
+    def origins(name: str) -> DataFrame:
+        header = T.StructType().add("ingestion_header", lineage.HEADER_TYPE)
+        return warehouse.read(f"{UNMERGED}/{name}" if unmerged else name, header).selectExpr(
+            "ingestion_header.source_file_location AS source_file", "process_month", f"{name != QUARANTINE} AS is_valid"
+        )
+
+    rows = reduce(DataFrame.union, map(origins, [*feeds, QUARANTINE]))
     return rows.groupBy("source_file", "process_month").agg(
         F.expr("count_if(is_valid) AS valid_rows"), F.expr("count_if(NOT is_valid) AS invalid_rows")
     )

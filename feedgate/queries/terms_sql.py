@@ -89,7 +89,7 @@ FITS = f"""CASE
     WHEN declared_type IN ('double', 'decimal') THEN {fits_double("cell_text")}
     WHEN declared_type IN ('timestamp', 'date') THEN CASE declared_format {_FITS_PATTERN} END
 END"""
-_REASON = """CASE
+REASON = """CASE
     WHEN declared_type IS NULL THEN 'CSV template failure:Col not in schema : ' || header_name
     WHEN cell_text IS NULL THEN CASE WHEN is_key THEN 'PK is null : ' || header_name END
     WHEN declared_type IN ('decimal', 'timestamp', 'date') AND coalesce(declared_format, '') = ''
@@ -126,7 +126,7 @@ def _valid(rows: str, ints: str, doubles: str, decimals: str = "", booleans: str
 def _record_terms(name: str, feed: str, table: str) -> dict[str, str]:
     return {
         f"{name}_cells": f"""
-            SELECT *, {FITS} AS fits, {_REASON} AS reason
+            SELECT *, {FITS} AS fits, {REASON} AS reason
             FROM (FROM {table} UNPIVOT INCLUDE NULLS (
                 cell_text FOR target_name IN (COLUMNS(* EXCLUDE (row_id, process_date, file_name)))
             ))
@@ -190,7 +190,7 @@ _TERMS = {
         )""",
     "csv_cells": f"""
         SELECT {FILE}, line_no, csv_headers.column_no, target_name, cells[csv_headers.column_no] AS cell_text,
-            {FITS} AS fits, {_REASON} AS reason
+            {FITS} AS fits, {REASON} AS reason
         FROM split_lines JOIN csv_headers USING ({FILE}) LEFT JOIN declared_columns USING (feed, header_name)
         WHERE NOT is_header AND ends_with(file_name, '.CSV')""",
     "csv_reasons": f"""

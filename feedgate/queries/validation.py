@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.contracts import FeedContract
-from feedgate.functions.registry import register_readers, register_validator
+from feedgate.contracts import Contracts, FeedContract
+from feedgate.functions import sql
+from feedgate.functions.registry import register_functions, register_validator
 from feedgate.functions.row_rules import RowRules
 from feedgate.operators.batches import failure_spikes
 from feedgate.operators.validation import change_impact, check_records, failing_cells
 from feedgate.plans.load import stage_split
-from feedgate.queries.tables import split_rows_by_file
+from feedgate.queries.tables import rows_by_file
 from feedgate.queries.workspace import Workspace
 from feedgate.runtime import holding
 from feedgate.sources.snapshot import DEFECTS, INSPECTIONS, RECORD_TABLES, Snapshot
@@ -25,6 +26,17 @@ FROM (
 GROUP BY is_valid, reviewed
 """
 
+_REASONS_UNDER_A_DRAFT = """
+SELECT
+    row_id,
+    validate_row(cells, :feed, :contract) AS failed_reason,
+    validate_row(cells, :feed, :draft) AS draft_reason,
+    unix_millis(read_time(
+        temp_start_date, IF(contains(temp_start_date, '/'), 'yyyy/MM/dd HH:mm:ss', 'yyyy-MM-dd HH:mm:ss')
+    )) AS start_ms
+FROM {records}
+"""
+
 
 def validate_first_failure(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each defect row's first failure reason over all 146 cells; empty for a valid row."""
@@ -48,13 +60,13 @@ def validate_strict_impact(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def validate_split(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Write each inspection record to the table or the quarantine, unmerged, and count both per file."""
+    """Write each inspection record to the unmerged table or the unmerged quarantine, and count both per file."""
     workspace = Workspace(spark, snapshot_dir)
     contract = workspace.snapshot.contracts[INSPECTIONS]
     with workspace.warehouse.commit() as commit, holding() as hold:
         checked = hold(check_records(workspace.snapshot.spread_records(INSPECTIONS), contract))
         stage_split(commit, checked, contract, workspace.options.loaded_at)
-    return split_rows_by_file(workspace, INSPECTIONS)
+    return rows_by_file(workspace.warehouse, [INSPECTIONS], unmerged=True)
 
 
 def validate_from_sql(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -62,10 +74,29 @@ def validate_from_sql(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, snapshot_dir)
     contract = snapshot.contracts[DEFECTS]
     register_validator(spark, contract)
-    register_readers(spark, (column.declared_format for column in contract.declared_as("timestamp", "date")))
+    register_functions(spark, (column.declared_format for column in contract.declared_as("timestamp", "date")))
     return spark.sql(_SUMMARY_BY_NAMED_FUNCTIONS, defects=snapshot.records(DEFECTS))
 
 
+def try_draft_contract_in_sql(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each inspection record's reason under its contract and under a draft, and its start time, from SQL alone.
+
+    The cells are passed last to first, which shows that they are matched by name.
+    """
+    snapshot = Snapshot(spark, snapshot_dir)
+    contract = snapshot.contracts[INSPECTIONS]
+    draft = contract.revised(
+        day_age={"declared_type": "double"},
+        survey_quality={"is_key": True},
+        temp_start_date={"declared_format": "yyyy-MM-dd"},
+    )
+    named = ", ".join(f"{sql.literal(own.header)}, {sql.name(own.target)}" for own in reversed(contract.columns))
+    records = snapshot.records(INSPECTIONS).selectExpr("*", f"map({named}) AS cells")
+    texts = {"contract": snapshot.contracts.to_json(), "draft": Contracts([draft.to_entry()]).to_json()}
+    register_functions(spark)
+    return spark.sql(_REASONS_UNDER_A_DRAFT, {"feed": INSPECTIONS, **texts}, records=records)
+
+
 def batch_failure_spikes(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Every batch's invalid rows, flagged where their share is over twice that of the five batches before."""
 

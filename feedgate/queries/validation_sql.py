@@ -1,6 +1,15 @@
 """The results of ``feedgate.queries.validation``, restated for DuckDB."""
 
-from feedgate.queries.terms_sql import RECORD_FEEDS, as_boolean, as_decimal, lenient_millis, statement, strict_time
+from feedgate.queries.terms_sql import (
+    FITS,
+    REASON,
+    RECORD_FEEDS,
+    as_boolean,
+    as_decimal,
+    lenient_millis,
+    statement,
+    strict_time,
+)
 
 VALIDATE_FIRST_FAILURE = statement("SELECT row_id, failed_reason FROM defect_rows")
 
@@ -46,6 +55,26 @@ VALIDATE_FROM_SQL = statement(f"""
     )
     GROUP BY ALL""")
 
+TRY_DRAFT_CONTRACT_IN_SQL = statement(
+    f"""
+    SELECT row_id, coalesce(in_force, '') AS failed_reason, coalesce(drafted, '') AS draft_reason, if(
+        contains(temp_start_date, '/'),
+        {lenient_millis("temp_start_date", "yyyy/MM/dd HH:mm:ss")},
+        {lenient_millis("temp_start_date", "yyyy-MM-dd HH:mm:ss")}
+    ) AS start_ms
+    FROM inspection_records
+    JOIN (SELECT row_id, arg_max(reason, column_no) AS in_force FROM inspection_cells GROUP BY row_id) USING (row_id)
+    JOIN (SELECT row_id, arg_max(reason, column_no) AS drafted FROM draft_cells GROUP BY row_id) USING (row_id)""",
+    draft_cells=f"""
+        SELECT *, {FITS} AS fits, {REASON} AS reason
+        FROM (
+            SELECT row_id, column_no, header_name, cell_text, is_key OR header_name = 'Survey Quality' AS is_key,
+                if(header_name = 'Day Age', 'double', declared_type) AS declared_type,
+                if(header_name = 'Temp Start Date', 'yyyy-MM-dd', declared_format) AS declared_format
+            FROM inspection_cells
+        )""",
+)
+
 BATCH_FAILURE_SPIKES = statement(
     """
     SELECT *, sum(invalid_rows) OVER earlier / sum(row_count) OVER earlier AS baseline_share, coalesce(

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedgate.sources.files import escape_glob
 
@@ -93,6 +94,28 @@ def computed(held: DataFrame) -> DataFrame:
     return held
 
 
+def observed(frame: DataFrame, action: Callable[[DataFrame], Result], **aggregates: str) -> tuple[Result, dict]:
+    """Run an action on ``frame``, and return its result with SQL aggregates over the rows, at no further job."""
+    observation = Observation()
+    result = action(frame.observe(observation, *(F.expr(value).alias(name) for name, value in aggregates.items())))
+    return result, observation.get
+
+
+def measure(frame: DataFrame, **aggregates: str) -> dict[str, Any]:
+    """SQL aggregates over all rows, in one job and without a shuffle."""
+    return observed(frame, lambda rows: rows.write.format("noop").mode("append").save(), **aggregates)[1]
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """Fix how a scan is split into tasks, without storing its rows.
+
+    Spark splits files anew for every action, by the executors it has at that moment. Row numbers that several
+    actions must agree on are therefore taken from a pinned scan.
+    """
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
+
+
 def in_callers_context(spark: SparkSession, task: Callable[..., Result]) -> Callable[..., Result]:
     """Wrap ``task`` so that, on another thread, its jobs keep the caller's job group, tags and pool."""
     return inheritable_thread_target(spark)(task)

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.contracts import FeedContract
+from feedgate.functions import lineage
 from feedgate.operators import csv_records
 from feedgate.operators.validation import check_records
-from feedgate.runtime import Hold
-from feedgate.sources.landing import CSV_ENDING, CSV_FILES, Landing
+from feedgate.runtime import Hold, measure, pinned
+from feedgate.sources.landing import CSV_ENDING, CSV_FILES, Landing, as_delivered
+
+# The low bits of a monotonically increasing id, which number the rows of one task.
+_TASK_ROW_BITS = 33
 
 
 class Deliveries(Protocol):
@@ -24,28 +28,43 @@ class Deliveries(Protocol):
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the lines of a text scan, batch or streaming, with their source file and the split they lie in."""
     encoded = "substring_index(_metadata.file_path, '/', -3)"
+    decoded = as_delivered(f"url_decode(replace({encoded}, '+', '%2B'))")
     return text.selectExpr(
-        f"IF(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded}) AS source_file",
+        f"IF(contains({encoded}, '%'), {decoded}, {encoded}) AS source_file",
         "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
         "value AS line_text",
     )
 
 
-def number_lines(located: DataFrame, hold: Hold) -> DataFrame:
+def number_lines(located: DataFrame) -> DataFrame:
     """Give located lines a unique ``row_id`` and a ``line_no`` that orders them within their file.
 
-    A large file stays split over many tasks and nothing is shuffled. The numbers depend on how the scan is
-    split, so it is held: every later read, and any recomputation, then uses the same splits.
+    A large file stays split over many tasks, and nothing is shuffled or stored. Text is pinned as bytes, so that
+    any that is not UTF-8 stays as it is.
     """
-    numbered = hold(located.withColumn("row_id", F.monotonically_increasing_id()))
-    return numbered.selectExpr("source_file", "row_id", "struct(split_start, row_id) AS line_no", "line_text")
+    as_bytes = located.selectExpr("* EXCEPT (line_text)", "binary(line_text) AS bytes")
+    numbered = pinned(as_bytes.withColumn("row_id", F.monotonically_increasing_id()))
+    return numbered.selectExpr("* EXCEPT (bytes)", "(split_start, row_id) AS line_no", "string(bytes) AS line_text")
+
+
+def split_headers(lines: DataFrame) -> DataFrame:
+    """The headers of numbered lines, with their file's ``split_bytes`` and its batch's ``earlier_splits``."""
+    # A file's splits have two lengths at most. With a set among the aggregates, Spark hashes the lines by file
+    # instead of sorting them, as it would to keep one line's text.
+    splits = F.expr("array_max(collect_set(split_length)) AS split_bytes"), F.expr("max(split_start) AS last_start")
+    by_name = Window.partitionBy(F.expr(lineage.batch_key("source_file"))).orderBy("source_file")
+    own_splits = F.expr("last_start DIV split_bytes + 1")
+    headers = csv_records.file_headers(lines, *splits)
+    return headers.withColumn("earlier_splits", F.sum(own_splits).over(by_name) - own_splits).drop("last_start")
 
 
 def check_lines(lines: DataFrame, contract: FeedContract, hold: Hold) -> DataFrame:
     """The checked rows of numbered lines. Within a batch, files count as delivered in the order of their names."""
-    records = csv_records.check_records(lines, contract)
+    split_no, in_task = "earlier_splits + split_start DIV split_bytes", f"row_id & {(1 << _TASK_ROW_BITS) - 1}"
+    records = csv_records.check_records(lines, contract, split_headers(lines))
     kept = ["row_id", "process_date", "source_file", "failed_reason", "cells", "cell_names"]
-    return hold(records.selectExpr(*kept, "line_no")).selectExpr(*kept, "struct(source_file, line_no) AS position")
+    return hold(records.selectExpr(*kept, f"shiftleft({split_no}, {_TASK_ROW_BITS}) | ({in_task}) AS position"))
 
 
 class CsvDeliveries:
@@ -58,14 +77,15 @@ class CsvDeliveries:
     def with_files(self, feed: str, batches: Sequence[str]) -> list[str]:
         return [batch for batch in batches if any(self._landing.csv_files(feed, batch))]
 
-    def lines(self, feed: str, batches: Sequence[str], hold: Hold) -> DataFrame:
+    def lines(self, feed: str, batches: Sequence[str]) -> DataFrame:
         """The numbered lines of the .CSV files of batches that each have at least one."""
+        self._landing.bring_into_reach(file for batch in batches for file in self._landing.delivered_files(feed, batch))
         reader = self._landing.files.spark.read.option("ignoreCorruptFiles", self._skip_corrupt_files)
         text = reader.text([self._landing.csv_glob(feed, batch) for batch in batches], pathGlobFilter=CSV_FILES)
-        return number_lines(locate_lines(text), hold)
+        return number_lines(locate_lines(text))
 
     def checked_rows(self, contract: FeedContract, batches: Sequence[str], hold: Hold) -> DataFrame:
-        return check_lines(self.lines(contract.feed, batches, hold), contract, hold)
+        return check_lines(self.lines(contract.feed, batches), contract, hold)
 
 
 class TableDeliveries:
@@ -78,7 +98,7 @@ class TableDeliveries:
         return self._records.where(F.col("process_date").isin(*batches))
 
     def with_files(self, feed: str, batches: Sequence[str]) -> list[str]:
-        return sorted(row.process_date for row in self._of(batches).select("process_date").distinct().collect())
+        return sorted(measure(self._of(batches).select("process_date"), found="collect_set(process_date)")["found"])
 
     def checked_rows(self, contract: FeedContract, batches: Sequence[str], hold: Hold) -> DataFrame:
         return hold(check_records(self._of(batches), contract))

@@ -2,11 +2,12 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _PARALLEL_RENAMES = 16
@@ -40,6 +41,18 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def in_parallel(rename: Callable[[Move], None], moves: Iterable[Move]) -> None:
+    """Carry out renames that do not depend on each other, several at a time since each is a remote call."""
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        renames = [pool.submit(rename, move) for move in moves]
+    for done in renames:
+        done.result()
+
+
+def _plain_files(statuses: Iterable) -> Iterator[FileInfo]:
+    return (FileInfo(status.getPath().toString(), status.getLen()) for status in statuses if status.isFile())
+
+
 class Files:
     """Operations on names and on small control files. None of them overwrites anything."""
 
@@ -72,9 +85,17 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> Iterator[FileInfo]:
         """The files under ``folder`` that match the glob ``pattern``."""
-        for status in self._glob(folder, pattern):
-            if status.isFile():
-                yield FileInfo(status.getPath().toString(), status.getLen())
+        return _plain_files(self._glob(folder, pattern))
+
+    def children(self, path: str) -> Iterator[FileInfo]:
+        """The files in a folder, or a file itself. Unlike a glob, this copes with colons in their names."""
+        system, located = self._locate(path)
+        return _plain_files(system.listStatus(located) if system.exists(located) else ())
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in ``folder`` that matches the glob ``pattern``."""
+        in_order = self._glob(folder, pattern)
+        return in_order[-1].getPath().getName() if in_order else None
 
     def folder_names(self, folder: str, pattern: str) -> list[str]:
         """The names of the folders in ``folder`` that match the glob ``pattern``."""
@@ -94,15 +115,15 @@ class Files:
         system, target = self._locate(destination)
         if system.exists(target):
             raise FileExistsError(destination)
+        has_checksums = "org.apache.hadoop.fs.ChecksumFileSystem"
+        if ":" in source.rpartition("/")[2] and is_instance_of(self.spark.sparkContext._gateway, system, has_checksums):
+            # Hadoop cannot even form the name of such a file's checksum.
+            system = system.getRawFileSystem()
         if not (system.mkdirs(target.getParent()) and system.rename(self._path_class(source), target)):
             raise OSError(f"cannot rename {source} to {destination}")
 
     def rename_all(self, moves: Iterable[Move]) -> None:
-        """Carry out renames that do not depend on each other, several at a time since each is a remote call."""
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            renames = [pool.submit(self.rename, *move) for move in moves]
-        for rename in renames:
-            rename.result()
+        in_parallel(lambda move: self.rename(*move), moves)
 
 
 class StagingFolder:

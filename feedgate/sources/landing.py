@@ -3,15 +3,18 @@
 A marker file tells a batch's state. The sender writes ``_SUCCESS`` once the batch is complete, and a load
 turns it into ``_PROCESSED`` or ``_ERROR``. Batch keys are compared as text: ``20200825`` is past the cut-off
 ``2020082410``, although it is the smaller number.
+
+Spark passes over files whose names start with ``_`` or ``.``, and fails on a colon. Before a batch is read, such a
+file is renamed to an escaped form, like ``%escaped%_a%3Ab.CSV``. Its rows still carry the name it came with.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from feedgate.functions import lineage, sql
+from feedgate.functions import sql
 from feedgate.runtime import full_width
 from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_glob
 
@@ -23,6 +26,47 @@ BATCH_PREFIX = "process_date="
 CSV_ENDING = ".CSV"
 CSV_FILES = f"*{CSV_ENDING}"
 
+_ESCAPED = "%escaped%"
+
+
+def _escaped(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{_ESCAPED}{name.replace('%', '%25').replace(':', '%3A')}"
+
+
+def as_delivered(path: str) -> str:
+    """SQL for a path with the name that its file was delivered under."""
+    name = f"substring_index({path}, '/', -1)"
+    unescaped = f"replace(replace(substring({name}, {len(_ESCAPED) + 1}), '%3A', ':'), '%25', '%')"
+    folder = f"left({path}, length({path}) - length({name}))"
+    return f"IF(startswith({name}, {sql.literal(_ESCAPED)}), concat({folder}, {unescaped}), {path})"
+
+
+def _is_out_of_reach(name: str) -> bool:
+    return ":" in name or name.startswith(("_", ".")) and name.endswith(CSV_ENDING)
+
+
+def _lapse(path: str) -> Move:
+    return Move(path, f"{path}.{uuid.uuid4().hex}")
+
+
+def write_line_files(files: Files, root: str, lines: DataFrame) -> None:
+    """Write files under ``root`` from their lines, which have ``source_file``, ``line_no`` and ``line_text``.
+
+    A file can have only one writer, which streams it from a spillable sort.
+    """
+
+    def destination(part: FileInfo) -> str:
+        file = FileInfo(f"{root}/{unquote(part.folder_name.removeprefix('source_file='))}", part.size)
+        return _escaped(file.path) if file.is_hidden or ":" in file.name or _ESCAPED in file.name else file.path
+
+    staging = StagingFolder(files, root)
+    by_file = lines.repartition(full_width(lines.sparkSession), "source_file")
+    in_order = by_file.sortWithinPartitions("source_file", "line_no").select("source_file", "line_text")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("source_file").text(staging.path)
+    files.rename_all(Move(part.path, destination(part)) for part in files.find(staging.path, "source_file=*/part-*"))
+    staging.remove()
+
 
 class Landing:
     """The batches and markers under ``root``."""
@@ -52,9 +96,22 @@ class Landing:
         folders = self.files.folder_names(f"{self.root}/{feed}", f"{BATCH_PREFIX}?*")
         return sorted(folder.removeprefix(BATCH_PREFIX) for folder in folders)
 
+    def delivered_files(self, feed: str, batch: str) -> Iterator[FileInfo]:
+        """All files of a batch but its markers, present and lapsed."""
+        found = self.files.children(self.batch_folder(feed, batch))
+        return (file for file in found if file.name.endswith(CSV_ENDING) or file.name.split(".")[0] not in MARKERS)
+
     def csv_files(self, feed: str, batch: str) -> Iterator[FileInfo]:
-        found = self.files.find(self.batch_folder(feed, batch), CSV_FILES)
-        return (file for file in found if not file.is_hidden)
+        return (file for file in self.delivered_files(feed, batch) if file.name.endswith(CSV_ENDING))
+
+    def hidden_csv_files(self, feed: str) -> Iterator[FileInfo]:
+        return self.files.find(f"{self.root}/{feed}", f"{BATCH_PREFIX}?*/{{[_.]{CSV_FILES},{CSV_ENDING}}}")
+
+    def bring_into_reach(self, delivered: Iterable[FileInfo]) -> None:
+        """Give escaped names to those files that Spark could not read. One that is sent again supersedes the old."""
+        moves = [Move(file.path, _escaped(file.path)) for file in delivered if _is_out_of_reach(file.name)]
+        self.files.rename_all(_lapse(path) for _, path in moves if self.files.exists(path))
+        self.files.rename_all(moves)
 
     def csv_glob(self, feed: str, batch: str) -> str:
         """A pattern for the batch's .CSV files, so that Spark lists them however many there are."""
@@ -62,15 +119,17 @@ class Landing:
 
     def marker_listing(self) -> DataFrame:
         """The ``marker_path`` of every marker there is now, from the feed's folder on. A batch has three at most."""
-        found = self.files.find(self.root, f"*/{BATCH_PREFIX}?*/{{{','.join(MARKERS)}}}")
-        paths = sql.text_array(file.path.removeprefix(f"{self.root}/") for file in found)
-        return self.files.spark.range(1, numPartitions=1).selectExpr(f"explode({paths}) AS marker_path")
+        found = (file for marker in MARKERS for file in self.files.find(self.root, f"*/{BATCH_PREFIX}?*/{marker}"))
+        paths = [(file.path.removeprefix(f"{self.root}/"),) for file in found]
+        return self.files.spark.createDataFrame(paths, "marker_path STRING")
 
     def file_listing(self) -> DataFrame:
-        """The ``feed``, ``process_date`` and ``file_name`` of every delivered file that is not empty."""
-        files = self.files.spark.read.load(escape_glob(self.root), "binaryFile", recursiveFileLookup=True)
-        named = files.selectExpr("substring_index(path, '/', -3) AS source_file")
-        return named.selectExpr(*lineage.SOURCE_FILE_PARTS).where("process_date IS NOT NULL")
+        """The ``feed``, ``process_date`` and ``file_name`` of every delivered file."""
+        names = [(*batch, file.name) for batch in self._all_batches() for file in self.delivered_files(*batch)]
+        return self.files.spark.createDataFrame(names, "feed STRING, process_date STRING, file_name STRING")
+
+    def _all_batches(self) -> list[tuple[str, str]]:
+        return [(feed, batch) for feed in self.files.folder_names(self.root, "*") for batch in self.batches(feed)]
 
     def add_marker(self, feed: str, batch: str, marker: str = DELIVERED) -> None:
         path = f"{self.batch_folder(feed, batch)}/{marker}"
@@ -84,7 +143,7 @@ class Landing:
     def outdated_marker_moves(self, feed: str, batch: str) -> list[Move]:
         """The renames that give a suffix to the markers of earlier attempts at a batch, so that they lapse."""
         earlier = (f"{self.batch_folder(feed, batch)}/{marker}" for marker in (FAILED, PROCESSED))
-        return [Move(path, f"{path}.{uuid.uuid4().hex}") for path in earlier if self.files.exists(path)]
+        return [_lapse(path) for path in earlier if self.files.exists(path)]
 
     def release_failed(self, feed: str, cutoff: str) -> list[str]:
         """Make the failed batches up to ``cutoff`` due again, and return their keys."""
@@ -93,16 +152,5 @@ class Landing:
         return failed
 
     def write_files(self, lines: DataFrame) -> None:
-        """Restore deliveries from their lines, which have ``source_file``, ``line_no`` and ``line_text``.
-
-        A file can have only one writer, which streams it from a spillable sort.
-        """
-        staging = StagingFolder(self.files, self.root)
-        by_file = lines.repartition(full_width(lines.sparkSession), "source_file")
-        in_order = by_file.sortWithinPartitions("source_file", "line_no").select("source_file", "line_text")
-        in_order.write.option("maxRecordsPerFile", 0).partitionBy("source_file").text(staging.path)
-        self.files.rename_all(
-            Move(part.path, f"{self.root}/{unquote(part.folder_name.removeprefix('source_file='))}")
-            for part in self.files.find(staging.path, "source_file=*/part-*")
-        )
-        staging.remove()
+        """Restore deliveries from their lines, as ``write_line_files`` takes them."""
+        write_line_files(self.files, self.root, lines)

@@ -2,201 +2,254 @@
 
 ::
 
-    <feed>/process_month=YYYYMM/*.orc       one table per feed
+    <feed>/process_month=YYYYMM/*.orc       one table per feed, with one row per key
     quarantine/process_month=YYYYMM/*.orc   the rejects of all feeds
+    unmerged/<feed>/  unmerged/quarantine/  rows that were only split by validity
     ledger/*.json                           one line per batch
     _staging/  _journal/  _retired/         unpublished output, lists of renames, replaced files
 
-A job writes to a staging folder, saves the list of renames that will publish its work, and carries them out.
-If it stops before the list is saved, nothing has changed. If it stops later, ``Warehouse.recover`` finishes
-the list. Replaced files are kept in ``_retired``; how long is up to whoever runs the warehouse.
+A job writes to a staging folder, enters the renames that will publish its work in the journal, and carries them
+out. If it stops before the entry is made, nothing has changed. If it stops later, the next job finishes the renames,
+and until then ``Warehouse.read`` shows the tables as they will be. A job whose tables another job has changed since
+it began is refused, and publishes nothing.
 
-This needs a file system with atomic renames, and one writing job per warehouse at a time.
+This needs a file system with atomic renames.
 """
 
 import itertools
-import json
+import time
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from enum import Enum, auto
+from functools import reduce
+from posixpath import basename, dirname
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedgate.sources.files import FileInfo, Files, Move, StagingFolder, escape_glob
+from feedgate.sources.files import FileInfo, Files, Move, StagingFolder
+from feedgate.sources.journal import Entry, Journal
+from feedgate.sources.tables import StoredNames, Table, write_id
 
-QUARANTINE, LEDGER = "quarantine", "ledger"
+QUARANTINE, LEDGER, UNMERGED = "quarantine", "ledger", "unmerged"
 
 # Building string dictionaries takes half the time of writing a wide table, and saves about a fifth of its size.
 ORC_OPTIONS = {"orc.dictionary.key.threshold": "0"}
 
+_RECEIPTS = "_journal/named"
+# What Spark calls the folder of a null partition value.
+_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-class UnfinishedCommit(Exception):
-    """A change is half published, so that the tables would show some of its rows and not others."""
 
-
-def file_paths(uris: DataFrame) -> list[str]:
-    """The distinct files in a single column of ``_metadata.file_path`` values, however many rows name them."""
-    return sorted(unquote(uri) for (uri,) in uris.distinct().collect())
-
-
-class Table:
-    """A folder of ORC files, partitioned by ``process_month``."""
-
-    def __init__(self, files: Files, path: str):
-        self._files = files
-        self.path = path
-
-    def month_folders(self) -> list[str]:
-        return self._files.folder_names(self.path, "process_month=*")
-
-    def data_files(self, month_folder: str | None = None) -> Iterator[FileInfo]:
-        """The files of one month, or of all. A month is listed only when the iteration reaches it."""
-        for folder in [month_folder] if month_folder else self.month_folders():
-            found = self._files.find(f"{self.path}/{folder}", "*")
-            yield from (file for file in found if file.size and not file.is_hidden)
-
-    def file_schema(self, skip_corrupt_files: bool = False) -> T.StructType | None:
-        """The columns of one of the table's files; ``None`` if the table has no files."""
-        first = next(self.data_files(), None)
-        if first is None:
-            return None
-        reader = self._files.spark.read.options(ignoreCorruptFiles=skip_corrupt_files, recursiveFileLookup=True)
-        return reader.orc(escape_glob(self.path if skip_corrupt_files else first.path)).schema
-
-    def merged_schema(self, paths: Sequence[str], skip_corrupt_files: bool = False) -> T.StructType:
-        """All columns of the given files, which may have been written under different versions of a contract."""
-        reader = self._files.spark.read.options(ignoreCorruptFiles=skip_corrupt_files, mergeSchema=True)
-        return reader.orc([escape_glob(path) for path in paths]).schema
-
-    def read(
-        self, schema: T.StructType, *, only: Sequence[str] | None = None, skip_corrupt_files: bool = False
-    ) -> DataFrame:
-        """The columns of ``schema``, matched by name, and the month as text. An absent table has no rows.
-
-        ``only`` restricts the scan to some of the table's files.
-        """
-        schema = T.StructType([*schema, T.StructField("process_month", T.StringType())])
-        if only is None:
-            only = [self.path] if self._files.exists(self.path) else []
-        reader = self._files.spark.read.schema(schema).option("ignoreCorruptFiles", skip_corrupt_files)
-        if only:
-            reader = reader.option("basePath", self.path)
-        return reader.orc([escape_glob(path) for path in only])
-
-
-class _Step(Enum):
-    RETIRE = auto()
-    RESTAMP = auto()
-    ADD = auto()
-    MARK = auto()
+class ConcurrentWrite(Exception):
+    """What a job had read was changed before it could publish. Nothing was published, so it can simply run again."""
 
 
 class Commit:
     """Changes to any number of tables that become visible together. Its methods may run on several threads."""
 
-    def __init__(self, warehouse: "Warehouse", staging: StagingFolder):
+    def __init__(self, warehouse: "Warehouse", staging: StagingFolder, began_after: int):
         self.warehouse = warehouse
         self._files = warehouse.files
         self._staging = staging
+        self._began_after = began_after
         self._numbers = itertools.count()
-        self._moves: dict[_Step, list[Move]] = {step: [] for step in _Step}
-
-    @property
-    def steps(self) -> list[list[Move]]:
-        """The renames that publish the commit. Those of one step can be carried out in any order."""
-        return list(self._moves.values())
+        self._claims: set[str] = set()
+        self._restamps: list[Move] = []
+        self._new_months: list[tuple[Move, list[FileInfo]]] = []
+        self._new_texts: list[Move] = []
+        self._retirements: list[Move] = []
+        self._lapses: list[Move] = []
+        self._marks: list[Move] = []
+
+    def claim(self, table: Table) -> None:
+        """Have the commit refused if another one that claims the table is published first."""
+        self._claims.add(table.path)
 
     def write(self, table: Table, rows: DataFrame, *, replacing: Sequence[str] = (), restamp: bool = False) -> None:
-        """Add ``rows`` to the table, and take out the files in ``replacing``.
+        """Claim the table, add ``rows`` to it, and take out the files in ``replacing``.
 
         With ``restamp``, the rows must be of one month, and the table's other files join them there. The
         month is only a folder name, so those files are renamed and not rewritten.
         """
-        staged = f"{self._staging.path}/{next(self._numbers)}"
-        rows.write.options(**self.warehouse.orc_options).partitionBy("process_month").orc(staged)
-        written = list(Table(self._files, staged).data_files())
+        self.claim(table)
+        months = self._stage(table, rows)
+        gathering = self._gather(table, months[0], set(replacing)) if restamp and months else []
+        self._restamps += gathering
         retired = f"{self.warehouse.root}/_retired/{self._staging.id}"
-        self._moves[_Step.RETIRE] += [Move(path, "/".join([retired, *path.split("/")[-3:]])) for path in replacing]
-        if restamp and written:
-            self._moves[_Step.RESTAMP] += self._gather(table, written[0].folder_name, set(replacing))
-        self._moves[_Step.ADD] += [Move(file.path, self._new_file(table, file.folder_name)) for file in written]
-
-    def write_text(self, folder: str, ending: str, content: str) -> None:
-        """Add a small file to a folder of the warehouse."""
-        name = f"{self._staging.id}-{next(self._numbers)}{ending}"
+        moved = dict(gathering)
+        self._retirements += [
+            Move(_after(moved, path), retired + path.removeprefix(self.warehouse.root)) for path in replacing
+        ]
+
+    def reject(self, rejects: DataFrame, quarantine: str = QUARANTINE) -> None:
+        """Append to the quarantine, as any number of jobs may at once. A month gets only the files that it fills."""
+        self._stage(self.warehouse.table(quarantine), rejects.hint("rebalance", "process_month"))
+
+    def write_text(self, folder: str, ending: str, content: str, name: str | None = None) -> None:
+        """Add a small file to a folder of the warehouse, by default under a fresh name."""
+        name = (name or f"{self._staging.id}-{next(self._numbers)}") + ending
         self._files.create(f"{self._staging.path}/{name}", content)
-        self._moves[_Step.ADD].append(Move(f"{self._staging.path}/{name}", f"{self.warehouse.root}/{folder}/{name}"))
+        self._new_texts.append(Move(f"{self._staging.path}/{name}", f"{self.warehouse.root}/{folder}/{name}"))
 
     def mark(self, move: Move, *, making_way: Iterable[Move] = ()) -> None:
         """Rename a marker outside the warehouse, once all data is in place and ``making_way`` is done."""
-        self._moves[_Step.RETIRE] += making_way
-        self._moves[_Step.MARK].append(move)
-
-    def _new_file(self, table: Table, month_folder: str) -> str:
-        return f"{table.path}/{month_folder}/part-{self._staging.id}-{next(self._numbers):05}.orc"
+        self._lapses += making_way
+        self._marks.append(move)
+
+    def refuse_if_overtaken(self) -> None:
+        journal = self.warehouse.journal
+        for number in range(self._began_after + 1, journal.latest() + 1):
+            if changed := sorted(self._claims.intersection(journal.read(number).claims)):
+                raise ConcurrentWrite(f"another job has changed {', '.join(changed)}")
+        if gone := [marker for marker, _ in self._marks if not self._files.exists(marker)]:
+            raise ConcurrentWrite(f"another job or the sender has taken away {', '.join(gone)}")
+
+    def entry(self) -> Entry:
+        """The renames that publish the commit now. Old files leave last, so that no reader ever misses a row."""
+        arrivals = Counter(move.destination for move, _ in self._new_months)
+        arrivals.update(folder for _, path in self._restamps for folder in (path, dirname(path)))
+        additions = list(self._new_texts)
+        for move, files in self._new_months:
+            if arrivals[move.destination] == 1 and not self._files.exists(move.destination):
+                additions.append(move)
+            else:
+                additions += [Move(file.path, f"{move.destination}/{file.name}") for file in files]
+        steps = [self._restamps, additions, self._retirements]
+        return Entry(self._staging.id, int(time.time()), sorted(self._claims), steps, [self._lapses, self._marks])
+
+    def _stage(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows for the table, and return the names of their month folders."""
+        staged = Table(self._files, f"{self._staging.path}/{next(self._numbers)}")
+        table.as_stored(rows).write.options(**self.warehouse.orc_options).partitionBy("process_month").orc(staged.path)
+        months = staged.month_folders()
+        for month in months:
+            move = Move(f"{staged.path}/{month}", f"{table.path}/{month}")
+            self._new_months.append((move, list(staged.data_files(month))))
+        return months
 
     def _gather(self, table: Table, month_folder: str, leaving: set[str]) -> list[Move]:
         def staying(folder: str) -> Iterator[FileInfo]:
             return (file for file in table.data_files(folder) if file.path not in leaving)
 
+        def new_path(file: FileInfo) -> str:
+            """One write uses the same names in every month."""
+            name = f"part-{self._staging.id}-{next(self._numbers):05}-{write_id(file) or 'moved'}.orc"
+            return f"{table.path}/{month_folder}/{name}"
+
         folders = table.month_folders()
         others = [folder for folder in folders if folder != month_folder and any(staying(folder))]
         if len(others) == 1 and month_folder not in folders:
             # The usual turn of the month: one rename, however many files the table has.
             return [Move(f"{table.path}/{others[0]}", f"{table.path}/{month_folder}")]
-        return [Move(file.path, self._new_file(table, month_folder)) for folder in others for file in staying(folder)]
+        return [Move(file.path, new_path(file)) for folder in others for file in staying(folder)]
+
+
+def _after(moves: Mapping[str, str], path: str) -> str:
+    """Where a file is once it or its folder has made one of the moves."""
+    return moves.get(path) or f"{moves.get(dirname(path), dirname(path))}/{basename(path)}"
 
 
 class Warehouse:
     """The tables under ``root``. ``orc_options`` go to Spark's ORC writer."""
 
-    def __init__(self, files: Files, root: str, orc_options: Mapping[str, str] = ORC_OPTIONS):
+    def __init__(
+        self, files: Files, root: str, orc_options: Mapping[str, str] = ORC_OPTIONS, names: StoredNames = StoredNames()
+    ):
         self.files = files
         self.spark = files.spark
         self.root = files.qualified(root)
         self.orc_options = orc_options
-        self._open_journals = f"{self.root}/_journal/open"
-        self._done_journals = f"{self.root}/_journal/done"
+        self.names = names
+        self.journal = Journal(files, f"{self.root}/_journal")
+        # Threads of one job take turns, which spares them from helping with each other's renames.
+        self._turn = RLock()
 
     def table(self, name: str) -> Table:
-        return Table(self.files, f"{self.root}/{name}")
+        folder = self.names.quarantine if name == QUARANTINE else name
+        return Table(self.files, f"{self.root}/{folder}", self.names)
 
     def read(self, name: str, schema: T.StructType, *, skip_corrupt_files: bool = False) -> DataFrame:
-        """Read a table, refusing to show a change that is only half published."""
-        if any(self.files.find(self._open_journals, "*.json")):
-            raise UnfinishedCommit(f"{self.root} is being changed; if no job is running, recover() completes it")
-        return self.table(name).read(schema, skip_corrupt_files=skip_corrupt_files)
+        """Read a table as of the last commit, even if that was stopped among its renames."""
+        table, latest = self.table(name), self.journal.latest()
+        steps = self.journal.read(latest).steps if self.journal.is_open(latest) else []
+        steps = [[move for move in moves if any(end.startswith(f"{table.path}/") for end in move)] for moves in steps]
+        if not any(steps):
+            return table.read(schema, skip_corrupt_files=skip_corrupt_files)
+        months = (
+            table.read_files(schema, paths, ignoreCorruptFiles=skip_corrupt_files).withColumn("month", F.lit(month))
+            for month, paths in self._files_after(table, steps).items()
+        )
+        return reduce(DataFrame.union, months, table.read(schema, only=[]))
+
+    def _files_after(self, table: Table, steps: Sequence[Sequence[Move]]) -> dict[str | None, list[str]]:
+        """By month, the present paths of the files that the table will hold once all the renames are done."""
+        outstanding = [{source: target for source, target in moves if not self.files.exists(target)} for moves in steps]
+        present = {file.path for file in table.data_files()}
+        for source in (source for moves in outstanding for source in moves if not source.startswith(f"{table.path}/")):
+            present.update(file.path for file in self.files.children(source) if not file.is_hidden)
+        by_month = defaultdict(list)
+        for path in sorted(present):
+            folder = dirname(reduce(lambda moved, moves: _after(moves, moved), outstanding, path))
+            if dirname(folder) == table.path:
+                month = unquote(basename(folder).removeprefix("process_month="))
+                by_month[None if month == _NULL_MONTH else month].append(path)
+        return by_month
 
     def has_commit(self, name: str) -> bool:
-        return self.files.exists(f"{self._done_journals}/{name}.json")
+        self.recover()
+        return self.files.exists(f"{self.root}/{_RECEIPTS}/{name}.done")
 
     @contextmanager
     def commit(self, name: str | None = None) -> Iterator[Commit]:
-        """Collect changes and publish them when the block ends. An error in the block publishes nothing."""
+        """Collect changes and publish them when the block ends. An error in the block publishes nothing.
+
+        Read the tables that are to change inside the block: it is from its start that other jobs are watched for.
+        """
         staging = StagingFolder(self.files, self.root)
-        commit = Commit(self, staging)
+        commit = Commit(self, staging, began_after=self.recover())
         try:
             yield commit
+            if name:
+                commit.write_text(_RECEIPTS, ".done", "", name)
         except Exception:
             staging.remove()
             raise
-        journal = f"{name or staging.id}.json"
-        self.files.create(f"{staging.path}/{journal}", json.dumps(commit.steps))
-        self.files.rename(f"{staging.path}/{journal}", f"{self._open_journals}/{journal}")
-        self._carry_out(journal, commit.steps)
+        try:
+            self._publish(commit, staging)
+        except ConcurrentWrite:
+            staging.remove()
+            raise
         staging.remove()
 
-    def recover(self) -> None:
-        """Finish publishing what a stopped job had committed. Every writing job starts with this."""
-        for journal in self.files.find(self._open_journals, "*.json"):
-            self._carry_out(journal.name, map(self._outstanding, json.loads(self.files.read_text(journal.path))))
+    def _publish(self, commit: Commit, staging: StagingFolder) -> None:
+        with self._turn:
+            is_entered = False
+            while not is_entered:
+                latest = self.recover()
+                commit.refuse_if_overtaken()
+                is_entered = self.journal.enter(latest + 1, commit.entry(), staging)
+            self.recover()
+
+    def recover(self) -> int:
+        """Finish publishing what a stopped job had committed, and return the number of the last commit."""
+        with self._turn:
+            return self.journal.finish()
 
-    def _outstanding(self, step: Iterable[Sequence[str]]) -> list[Move]:
-        return [Move(source, destination) for source, destination in step if not self.files.exists(destination)]
+    def retired_folders(self, before: int) -> list[str]:
+        """The folders of the files that finished commits replaced ``before`` that time, in epoch seconds.
 
-    def _carry_out(self, journal: str, steps: Iterable[Sequence[Move]]) -> None:
-        for moves in steps:
-            self.files.rename_all(moves)
-        self.files.rename(f"{self._open_journals}/{journal}", f"{self._done_journals}/{journal}")
+        Nothing refers to them any more, so they can be deleted once no query that began earlier is still running.
+        """
+        present = set(self.files.folder_names(f"{self.root}/_retired", "*"))
+        expired, number = [], self.journal.latest()
+        while present and number:
+            entry = self.journal.read(number)
+            if entry.commit_id in present and entry.made_at < before and not self.journal.is_open(number):
+                expired.append(f"{self.root}/_retired/{entry.commit_id}")
+            present.discard(entry.commit_id)
+            number -= 1
+        return expired[::-1]

@@ -20,7 +20,6 @@ def commit_each_increment(
     """
 
     def publish(increment: DataFrame, number: int) -> None:
-        warehouse.recover()
         stream_id = json.loads(warehouse.files.read_text(f"{position_folder}/metadata"))["id"]
         name = f"{stream_id}-{number}"
         if not warehouse.has_commit(name):

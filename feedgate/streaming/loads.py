@@ -1,7 +1,7 @@
 """Validate, split and merge feeds as they arrive."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedgate.contracts import FeedContract
 from feedgate.operators.validation import check_records
 from feedgate.plans.load import LoadOptions, stage_merge, stage_split
-from feedgate.runtime import Hold, concurrently
+from feedgate.runtime import Hold, computed, concurrently
 from feedgate.sources import ledger
 from feedgate.sources.deliveries import check_lines, locate_lines, number_lines
 from feedgate.sources.files import escape_glob
@@ -39,7 +39,7 @@ def merge_stream(
 def split_stream(
     records: DataFrame, contract: FeedContract, warehouse: Warehouse, position_folder: str
 ) -> DataStreamWriter:
-    """Append each record of a stream, with its ``row_id``, to the feed's table or to the quarantine."""
+    """Append each record of a stream, with its ``row_id``, to the feed's unmerged table or the unmerged quarantine."""
 
     def stage(commit: Commit, checked: DataFrame, hold: Hold) -> None:
         stage_split(commit, hold(checked), contract, int(time.time()), carry=["row_id"])
@@ -54,7 +54,47 @@ def watch_landing(
     position_folder: str,
     files_per_increment: int = 1000,
 ) -> DataStreamWriter:
-    """Split each .CSV file of the feeds into valid and invalid records, once, without waiting for a marker."""
+    """Split each .CSV file of the feeds into valid and invalid records, once, without waiting for a marker.
+
+    They go to the warehouse's unmerged tables, so this can give an early view of batches that are loaded later.
+    """
+
+    def stage(commit: Commit, checked: DataFrame, contract: FeedContract) -> None:
+        stage_split(commit, checked, contract, int(time.time()))
+
+    return _each_landed_file(landing, contracts, warehouse, position_folder, files_per_increment, stage)
+
+
+def merge_landing(
+    landing: Landing,
+    contracts: Sequence[FeedContract],
+    warehouse: Warehouse,
+    position_folder: str,
+    files_per_increment: int = 1000,
+) -> DataStreamWriter:
+    """Merge each .CSV file of the feeds into its table as it lands, and quarantine invalid and repeated records.
+
+    Markers are neither awaited nor changed, so run this instead of ``ingest`` for a feed and not beside it.
+    """
+
+    def stage(commit: Commit, checked: DataFrame, contract: FeedContract) -> None:
+        ledger.record(commit, stage_merge(commit, checked, contract, stream_options(contract)))
+
+    return _each_landed_file(landing, contracts, warehouse, position_folder, files_per_increment, stage)
+
+
+def _each_landed_file(
+    landing: Landing,
+    contracts: Sequence[FeedContract],
+    warehouse: Warehouse,
+    position_folder: str,
+    files_per_increment: int,
+    stage_checked: Callable[[Commit, DataFrame, FeedContract], None],
+) -> DataStreamWriter:
+    """Files with names that Spark passes over are brought into its reach now, and again with every increment."""
+    for contract in contracts:
+        for batch in landing.batches(contract.feed):
+            landing.bring_into_reach(landing.delivered_files(contract.feed, batch))
     feeds = ",".join(escape_glob(contract.feed) for contract in contracts)
     text = warehouse.spark.readStream.options(
         maxFilesPerTrigger=files_per_increment,
@@ -66,11 +106,14 @@ def watch_landing(
     ).text(f"{escape_glob(landing.root)}/{{{feeds}}}/{BATCH_PREFIX}?*/{CSV_FILES}")
 
     def stage(commit: Commit, increment: DataFrame, hold: Hold) -> None:
-        lines = number_lines(increment, hold)
+        lines = number_lines(increment)
+        if len(contracts) > 1:
+            lines = computed(hold(lines))
 
         def stage_feed(contract: FeedContract) -> None:
+            landing.bring_into_reach(landing.hidden_csv_files(contract.feed))
             own_lines = lines.where(F.col("source_file").startswith(f"{contract.feed}/"))
-            stage_split(commit, check_lines(own_lines, contract, hold), contract, int(time.time()))
+            stage_checked(commit, check_lines(own_lines, contract, hold), contract)
 
         concurrently(warehouse.spark, *(partial(stage_feed, contract) for contract in contracts))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgate import Contracts, Files, Ingestion, Landing, LoadOptions, Warehouse
 from feedgate.operators.quarantine import QUARANTINE_SCHEMA
-from feedgate.sources.warehouse import QUARANTINE
+from feedgate.sources.warehouse import QUARANTINE, UNMERGED
 from tests.support import frame
 
 CUTOFF = "2020123123"
@@ -56,9 +56,10 @@ class Site:
     def ingestion(self, contracts: Contracts = CONTRACTS, **options: Any) -> Ingestion:
         return Ingestion(contracts, self.landing, self.warehouse, LoadOptions(**options))
 
-    def table(self, feed: str, contracts: Contracts = CONTRACTS) -> DataFrame:
-        return self.warehouse.read(feed, contracts[feed].table_schema).drop("ingestion_header")
+    def table(self, feed: str, contracts: Contracts = CONTRACTS, unmerged: bool = False) -> DataFrame:
+        name = f"{UNMERGED}/{feed}" if unmerged else feed
+        return self.warehouse.read(name, contracts[feed].table_schema).drop("ingestion_header")
 
-    def rejects(self, *select_items: str) -> DataFrame:
-        rows = self.warehouse.read(QUARANTINE, QUARANTINE_SCHEMA)
+    def rejects(self, *select_items: str, unmerged: bool = False) -> DataFrame:
+        rows = self.warehouse.read(f"{UNMERGED}/{QUARANTINE}" if unmerged else QUARANTINE, QUARANTINE_SCHEMA)
         return rows.select("ingestion_header.*", "payload", "process_month").selectExpr(*select_items)

@@ -22,7 +22,7 @@ def printed(capsys, *fields):
     return [tuple(json.loads(line)[field] for field in fields) for line in capsys.readouterr().out.splitlines()]
 
 
-def test_load_report_replay_compact_and_withdraw(site, contract_file, capsys):
+def test_a_load_and_all_that_looks_after_its_table(site, contract_file, capsys):
     site.deliver(INSERTED, BATCH, "A,1", "A, 2")
     assert main(["ingest", contract_file, CUTOFF, site.landing.root, site.warehouse.root, INSERTED]) == 0
     assert printed(capsys, "process_date", "invalid_rows", "inserted_rows") == [(BATCH, 1, 1)]
@@ -30,6 +30,10 @@ def test_load_report_replay_compact_and_withdraw(site, contract_file, capsys):
     assert main(["rejects", site.warehouse.root]) == 0
     assert printed(capsys, "rule_name", "header_name", "rejected_rows") == [("type_mismatch", "Post", 1)]
 
+    assert main(["export", contract_file, site.warehouse.root, str(site.folder / "export")]) == 0
+    assert printed(capsys, "feed", "count") == [(INSERTED, 1)]
+
+    assert main(["replay", contract_file, site.warehouse.root, KEYLESS]) == 1
     assert main(["replay", contract_file, site.warehouse.root, INSERTED]) == 0
     assert printed(capsys, "recovered_rows") == [(1,)]
 
@@ -37,6 +41,12 @@ def test_load_report_replay_compact_and_withdraw(site, contract_file, capsys):
     assert len(list(site.warehouse.table(INSERTED).data_files())) == 1
     assert bag(site.table(INSERTED).select("post")) == bag([(1,), (2,)])
 
+    assert main(["retired", site.warehouse.root, "--days", "0"]) == 0
+    assert capsys.readouterr().out.count("/_retired/") == 1
+
+    assert main(["migrate", contract_file, contract_file, site.warehouse.root, INSERTED, "post"]) == 0
+    assert site.table(INSERTED).count() == 2
+
     assert main(["withdraw", contract_file, site.warehouse.root, INSERTED, BATCH]) == 0
     assert site.table(INSERTED).isEmpty()
 
@@ -56,14 +66,22 @@ def test_status_shows_complete_and_incomplete_batches(site, capsys):
     (site.batch_folder("a feed", "1") / "_ERROR").touch()
     (site.batch_folder("a feed", "2") / "_ERROR").touch()
     (site.batch_folder("a feed", "3") / "a.CSV").write_text("Track")
+    (site.batch_folder("a feed", "3") / "_empty: yet.CSV").touch()
     assert main(["status", site.landing.root]) == 0
     assert printed(capsys, "feed", "process_date", "batch_state", "csv_files", "ignored_files") == [
         ("a feed", "1", "delivered", 1, 1),
         ("a feed", "2", "failed", 0, 0),
-        ("a feed", "3", "incomplete", 1, 0),
+        ("a feed", "3", "incomplete", 2, 0),
     ]
 
 
 def test_lint_fails_on_a_faulty_contract(spark, contract_file, capsys):
     assert main(["lint", contract_file]) == 1
     assert printed(capsys, "feed", "fault") == [(KEYLESS, "no_key")]
+
+
+def test_inherited_names_are_passed_as_pairs(site, contract_file):
+    site.deliver(INSERTED, BATCH, "A,x")
+    folders = site.landing.root, site.warehouse.root
+    assert main(["ingest", contract_file, CUTOFF, *folders, INSERTED, "--names", "quarantine=failed"]) == 0
+    assert (site.folder / "warehouse" / "failed").is_dir()

@@ -7,10 +7,12 @@ import random
 from feedgate.functions import csv_text
 from feedgate.operators.csv_audit import ragged_records
 from feedgate.operators.csv_records import file_headers
+from feedgate.operators.dedup import first_row_ids
+from feedgate.operators.keys import RowKey
 from feedgate.runtime import holding
-from feedgate.sources.deliveries import CsvDeliveries
+from feedgate.sources.deliveries import CsvDeliveries, split_headers
 from tests.site import CONTRACTS, HEADER, INSERTED
-from tests.support import bag, evaluate, frame, settings
+from tests.support import bag, evaluate, frame, physical_plan, settings
 
 BATCH = "2020060100"
 
@@ -92,3 +94,27 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_order(spark, site, ei
     site.deliver(INSERTED, BATCH, *(f"{post},A" for post in posts), header=" \n" * 400 + "Post,Track,Width,Note")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         assert read_batch(site) == [("", ["A", post, None, None]) for post in posts]
+
+
+def test_a_load_holds_one_copy_of_its_input_and_sorts_neither_lines_nor_keys(site):
+    site.deliver(INSERTED, BATCH, "A,1")
+    deliveries, key, held = CsvDeliveries(site.landing), RowKey(CONTRACTS[INSERTED]), []
+    checked = deliveries.checked_rows(CONTRACTS[INSERTED], [BATCH], lambda rows: held.append(rows) or rows)
+    assert held == [checked]
+    for step in split_headers(deliveries.lines(INSERTED, [BATCH])), first_row_ids(key.of_checked(checked), key.names):
+        assert "SortAggregate" not in physical_plan(step)
+
+
+def test_line_numbers_do_not_change_when_spark_would_split_the_files_differently(spark, site):
+    site.deliver(INSERTED, BATCH, *(f"A,{post}" for post in range(200)))
+    lines = CsvDeliveries(site.landing).lines(INSERTED, [BATCH])
+    before = bag(lines.select("row_id", "line_text"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert bag(lines.select("row_id", "line_text")) == before
+
+
+def test_written_lines_read_back_as_their_cells(spark):
+    texts = ["plain", " padded ", "a,b", '5" gap', '"', "#", "two\r\nlines"]
+    line = csv_text.line("array(cell, NULL, '', cell)")
+    expected = {text: [text.replace("\r\n", "  "), None, None, text.replace("\r\n", "  ")] for text in texts}
+    assert evaluate(spark, csv_text.cells(line), texts) == expected

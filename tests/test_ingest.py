@@ -7,7 +7,7 @@ from dataclasses import astuple, replace
 import pytest
 from pyspark import StorageLevel
 
-from feedgate import BatchFailed, BatchReport, Contracts
+from feedgate import BatchFailed, BatchReport, Contracts, Files, StoredNames, Warehouse
 from feedgate.sources.ledger import read_ledger
 from tests.site import COLUMNS, CUTOFF, INSERTED, KEYLESS, UPSERTED, Site
 from tests.support import bag, frame
@@ -189,9 +189,9 @@ def test_a_batch_that_is_delivered_again_is_marked_again(site):
         assert site.landing.states(KEYLESS) == {JUNE: "_PROCESSED"}
 
 
-def store(spark, site, *select_items):
+def store(spark, site, *select_items, feed=UPSERTED):
     with site.warehouse.commit() as commit:
-        commit.write(site.warehouse.table(UPSERTED), spark.range(1).selectExpr(*select_items))
+        commit.write(site.warehouse.table(feed), spark.range(1).selectExpr(*select_items))
 
 
 def test_an_upsert_matches_columns_by_name_and_keeps_undeclared_ones(spark, site):
@@ -203,11 +203,75 @@ def test_an_upsert_matches_columns_by_name_and_keeps_undeclared_ones(spark, site
     assert bag(table) == bag([("A", 1, None, "old", None), ("B", 2, None, None, "kept"), ("C", 3, 1.5, "new", None)])
 
 
-@pytest.mark.parametrize(("post", "message"), [("1 AS pole", "lacks the key columns"), ("'1' AS post", "other types")])
-def test_a_table_that_does_not_suit_the_contract_is_left_alone(spark, site, post, message):
-    store(spark, site, "'A' AS track", post, "'202005' AS process_month")
-    before = list(site.warehouse.table(UPSERTED).data_files())
-    site.deliver(UPSERTED, JUNE, "A,1")
+@pytest.mark.parametrize("feed", [INSERTED, UPSERTED])
+@pytest.mark.parametrize(
+    ("post", "message"),
+    [("1 AS pole", "lacks the key columns"), ("'1' AS post", "other types"), ("int(NULL) AS post", "lacks a key cell")],
+)
+def test_a_table_whose_last_file_does_not_suit_the_contract_is_left_alone(spark, site, feed, post, message):
+    store(spark, site, "'A' AS track", "1 AS post", "'202004' AS process_month", feed=feed)
+    store(spark, site, "'Z' AS track", post, "'202005' AS process_month", feed=feed)
+    before = list(site.warehouse.table(feed).data_files())
+    site.deliver(feed, JUNE, "A,2")
     with pytest.raises(BatchFailed, match=message):
-        site.ingestion().run([UPSERTED], CUTOFF)
-    assert list(site.warehouse.table(UPSERTED).data_files()) == before
+        site.ingestion().run([feed], CUTOFF)
+    assert list(site.warehouse.table(feed).data_files()) == before
+
+
+def test_only_the_files_that_lack_a_declared_column_are_widened(spark, site):
+    site.deliver(UPSERTED, JUNE, "A,1")
+    site.ingestion(restamp=False).run([UPSERTED], CUTOFF)
+    store(spark, site, "'B' AS track", "2 AS post", "'202007' AS process_month")
+    complete, _ = site.warehouse.table(UPSERTED).data_files()
+    site.deliver(UPSERTED, AUGUST, "C,3")
+    site.ingestion(restamp=False).run([UPSERTED], CUTOFF)
+    assert complete in site.warehouse.table(UPSERTED).data_files()
+    assert all("note" in layout.schema.names for layout in site.warehouse.table(UPSERTED).layouts())
+
+
+def test_no_batch_is_marked_processed_with_an_unread_file(site):
+    names = ["_a.CSV", ".b.CSV", "c 10:30.CSV", "_d:%3A%25.CSV", "_SUCCESS.CSV", ".CSV", "e.CSV"]
+    for post, name in enumerate(names):
+        site.deliver(INSERTED, JUNE, f"A,{post}", name=name)
+    site.deliver(INSERTED, JUNE, "A,98", name="notes: unread.txt")
+    site.deliver(INSERTED, JULY, "A,99", name="_alone.CSV")
+    assert [report.inserted_rows for report in site.ingestion().run([INSERTED], CUTOFF)] == [len(names), 1]
+    table = site.warehouse.read(INSERTED, site.ingestion().contracts[INSERTED].table_schema)
+    found = table.selectExpr("post", "substring_index(ingestion_header.source_file_location, '/', -1)")
+    assert bag(found) == bag([*enumerate(names), (99, "_alone.CSV")])
+
+    site.deliver(INSERTED, JULY, "A,100", name="_alone.CSV")
+    assert [(report.raw_rows, report.inserted_rows) for report in site.ingestion().run([INSERTED], CUTOFF)] == [(1, 1)]
+
+
+def test_batches_are_grouped_into_commits_by_their_bytes(site):
+    for batch, lines in (JUNE, 1), (JULY, 1), (AUGUST, 100), ("2020090100", 1):
+        site.deliver(KEYLESS, batch, *["A,1"] * lines)
+    replace(site.ingestion(), bytes_per_commit=100).run([KEYLESS], CUTOFF)
+    journal = site.warehouse.journal
+    assert [len(journal.read(number + 1).marks[-1]) for number in range(journal.latest())] == [2, 1, 1]
+
+
+def test_wide_zones_are_a_setting_of_the_load(site):
+    seen = {"name": "Seen", "hiveName": "seen", "colType": "timestamp", "format": "HH z", "isPK": True}
+    contracts = Contracts([{"name": "zoned", "cols": [seen]}])
+    for wide_zones in False, True:
+        site.deliver("zoned", JUNE, "10 CET", header="Seen")
+        (report,) = site.ingestion(contracts, wide_zones=wide_zones).run(["zoned"], CUTOFF)
+        assert report.inserted_rows == wide_zones
+
+
+def test_an_inherited_folder_keeps_its_names_and_its_lineage(spark, site):
+    cells = "'A' AS track", "int(id) AS post", "1.5D AS width", "'' AS note"
+    old = spark.range(2).coalesce(1).selectExpr("named_struct('from', 'old.CSV', 'at', 3L) AS Head", *cells)
+    old.write.orc(f"{site.warehouse.root}/{UPSERTED}/process_month=202005")
+    names = StoredNames("failed", "Head", "from", "at", "why", "feed")
+    site.deliver(UPSERTED, JUNE, "A,1", ",2")
+    inherited = Warehouse(Files(spark), site.warehouse.root, names=names)
+    replace(site.ingestion(loaded_at=7), warehouse=inherited).run([UPSERTED], CUTOFF)
+
+    table, rejects = (spark.read.orc(f"{inherited.root}/{name}", mergeSchema=True) for name in (UPSERTED, "failed"))
+    source = f"upserted/process_date={JUNE}/a.CSV"
+    assert table.columns == [*old.columns, "process_month"]
+    assert bag(table.select("Head.from", "Head.at", "post")) == bag([("old.CSV", 3, 0), (source, 7, 1)])
+    assert rejects.first().Head.asDict() == {"from": source, "at": 7, "why": "PK is null : Track", "feed": UPSERTED}

@@ -43,12 +43,29 @@ def test_flags_reach_their_rows_as_rows_as_words_or_by_shuffle(spark, monkeypatc
 
 
 def test_the_range_of_wanted_keys_reaches_the_scan(spark, tmp_path):
-    key = ["post", "day", "mile", "name"]
     spark.range(100).selectExpr(
         "id AS post", "string(DATE '2020-01-01' + int(id)) AS day", "double('NaN') AS mile", "'\U0001f6e4' AS name"
     ).write.orc(str(tmp_path / "table"))
     table = spark.read.orc(str(tmp_path / "table"))
-    in_range = joins.within_key_range(table, table.where("post IN (95, 98)"), key)
+    ranges = {"post": (95, 98), "day": ("2020-04-05", "2020-04-08"), "mile": (0.0, 1.0), "name": ("é", "é")}
+    in_range = joins.within_key_range(table, ranges)
     assert bag(in_range.select("post")) == bag([(95,), (96,), (97,), (98,)])
     pushed = re.findall(r"GreaterThanOrEqual\((.*?)\)", physical_plan(in_range))
     assert sorted(pushed) == ["day,2020-04-05", "post,95"]
+
+
+def shuffled_rows(plan):
+    """The rows that each shuffle of an executed physical plan wrote, with the columns that they had."""
+    if plan.nodeName() == "Exchange":
+        yield list(plan.schema().fieldNames()), plan.metrics().apply("shuffleRecordsWritten").value()
+    for number in range(plan.children().size()):
+        yield from shuffled_rows(plan.children().apply(number))
+
+
+def test_untouched_wide_rows_bypass_the_shuffle_when_the_keys_are_too_many_to_broadcast(spark):
+    rows, keys = spark.range(10_000).selectExpr("id", "repeat('x', 50) || id AS wide"), spark.range(0, 20_000, 200)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        left = joins.without_keys(rows, keys, key_bytes=joins.BROADCAST_BYTES + 1)
+        assert bag(left) == bag(rows.where("id % 200 != 0"))
+        shuffles = list(shuffled_rows(left._jdf.queryExecution().executedPlan()))
+    assert [count for columns, count in shuffles if "wide" in columns] == [50]

@@ -1,12 +1,16 @@
 """Properties of plans that results do not show, but that decide how a job behaves on a large cluster."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from feedgate.queries import cells, deliveries, validation
+from feedgate.queries import cells, defects, deliveries, inspections, validation
+from feedgate.queries.workspace import CUTOFF, Workspace
 from feedgate.runtime import scratch_folder
+from feedgate.sources.snapshot import DEFECT_KEY, DEFECTS
+from feedgate.sources.warehouse import QUARANTINE
 from tests.support import physical_plan
 
 
@@ -17,6 +21,7 @@ from tests.support import physical_plan
         validation.validate_all_failures,
         deliveries.csv_validate_records,
         cells.parse_timestamps_millis,
+        validation.try_draft_contract_in_sql,
     ],
 )
 def test_validation_needs_neither_a_shuffle_nor_python(spark, snapshot_dir, query):
@@ -37,3 +42,37 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_routine_batch_takes_few_jobs_and_leaves_few_files_in_key_order(spark, snapshot_dir):
+    workspace = Workspace(spark, snapshot_dir)
+    workspace.restore(DEFECTS)
+    ingestion, context = workspace.ingestion(DEFECTS), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "routine")
+    try:
+        (report,) = ingestion.run([DEFECTS], workspace.landing.due_batches(DEFECTS, CUTOFF)[0])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert report.replaced_rows and report.invalid_rows
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("routine")) <= 13
+
+    quarantine = workspace.warehouse.table(QUARANTINE)
+    (first_file,) = quarantine.data_files()
+    ingestion.run([DEFECTS], CUTOFF)
+    files_per_month = Counter(file.folder_name for file in quarantine.data_files() if file != first_file)
+    assert list(files_per_month.values()) == [1, 1, 1]
+    for file in workspace.warehouse.table(DEFECTS).data_files():
+        keys = spark.read.orc(file.path).select(DEFECT_KEY).collect()
+        assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (inspections.inspection_coverage, 3),
+        (inspections.missing_inspections_covered, 2),
+        (defects.defect_status_periods, 1),
+    ],
+)
+def test_a_sweep_shuffles_its_rows_once_before_they_are_summed_up(spark, snapshot_dir, query, most):
+    assert len(re.findall(r"\) Exchange", physical_plan(query(spark, snapshot_dir)))) <= most

@@ -2,11 +2,14 @@
 
 import importlib
 import pkgutil
+from pathlib import Path
 
 import pytest
 
 from feedgate import queries
-from tests.support import assert_matches_sql
+from feedgate.queries import deliveries, deliveries_sql, loads, loads_sql, streams, streams_sql
+from feedgate.sources.snapshot import COMPLIANCE, Snapshot
+from tests.support import assert_matches_sql, bag, duckdb_over
 
 
 def restated_queries() -> list:
@@ -27,3 +30,38 @@ def restated_queries() -> list:
 @pytest.mark.parametrize(("query", "statement"), restated_queries())
 def test_query_matches_its_sql(spark, snapshot_dir, query, statement):
     assert_matches_sql(query(spark, snapshot_dir), statement, snapshot_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_snapshot_dir(snapshot_dir, tmp_path_factory):
+    """The snapshot with CSV files whose names Spark would pass over or fail on."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table in Path(snapshot_dir).glob("*.parquet"):
+        if table.stem != "csv_lines":
+            (folder / table.name).symlink_to(table)
+    prefix = "['_', '.', '10:30 ', '%escaped%'][(hash(process_date) % 4 + 1)::INTEGER]"
+    with duckdb_over(snapshot_dir) as connection:
+        renamed = connection.sql(f"SELECT * REPLACE ({prefix} || file_name AS file_name) FROM csv_lines")
+        renamed.write_parquet(str(folder / "csv_lines.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(deliveries.csv_read_records, deliveries_sql.CSV_READ_RECORDS, id="read"),
+        pytest.param(loads.ingest_test_feed_csv, loads_sql.INGEST_TEST_FEED_CSV, id="load"),
+    ],
+)
+def test_files_are_read_under_their_own_names_whatever_these_are(spark, awkward_snapshot_dir, query, statement):
+    assert_matches_sql(query(spark, awkward_snapshot_dir), statement, awkward_snapshot_dir)
+
+
+def test_a_stream_of_files_adds_one_whole_valid_record_of_every_key(spark, awkward_snapshot_dir):
+    table = streams.stream_csv_into_table(spark, awkward_snapshot_dir)
+    key = Snapshot(spark, awkward_snapshot_dir).contracts[COMPLIANCE].key
+    with duckdb_over(awkward_snapshot_dir) as connection:
+        candidates = connection.sql(streams_sql.COMPLIANCE_CANDIDATES)
+        assert table.columns == candidates.columns
+        assert bag(table) <= bag(candidates.fetchall())
+        assert bag(table.select(key)) == bag(candidates.select(", ".join(key)).distinct().fetchall())

@@ -5,8 +5,8 @@ from itertools import cycle, islice
 
 import pytest
 
-from feedgate import ColumnSpec, FeedContract
-from feedgate.functions.registry import register_readers, register_validator
+from feedgate import ColumnSpec, Contracts, FeedContract
+from feedgate.functions.registry import register_functions, register_validator
 from feedgate.functions.row_rules import RowRules
 from feedgate.operators.validation import failing_cells
 from tests.site import CONTRACTS, INSERTED, records
@@ -94,9 +94,56 @@ def test_one_bad_cell_after_many_long_numbers_is_found_without_endless_backtrack
 
 def test_sql_users_can_call_the_rules_by_name(spark):
     register_validator(spark, CONTRACTS[INSERTED])
-    register_readers(spark, ["mm:ss", "yyyy-MM-dd"])
+    register_functions(spark, usual_patterns=["mm:ss"])
     answers = spark.sql("""
         SELECT validate_inserted(array('A', '1', NULL, NULL)), validate_inserted(array('A', NULL, NULL, NULL)),
             validate_inserted(array('A', '1')), read_boolean('TRUE'), read_boolean('yes'),
             unix_millis(read_time('75:10', 'mm:ss')), read_time('', 'yyyy-MM-dd')""")
     assert answers.first() == ("", "PK is null : Post", "Mismatch in the count of cols", True, None, 4_510_000, None)
+
+
+def test_a_contract_given_as_text_judges_like_one_compiled_ahead(spark):
+    usual = {
+        ("string", None): "a",
+        ("int", None): "12",
+        ("long", None): "12345678901",
+        ("double", None): "1.5",
+        ("boolean", None): "true",
+        ("decimal", "3,1"): "99.9",
+        ("date", "yyyyMMdd"): "20210228",
+        ("timestamp", "d MMM h a z"): "1 May 9 pm EST",
+        ("date", None): None,
+        ("float", None): None,
+    }
+    columns = tuple(ColumnSpec(f"C {n}", f"c{n}", *declared, is_key=n < 2) for n, declared in enumerate(usual))
+    contract, chance = FeedContract("feed", columns), random.Random(0)
+    odd = [None, "", " 1", "1d", "TRUE", "202102", "1 May 9 pm CET", *usual.values()]
+    rows = [[chance.choice(odd) if chance.random() < 0.1 else cell for cell in usual.values()] for _ in range(600)]
+    cells = ", ".join(f"'{column.header}', {column.target}" for column in columns)
+    register_functions(spark)
+    reasons = spark.sql(
+        f"""SELECT *, validate_row(map({cells}), 'feed', :text) AS usual,
+            validate_row(map({cells}), 'feed', :text, wide_zones => true) AS wide FROM {{rows}}""",
+        {"text": Contracts([contract.to_entry()]).to_json()},
+        rows=frame(spark, rows, ", ".join(f"{column.target} STRING" for column in columns)),
+    )
+    compared = reasons.selectExpr(
+        "usual", "wide", RowRules(contract).first_reason, RowRules(contract.with_wide_zones()).first_reason
+    ).collect()
+    assert [row[:2] for row in compared] == [row[2:] for row in compared]
+    assert any(row.usual != row.wide for row in compared)
+
+
+def test_named_cells_are_matched_in_any_order_and_faults_of_the_row_are_told(spark):
+    register_functions(spark)
+    expected = {
+        "map('Note', NULL, 'Width', '1', 'Post', '1', 'Track', 'A'), 'inserted'": "",
+        "map('Note', NULL, 'Post', NULL, 'Width', 'x', 'Track', NULL), 'inserted'": "PK is null : Post",
+        "map('Track', 'A', 'Post', '1', 'width', '1', 'Note', ''), 'inserted'": (
+            "CSV template failure:Col not in schema : width"
+        ),
+        "map('Track', 'A'), 'inserted'": "Mismatch in the count of cols",
+        "map('Track', 'A'), 'Inserted'": "Inserted not found in the schema",
+    }
+    calls = ", ".join(f"validate_row({arguments}, :text)" for arguments in expected)
+    assert spark.sql(f"SELECT {calls}", {"text": CONTRACTS.to_json()}).first() == tuple(expected.values())

@@ -7,7 +7,7 @@ import pytest
 
 from feedgate.streaming.daily_counts import DailyCounts
 from feedgate.streaming.increments import catch_up
-from feedgate.streaming.loads import merge_stream, split_stream, watch_landing
+from feedgate.streaming.loads import merge_landing, merge_stream, split_stream, watch_landing
 from tests.site import CONTRACTS, INSERTED, RECORD_COLUMNS, UPSERTED, records
 from tests.support import bag
 
@@ -66,7 +66,8 @@ def test_an_increment_that_is_handed_over_twice_is_written_once(site, inbox, loa
     catch_up(writer)
     inbox.forget_that_increment_ended(0)
     catch_up(writer)
-    assert (site.table(INSERTED).count(), site.rejects("*").count()) == (stored, rejected)
+    where = {"unmerged": load is split_stream}
+    assert (site.table(INSERTED, **where).count(), site.rejects("*", **where).count()) == (stored, rejected)
 
 
 def test_daily_counts_take_in_late_and_repeated_rows(site, inbox):
@@ -89,8 +90,8 @@ def test_each_landed_file_is_read_once_however_old_it_looks(site):
     site.deliver(INSERTED, JUNE, "2,B", header="Post,Track,Width,Note")
     os.utime(site.batch_folder(INSERTED, JUNE) / "a.CSV", (1e9, 1e9))
     catch_up(writer)
-    assert bag(site.table(INSERTED).select("track", "post")) == bag([("A", 1), ("B", 2)])
-    assert bag(site.rejects("payload.post")) == bag([("x",)])
+    assert bag(site.table(INSERTED, unmerged=True).select("track", "post")) == bag([("A", 1), ("B", 2)])
+    assert bag(site.rejects("payload.post", unmerged=True)) == bag([("x",)])
 
 
 def test_brackets_in_a_file_name_do_not_double_other_files(site):
@@ -98,4 +99,22 @@ def test_brackets_in_a_file_name_do_not_double_other_files(site):
     site.deliver(INSERTED, JUNE, "A,2", name="report[2].CSV")
     site.deliver(INSERTED, JUNE, "A,3", name="report.CSV.tmp")
     catch_up(watch_landing(site.landing, [CONTRACTS[INSERTED]], site.warehouse, str(site.folder / "position")))
-    assert bag(site.table(INSERTED).select("post")) == bag([(1,), (2,)])
+    assert bag(site.table(INSERTED, unmerged=True).select("post")) == bag([(1,), (2,)])
+
+
+def test_watching_a_feed_does_not_disturb_its_later_load(site):
+    site.deliver(INSERTED, JUNE, "A,1", "A,1", "A,x")
+    catch_up(watch_landing(site.landing, [CONTRACTS[INSERTED]], site.warehouse, str(site.folder / "position")))
+    site.ingestion().run([INSERTED], JUNE)
+    assert (site.table(INSERTED).count(), site.rejects("*").count()) == (1, 2)
+
+
+def test_landed_files_are_merged_once_however_their_names_start(site, inbox):
+    site.deliver(INSERTED, JULY, "A,1,,first", "A,01,,repeat", name="_a:b.CSV")
+    writer = merge_landing(site.landing, [CONTRACTS[INSERTED]], site.warehouse, inbox.position)
+    site.deliver(INSERTED, JUNE, "1,A,,late", "2,A,,new", "x,A,,bad", header="Post,Track,Width,Note", name=".b.CSV")
+    catch_up(writer)
+    inbox.forget_that_increment_ended(0)
+    catch_up(writer)
+    assert bag(site.table(INSERTED).select("note", "process_month")) == bag([("first", "202007"), ("new", "202006")])
+    assert bag(site.rejects("payload.note")) == bag([("repeat",), ("late",), ("bad",)])

@@ -5,8 +5,9 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from feedgate.functions.registry import register_functions
 from feedgate.functions.times import TimePattern
-from tests.support import evaluate, settings
+from tests.support import evaluate, frame, settings
 
 WITH_MILLIS = TimePattern("yyyy-MM-dd HH:mm:ss.SSS")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -52,3 +53,66 @@ def test_strict_instants_apply_the_offset_and_ignore_the_session_zone(spark):
 def test_patterns_may_have_adjacent_fields_and_quoted_text(spark):
     expected = {"20200631T05": carried_millis(2020, 7, 1, 5), "202006T05": None, "20200601 05": None}
     assert evaluate(spark, TimePattern("yyyyMMdd'T'HH").lenient_millis("cell"), expected) == expected
+
+
+# By pattern and text: the instant that it is read as, or None if it does not fit, and whether it is strict.
+WORDED = {
+    "EEE dd-MMM-yyyy": {
+        "Mon 15-Jun-2020": ((2020, 6, 15), True),
+        "Tue 15-Jun-2020": ((2020, 6, 15), False),
+        "MONDAY 15-JUNE-2020": ((2020, 6, 15), False),
+        "Wed 31-jun-2020": ((2020, 7, 1), False),
+        "Mon 15-Foo-2020": (None, False),
+        "Mon 15-06-2020": (None, False),
+    },
+    "dd/MM/yy hh:mm a": {
+        "15/06/20 12:05 AM": ((2020, 6, 15, 0, 5), True),
+        "31/12/39 12:05 PM": ((2039, 12, 31, 12, 5), True),
+        "01/01/40 01:05 pm": ((1940, 1, 1, 13, 5), False),
+        "15/06/1820 11:00 PM": ((1820, 6, 15, 23), False),
+        "29/02/21 01:00 AM": ((2021, 3, 1, 1), False),
+        "15/06/20 12:05": (None, False),
+    },
+    "yyyy-MM-dd'T'HH:mm:ssXXX": {
+        "2020-06-15T10:00:00Z": ((2020, 6, 15, 10), True),
+        "2020-06-15T10:00:00-05:30": ((2020, 6, 15, 15, 30), True),
+        "2020-06-15T10:00:00-0530": (None, False),
+    },
+    "MMMM d, yyyy H 'o''clock' X": {
+        "September 3, 2020 7 o'clock +02": ((2020, 9, 3, 5), True),
+        "May 03, 2020 17 o'clock Z": ((2020, 5, 3, 17), False),
+    },
+    "HH:mm:ss.SSSSSS": {
+        "00:00:01.234567": ((1970, 1, 1, 0, 0, 1, 234), True),
+        "00:00:01x234567": (None, False),
+    },
+}
+WORDED_CASES = [(pattern, text, *answer) for pattern, texts in WORDED.items() for text, answer in texts.items()]
+
+
+@pytest.mark.parametrize("pattern", WORDED)
+def test_names_half_days_two_digit_years_and_iso_offsets(spark, pattern):
+    rules = TimePattern(pattern)
+    judged = f"({rules.fits('cell')}, {rules.lenient_millis('cell')}, {rules.is_strict('cell')})"
+    expected = {
+        text: (fields is not None, fields and carried_millis(*fields), is_strict)
+        for text, (fields, is_strict) in WORDED[pattern].items()
+    }
+    assert evaluate(spark, judged, expected) == expected
+
+
+def test_sql_users_may_give_every_row_its_own_pattern(spark):
+    register_functions(spark)
+    rows = frame(spark, [case[:2] for case in WORDED_CASES] + [(None, "1"), ("d", None)], "pattern STRING, cell STRING")
+    found = [millis for (millis,) in rows.selectExpr("unix_millis(read_time(cell, pattern))").collect()]
+    assert found == [fields and carried_millis(*fields) for _, _, fields, _ in WORDED_CASES] + [None, None]
+    with pytest.raises(Exception, match="unsupported qq"):
+        spark.sql("SELECT read_time('1', 'qq')").collect()
+
+
+def test_more_zone_names_fit_only_on_request(spark):
+    offsets = {"CET": 60, "cest": 120, "Eastern Daylight Time": -240, "CENTRAL EUROPEAN SUMMER TIME": 120}
+    offsets |= {"central standard time": -360} | dict.fromkeys(["Z", "XYZ", "Europe/Paris", "Pacific/Auckland"])
+    expected = {f"12:00 {zone}": offset for zone, offset in offsets.items()}
+    assert evaluate(spark, TimePattern("HH:mm z", wide_zones=True).offset_minutes("cell"), expected) == expected
+    assert evaluate(spark, TimePattern("HH:mm z").offset_minutes("cell"), expected) == dict.fromkeys(expected)

@@ -1,19 +1,23 @@
 """Commits that survive a stop at any point, compaction, and damaged files."""
 
 import itertools
+import time
 from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import types as T
 
-from feedgate import Files, Warehouse
+from feedgate import ConcurrentWrite, Files, Warehouse
 from feedgate.plans.compaction import compact
 from feedgate.queries.drills import run_until_killed
+from feedgate.sources.deliveries import CsvDeliveries
+from feedgate.sources.files import StagingFolder
+from feedgate.sources.journal import Entry
 from feedgate.sources.ledger import read_ledger
-from feedgate.sources.warehouse import UnfinishedCommit
-from tests.site import CUTOFF, INSERTED, UPSERTED
+from tests.site import CUTOFF, INSERTED, UPSERTED, Site
 from tests.support import bag
 
 SCHEMA = T.StructType().add("id", T.LongType())
@@ -44,21 +48,95 @@ def write(warehouse, ids, month, **options):
 
 
 @pytest.mark.parametrize("renames", range(7))
-def test_a_commit_stopped_after_any_rename_is_all_or_nothing(spark, site, renames):
+@pytest.mark.parametrize(("other_month", "restamp"), [("202005", True), ("202004", True), ("202004", False)])
+def test_a_commit_stopped_after_any_rename_is_all_or_nothing(spark, site, renames, other_month, restamp):
     warehouse = site.warehouse
     write(warehouse, range(1), "202005")
     replaced = [file.path for file in warehouse.table("t").data_files()]
     write(warehouse, range(1, 2), "202005")
+    write(warehouse, range(2, 3), other_month)
     with suppress(Stopped):
         stopping = Warehouse(FilesThatStop(spark, renames), warehouse.root)
-        write(stopping, range(2, 4), "202006", replacing=replaced, restamp=True)
+        write(stopping, range(3, 5), "202006", replacing=replaced, restamp=restamp)
 
-    if 0 < renames < 6:
-        with pytest.raises(UnfinishedCommit):
-            warehouse.read("t", SCHEMA)
-    warehouse.recover()
-    before, after = [(0, "202005"), (1, "202005")], [(1, "202006"), (2, "202006"), (3, "202006")]
+    before = [(0, "202005"), (1, "202005"), (2, other_month)]
+    after = [(row, "202006" if restamp else month) for row, month in before[1:]] + [(3, "202006"), (4, "202006")]
     assert bag(warehouse.read("t", SCHEMA)) == bag(after if renames else before)
+    assert warehouse.read("other", SCHEMA).isEmpty()
+    seen_plainly = {row.id for row in warehouse.table("t").read(SCHEMA).collect()}
+    assert {0, 1, 2} <= seen_plainly or {1, 2, 3, 4} <= seen_plainly
+    warehouse.recover()
+    assert bag(warehouse.table("t").read(SCHEMA)) == bag(after if renames else before)
+
+
+class InterruptedDeliveries(CsvDeliveries):
+    """Lets something else happen once a load has begun."""
+
+    def __init__(self, landing, meanwhile):
+        super().__init__(landing)
+        self._meanwhile = meanwhile
+
+    def checked_rows(self, contract, batches, hold):
+        self._meanwhile()
+        return super().checked_rows(contract, batches, hold)
+
+
+def test_of_two_overlapping_loads_the_second_to_publish_is_refused(spark, site):
+    site.deliver(INSERTED, "2020060100", "A,1")
+    site.deliver(UPSERTED, "2020060100", "A,1")
+    rival = Site(spark, site.folder).ingestion()
+    overtaken = {INSERTED: InterruptedDeliveries(site.landing, lambda: rival.run([INSERTED], CUTOFF))}
+    with pytest.raises(ConcurrentWrite, match=INSERTED):
+        replace(site.ingestion(), deliveries=overtaken).run([INSERTED], CUTOFF)
+    assert (site.table(INSERTED).count(), site.rejects("*").count(), read_ledger(site.warehouse).count()) == (1, 0, 1)
+    assert [report.feed for report in site.ingestion().run([INSERTED, UPSERTED], CUTOFF)] == [UPSERTED]
+
+
+def test_loads_of_different_feeds_may_overlap(spark, site):
+    for feed in INSERTED, UPSERTED:
+        site.deliver(feed, "2020060100", "A,1", "A,x")
+    rival = Site(spark, site.folder).ingestion()
+    overtaken = {INSERTED: InterruptedDeliveries(site.landing, lambda: rival.run([UPSERTED], CUTOFF))}
+    replace(site.ingestion(), deliveries=overtaken).run([INSERTED], CUTOFF)
+    assert bag(site.rejects("table_name")) == bag([(INSERTED,), (UPSERTED,)])
+
+
+def test_only_one_writer_gets_a_number_in_the_journal(site):
+    journal, staging = site.warehouse.journal, StagingFolder(site.warehouse.files, site.warehouse.root)
+    assert [journal.enter(1, Entry(name, 0, [], [], []), staging) for name in ("first", "second")] == [True, False]
+
+
+def test_a_batch_whose_marker_is_taken_away_during_its_load_is_not_published(site):
+    site.deliver(INSERTED, "2020060100", "A,1")
+    marker = site.batch_folder(INSERTED, "2020060100") / "_SUCCESS"
+    with pytest.raises(ConcurrentWrite, match="_SUCCESS"):
+        withdrawn = {INSERTED: InterruptedDeliveries(site.landing, marker.unlink)}
+        replace(site.ingestion(), deliveries=withdrawn).run([INSERTED], CUTOFF)
+    assert site.table(INSERTED).isEmpty()
+
+
+def test_a_vanished_marker_does_not_block_recovery(site):
+    site.deliver(INSERTED, "2020060100", "A,1")
+    run_until_killed(site.ingestion(), INSERTED, CUTOFF, lambda path: path.endswith("_SUCCESS"))
+    (site.batch_folder(INSERTED, "2020060100") / "_SUCCESS").unlink()
+    site.deliver(INSERTED, "2020060200", "A,2")
+    site.ingestion().run([INSERTED], CUTOFF)
+    assert bag(site.table(INSERTED).select("post")) == bag([(1,), (2,)])
+
+
+def test_only_old_files_that_finished_commits_replaced_are_listed_for_deletion(spark, site):
+    warehouse = site.warehouse
+    write(warehouse, range(2), "202005")
+    first, second = warehouse.table("t").data_files()
+    write(warehouse, range(2, 3), "202005", replacing=[first.path])
+    with suppress(Stopped):
+        write(Warehouse(FilesThatStop(spark, 3), warehouse.root), range(3, 4), "202005", replacing=[second.path])
+    (site.folder / "warehouse" / "_retired" / "kept by hand").mkdir()
+
+    assert len(list((site.folder / "warehouse" / "_retired").iterdir())) == 3
+    assert warehouse.retired_folders(before=int(time.time()) - 3600) == []
+    (folder,) = warehouse.retired_folders(before=int(time.time()) + 1)
+    assert [file.name for file in warehouse.files.find(folder, "*/*/*")] == [first.name]
 
 
 def test_an_error_before_publishing_leaves_nothing_behind(spark, site):
@@ -68,7 +146,7 @@ def test_an_error_before_publishing_leaves_nothing_behind(spark, site):
     assert not any(path.is_file() for path in site.folder.rglob("*"))
 
 
-@pytest.mark.parametrize("fatal_ending", [".json", ".orc", "_SUCCESS"])
+@pytest.mark.parametrize("fatal_ending", ["", ".json", "=202006", "_SUCCESS"])
 def test_a_restarted_load_neither_loses_nor_doubles_a_row(site, fatal_ending):
     site.deliver(INSERTED, "2020060100", "A,1", "A,1", "A,x", "A,2")
     run_until_killed(site.ingestion(), INSERTED, CUTOFF, lambda path: path.endswith(fatal_ending))
