@@ -13,8 +13,12 @@ def uniform(value: Column | str, purpose: str, seed: int = 0) -> Column:
 
 
 def bounded_sample(rows: DataFrame, id_column: str, size: int) -> DataFrame:
-    """At most ``size`` rows, the same ones however the table is partitioned."""
-    return rows.orderBy(uniform(id_column, "sample"), *rows.columns).limit(size)
+    """At most ``size`` rows, the same ones however the table is partitioned.
+
+    They are those with the least draws. Only about twice as many are let through to the task that picks them.
+    """
+    draw = uniform(id_column, "sample")
+    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, *rows.columns).limit(size)
 
 
 def in_fold(fold: int, folds: int) -> Column:

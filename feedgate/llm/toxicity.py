@@ -1,19 +1,20 @@
 """Toxicity scores of texts whose disguises have been undone.
 
 The classifier sees restored text only. Its *cues* are words and the beginnings of words, so that it learns stems as
-well. A few insults make a text toxic however long it is, so cues count by presence, and their weights are never
-negative: harmless text cannot outweigh them.
+well. A few insults make a text toxic however long it is, so it only asks whether a cue comes once and whether it
+comes again, and no weight is negative: harmless text cannot outweigh them.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm import text
-from feedgate.llm.counting import KeyTable, partial_counts
+from feedgate.llm.counting import partial_counts
 from feedgate.llm.deobfuscation import Restorer, fit_restorer, restore_text
 from feedgate.llm.draws import bounded_sample
 from feedgate.llm.ragged import Ragged, distinct, scrambled
@@ -21,32 +22,49 @@ from feedgate.llm.tasks import annotate
 from feedgate.runtime import written
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
+# The last bit of a cue tells the repetition of a spelling from its first occurrence.
+_AGAIN = 1
 
-# The log likelihood ratio from which a cue is considered. Chance gives so much to a few cues in ten thousand.
-_LEAST_EVIDENCE = 6.5
+# The log likelihood ratio from which a cue is considered. Chance gives so much to about one cue in ten thousand.
+_LEAST_EVIDENCE = 8.0
 
 # The penalties on the sum and on the squares of the weights, and the number of passes over all of them.
 _SPARSITY, _RIDGE, _SWEEPS = 0.05, 0.1, 40
 
 
+class CueList:
+    """Some cues, to be looked for in texts."""
+
+    def __init__(self, cues: np.ndarray):
+        self._cues, self._spellings = pd.Index(cues), pd.Index(distinct(cues & ~_AGAIN))
+
+    def present(self, texts: pa.Array) -> Ragged:
+        """The places in the list of the cues that each text has."""
+        spellings = _spellings(texts)
+        per_text = [*map(_cues, spellings.where(self._spellings.get_indexer(spellings.values) >= 0))]
+        places = Ragged.of_lengths(self._cues.get_indexer(np.concatenate(per_text)), [*map(len, per_text)])
+        return places.where(places.values >= 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A logistic regression on the cues of restored text."""
 
     restorer: Restorer
-    weights: KeyTable
+    cues: CueList
+    weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        present = _present(self.restorer.restore(texts), self.weights)
-        return _sigmoid(self.bias + present.sums(self.weights.at(present.values)))
+        present = self.cues.present(self.restorer.restore(texts))
+        return _sigmoid(self.bias + present.sums(self.weights[present.values]))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _cues(texts: pa.Array) -> Ragged:
+def _spellings(texts: pa.Array) -> Ragged:
     """The hashes of each text's words, and of those beginnings of them after which the word goes on."""
     letters = text.letters(texts)
     runs = text.letter_runs(letters)
@@ -54,17 +72,15 @@ def _cues(texts: pa.Array) -> Ragged:
     terms = scrambled(positions << 32 | runs.values)
     before = np.cumsum(terms) - terms
     is_end = runs.values == 0
-    beginnings = (before - runs.spread(before[runs.offsets[:-1]]) + is_end).view(np.int64)
+    beginnings = (before - runs.spread(before[runs.offsets[:-1]]) + is_end).view(np.int64) << 1
     return letters.holding(beginnings).where(is_end | (positions >= _SHORTEST_STEM) & (positions <= _LONGEST_STEM))
 
 
-def _present(texts: pa.Array, known: KeyTable) -> Ragged:
-    """The distinct places in ``known`` of each text's cues."""
-    cues = _cues(texts)
-    places = known.find(cues.values)
-    found = cues.holding(places).where(places >= 0)
-    owners, places = np.divmod(distinct(found.owners << 32 | found.values), 1 << 32)
-    return Ragged.of_lengths(places, np.bincount(owners, minlength=len(texts)))
+def _cues(spellings: np.ndarray) -> np.ndarray:
+    """The distinct cues among the spellings of one text."""
+    cues = np.sort(spellings)
+    cues[1:] |= _AGAIN * (cues[1:] == cues[:-1])
+    return distinct(cues)
 
 
 def fit_toxicity_model(
@@ -85,10 +101,10 @@ def fit_toxicity_model(
     examples = written(restore_text(examples, restorer).selectExpr("doc_id", "toxic", "restored AS text"))
 
     cues = _leaning_cues(examples, max_cues)
-    candidates = KeyTable(cues, np.zeros(len(cues)))
+    candidates = CueList(cues)
 
     def presence(texts: pa.Array) -> list:
-        present = _present(texts, candidates)
+        present = candidates.present(texts)
         flags = np.zeros((len(texts), len(cues)), bool)
         flags[present.owners, present.values] = True
         return [[row.tobytes() for row in np.packbits(flags, axis=1, bitorder="little")]]
@@ -97,13 +113,13 @@ def fit_toxicity_model(
     flags = np.frombuffer(b"".join(table["flags"].to_pylist()), np.uint8).reshape(len(table), -(-len(cues) // 8))
     holders = [np.flatnonzero(flags[:, cue // 8] >> cue % 8 & 1).astype(np.int32) for cue in range(len(cues))]
     weights, bias = _fit_weights(holders, table["toxic"].to_numpy())
-    return ToxicityModel(restorer, KeyTable(cues[weights > 0], weights[weights > 0]), bias)
+    return ToxicityModel(restorer, CueList(cues[weights > 0]), weights[weights > 0], bias)
 
 
 def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
     """The cues whose texts are toxic more often than chance explains, by likelihood ratio, the strongest first."""
     rate = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
-    counts = partial_counts(examples, lambda texts: np.concatenate([*map(distinct, _cues(texts))]), F.col("toxic"))
+    counts = partial_counts(examples, lambda texts: np.concatenate([*map(_cues, _spellings(texts))]), F.col("toxic"))
     counts = counts.groupBy("key").agg(F.expr("sum(count * group) AS toxic"), F.expr("sum(count) AS texts"))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / F.col("texts")
