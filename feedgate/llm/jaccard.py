@@ -3,9 +3,10 @@
 1. Equal texts collapse into one set, which gets a size, a hashed bitmap and a prefix of its rarest shingles.
 2. Sets meet in a *tile* if they lie in one band of sizes and share a prefix shingle. Every link has such a tile.
 3. Tiles are cut into blocks of bounded size. In a block, bit counts of the bitmaps bound each overlap from above.
-   Only sets that pass are joined with their texts and intersected exactly, as sorted arrays.
-4. A block emits no pairs, only the few links that connect what it found. These are closed into components.
-5. A tile that took several blocks is finished by pairing its blocks, but for those within its largest component.
+   Only sets that pass are joined with their texts and intersected exactly, as sorted arrays. A block emits no pairs,
+   only the few links that connect what it found, and these are closed into components.
+4. Crowded tiles go first, each block on its own, which connects most of every large group.
+5. Then the blocks of every tile are paired, but for those within its largest component so far.
 
 So a huge group of near copies costs work in proportion to its size. Only sets that crowd into one tile and yet stay
 unconnected are all compared with each other, by their bitmaps and over many tasks.
@@ -24,9 +25,9 @@ from feedgate.operators.chains import least_linked_id
 from feedgate.operators.joins import counted_left_join, narrow_to_candidates, salted_join
 from feedgate.runtime import written
 
-# The expected load of a block, in shingles, when a tile is first cut and when blocks are paired. A member weighs
-# its shingles and a fixed amount, which bounds the members of a block as well as its bytes.
-BLOCK_LOAD = 1 << 18
+# The expected load of a block, in shingles, on its own and when blocks are paired. A member weighs its shingles and
+# a fixed amount, which bounds the members of a block as well as its bytes.
+BLOCK_LOAD = 1 << 15
 PAIRED_BLOCK_LOAD = 1 << 20
 _MEMBER_LOAD = 1 << 10
 
@@ -106,14 +107,9 @@ def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``id`` and ``least`` for every set that is not the least of its component."""
     count = members.count()
-    sizes = members.groupBy("tile").agg(F.ceil(_load() / BLOCK_LOAD).alias("blocks"), F.count("*").alias("sets"))
-    sizes = written(sizes.where("sets > 1").drop("sets"))
-    sized = counted_left_join(members, sizes, ["tile"], spread_by="doc_id", at_most=count).where("blocks > 0")
-    labels = least_linked_id(_links(_first_blocks(sized), texts, similarity))
-    if sizes.where("blocks > 1").isEmpty():
-        return labels
-    crowded = written(_labelled(sized.where("blocks > 1"), labels))
-    merges = least_linked_id(_links(_paired_blocks(crowded, count), texts, similarity))
+    labels = least_linked_id(_links(_crowded_blocks(members, count), texts, similarity))
+    labelled = written(_labelled(members, labels))
+    merges = least_linked_id(_links(_paired_blocks(labelled, count), texts, similarity))
     moved = counted_left_join(labels, merges.toDF("least", "merged"), ["least"], spread_by="id", at_most=count)
     return moved.selectExpr("id", "coalesce(merged, least) AS least").union(merges)
 
@@ -127,28 +123,32 @@ def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _first_blocks(sized: DataFrame) -> DataFrame:
-    """Deal each tile to its blocks. A tile of several is dealt twice, so that what its blocks find is connected."""
-    return sized.selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS deal").selectExpr(
+def _crowded_blocks(members: DataFrame, at_most: int) -> DataFrame:
+    """Deal the tiles that need several blocks. Each is dealt twice, so that what its blocks find is connected."""
+    sizes = written(members.groupBy("tile").agg(F.ceil(_load() / BLOCK_LOAD).alias("blocks")).where("blocks > 1"))
+    crowded = counted_left_join(members, sizes, ["tile"], spread_by="doc_id", at_most=at_most).where("blocks > 1")
+    return crowded.selectExpr("*", "explode(array(1, 2)) AS deal").selectExpr(
         "*", "xxhash64(tile, deal, pmod(xxhash64(tile, deal, doc_id), blocks)) AS block", "doc_id AS component"
     )
 
 
-def _paired_blocks(crowded: DataFrame, at_most: int) -> DataFrame:
-    """Let the members outside a tile's main component meet each other and those inside, block by block."""
-    loads = crowded.groupBy("tile", "component").agg(_load().alias("load"))
+def _paired_blocks(members: DataFrame, at_most: int) -> DataFrame:
+    """Let the members outside a tile's main component meet each other and those inside, two blocks at a time."""
+    loads = members.groupBy("tile", "component").agg(_load().alias("load"))
     plans = loads.groupBy("tile").agg(
         F.max_by("component", "load").alias("main"),
         F.ceil(F.max("load") / PAIRED_BLOCK_LOAD).alias("inside"),
         F.ceil((F.sum("load") - F.max("load")) / PAIRED_BLOCK_LOAD).alias("outside"),
     )
     plans = written(plans.where("outside > 0"))
-    mixed = counted_left_join(crowded, plans, ["tile"], spread_by="doc_id", at_most=at_most).where("outside > 0")
-    return mixed.selectExpr(
+    mixed = counted_left_join(members, plans, ["tile"], spread_by="doc_id", at_most=at_most).where("outside > 0")
+    paired = mixed.selectExpr(
         "*",
         "IF(component = main, outside + pmod(xxhash64(doc_id), inside), pmod(xxhash64(doc_id), outside)) AS own",
         "explode(sequence(0, IF(component = main, outside, outside + inside) - 1)) AS partner",
-    ).withColumn("block", F.expr("xxhash64(tile, least(own, partner), greatest(own, partner))"))
+    )
+    pair = F.xxhash64("tile", F.least("own", "partner"), F.greatest("own", "partner"))
+    return paired.where("own != partner").withColumn("block", pair)
 
 
 def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
