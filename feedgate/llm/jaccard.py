@@ -46,18 +46,25 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.
     the least id among its rows, so different texts known by one id are connected. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
-    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text", digest.alias("digest"))
-    rows = written(texts.drop("text"))
-    sets = written(_signed_sets(texts, similarity))
-    labels = _components(_tiles(sets.where("doc_id IS NOT NULL"), similarity), texts, similarity)
-    of_text = _labelled(sets, labels).select("digest", "n_shingles", "component")
-    return counted_left_join(rows, of_text, ["digest"], spread_by="doc_id", at_most=rows.count()).selectExpr(
-        "doc_id", "n_shingles", "IF(n_shingles = 0 OR doc_id IS NULL, doc_id, component) AS component_id"
-    )
+    similarity, texts = _similarity(width, threshold), _texts(docs)
+    sets = _signed_sets(texts, similarity)
+    labels = _components(_tiles(sets, similarity), texts, similarity)
+    return _per_row(texts, _labelled(sets, labels), "component").withColumnRenamed("class_id", "component_id")
+
+
+def jaccard_links(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """The links behind ``jaccard_components``, between classes of equal texts, and the members of these classes.
+
+    A link has the classes ``a`` < ``b`` and their ``similarity``, and a member has ``doc_id``, ``n_shingles`` and
+    ``class_id``, the least id with its text. A group of n near copies can have n * (n - 1) / 2 links, so ask for
+    the components unless every pair is needed.
+    """
+    similarity, texts = _similarity(width, threshold), _texts(docs)
+    sets = _signed_sets(texts, similarity)
+    members = _tiles(sets, similarity).withColumn("component", F.col("doc_id"))
+    suspects = _suspects(_paired_blocks(members, members.count()), texts, similarity)
+    links = map_groups(suspects, "block", similarity.links, "a BIGINT, b BIGINT, similarity DOUBLE")
+    return links.distinct(), _per_row(texts, sets, "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -72,6 +79,24 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     return kept.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def _similarity(width: int, threshold: float) -> Similarity:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    return Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text", "unhex(sha2(coalesce(text, ''), 256)) AS digest")
+
+
+def _per_row(texts: DataFrame, sets: DataFrame, class_column: str) -> DataFrame:
+    """Give every row the size and the ``class_id`` of its set. A row without words or id is a class of its own."""
+    rows, of_text = written(texts.drop("text")), sets.select("digest", "n_shingles", F.col(class_column).alias("class"))
+    return counted_left_join(rows, of_text, ["digest"], spread_by="doc_id", at_most=rows.count()).selectExpr(
+        "doc_id", "n_shingles", "IF(n_shingles = 0 OR doc_id IS NULL, doc_id, class) AS class_id"
+    )
+
+
 def _signed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text: ``digest``, its least ``doc_id``, ``n_shingles``, ``bitmap`` and ``prefix``."""
     repeats = written(partial_counts(texts, similarity.repeated_keys).groupBy("key").agg(F.sum("count").alias("count")))
@@ -79,7 +104,7 @@ def _signed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "n_shingles BIGINT, bitmap BINARY, prefix ARRAY<BIGINT>"
     signed = annotate(texts, lambda chunk: similarity.sign(chunk, commonness.value), schema)
     signature = (F.first(name).alias(name) for name in ("n_shingles", "bitmap", "prefix"))
-    return signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *signature)
+    return written(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *signature))
 
 
 def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -88,7 +113,7 @@ def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Near copies share most of their prefixes. So that they do not meet once for each shingle, all shingles that
     have the same least document, their leader, make one tile per band.
     """
-    postings = sets.select("doc_id", F.explode("prefix").alias("shingle"))
+    postings = sets.where("doc_id IS NOT NULL").select("doc_id", F.explode("prefix").alias("shingle"))
     leaders = postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets"))
     leaders = written(leaders.where("sets > 1"))
     crowded = leaders.where(F.col("sets") > _SETS_PER_PART).orderBy(F.desc("sets")).limit(_HOT_SHINGLES)
@@ -153,9 +178,14 @@ def _paired_blocks(members: DataFrame, at_most: int) -> DataFrame:
 
 def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between components, enough to connect all that the members of each block connect."""
+    return map_groups(_suspects(blocks, texts, similarity), "block", similarity.verify, "a BIGINT, b BIGINT")
+
+
+def _suspects(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose bitmaps allow a link, with their texts, in blocks of those that may be connected."""
     members = blocks.select("block", "doc_id", "component", "n_shingles", "bitmap")
     lists = map_groups(members, "block", similarity.screen, "members ARRAY<STRUCT<doc_id BIGINT, component BIGINT>>")
     suspects = written(lists.distinct().select(F.xxhash64("members").alias("block"), F.inline("members")))
     needed = narrow_to_candidates(texts.select("doc_id", "text"), suspects, ["doc_id"], suspects.count())
     needed = needed.join(suspects, "doc_id", "left_semi").distinct()
-    return map_groups(suspects.join(needed, "doc_id"), "block", similarity.verify, "a BIGINT, b BIGINT")
+    return suspects.join(needed, "doc_id")

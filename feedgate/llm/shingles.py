@@ -76,10 +76,8 @@ class Similarity:
 
     def verify(self, members: list[dict]) -> set[tuple[int, int]]:
         """Link the components of members that come with their texts. Pairs that are connected already are skipped."""
-        texts = pa.array([member["text"] for member in members], pa.large_string())
-        sets = [distinct(own) for own in self.shingles(text.word_hashes(texts))]
-        signed = [member | {"n_shingles": len(own), "bitmap": _bitmap(own)} for member, own in zip(members, sets)]
-        block = _Block(self, signed)
+        sets, block = self._read(members)
+        before = block.components.tolist()
         for member, own in enumerate(sets):
             partners = block.possible_partners(member)
             while len(partners):
@@ -87,8 +85,22 @@ class Similarity:
                 if self.suffices(_overlap(own, sets[other]), len(own) + len(sets[other])):
                     merged = block.connect(member, other)
                     partners = partners[block.components[partners] != merged]
-        moves = zip((member["component"] for member in members), block.components.tolist())
-        return {(before, after) for before, after in moves if before != after}
+        return {(old, new) for old, new in zip(before, block.components.tolist()) if old != new}
+
+    def links(self, members: list[dict]) -> Iterator[tuple[int, int, float]]:
+        """Every link between members that come with their texts: the lesser id, the greater and their similarity."""
+        sets, block = self._read(members)
+        for member, own in enumerate(sets):
+            for other in block.possible_partners(member):
+                overlap, summed_sizes = _overlap(own, sets[other]), len(own) + len(sets[other])
+                if self.suffices(overlap, summed_sizes):
+                    yield *sorted(members[end]["doc_id"] for end in (member, other)), overlap / (summed_sizes - overlap)
+
+    def _read(self, members: list[dict]) -> tuple[list[np.ndarray], "_Block"]:
+        texts = pa.array([member["text"] or "" for member in members], pa.large_string())
+        sets = [distinct(own) for own in self.shingles(text.word_hashes(texts))]
+        signed = [member | {"n_shingles": len(own), "bitmap": _bitmap(own)} for member, own in zip(members, sets)]
+        return sets, _Block(self, signed)
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
@@ -122,7 +134,7 @@ class _Block:
         size, sizes = self._sizes[member], self._sizes[others]
         differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[member]).sum(axis=1, dtype=np.int64)
         most_overlap = np.minimum((sizes + size - differing) // 2, np.minimum(sizes, size))
-        return others[self._similarity.suffices(most_overlap, sizes + size)]
+        return others[(most_overlap > 0) & self._similarity.suffices(most_overlap, sizes + size)]
 
     def connect(self, member: int, other: int) -> int:
         """Merge the components of two members into the lesser one, and return that."""

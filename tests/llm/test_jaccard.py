@@ -7,22 +7,27 @@ import numpy as np
 import pytest
 
 from feedgate.llm import jaccard, queries, queries_sql, shingles
-from feedgate.llm.jaccard import drop_near_duplicates, jaccard_components
+from feedgate.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose
 from tests.support import assert_matches_sql, bag
 
 
+def shingle_set(text, width):
+    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def all_links(sets, threshold):
+    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b])
+    scored = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in pairs)
+    return [(a, b, float(similarity)) for a, b, similarity in scored if similarity >= Fraction(str(threshold))]
+
+
 def brute_force(texts, width, threshold):
-    sets = []
-    for text in texts:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    components = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        overlap = len(sets[a] & sets[b])
-        if overlap and overlap >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - overlap):
-            lesser, greater = sorted((components[a], components[b]))
-            components = [lesser if own == greater else own for own in components]
+    sets, components = [shingle_set(text, width) for text in texts], list(range(len(texts)))
+    for a, b, _ in all_links(sets, threshold):
+        lesser, greater = sorted((components[a], components[b]))
+        components = [lesser if own == greater else own for own in components]
     return [(doc_id, len(sets[doc_id]), component) for doc_id, component in enumerate(components)]
 
 
@@ -58,6 +63,16 @@ def test_components_equal_brute_force(spark, monkeypatch, width, threshold, smal
     assert bag(result) == bag(brute_force(texts, width, threshold))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "PAIRED_BLOCK_LOAD", 30_000)
+    texts = families(random.Random(0))
+    links, members = jaccard_links(documents(spark, texts))
+    classes = [texts.index(text) for text in texts]
+    expected = all_links([shingle_set(text, 5) for text in texts], 0.8)
+    assert bag(members.select("doc_id", "class_id")) == bag(enumerate(classes))
+    assert bag(links) == bag(link for link in expected if {*link[:2]} <= {*classes})
+
+
 def test_a_similarity_exactly_at_the_threshold_links_and_long_texts_count_whole(spark):
     words = [f"w{number}" for number in range(200)]
     half = len(LONG_TEXT) // 2
