@@ -5,17 +5,21 @@ languages. Iterative proportional fitting, or raking, finds a factor for every *
 that sampling each document with the product of its factors meets all the targets together.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm import text
 from feedgate.llm.draws import uniform
-from feedgate.llm.text import WORD
+from feedgate.llm.tasks import annotate
 from feedgate.runtime import written
 
 _MAX_SWEEPS, _TOLERANCE = 500, 1e-9
@@ -32,15 +36,19 @@ class Tempered:
 Target = Mapping[str | None, float] | Tempered
 
 
-def word_count() -> Column:
-    """The words of ``text``, as a stand-in for a tokenizer's count. A null text has none."""
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+def describe(docs: DataFrame, topics: Mapping[str, Sequence[str]], otherwise: str = "general") -> DataFrame:
+    """For a corpus that has neither, add a ``topic`` and ``n_tokens`` from the whole ``text``.
 
+    The topic is the first of which the text holds a keyword, exactly as it is given, and words stand for tokens.
+    """
+    names = pa.array([*topics, otherwise])
+    patterns = ["|".join(map(re.escape, keywords)) for keywords in topics.values()]
+
+    def described(texts: pa.Array) -> list:
+        found = [pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in patterns]
+        return [names.take(np.argmax([*found, np.ones(len(texts), bool)], axis=0)), text.word_counts(texts)]
 
-def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """For a corpus without topics: the first topic of which ``text`` holds a keyword, exactly as it is given."""
-    found = (F.when(reduce(or_, map(F.col("text").contains, words)), topic) for topic, words in keywords.items())
-    return F.coalesce(*found, F.lit(otherwise))
+    return annotate(docs, described, "topic STRING, n_tokens BIGINT")
 
 
 def mix(

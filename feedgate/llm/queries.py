@@ -38,10 +38,6 @@ TOPIC_KEYWORDS = {
 }
 
 
-def topic() -> Column:
-    return mixing.keyword_topic(TOPIC_KEYWORDS, otherwise="general")
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder).table("documents")
 
@@ -117,6 +113,5 @@ def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in the training mixture, and whether it is drawn. Words stand for tokens."""
-    docs = _documents(spark, folder).withColumns({"topic": topic(), "n_tokens": mixing.word_count()})
-    mixed = mixing.mix(docs, MIXTURE, MIXTURE_TOKEN_SHARE)
+    mixed = mixing.mix(mixing.describe(_documents(spark, folder), TOPIC_KEYWORDS), MIXTURE, MIXTURE_TOKEN_SHARE)
     return mixed.select("doc_id", *MIXTURE, "n_tokens", "probability", "sampled")

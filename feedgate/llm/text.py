@@ -10,9 +10,14 @@ from xxhash import xxh3_64_intdigest
 
 from feedgate.llm.ragged import Ragged
 
-# The characters that separate words, and a word as a regular expression.
+# The characters that separate words.
 BLANKS = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    split = pc.ascii_split_whitespace(texts)
+    lengths = Ragged.of_lengths(pc.binary_length(split.flatten()).to_numpy(), split.value_lengths().to_numpy())
+    return lengths.sums(lengths.values > 0)
 
 
 def words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

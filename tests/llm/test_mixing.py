@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.llm import queries
-from feedgate.llm.mixing import Tempered, keyword_topic, mix, word_count
+from feedgate.llm.mixing import Tempered, describe, mix
 from tests.llm.corpus import documents
 from tests.support import bag, physical_plan
 
@@ -66,17 +66,18 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(corpus):
 
 
 def test_odd_rows(odd, empty):
-    rows = mix(odd, queries.MIXTURE, 0.5, tokens=word_count()).collect()
+    rows = mix(describe(odd, queries.TOPIC_KEYWORDS), queries.MIXTURE, 0.5).collect()
     assert len(rows) == odd.count()
     assert all(0 <= row.probability <= 1 and row.sampled is not None for row in rows)
     assert len({row.sampled for row in rows if row.doc_id == 50}) == 1
-    assert mix(empty, queries.MIXTURE, 0.5, tokens=word_count()).collect() == []
+    assert mix(describe(empty, queries.TOPIC_KEYWORDS), queries.MIXTURE, 0.5).collect() == []
 
 
 def test_the_first_topic_with_a_keyword_is_taken(spark):
-    topic = keyword_topic({"sea": ["wave", "tide"], "sky": ["cloud"]}, otherwise="other")
-    topics = documents(spark, ["cloud tide", "cloud", "Cloud", None]).select("doc_id", topic)
-    assert dict(topics.collect()) == {0: "sea", 1: "sky", 2: "other", 3: "other"}
+    docs = documents(spark, [" cloud\ttide ", "cloud", "Cloud axb", None])
+    described = describe(docs, {"sea": ["a.b", "tide"], "sky": ["cloud"]}, otherwise="other")
+    expected = [(0, "sea", 2), (1, "sky", 1), (2, "other", 2), (3, "other", 0)]
+    assert bag(described.select("doc_id", "topic", "n_tokens")) == bag(expected)
 
 
 def test_the_corpus_is_mixed_to_its_tempered_sources(spark, snapshot_dir):
