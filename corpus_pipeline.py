@@ -26,11 +26,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents, as learned from those of ``docs`` that the table ``labels`` marks.
+    """Drop toxic documents, as learned from the tables ``documents`` and ``labels``.
 
-    Null and empty texts have the lowest score, and repeats share their fate. Without labels nothing is dropped.
+    A labelled document is an example even if an earlier stage has dropped it. Null and empty texts have the lowest
+    score, and repeats share their fate. Without labels nothing is dropped.
     """
-    model = fit_toxicity_model(docs, Snapshot(spark, sf_dir).table("labels"))
+    tables = Snapshot(spark, sf_dir)
+    model = fit_toxicity_model(tables.table("documents"), tables.table("labels"))
     scored = score_toxicity(_packed(docs, "text"), model)
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("original.*")
 
@@ -45,9 +47,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the training mixture. A null source or language is one of its own, and repeats share their fate."""
-    described = _packed(docs, "doc_id", "text", "source", "lang").withColumn("topic", queries.topic())
-    mixed = mixing.mix(described, queries.MIXTURE, queries.MIXTURE_TOKEN_SHARE, tokens=mixing.word_count())
-    return mixed.where("sampled").select("original.*")
+    described = mixing.describe(_packed(docs, "doc_id", "text", "source", "lang"), queries.TOPIC_KEYWORDS)
+    return mixing.mix(described, queries.MIXTURE, queries.MIXTURE_TOKEN_SHARE).where("sampled").select("original.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
