@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,38 +10,50 @@ from pyspark.sql import DataFrame
 from feedgate.llm.tasks import annotate
 from feedgate.llm.vocabulary import Vocabulary
 
-# Counts are remembered for so many segments and so many pieces, of at most so many characters.
-_CACHE_ENTRIES, _CACHED_LENGTH = 1 << 19, 64
-
-# Stands after the last symbol, and in the place of one that was merged into its left neighbour.
-_NOTHING = -1
-
-
-def count_merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
-    """The number of tokens that ``symbols`` merge into. ``merges`` gives a pair's rank and the merged symbol.
-
-    The heap holds adjacent pairs by rank and place. An entry is stale if its place no longer holds that pair.
-    Each merge unlinks one symbol, so n symbols take O(n log n) steps.
-    """
-    count = len(symbols)
-    heap = [(merge, at) for at, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))) if merge]
-    heapify(heap)
-    symbols = [*symbols, _NOTHING]
-    following, preceding = [*range(1, count + 1)], [*range(-1, count)]
-    while heap:
-        merge, at = heappop(heap)
-        right = following[at]
-        if merges.get((symbols[at], symbols[right])) is not merge:
-            continue
-        count -= 1
-        symbols[at], symbols[right] = merge[1], _NOTHING
-        before, after = preceding[at], following[right]
-        following[at], preceding[after] = after, at
-        if with_before := merges.get((symbols[before], merge[1])):
-            heappush(heap, (with_before, before))
-        if with_after := merges.get((merge[1], symbols[after])):
-            heappush(heap, (with_after, at))
-    return count
+# Counts are remembered for so many segments, of at most so many characters.
+_CACHE_ENTRIES, _CACHED_LENGTH = 1 << 20, 64
+
+# Stands before the first and after the last symbol, and merges with nothing.
+_EDGE = -1
+
+
+class MergeRanks:
+    """The merges of a vocabulary by their left and then their right symbol. Ranks count from 1."""
+
+    def __init__(self, merges: list[tuple[int, int, int]], symbols: int):
+        self._merged = [_EDGE, *(merged for _, _, merged in merges)]
+        self._ranks: list[dict[int, int]] = [{} for _ in range(symbols + 1)]
+        for rank, (left, right, _) in enumerate(merges, 1):
+            self._ranks[left][right] = rank
+
+    def count_merged(self, symbols: list[int]) -> int:
+        """The number of tokens that ``symbols`` merge into: their number less that of the merges.
+
+        The heap holds adjacent pairs by rank and place, packed into one integer. An entry is stale if the pair at
+        its place has another rank by now. Each merge unlinks one symbol, so n symbols take O(n log n) steps.
+        """
+        ranks, merged, count = self._ranks, self._merged, len(symbols)
+        symbols, places = [_EDGE, *symbols, _EDGE], count + 1
+        following, preceding = [*range(1, places + 1)], [*range(-1, places)]
+        rank_at = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        heap = [rank * places + at for at, rank in enumerate(rank_at) if rank]
+        heapify(heap)
+        while heap:
+            rank, at = divmod(heappop(heap), places)
+            if rank_at[at] != rank:
+                continue
+            count -= 1
+            before, right = preceding[at], following[at]
+            following[at] = after = following[right]
+            preceding[after], rank_at[right] = at, None
+            symbols[at] = symbol = merged[rank]
+            rank_at[before] = with_before = ranks[symbols[before]].get(symbol)
+            rank_at[at] = with_after = ranks[symbol].get(symbols[after])
+            if with_before:
+                heappush(heap, with_before * places + before)
+            if with_after:
+                heappush(heap, with_after * places + at)
+        return count
 
 
 class _Remembered(dict):
@@ -64,15 +77,12 @@ class TokenCounter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._merges = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(vocabulary.merges)}
+        self._merges = MergeRanks(vocabulary.merges, vocabulary.size)
         self._of_segment = _Remembered(self._count_segment)
-        self._of_piece = _Remembered(self._count_piece)
-
-    def _count_piece(self, piece: str) -> int:
-        return count_merged(self._vocabulary.symbols(piece), self._merges)
 
     def _count_segment(self, segment: str) -> int:
-        return sum(map(self._of_piece.__getitem__, self._vocabulary.pieces(segment)))
+        vocabulary = self._vocabulary
+        return sum([self._merges.count_merged(vocabulary.symbols(piece)) for piece in vocabulary.pieces(segment)])
 
     def count(self, texts: pa.Array) -> list[int]:
         return [sum(map(self._of_segment.__getitem__, self._vocabulary.segments(text))) for text in texts.to_pylist()]

@@ -8,9 +8,20 @@ from typing import Self
 
 from tokenizers import Tokenizer
 
-# Unicode's white space. No supported tokenizer joins what lies on either side of the start of a run of it.
+# Unicode's white space, and the small letters of Latin-1.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SEGMENT = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_SMALL = "a-zß-öø-ÿ"
+
+# A segment ends where white space begins, or where a full stop or comma follows a plain word.
+_SEGMENT = re.compile(rf"[{_SPACE}]*+(?:[A-Z{_SMALL}]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" [{_SMALL}]+")
+# A tokenizer is supported only if this text gives the same pieces by segments as it does whole.
+_PROBE = "It's  3.14, déjà straße!\n\n (Øre). a.b,c\t \xa0 x 12345.\r\n end "
+
+# Printable Latin-1 characters spell their own byte. The other bytes take the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_OF = dict(enumerate(_UNPRINTABLE, 256))
+_CHARACTER_OF = {byte: character for character, byte in _BYTE_OF.items()}
 
 # Options of a tokenizer file that would change its results and are not implemented.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -20,8 +31,8 @@ _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 class Vocabulary:
     """The tokens and ranked merges of a byte-level BPE tokenizer, with or without a suffix for word ends.
 
-    The file's own normalizer and pre-tokenizer cut a text into pieces, so that every character is classed as the
-    tokenizer's makers meant. All merging is left to the operators.
+    The file's own normalizer and pre-tokenizer cut all but plain words into pieces, so that every character is
+    classed as the tokenizer's makers meant. All merging is left to the operators.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -38,7 +49,11 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         # The ids of the left, the right and the merged token, from the lowest rank up.
         self.merges = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs]
+        self.size = max([*self._ids.values(), *self._special.values()]) + 1
         self.decodes_to_bytes = config["decoder"] is not None
+        self._spelled_space = "".join(self._split(" a")).removesuffix("a")
+        if [piece for segment in self.segments(_PROBE) for piece in self.pieces(segment)] != self._split(_PROBE):
+            raise ValueError("unsupported tokenizer: it does not cut texts at the ends of words")
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Self:
@@ -57,12 +72,18 @@ class Vocabulary:
 
     def pieces(self, segment: str) -> list[str]:
         """The parts of a segment within which symbols merge, spelled with one character per byte."""
+        if _PLAIN_WORD.fullmatch(segment):
+            word = segment if segment.isascii() else segment.encode().decode("latin-1").translate(_CHARACTER_OF)
+            return [self._spelled_space + word[1:]]
         if segment in self._special:
             # No spelled piece holds a space, so this one cannot be mistaken for text.
             return [f" {segment}"]
+        return self._split(segment)
+
+    def _split(self, text: str) -> list[str]:
         if self._normalizer is not None:
-            segment = self._normalizer.normalize_str(segment)
-        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(segment)]
+            text = self._normalizer.normalize_str(text)
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]
 
     def symbols(self, piece: str) -> list[int]:
         """The ids that a piece starts out as."""
@@ -72,16 +93,13 @@ class Vocabulary:
 
     def spellings(self) -> list[bytes | None]:
         """What each id decodes to, or None if it is unused."""
-        # Printable Latin-1 characters spell their own byte. The other bytes take the characters from 256 on.
-        printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-        byte_of = dict(enumerate(sorted({*range(256)} - {*printable}), 256))
         spelled = {
-            number: token.translate(byte_of).encode("latin-1") if self.decodes_to_bytes else token.encode()
+            number: token.translate(_BYTE_OF).encode("latin-1") if self.decodes_to_bytes else token.encode()
             for token, number in self._ids.items()
             if token not in self._special
         }
         spelled |= {number: token.encode() for token, number in self._special.items()}
-        return [spelled.get(number) for number in range(max(spelled) + 1)]
+        return [spelled.get(number) for number in range(self.size)]
 
 
 def _check_supported(config: dict) -> None:

@@ -69,6 +69,7 @@ def test_a_merge_that_outranks_its_own_part_is_taken_at_once():
     merges = [(ab, a, aba), (a, b, ab)]
     (merged,) = bpe.MergeTable(merges).merge(Ragged.of_lengths(np.array([a, b, a, b]), [4]))
     assert merged.tolist() == [aba, b]
+    assert token_counts.MergeRanks(merges, 4).count_merged([a, b, a, b, a]) == 3
 
 
 def test_options_that_would_change_the_result_are_refused():
