@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from feedgate.llm.draws import bounded_sample
 from feedgate.llm.ragged import Ragged
 from feedgate.llm.tasks import map_batches
-from feedgate.runtime import written
+from feedgate.runtime import full_width, written
 
-# The components, on average, in one part of the index and in one block of queries.
+# The most components, on average, in one part of the index and in one block of queries.
 PART_VALUES = 1 << 21
 BLOCK_VALUES = 1 << 20
 
@@ -101,10 +101,9 @@ def build_index(vectors: DataFrame, *, pivots: int = 64, sample_size: int = 4096
 
     Vectors shorter than the longest count as padded with zeros.
     """
-    vectors = vectors.select("vec_id", "vector")
-    dimensions = vectors.selectExpr("greatest(max(size(vector)), 1)").first()[0]
-    sampled_ids = bounded_sample(vectors.select("vec_id"), "vec_id", sample_size)
-    sample = bounded_sample(vectors.join(F.broadcast(sampled_ids), "vec_id", "left_semi"), "vec_id", sample_size)
+    vectors = written(vectors.select("vec_id", "vector", F.size("vector").alias("size")))
+    dimensions = vectors.selectExpr("greatest(max(size), 1)").first()[0]
+    sample = bounded_sample(vectors, "vec_id", sample_size)
     centres = _choose_pivots(_matrix(sample.toArrow()["vector"], dimensions), pivots)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -115,7 +114,7 @@ def build_index(vectors: DataFrame, *, pivots: int = 64, sample_size: int = 4096
             yield *batch.columns, nearest, distances, np.linalg.norm(matrix, axis=1)
 
     schema = "vec_id BIGINT, vector ARRAY<BIGINT>, pivot INT, distance DOUBLE, length DOUBLE"
-    entries = written(map_batches(vectors, keyed, schema))
+    entries = written(map_batches(vectors.drop("size"), keyed, schema))
     extents = F.min("distance"), F.max("distance"), F.max("length")
     summary = entries.groupBy("pivot").agg(F.count("*"), *extents).collect()
     shells = {number: Annulus(centres[number], *extent) for number, _, *extent in sorted(summary)}
@@ -177,7 +176,9 @@ def _pieces(index: PivotIndex, rows: dict[int, int], piece_values: int) -> Colum
 
 def _parts(index: PivotIndex) -> tuple[DataFrame, Column]:
     """The entries with their ``part``, and the number of parts at a row's pivot."""
-    parts = _pieces(index, index.sizes, PART_VALUES)
+    # In a small index, parts shrink to one task's share, so that a crowded pivot still occupies many.
+    share = max(sum(index.sizes.values()) // full_width(index.entries.sparkSession), _LEAST_ANNULUS)
+    parts = _pieces(index, index.sizes, min(PART_VALUES, share * index.dimensions))
     return index.entries.drop("length").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), parts
 
 
