@@ -46,10 +46,8 @@ def jaccard_components(docs: DataFrame, *, width: int = 5, threshold: float = 0.
     the least id among its rows, so different texts known by one id are connected. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    similarity, texts = _similarity(width, threshold), _texts(docs)
-    sets = _signed_sets(texts, similarity)
-    labels = _components(_tiles(sets, similarity), texts, similarity)
-    return _per_row(texts, _labelled(sets, labels), "component").withColumnRenamed("class_id", "component_id")
+    join = _Join(docs, width, threshold)
+    return join.per_row(_labelled(join.sets, join.components())).withColumnRenamed("class_id", "component_id")
 
 
 def jaccard_links(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -59,12 +57,11 @@ def jaccard_links(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) ->
     ``class_id``, the least id with its text. A group of n near copies can have n * (n - 1) / 2 links, so ask for
     the components unless every pair is needed.
     """
-    similarity, texts = _similarity(width, threshold), _texts(docs)
-    sets = _signed_sets(texts, similarity)
-    members = _tiles(sets, similarity).withColumn("component", F.col("doc_id"))
-    suspects = _suspects(_paired_blocks(members, members.count()), texts, similarity)
-    links = map_groups(suspects, "block", similarity.links, "a BIGINT, b BIGINT, similarity DOUBLE")
-    return links.distinct(), _per_row(texts, sets, "doc_id")
+    join = _Join(docs, width, threshold)
+    members = _unconnected(join.tiles())
+    suspects = join.suspects(_paired_blocks(members, members.count()))
+    links = map_groups(suspects, "block", join.similarity.links, "a BIGINT, b BIGINT, similarity DOUBLE")
+    return links.distinct(), join.per_row(_unconnected(join.sets))
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,39 +76,73 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
     return kept.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-def _similarity(width: int, threshold: float) -> Similarity:
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    return Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text", "unhex(sha2(coalesce(text, ''), 256)) AS digest")
-
-
-def _per_row(texts: DataFrame, sets: DataFrame, class_column: str) -> DataFrame:
-    """Give every row the size and the ``class_id`` of its set. A row without words or id is a class of its own."""
-    rows, of_text = written(texts.drop("text")), sets.select("digest", "n_shingles", F.col(class_column).alias("class"))
-    return counted_left_join(rows, of_text, ["digest"], spread_by="doc_id", at_most=rows.count()).selectExpr(
-        "doc_id", "n_shingles", "IF(n_shingles = 0 OR doc_id IS NULL, doc_id, class) AS class_id"
-    )
+class _Join:
+    """``sets`` has one row per distinct text: ``digest``, least ``doc_id``, ``n_shingles``, ``bitmap``, ``prefix``."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("width must be positive, and threshold above 0 and at most 1")
+        self.similarity = Similarity(width, Fraction(threshold).limit_denominator(1_000_000))
+        digest = "unhex(sha2(coalesce(text, ''), 256))"
+        self._texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text", f"{digest} AS digest")
+        self.sets = written(_signed_sets(self._texts, self.similarity))
+
+    def tiles(self) -> DataFrame:
+        """The members of every tile: ``tile``, ``doc_id`` and ``n_shingles``.
+
+        A pair meets in the band of its smaller set, so a set visits the bands down to its smallest possible partner.
+        """
+        threshold = float(self.similarity.threshold)
+        band_width = max(-2 * math.log(threshold), 0.1)
+        least_partner = F.greatest(F.floor(F.col("n_shingles") * threshold), F.lit(1))
+        bands = F.sequence(F.floor(F.log(least_partner) / band_width), F.floor(F.log("n_shingles") / band_width))
+        sized = _followers(self.sets).join(self.sets.select("doc_id", "n_shingles"), "doc_id")
+        banded = sized.withColumn("band", F.explode(bands))
+        return written(banded.select(F.xxhash64("leader", "band").alias("tile"), "doc_id", "n_shingles"))
+
+    def components(self) -> DataFrame:
+        """``id`` and ``least`` for every set that is not the least of its component."""
+        members = self.tiles()
+        count = members.count()
+        labels = self._connected(_crowded_blocks(_unconnected(members), count))
+        merges = self._connected(_paired_blocks(written(_labelled(members, labels)), count))
+        moved = counted_left_join(labels, merges.toDF("least", "merged"), ["least"], spread_by="id", at_most=count)
+        return moved.selectExpr("id", "coalesce(merged, least) AS least").union(merges)
+
+    def _connected(self, blocks: DataFrame) -> DataFrame:
+        return least_linked_id(map_groups(self.suspects(blocks), "block", self.similarity.verify, "a BIGINT, b BIGINT"))
+
+    def suspects(self, blocks: DataFrame) -> DataFrame:
+        """The members whose bitmaps allow a link, with their texts, in blocks of those that may be connected."""
+        signatures = self.sets.select("doc_id", "n_shingles", "bitmap")
+        members = blocks.select("block", "doc_id", "component").join(signatures, "doc_id")
+        member_list = "members ARRAY<STRUCT<doc_id BIGINT, component BIGINT>>"
+        lists = map_groups(members, "block", self.similarity.screen, member_list).distinct()
+        suspects = written(lists.select(F.xxhash64("members").alias("block"), F.inline("members")))
+        texts = narrow_to_candidates(self._texts.select("doc_id", "text"), suspects, ["doc_id"], suspects.count())
+        return suspects.join(texts.join(suspects, "doc_id", "left_semi").distinct(), "doc_id")
+
+    def per_row(self, labelled_sets: DataFrame) -> DataFrame:
+        """Give every row its set's size, and its component as ``class_id``. A row without words or id stands alone."""
+        rows, of_text = written(self._texts.drop("text")), labelled_sets.select("digest", "n_shingles", "component")
+        return counted_left_join(rows, of_text, ["digest"], spread_by="doc_id", at_most=rows.count()).selectExpr(
+            "doc_id", "n_shingles", "IF(n_shingles = 0 OR doc_id IS NULL, doc_id, component) AS class_id"
+        )
 
 
 def _signed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per distinct text: ``digest``, its least ``doc_id``, ``n_shingles``, ``bitmap`` and ``prefix``."""
     repeats = written(partial_counts(texts, similarity.repeated_keys).groupBy("key").agg(F.sum("count").alias("count")))
     commonness = texts.sparkSession.sparkContext.broadcast(most_frequent(repeats, F.floor(F.log2("count"))))
     schema = "n_shingles BIGINT, bitmap BINARY, prefix ARRAY<BIGINT>"
     signed = annotate(texts, lambda chunk: similarity.sign(chunk, commonness.value), schema)
     signature = (F.first(name).alias(name) for name in ("n_shingles", "bitmap", "prefix"))
-    return written(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *signature))
+    return signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *signature)
 
 
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of every tile: ``tile``, ``doc_id``, ``n_shingles`` and ``bitmap``.
+def _followers(sets: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``leader``, the least document, of every prefix shingle that it shares with another.
 
-    Near copies share most of their prefixes. So that they do not meet once for each shingle, all shingles that
-    have the same least document, their leader, make one tile per band.
+    Near copies share most of their prefixes. By leader they meet a few times, and not once for each shingle.
     """
     postings = sets.where("doc_id IS NOT NULL").select("doc_id", F.explode("prefix").alias("shingle"))
     leaders = postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("sets"))
@@ -119,30 +150,17 @@ def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = leaders.where(F.col("sets") > _SETS_PER_PART).orderBy(F.desc("sets")).limit(_HOT_SHINGLES)
     hot = crowded.selectExpr("xxhash64(shingle) AS _hash", f"int(ceil(sets / {_SETS_PER_PART})) AS _parts")
     met = salted_join(postings, leaders.drop("sets"), ["shingle"], spread_by="doc_id", hot=hot)
-    members = met.select("leader", "doc_id").distinct().join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-
-    # A pair meets in the band of its smaller set, so a set visits the bands down to its smallest possible partner.
-    band_width = max(-2 * math.log(similarity.threshold), 0.1)
-    least_partner = F.greatest(F.floor(F.col("n_shingles") * float(similarity.threshold)), F.lit(1))
-    bands = F.sequence(F.floor(F.log(least_partner) / band_width), F.floor(F.log("n_shingles") / band_width))
-    banded = members.withColumn("band", F.explode(bands))
-    return written(banded.select(F.xxhash64("leader", "band").alias("tile"), "doc_id", "n_shingles", "bitmap"))
-
-
-def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id`` and ``least`` for every set that is not the least of its component."""
-    count = members.count()
-    labels = least_linked_id(_links(_crowded_blocks(members, count), texts, similarity))
-    labelled = written(_labelled(members, labels))
-    merges = least_linked_id(_links(_paired_blocks(labelled, count), texts, similarity))
-    moved = counted_left_join(labels, merges.toDF("least", "merged"), ["least"], spread_by="id", at_most=count)
-    return moved.selectExpr("id", "coalesce(merged, least) AS least").union(merges)
+    return met.select("leader", "doc_id").distinct()
 
 
 def _load() -> Column:
     return F.sum(F.col("n_shingles") + _MEMBER_LOAD)
 
 
+def _unconnected(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("component", F.col("doc_id"))
+
+
 def _labelled(sets: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = sets.join(labels.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
@@ -152,9 +170,8 @@ def _crowded_blocks(members: DataFrame, at_most: int) -> DataFrame:
     """Deal the tiles that need several blocks. Each is dealt twice, so that what its blocks find is connected."""
     sizes = written(members.groupBy("tile").agg(F.ceil(_load() / BLOCK_LOAD).alias("blocks")).where("blocks > 1"))
     crowded = counted_left_join(members, sizes, ["tile"], spread_by="doc_id", at_most=at_most).where("blocks > 1")
-    return crowded.selectExpr("*", "explode(array(1, 2)) AS deal").selectExpr(
-        "*", "xxhash64(tile, deal, pmod(xxhash64(tile, deal, doc_id), blocks)) AS block", "doc_id AS component"
-    )
+    block = F.expr("xxhash64(tile, deal, pmod(xxhash64(tile, deal, doc_id), blocks))")
+    return crowded.selectExpr("*", "explode(array(1, 2)) AS deal").withColumn("block", block)
 
 
 def _paired_blocks(members: DataFrame, at_most: int) -> DataFrame:
@@ -174,18 +191,3 @@ def _paired_blocks(members: DataFrame, at_most: int) -> DataFrame:
     )
     pair = F.xxhash64("tile", F.least("own", "partner"), F.greatest("own", "partner"))
     return paired.where("own != partner").withColumn("block", pair)
-
-
-def _links(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``(a, b)`` between components, enough to connect all that the members of each block connect."""
-    return map_groups(_suspects(blocks, texts, similarity), "block", similarity.verify, "a BIGINT, b BIGINT")
-
-
-def _suspects(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose bitmaps allow a link, with their texts, in blocks of those that may be connected."""
-    members = blocks.select("block", "doc_id", "component", "n_shingles", "bitmap")
-    lists = map_groups(members, "block", similarity.screen, "members ARRAY<STRUCT<doc_id BIGINT, component BIGINT>>")
-    suspects = written(lists.distinct().select(F.xxhash64("members").alias("block"), F.inline("members")))
-    needed = narrow_to_candidates(texts.select("doc_id", "text"), suspects, ["doc_id"], suspects.count())
-    needed = needed.join(suspects, "doc_id", "left_semi").distinct()
-    return suspects.join(needed, "doc_id")
