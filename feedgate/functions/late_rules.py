@@ -1,7 +1,7 @@
 """The row and time rules for a contract or a pattern that is known only when the query runs.
 
-``RowRules`` and ``TimePattern`` build their regular expressions ahead, which is several times faster and what loads
-use. Here the same are put together by SQL, row by row, so that a draft can be tried without any Python.
+``RowRules`` and ``TimePattern`` build their regular expressions ahead, once for all rows, and are what loads use.
+Here the same are put together by SQL, row by row, so that a draft can be tried without any Python.
 """
 
 from feedgate.functions import reasons, sql, time_fields

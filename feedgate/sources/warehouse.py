@@ -180,7 +180,7 @@ class Warehouse:
         if not any(steps):
             return table.read(schema, skip_corrupt_files=skip_corrupt_files)
         months = (
-            table.read_files(schema, paths, ignoreCorruptFiles=skip_corrupt_files).withColumn("month", F.lit(month))
+            table.read_files(schema, paths, ignoreCorruptFiles=skip_corrupt_files).select("*", F.lit(month))
             for month, paths in self._files_after(table, steps).items()
         )
         return reduce(DataFrame.union, months, table.read(schema, only=[]))
