@@ -25,10 +25,20 @@ CHUNK_BYTES = 1 << 19
 _ROW_BYTES = 64
 _ROWS_AT_ONCE = 256
 
+# The JVM and Python each hold several copies of a batch outside the heap. At Spark's default of 64 MB that takes
+# hundreds of MB per executor, so a session that has not chosen a size gets this one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without installing it. One that came as an archive is theirs already."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -60,7 +70,7 @@ def annotate(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` computes from chunks of ``column``, the only one it gets."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(added))
 
@@ -79,7 +89,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema`` as arrays or lists."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
