@@ -9,7 +9,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm import text
 from feedgate.llm.counting import partial_counts
+from feedgate.llm.ragged import distinct
 from feedgate.llm.tasks import annotate
 
 # The letters that a digit or sign may stand for.
@@ -65,6 +66,19 @@ _SUSPECT = re.compile(
     )""",
     re.VERBOSE,
 )
+_IS_SIGN = np.isin(np.arange(ord(max(LOOK_ALIKES)) + 2), [*map(ord, LOOK_ALIKES)])
+
+
+def _doubtful(lines: list[str]) -> np.ndarray:
+    """The numbers of the lines that may hold a suspect span. This is much cheaper than searching them all."""
+    by_line, is_letter = text.code_points(lines)
+    codes = by_line.values
+    is_hint = _IS_SIGN.take(codes, mode="clip")
+    # A stretched letter and the separators around a single character both come again two places on.
+    twice = np.flatnonzero(codes[:-2] == codes[2:])
+    stands_apart = ~is_letter[twice] & ~is_letter[twice - 2] & ~is_letter.take(twice + 4, mode="clip")
+    is_hint[twice[stands_apart | (codes[twice] == codes[twice + 1])]] = True
+    return distinct(np.searchsorted(by_line.offsets, np.flatnonzero(is_hint), side="right") - 1)
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
@@ -85,7 +99,12 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspect span replaced by its likeliest reading."""
-        return pa.array([_SUSPECT.sub(self._read, own) for own in pc.utf8_lower(texts).to_pylist()], pa.large_string())
+        split = pc.split_pattern(pc.utf8_lower(texts), "\n")
+        lines = split.flatten().to_pylist()
+        for number in _doubtful(lines).tolist():
+            lines[number] = _SUSPECT.sub(self._read, lines[number])
+        restored = ["\n".join(lines[start:end]) for start, end in pairwise(split.offsets.to_pylist())]
+        return pa.array(restored, pa.large_string())
 
     @cached_property
     def _remembered(self) -> Callable[[str], str]:

@@ -42,12 +42,16 @@ def _is_letter() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
+def code_points(texts: list[str]) -> tuple[Ragged, np.ndarray]:
+    """The code points of each text and a closing line break, and which of them are letters."""
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
+    return Ragged.of_lengths(codes, [len(text) + 1 for text in texts]), _is_letter().take(codes)
+
+
 def letters(texts: pa.Array) -> Ragged:
     """The code points of each text's letters in lower case, with one 0 after every run of letters."""
-    closed = [f"{text} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(closed).encode("utf-32-le"), "<u4")
-    is_letter = _is_letter()[codes]
-    return Ragged.of_lengths(codes * is_letter, list(map(len, closed))).where(is_letter | np.roll(is_letter, 1))
+    codes, is_letter = code_points(pc.utf8_lower(texts).to_pylist())
+    return codes.holding(codes.values * is_letter).where(is_letter | np.roll(is_letter, 1))
 
 
 def letter_runs(text_letters: Ragged) -> Ragged:

@@ -2,8 +2,10 @@ import random
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from feedgate.llm import queries
+from feedgate.llm import deobfuscation, queries
 from feedgate.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LONG_TEXT, documents, prose
 from tests.support import frame
@@ -24,6 +26,7 @@ DISGUISES = {
     "f00l": "fool",
     "foooooool": "fool",
 }
+FRAGMENTS = ["a ", "é.", "b-", "a", "aa", " ", "🙂", "ab", "€"]
 
 
 def labels(spark, rows):
@@ -48,6 +51,13 @@ def test_plain_text_is_left_alone(model, text):
     assert model.restorer.restore(pa.array([text])).to_pylist() == [text]
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_no_line_with_a_suspect_span_is_passed_over(lines):
+    suspect = {number for number, line in enumerate(lines) if deobfuscation._SUSPECT.search(line)}
+    assert suspect <= set(deobfuscation._doubtful(lines))
+
+
 def test_one_disguised_insult_is_found_even_at_the_end_of_a_very_long_text(model):
     chance = random.Random(1)
     toxic = [f"{prose(chance, 30)} {disguise}" for disguise in DISGUISES] + [f"{LONG_TEXT} 1d10t", f"f{'o' * 99_999}l"]
