@@ -1,25 +1,31 @@
 """Byte-pair encoding and decoding, many words at a time.
 
 The symbols of all new words of a chunk lie in one flat array. In each step, every word merges its pair of lowest
-rank, and the ranks of the pairs that this creates are found by binary search over the sorted pair keys.
+rank, and the ranks of the pairs that this creates are found by binary search over the sorted pair keys. A very
+long word would take a step for each distinct merge in it, so it is cut wherever no merge can join two neighbours.
 
 Token ids are kept as one binary per text, of little-endian unsigned 32-bit integers, as training loaders read them.
 """
 
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedgate.llm.ragged import Ragged
+from feedgate.llm.ragged import Ragged, distinct
 from feedgate.llm.tasks import annotate
 from feedgate.llm.vocabulary import Vocabulary
 
 # Encoded segments are remembered until there are so many, or until they hold so many ids.
 _CACHED_SEGMENTS, _CACHED_IDS = 1 << 19, 1 << 22
 
+# Words are cut after every so many steps. Ordinary words are finished before the first cut.
+_STEPS_PER_CUT = 24
+
 _ID_TYPE = np.dtype("<u4")
 _NO_RANK = np.iinfo(np.int32).max
 
@@ -29,6 +35,7 @@ class MergeTable:
 
     def __init__(self, merges: list[tuple[int, int, int]]):
         left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._pairs = pd.DataFrame({"left": left, "right": right})
         order = np.argsort(left << 32 | right)
         # A last key above all others gives every search a place to end.
         self._keys = np.append((left << 32 | right)[order], np.iinfo(np.int64).max)
@@ -43,13 +50,40 @@ class MergeTable:
         places = np.searchsorted(self._keys, keys)
         return np.where(self._keys[places] == keys, self._ranks[places], _NO_RANK)
 
+    @cached_property
+    def _joints(self) -> np.ndarray:
+        """The sorted keys of all neighbours that a merge can join, as they are or once they have grown outwards."""
+        pairs = self._pairs
+        for side, inner_side in ("left", "right"), ("right", "left"):
+            inner_parts = pd.DataFrame({side: self._merged, "part": self._pairs[inner_side]})
+            found = [pairs]
+            while len(found[-1]):
+                undone = found[-1].merge(inner_parts, on=side).drop(columns=side)
+                found.append(undone.rename(columns={"part": side}).drop_duplicates())
+            pairs = pd.concat(found)
+        return distinct(pairs["left"].to_numpy() << 32 | pairs["right"].to_numpy())
+
+    def _cut(self, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """New owners, by which a word also ends between neighbours that can never be joined."""
+        keys, places = symbols[:-1] << 32 | symbols[1:], np.arange(len(symbols))
+        is_apart = self._joints.take(np.searchsorted(self._joints, keys), mode="clip") != keys
+        starts_word = np.diff(owners, prepend=-1) > 0
+        starts_part = starts_word | np.concatenate([[True], is_apart])
+        return owners + np.maximum.accumulate(places * starts_part) - np.maximum.accumulate(places * starts_word)
+
     def merge(self, words: Ragged) -> Ragged:
-        """Merge each row of symbols as far as it goes. Rows that are finished leave the array."""
-        symbols, owners = words.values.astype(np.int64), words.owners
+        """Merge each row of symbols as far as it goes. Rows that are finished leave the array.
+
+        A symbol's owner is the offset of its row, which leaves room to number the row's parts in order.
+        """
+        symbols, owners = words.values.astype(np.int64), words.spread(words.offsets[:-1])
         ranks = np.full(len(symbols), _NO_RANK, np.int32)
         is_new = np.ones(len(symbols), bool)
         finished = [(symbols[:0], owners[:0])]
         while len(symbols):
+            if len(finished) % _STEPS_PER_CUT == 0:
+                owners = self._cut(symbols, owners)
+                ranks[np.flatnonzero(np.diff(owners))] = _NO_RANK
             same_word = owners[:-1] == owners[1:]
             changed = np.flatnonzero((is_new[:-1] | is_new[1:]) & same_word)
             ranks[changed] = self._rank(symbols[changed], symbols[changed + 1])
@@ -63,7 +97,8 @@ class MergeTable:
             is_new[chosen] = True
             symbols, owners, ranks, is_new = symbols[stays], owners[stays], ranks[stays], is_new[stays]
         symbols, owners = map(np.concatenate, zip(*finished))
-        return Ragged.of_lengths(symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words)))
+        order = np.argsort(owners, kind="stable")
+        return Ragged(symbols[order], np.searchsorted(owners[order], words.offsets))
 
     def _without_conflicts(self, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The places of a word's lowest pair that merge now. Where they overlap, as in 'aaaa', every other one."""

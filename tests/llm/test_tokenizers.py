@@ -4,8 +4,10 @@ import hashlib
 import json
 import os
 import random
+import string
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,31 @@ def test_very_long_words_and_runs_of_equal_pairs(name):
     assert_like_library(name, ["a" * 50_001, "ab" * 9_999, "!" * 777, " " * 1000, unbroken, *ODD_TEXTS[1:]])
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_a_word_with_thousands_of_distinct_merges_takes_few_steps(name):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    with patch.object(bpe.MergeTable, "_rank", autospec=True, side_effect=bpe.MergeTable._rank) as step:
+        assert_like_library(name, [f"before {word} after"])
+    assert len(set(library_ids(name, word))) > 1000
+    assert step.call_count < 200
+
+
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_cutting_words_at_every_step_changes_nothing(monkeypatch, name):
+    monkeypatch.setattr(bpe, "_STEPS_PER_CUT", 1)
+    chance = random.Random(2)
+    tokens = sorted(token for token in tools(name)[0].get_vocab() if token.isascii() and token.isalpha())
+    assert_like_library(name, [" ".join("".join(chance.choices(tokens, k=size)) for size in range(1, 150))])
+
+
+def test_a_token_that_two_merges_make_is_not_cut_off(monkeypatch):
+    monkeypatch.setattr(bpe, "_STEPS_PER_CUT", 1)
+    a, b, c, d, ab, bc, abc, abcd = range(8)
+    table = bpe.MergeTable([(b, c, bc), (a, b, ab), (a, bc, abc), (ab, c, abc), (abc, d, abcd)])
+    merged = table.merge(Ragged.of_lengths(np.array([d, a, b, c, d, a, b]), [0, 6, 0, 1]))
+    assert [own.tolist() for own in merged] == [[], [d, abcd, a], [], [b]]
+
+
 def test_results_survive_full_caches(monkeypatch):
     monkeypatch.setattr(bpe, "_CACHED_SEGMENTS", 5)
     monkeypatch.setattr(token_counts, "_CACHE_ENTRIES", 5)
