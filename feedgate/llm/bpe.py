@@ -149,11 +149,9 @@ class Codec:
         return segments.expand(self._encoded)
 
     def _encode_segments(self, segments: list[str]) -> Ragged:
-        pieces = _Numbering()
-        of_segments = pieces.number([self._vocabulary.pieces(segment) for segment in segments])
-        symbols = [self._vocabulary.symbols(piece) for piece in pieces]
-        words = Ragged.of_lengths(np.fromiter(chain.from_iterable(symbols), np.int64), list(map(len, symbols)))
-        return of_segments.expand(self._merges.merge(words))
+        pieces = [*map(self._vocabulary.pieces, segments)]
+        merged = self._merges.merge(self._vocabulary.symbol_rows([*chain.from_iterable(pieces)]))
+        return Ragged(merged.values, merged.offsets[np.cumsum([0, *map(len, pieces)])])
 
     def decode(self, ids: Ragged) -> pa.Array:
         """Ids that the vocabulary lacks are skipped. A tokenizer without a decoder joins its tokens with spaces."""

@@ -6,22 +6,26 @@ import re
 from pathlib import Path
 from typing import Self
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Unicode's white space, and the small letters of Latin-1.
+from feedgate.llm.ragged import Ragged
+
+# Unicode's white space, and the small and the capital letters of Latin-1.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SMALL = "a-zß-öø-ÿ"
+_SMALL, _CAPITAL = "a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ"
 
 # A segment ends where white space begins, or where a full stop or comma follows a plain word.
-_SEGMENT = re.compile(rf"[{_SPACE}]*+(?:[A-Z{_SMALL}]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
-_PLAIN_WORD = re.compile(f" [{_SMALL}]+")
+_SEGMENT = re.compile(rf"[{_SPACE}]*+(?:[{_CAPITAL}{_SMALL}]++(?=[ .,])|[^{_SPACE}]+)|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" [{_CAPITAL}]?[{_SMALL}]+")
 # A tokenizer is supported only if this text gives the same pieces by segments as it does whole.
-_PROBE = "It's  3.14, déjà straße!\n\n (Øre). a.b,c\t \xa0 x 12345.\r\n end "
+_PROBE = "It's  3.14, déjà Über Maß straße!\n\n (Øre). a.b,c\t \xa0 x 12345.\r\n end "
 
 # Printable Latin-1 characters spell their own byte. The other bytes take the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 _BYTE_OF = dict(enumerate(_UNPRINTABLE, 256))
-_CHARACTER_OF = {byte: character for character, byte in _BYTE_OF.items()}
+# In a piece, a special token is one character from here on, beyond those that spell bytes.
+_FIRST_SPECIAL = max(_BYTE_OF) + 1
 
 # Options of a tokenizer file that would change its results and are not implemented.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -40,8 +44,10 @@ class Vocabulary:
         _check_supported(config)
         model = config["model"]
         self._ids: dict[str, int] = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        word_end = model.get("end_of_word_suffix") or ""
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
+        self._special_pieces = {token: chr(code) for code, token in enumerate(self._special, _FIRST_SPECIAL)}
+        self._inner_ids, self._last_ids = self._character_ids(""), self._character_ids(word_end)
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -51,10 +57,16 @@ class Vocabulary:
         self.merges = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in pairs]
         self.size = max([*self._ids.values(), *self._special.values()]) + 1
         self.decodes_to_bytes = config["decoder"] is not None
-        self._spelled_space = "".join(self._split(" a")).removesuffix("a")
+        # How the tokenizer spells each Latin-1 character in a plain word.
+        self._spelled = ["".join(self._split(f"{chr(code)}a")).removesuffix("a") for code in range(256)]
         if [piece for segment in self.segments(_PROBE) for piece in self.pieces(segment)] != self._split(_PROBE):
             raise ValueError("unsupported tokenizer: it does not cut texts at the ends of words")
 
+    def _character_ids(self, suffix: str) -> dict[str, int]:
+        known = (character for character in map(chr, range(_FIRST_SPECIAL)) if character + suffix in self._ids)
+        special = {piece: self._special[token] for token, piece in self._special_pieces.items()}
+        return {character: self._ids[character + suffix] for character in known} | special
+
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> Self:
         """Read the local file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -73,11 +85,9 @@ class Vocabulary:
     def pieces(self, segment: str) -> list[str]:
         """The parts of a segment within which symbols merge, spelled with one character per byte."""
         if _PLAIN_WORD.fullmatch(segment):
-            word = segment if segment.isascii() else segment.encode().decode("latin-1").translate(_CHARACTER_OF)
-            return [self._spelled_space + word[1:]]
+            return [segment.translate(self._spelled)]
         if segment in self._special:
-            # No spelled piece holds a space, so this one cannot be mistaken for text.
-            return [f" {segment}"]
+            return [self._special_pieces[segment]]
         return self._split(segment)
 
     def _split(self, text: str) -> list[str]:
@@ -87,9 +97,14 @@ class Vocabulary:
 
     def symbols(self, piece: str) -> list[int]:
         """The ids that a piece starts out as."""
-        if piece[0] == " ":
-            return [self._special[piece[1:]]]
-        return [*map(self._ids.__getitem__, piece[:-1]), self._ids[piece[-1] + self._word_end]]
+        return [*map(self._inner_ids.__getitem__, piece[:-1]), self._last_ids[piece[-1]]]
+
+    def symbol_rows(self, pieces: list[str]) -> Ragged:
+        """The ``symbols`` of many pieces at once."""
+        ids = np.fromiter(map(self._inner_ids.__getitem__, "".join(pieces)), np.int64)
+        rows = Ragged.of_lengths(ids, list(map(len, pieces)))
+        ids[rows.offsets[1:] - 1] = [self._last_ids[piece[-1]] for piece in pieces]
+        return rows
 
     def spellings(self) -> list[bytes | None]:
         """What each id decodes to, or None if it is unused."""

@@ -84,6 +84,11 @@ def test_a_token_that_two_merges_make_is_not_cut_off(monkeypatch):
     assert [own.tolist() for own in merged] == [[], [d, abcd, a], [], [b]]
 
 
+@pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
+def test_every_latin_1_character_at_each_place_of_a_word(name):
+    assert_like_library(name, [f"a {own}nd a{own}d an{own}, {own}. {own}{own} " for own in map(chr, range(256))])
+
+
 def test_results_survive_full_caches(monkeypatch):
     monkeypatch.setattr(bpe, "_CACHED_SEGMENTS", 5)
     monkeypatch.setattr(token_counts, "_CACHE_ENTRIES", 5)
