@@ -7,10 +7,19 @@ from pathlib import Path
 import pytest
 
 from feedgate import queries
-from feedgate.queries import deliveries, deliveries_sql, loads, loads_sql, streams, streams_sql
+from feedgate.queries import loads, streams, streams_sql
 from feedgate.sources.snapshot import COMPLIANCE, Snapshot
 from tests.support import assert_matches_sql, bag, duckdb_over
 
+READERS_OF_CSV_FILES = (
+    "csv_read_records",
+    "ingest_all_feeds",
+    "ingest_shared_quarantine",
+    "ingest_test_feed_csv",
+    "ingest_track_compliance_csv",
+    "stream_csv_landing",
+)
+
 
 def restated_queries() -> list:
     """Each function ``name`` of a query module, paired with the constant ``NAME`` of its ``_sql`` twin."""
@@ -46,17 +55,16 @@ def awkward_snapshot_dir(snapshot_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(deliveries.csv_read_records, deliveries_sql.CSV_READ_RECORDS, id="read"),
-        pytest.param(loads.ingest_test_feed_csv, loads_sql.INGEST_TEST_FEED_CSV, id="load"),
-    ],
-)
+@pytest.mark.parametrize(("query", "statement"), [own for own in restated_queries() if own.id in READERS_OF_CSV_FILES])
 def test_files_are_read_under_their_own_names_whatever_these_are(spark, awkward_snapshot_dir, query, statement):
     assert_matches_sql(query(spark, awkward_snapshot_dir), statement, awkward_snapshot_dir)
 
 
+def test_a_load_stops_at_the_same_batch_whatever_its_files_are_called(spark, snapshot_dir, awkward_snapshot_dir):
+    plain, awkward = (loads.ingest_stop_on_error(spark, folder) for folder in (snapshot_dir, awkward_snapshot_dir))
+    assert bag(awkward.drop("error_text")) == bag(plain.drop("error_text"))
+
+
 def test_a_stream_of_files_adds_one_whole_valid_record_of_every_key(spark, awkward_snapshot_dir):
     table = streams.stream_csv_into_table(spark, awkward_snapshot_dir)
     key = Snapshot(spark, awkward_snapshot_dir).contracts[COMPLIANCE].key
