@@ -42,11 +42,17 @@ LOOK_ALIKES = {
     "€": "e",
     "*": "aeiou",
 }
-_SEPARATORS = " ._-"
+# The gap between the letters of a spaced word consists of up to so many separators.
+_SEPARATORS, _WIDEST_GAP = " \t._-*/~", 3
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
+_SIGNS = "".join(LOOK_ALIKES) + _INVISIBLE
 
-# Costs in nats: of a sign that stands for a letter, of a stretched letter, of a separator inside a word, and of a
+# Costs in nats: of a sign that stands for a letter, of a stretched letter, of spacing out a whole word, and of a
 # sign that is meant as written, inside a word and at its end. There, marks of emphasis and longer runs are free.
-_SWAPPED, _STRETCHED, _SPACED, _SIGN_INSIDE, _SIGN_AT_END = 1.5, 2.0, 0.3, 8.0, 7.0
+_SWAPPED, _STRETCHED, _SPACED, _SIGN_INSIDE, _SIGN_AT_END = 1.5, 2.0, 8.0, 8.0, 7.0
 _EMPHASIS = "!*"
 
 # The model's symbols: 0 between words, 1 to 26 for a to z, and five that all other letters share.
@@ -55,18 +61,19 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 
 _CACHED_WORDS, _CACHED_LENGTH = 1 << 16, 64
 
-_LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(''.join(LOOK_ALIKES))}]"
-_UNIT = f"(?:{_LETTER}|{_SIGN})"
-# Only these spans have more than one reading: three or more single characters with one kind of separator, words
-# with both letters and signs, and words with a letter three times in a row.
+_LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(_SIGNS)}]"
+_UNIT, _GAP = f"(?:{_LETTER}|{_SIGN})", f"[{re.escape(_SEPARATORS)}]{{1,{_WIDEST_GAP}}}"
+# Only these spans have more than one reading: three or more single characters with equal gaps, words with both
+# letters and signs, and words with a letter three times in a row or with three doubled letters in a row.
 _SUSPECT = re.compile(
     rf"""(?<![\w{_SIGN[1:]})(?:
-        {_UNIT}([{_SEPARATORS}]){_UNIT}(?:\1{_UNIT})+(?!{_LETTER}|\d)
-        | (?:{_LETTER}++{_SIGN} | {_SIGN}++{_LETTER} | {_LETTER}*?({_LETTER})\2\2){_UNIT}*+
+        {_UNIT}(?!\*\*)({_GAP}){_UNIT}(?:\1{_UNIT})+(?!\*?{_LETTER}|\d)
+        | (?:{_LETTER}++{_SIGN} | {_SIGN}++{_LETTER}){_UNIT}*+
+        | {_LETTER}*?({_LETTER})\2(?:\2|({_LETTER})\3({_LETTER})\4){_UNIT}*+
     )""",
     re.VERBOSE,
 )
-_IS_SIGN = np.isin(np.arange(ord(max(LOOK_ALIKES)) + 2), [*map(ord, LOOK_ALIKES)])
+_IS_SIGN = np.isin(np.arange(ord(max(_SIGNS)) + 2), [*map(ord, _SIGNS)])
 
 
 def _doubtful(lines: list[str]) -> np.ndarray:
@@ -74,10 +81,11 @@ def _doubtful(lines: list[str]) -> np.ndarray:
     by_line, is_letter = text.code_points(lines)
     codes = by_line.values
     is_hint = _IS_SIGN.take(codes, mode="clip")
-    # A stretched letter and the separators around a single character both come again two places on.
-    twice = np.flatnonzero(codes[:-2] == codes[2:])
-    stands_apart = ~is_letter[twice] & ~is_letter[twice - 2] & ~is_letter.take(twice + 4, mode="clip")
-    is_hint[twice[stands_apart | (codes[twice] == codes[twice + 1])]] = True
+    doubled = is_letter & (codes == np.roll(codes, -1))
+    is_hint |= doubled & (np.roll(doubled, -1) | np.roll(doubled, -2) & np.roll(doubled, -4))
+    lone = np.flatnonzero(is_letter & ~np.roll(is_letter, 1) & ~np.roll(is_letter, -1))
+    strides = np.diff(lone)
+    is_hint[lone[1:-1][(strides[:-1] == strides[1:]) & (strides[1:] <= _WIDEST_GAP + 1)]] = True
     return distinct(np.searchsorted(by_line.offsets, np.flatnonzero(is_hint), side="right") - 1)
 
 
@@ -107,22 +115,24 @@ class Restorer:
         return pa.array(restored, pa.large_string())
 
     @cached_property
-    def _remembered(self) -> Callable[[str], str]:
+    def _remembered(self) -> Callable[[str, str | None], str]:
         return lru_cache(_CACHED_WORDS)(self._decode)
 
     def _read(self, span: re.Match) -> str:
-        return self._remembered(span[0]) if len(span[0]) <= _CACHED_LENGTH else self._decode(span[0])
+        decode = self._remembered if len(span[0]) <= _CACHED_LENGTH else self._decode
+        return decode(span[0], span[1])
 
-    def _decode(self, span: str) -> str:
+    def _decode(self, span: str, gap: str | None) -> str:
         """Viterbi. A state is the last symbols, and holds the cheapest path there as a chain of readings."""
         if not any(map(str.isalpha, span)):
             return span
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for readings in _lattice(span):
+        for readings in _lattice(span, gap):
             extended = {}
             for start, (so_far, chain) in paths.items():
                 for reading, symbols, cost in readings:
-                    state, cost = start, cost + so_far
+                    # A spaced word pays for closing its first gap only.
+                    state, cost = start, so_far + (cost if symbols or start < _SYMBOLS else 0.0)
                     for symbol in symbols:
                         window = state * _SYMBOLS + symbol
                         cost += self._costs[window] if window else 0.0
@@ -137,20 +147,26 @@ class Restorer:
         return "".join(reversed(chosen))
 
 
-def _lattice(span: str) -> Iterator[list[tuple[str, list[int], float]]]:
-    """The readings of each run of a character, and of the word's end."""
-    runs = [(character, len(list(run))) for character, run in groupby(span)]
+def _lattice(span: str, gap: str | None) -> Iterator[list[tuple[str, list[int], float]]]:
+    """The readings of each run of a character, of each ``gap`` if the span is spaced, and of the word's end."""
+    if gap:
+        runs = [(character, 1) for character in span[:: len(gap) + 1]]
+    else:
+        runs = [(character, len(list(run))) for character, run in groupby(span)]
     for number, (character, length) in enumerate(runs, 1):
         read = _remembered_readings if length <= _CACHED_LENGTH else _readings
         yield read(character, length, number == len(runs))
+        if gap and number < len(runs):
+            kept = read(gap, 1, False) if gap in LOOK_ALIKES else [(gap, [0], 0.0)]
+            yield [*kept, ("", [], _SPACED)]
     yield [("", [0], 0.0)]
 
 
 def _readings(character: str, length: int, is_last: bool) -> list[tuple[str, list[int], float]]:
     """What a run may stand for: the text, its symbols and the channel's cost. The run as written is first."""
     as_written = character * length
-    if character in _SEPARATORS:
-        return [(as_written, [0], 0.0), ("", [], _SPACED)]
+    if character in _INVISIBLE:
+        return [(as_written, [0], _SIGN_INSIDE), ("", [], 0.0)]
     readings, letters, cost = [], character, 0.0
     if character in LOOK_ALIKES:
         at_end = 0.0 if character in _EMPHASIS or length > 2 else _SIGN_AT_END

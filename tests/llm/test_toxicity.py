@@ -25,8 +25,17 @@ DISGUISES = {
     "w0rthle$$": "worthless",
     "f00l": "fool",
     "foooooool": "fool",
+    "w o r t h l e s s": "worthless",
+    "i  d  i  o  t": "idiot",
+    "s - t - u - p - 1 - d": "stupid",
+    "s t * p i d": "stupid",
+    "l/o/s/e/r": "loser",
+    "s*t*u*p*i*d": "stupid",
+    "l*s*r": "loser",
+    "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
+    "iiddiioott": "idiot",
 }
-FRAGMENTS = ["a ", "é.", "b-", "a", "aa", " ", "🙂", "ab", "€"]
+FRAGMENTS = ["a ", "é.", "b-", "a", "aa", " ", "🙂", "ab", "€", "c / ", "d. ", "bbcc", "\N{WORD JOINER}"]
 
 
 def labels(spark, rows):
@@ -46,7 +55,9 @@ def test_disguises_are_undone(model):
     assert restored.to_pylist() == [f"kavi, {plain} hei" for plain in DISGUISES.values()]
 
 
-@pytest.mark.parametrize("text", ["kavi, torhei!", "kavi!!! mar***", "in 2020, 1 2 3 or $15", "idiot$$$", ""])
+@pytest.mark.parametrize(
+    "text", ["kavi, torhei!", "kavi!!! mar***", "in 2020, 1 2 3 or $15", "idiot$$$", "", "ka/vi - tor", "1/2/3 * * *"]
+)
 def test_plain_text_is_left_alone(model, text):
     assert model.restorer.restore(pa.array([text])).to_pylist() == [text]
 
