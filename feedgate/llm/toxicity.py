@@ -5,7 +5,9 @@ well. A few insults make a text toxic however long it is, so it only asks whethe
 comes again, and no weight is negative: harmless text cannot outweigh them.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,8 +19,10 @@ from feedgate.llm import text
 from feedgate.llm.counting import partial_counts
 from feedgate.llm.deobfuscation import Restorer, fit_restorer, restore_text
 from feedgate.llm.draws import bounded_sample
+from feedgate.llm.jaccard import jaccard_components
 from feedgate.llm.ragged import Ragged, distinct, scrambled
-from feedgate.llm.tasks import annotate
+from feedgate.llm.tasks import annotate, chunks, map_batches
+from feedgate.operators.joins import lookup_join
 from feedgate.runtime import written
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
@@ -31,6 +35,9 @@ _LEAST_EVIDENCE = 8.0
 # The penalties on the sum and on the squares of the weights, and the number of passes over all of them.
 _SPARSITY, _RIDGE, _SWEEPS = 0.05, 0.1, 40
 
+# About so many pairs of a cue and an example that has it are in memory at a time.
+_PAIRS_AT_ONCE = 1 << 24
+
 
 class CueList:
     """Some cues, to be looked for in texts."""
@@ -83,41 +90,40 @@ def _cues(spellings: np.ndarray) -> np.ndarray:
     return distinct(cues)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 40_000, max_cues: int = 1024
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, *, max_examples: int = 40_000) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the classifier from those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and those without a document are ignored, and an id
-    that is marked both ways is toxic. The classifier is fitted on a sample of at most ``max_examples`` labelled
-    documents, and on the ``max_cues`` cues that lean most to the toxic ones. One bit for each pair is collected.
+    that is marked both ways is toxic. Exact and near copies with the same label are one example. The classifier is
+    fitted on a sample of at most ``max_examples`` examples, and on every cue that leans to the toxic ones.
     Without a toxic example, every score is near 0.
     """
     restorer = fit_restorer(docs)
-    marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
-    marks = bounded_sample(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")
-    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = written(restore_text(examples, restorer).selectExpr("doc_id", "toxic", "restored AS text"))
-
-    cues = _leaning_cues(examples, max_cues)
-    candidates = CueList(cues)
-
-    def presence(texts: pa.Array) -> list:
-        present = candidates.present(texts)
-        flags = np.zeros((len(texts), len(cues)), bool)
-        flags[present.owners, present.values] = True
-        return [[row.tobytes() for row in np.packbits(flags, axis=1, bitorder="little")]]
-
-    table = annotate(examples, presence, "flags BINARY").drop("text").toArrow().sort_by("doc_id")
-    flags = np.frombuffer(b"".join(table["flags"].to_pylist()), np.uint8).reshape(len(table), -(-len(cues) // 8))
-    holders = [np.flatnonzero(flags[:, cue // 8] >> cue % 8 & 1).astype(np.int32) for cue in range(len(cues))]
-    weights, bias = _fit_weights(holders, table["toxic"].to_numpy())
+    examples = _examples(docs, labels, restorer, max_examples)
+    cues, counts = _leaning_cues(examples)
+    marks = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
+    holders = _Holders(examples, marks["doc_id"].to_numpy(), cues, counts)
+    weights, bias = _fit_weights(holders, marks["toxic"].to_numpy())
     return ToxicityModel(restorer, CueList(cues[weights > 0]), weights[weights > 0], bias)
 
 
-def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The cues whose texts are toxic more often than chance explains, by likelihood ratio, the strongest first."""
+def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, size: int) -> DataFrame:
+    """A sample of ``doc_id``, ``toxic`` and restored ``text``, in which the least id stands for a group of copies.
+
+    Copies are grouped before the draw, so that they cannot crowd other texts out of it. Each label of a group keeps
+    an example, since one added insult makes a toxic near copy of a harmless text.
+    """
+    marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic"))
+    labelled = lookup_join(docs.select("doc_id", "text"), marks, ["doc_id"], spread_by="text")
+    labelled = written(restore_text(labelled, restorer).selectExpr("doc_id", "restored AS text"))
+    groups = jaccard_components(labelled).join(marks, "doc_id").groupBy("component_id", "toxic")
+    firsts = written(groups.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    drawn = labelled.join(F.broadcast(bounded_sample(firsts, "doc_id", size)), "doc_id")
+    return written(drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+
+
+def _leaning_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The cues whose texts are toxic more often than chance explains, the strongest first, and how many have each."""
     rate = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
     counts = partial_counts(examples, lambda texts: np.concatenate([*map(_cues, _spellings(texts))]), F.col("toxic"))
     counts = counts.groupBy("key").agg(F.expr("sum(count * group) AS toxic"), F.expr("sum(count) AS texts"))
@@ -125,10 +131,53 @@ def _leaning_cues(examples: DataFrame, limit: int) -> np.ndarray:
     share = toxic / F.col("texts")
     evidence = toxic * F.log(share / rate) + F.when(clean > 0, clean * F.log((1 - share) / (1 - rate))).otherwise(0)
     leaning = counts.where((toxic > 1) & (share > rate) & (evidence > _LEAST_EVIDENCE))
-    return np.array([row.key for row in leaning.orderBy(evidence.desc(), "key").take(limit)], np.int64)
+    table = leaning.select("key", "texts", evidence.alias("evidence")).toArrow()
+    table = table.sort_by([("evidence", "descending"), ("key", "ascending")])
+    return table["key"].to_numpy(), table["texts"].to_numpy()
+
 
+class _Holders:
+    """For each cue in turn, the places among the sorted ``ids`` of the examples that have it.
+
+    They lie packed in a table. If they make more than one block, each pass reads them again, a block at a time.
+    """
 
-def _fit_weights(holders: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    def __init__(self, examples: DataFrame, ids: np.ndarray, cues: np.ndarray, counts: np.ndarray):
+        shared = examples.sparkSession.sparkContext.broadcast((CueList(cues), ids))
+        self._count = len(cues)
+        self._kind = kind = np.min_scalar_type(len(ids))
+
+        def by_cue(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+            candidates, sorted_ids = shared.value
+            for batch in filter(len, batches):
+                found = [*map(candidates.present, chunks(batch["text"]))]
+                present = np.concatenate([own.values for own in found])
+                places = np.searchsorted(sorted_ids, batch["doc_id"].to_numpy()).astype(kind)
+                places = places.repeat(np.concatenate([own.lengths for own in found]))[np.argsort(present)]
+                numbers, lengths = np.unique(present, return_counts=True)
+                yield numbers, [own.tobytes() for own in Ragged.of_lengths(places, lengths)]
+
+        pieces = map_batches(examples.select("doc_id", "text"), by_cue, "cue BIGINT, places BINARY")
+        joined = F.expr("aggregate(collect_list(places), X'', (all, more) -> concat(all, more)) AS places")
+        self._table = written(pieces.groupBy("cue").agg(joined))
+        starts = np.flatnonzero(np.diff(np.cumsum(counts) // _PAIRS_AT_ONCE, prepend=-1))
+        self._blocks = [*pairwise([*starts.tolist(), len(cues)])]
+        self._whole = self._read(0, len(cues)) if len(self._blocks) == 1 else None
+
+    def __len__(self) -> int:
+        return self._count
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for start, end in self._blocks:
+            yield from self._whole or self._read(start, end)
+
+    def _read(self, start: int, end: int) -> list[np.ndarray]:
+        block = self._table.where(F.col("cue").between(start, end - 1)).toArrow()
+        places = [np.sort(np.frombuffer(own.as_buffer(), self._kind)) for own in block["places"]]
+        return [places[row] for row in np.argsort(block["cue"].to_numpy())]
+
+
+def _fit_weights(holders: _Holders, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Elastic-net logistic regression by coordinate descent. ``holders`` lists the examples that have each cue."""
     weights, bias = np.zeros(len(holders)), float(np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1)))
     margins = np.full(len(toxic), bias)

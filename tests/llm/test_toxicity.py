@@ -1,11 +1,12 @@
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedgate.llm import deobfuscation, queries
+from feedgate.llm import deobfuscation, queries, toxicity
 from feedgate.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import LONG_TEXT, documents, prose
 from tests.support import frame
@@ -77,6 +78,30 @@ def test_one_disguised_insult_is_found_even_at_the_end_of_a_very_long_text(model
     assert model.score(pa.array(clean)).max() < 0.1
 
 
+def test_every_leaning_cue_is_fitted_in_one_block_or_in_many(spark, monkeypatch):
+    # Random letters stand for 1,200 insults, made up for the test. Each is in four toxic texts.
+    chance = random.Random(2)
+    insults = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(1200)]
+    texts = [f"{number} {insult}" for number, insult in enumerate(insults * 4 + ["hei"] * 35_000)]
+    docs, marks = documents(spark, texts), labels(spark, enumerate([1] * 4800 + [0] * 35_000))
+    whole = fit_toxicity_model(docs, marks)
+    assert whole.score(pa.array(insults)).min() > queries.TOXIC_FROM > whole.score(pa.array(["hei"]))[0]
+    monkeypatch.setattr(toxicity, "_PAIRS_AT_ONCE", 15_000)
+    assert fit_toxicity_model(docs, marks).weights.tolist() == whole.weights.tolist()
+
+
+def test_a_large_group_of_labelled_copies_counts_once(spark):
+    chance = random.Random(3)
+    toxic = [doc_id % 4 == 0 for doc_id in range(400)]
+    texts = [f"{prose(chance, 40)} {chance.choice(INSULTS) * own}" for own in toxic]
+    copied = prose(chance, 400, "south")
+    texts += [f"{copied} idiot"] * 300 + [f"{copied} idiot {prose(chance, 3)}" for _ in range(300)]
+    marks = labels(spark, enumerate([*map(int, toxic), *[1] * 600]))
+    fitted = fit_toxicity_model(documents(spark, texts), marks, max_examples=401)
+    assert fitted.score(pa.array([f"{prose(chance, 40)} {insult}" for insult in INSULTS * 10])).min() > 0.5
+    assert fitted.score(pa.array([copied, prose(chance, 40)])).max() < 0.1
+
+
 def test_odd_rows_and_odd_labels(spark, odd):
     marks = labels(spark, [(0, 0), (1, None), (None, 1), (50, 1), (50, 0), (51, 0), (999, 1)])
     scored = score_toxicity(odd, fit_toxicity_model(odd, marks)).collect()
