@@ -6,7 +6,7 @@ that sampling each document with the product of its factors meets all the target
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from feedgate.llm import text
 from feedgate.llm.draws import uniform
 from feedgate.llm.tasks import annotate
-from feedgate.runtime import written
+from feedgate.operators.joins import counted_left_join, lookup_join
+from feedgate.runtime import observed, written
 
 _MAX_SWEEPS, _TOLERANCE = 500, 1e-9
 
+# So many cells are raked in memory, and more as tables. So many factors of a column are written into the plan, and
+# more are joined. Neither changes the result.
+_COLLECTED_CELLS, _INLINE_LEVELS = 500_000, 128
+
 
 @dataclass(frozen=True)
 class Tempered:
@@ -57,7 +62,6 @@ def mix(
     token_share: float,
     *,
     tokens: Column | str = "n_tokens",
-    max_levels: int = 127,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's calibrated ``probability``, and whether it is ``sampled``.
@@ -66,8 +70,8 @@ def mix(
     ``targets`` says. No document is repeated: a level with too few tokens is taken whole, and the others make up
     for it. Where targets contradict each other, the first wins.
 
-    The ``max_levels`` heaviest levels of a column are raked one by one, and any others as one level with their summed
-    weight. That bounds the table which is collected and raked. The rows are read twice and never shuffled.
+    Every level is raked on its own, however many there are. The rows are read twice, and not shuffled unless a
+    column's factors are too many to broadcast.
 
     Null is a level like any other, and null or negative tokens count as none. The draw depends on ``doc_id`` and
     ``seed``, or on the text if there is no id, so repeated rows are sampled together. Columns of the added names are
@@ -78,17 +82,21 @@ def mix(
     columns = [_level(F.col(name)) for name in targets]
     names = [f"level_{number}" for number in range(len(targets))]
     cells = docs.select(*columns, tokens).toDF(*names, "tokens").groupBy(*names)
-    cells = written(cells.agg(F.expr("double(sum(greatest(tokens, 0))) AS tokens")))
+    cells, size = observed(cells.agg(F.expr("double(sum(greatest(tokens, 0))) AS tokens")), written, cells="count(*)")
 
-    margins = [_Margin(cells, name, target, max_levels) for name, target in zip(names, targets.values())]
-    numbered = cells.groupBy(*(margin.number(F.col(name)).alias(name) for name, margin in zip(names, margins)))
-    *levels, cell_tokens = (column.to_numpy() for column in numbered.sum("tokens").toArrow().columns)
-    factors = rake(levels, cell_tokens, [margin.weights for margin in margins], token_share)
+    margins = {name: _margin(cells, name, target) for name, target in zip(names, targets.values())}
+    if size["cells"] <= _COLLECTED_CELLS:
+        factors = _rake_collected(cells, margins, token_share)
+    else:
+        factors = _rake_tables(cells, size["cells"], margins, token_share)
 
-    own_factors = (F.lit(own.tolist())[margin.number(level)] for own, margin, level in zip(factors, margins, columns))
     draw = uniform(F.coalesce(F.col("doc_id").cast("string"), "text"), "mix", seed)
-    weighed = docs.withColumn("probability", F.exp(F.least(reduce(add, own_factors), F.lit(0.0))))
-    return weighed.withColumn("sampled", draw < F.col("probability"))
+    rows = docs.select(F.struct("*"), draw, *columns).toDF("row", "draw", *names)
+    for name, own in factors.items():
+        rows = _with_factor(rows, name, own)
+    probability = _probability(names)
+    weighed = F.col("row").withField("probability", probability).withField("sampled", F.col("draw") < probability)
+    return rows.select(weighed.alias("row")).select("row.*")
 
 
 def _level(value: Column) -> Column:
@@ -96,27 +104,86 @@ def _level(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-class _Margin:
-    """A column's heaviest levels, and the ``weights`` of these and of all others together."""
-
-    def __init__(self, cells: DataFrame, column: str, target: Target, max_levels: int):
-        if isinstance(target, Tempered):
-            weight = F.when(F.sum("tokens") > 0, F.sum("tokens") ** target.power)
-        elif not target or min(target.values()) < 0:
-            raise ValueError("a target needs weights, and none may be negative")
-        else:
-            weight = F.coalesce(*(F.when(F.col(column) == _level(F.lit(v)), float(w)) for v, w in target.items()))
-        levels = cells.groupBy(column).agg(F.coalesce(weight, F.lit(0.0)).alias("weight"))
-        heaviest = levels.orderBy(F.desc("weight"), column).limit(max_levels + 1).collect()
-        self._levels = [level for level, _ in heaviest[:max_levels]]
-        others = levels.where(~F.col(column).isin(self._levels)).select(F.sum("weight"))
-        pooled = others.first()[0] if len(heaviest) > max_levels else 0.0
-        self.weights = np.array([*(weight for _, weight in heaviest[:max_levels]), pooled])
-
-    def number(self, level: Column) -> Column:
-        """A level's place in ``weights``."""
-        place = F.array_position(F.lit(self._levels).cast("array<string>"), level)
-        return F.pmod(place - 1, F.lit(len(self.weights))).cast("int")
+def _probability(names: Iterable[str]) -> Column:
+    return F.exp(F.least(reduce(add, (F.col(f"{name}_factor") for name in names)), F.lit(0.0)))
+
+
+def _margin(cells: DataFrame, name: str, target: Target) -> DataFrame:
+    """Every level of a column, with the tokens that are ``available`` in it and its ``weight``."""
+    levels = cells.groupBy(name).agg(F.sum("tokens").alias("available"))
+    if isinstance(target, Tempered):
+        available = F.col("available")
+        return levels.withColumn("weight", F.when(available > 0, available**target.power).otherwise(0.0))
+    if not target or min(target.values()) < 0:
+        raise ValueError("a target needs weights, and none may be negative")
+    listed = cells.sparkSession.createDataFrame(pa.table({name: [*target], "weight": [*map(float, target.values())]}))
+    return levels.join(listed.withColumn(name, _level(F.col(name))), name, "left").fillna(0.0, "weight")
+
+
+def _with_factor(rows: DataFrame, name: str, factors: pa.Table | DataFrame) -> DataFrame:
+    """Give each row the factor of its level in one column."""
+    if isinstance(factors, pa.Table):
+        if len(factors) <= _INLINE_LEVELS:
+            levels, values = (F.lit(column.to_pylist()) for column in factors.columns)
+            place = F.array_position(levels.cast("array<string>"), F.col(name)).cast("int")
+            return rows.withColumn(f"{name}_factor", F.element_at(values.cast("array<double>"), place))
+        factors = rows.sparkSession.createDataFrame(factors)
+    return lookup_join(rows, factors, [name], spread_by="draw", how="left")
+
+
+def _rake_collected(cells: DataFrame, margins: Mapping[str, DataFrame], token_share: float) -> dict[str, pa.Table]:
+    """Each column's levels and their log factors, for cells that fit in memory."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    levels = {name: margin.toArrow().sort_by(name) for name, margin in margins.items()}
+    numbers = [pc.index_in(table[name], own[name]).to_numpy() for name, own in levels.items()]
+    weights = [own["weight"].to_numpy() for own in levels.values()]
+    factors = rake(numbers, table["tokens"].to_numpy(), weights, token_share)
+    return {name: pa.table({name: levels[name][name], f"{name}_factor": own}) for name, own in zip(levels, factors)}
+
+
+def _rake_tables(
+    cells: DataFrame, count: int, margins: Mapping[str, DataFrame], token_share: float
+) -> dict[str, DataFrame]:
+    """The steps of ``rake`` on ``count`` cells that carry their levels' quotas and factors. None is collected."""
+
+    def joined(rows: DataFrame, levels: DataFrame, name: str) -> DataFrame:
+        return written(counted_left_join(rows, levels, [name], spread_by=F.struct(*margins), at_most=count))
+
+    margins = {name: written(margin) for name, margin in margins.items()}
+    usable = (own.selectExpr("sum(IF(weight > 0, available, 0))").first()[0] for own in margins.values())
+    budget = min(token_share * cells.selectExpr("sum(tokens)").first()[0], *usable)
+    for name, margin in margins.items():
+        quota = _quota(margin, budget)
+        factor = F.when(quota > 0, 0.0).otherwise(-np.inf)
+        cells = joined(cells, margin.select(name, quota.alias(f"{name}_quota"), factor.alias(f"{name}_factor")), name)
+
+    factors, expected = {}, F.sum(F.col("tokens") * _probability(margins))
+    for _ in range(_MAX_SWEEPS):
+        largest_step = 0.0
+        for name in reversed(margins):
+            factor = f"{name}_factor"
+            step = F.when(expected > 0, F.log(F.max(f"{name}_quota") / expected)).otherwise(0.0)
+            stepped = cells.groupBy(name).agg((F.max(factor) + step).alias(factor), step.alias("step"))
+            stepped, steps = observed(stepped, written, largest="max(abs(step))")
+            factors[name] = stepped.drop("step")
+            cells = joined(cells.drop(factor), factors[name], name)
+            largest_step = max(largest_step, steps["largest"])
+        if largest_step < _TOLERANCE:
+            break
+    return factors
+
+
+def _quota(margin: DataFrame, budget: float) -> Column:
+    """``_quotas`` for a table of levels. The tokens per weight rise until no further level is taken whole."""
+    available, weight = F.col("available"), F.col("weight")
+    per_weight, before = 0.0, None
+    while True:
+        is_open = available > weight * per_weight
+        totals = F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(is_open, 0.0).otherwise(available))
+        open_levels, weight_left, taken = margin.where(weight > 0).select(*totals).first()
+        if open_levels in (0, before):
+            return F.least(available, weight * per_weight)
+        per_weight, before = max(per_weight, (budget - taken) / weight_left), open_levels
 
 
 def rake(

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.llm import queries
+from feedgate.llm import mixing, queries
 from feedgate.llm.mixing import Tempered, describe, mix
 from tests.llm.corpus import documents
 from tests.support import bag, physical_plan
@@ -53,9 +53,39 @@ def test_the_first_of_contradicting_targets_wins(corpus):
     assert expected["north"] == pytest.approx(expected["south"])
 
 
-def test_levels_beyond_the_limit_are_raked_together_with_their_summed_weight(corpus):
-    expected = tokens_by(mix(corpus, {"source": Tempered(0)}, 0.3, max_levels=1), "source")
-    assert expected["web"] + expected["code"] == pytest.approx(2 * expected["books"])
+@pytest.fixture(params=["collected", "tables"])
+def either_rake(request, monkeypatch):
+    if request.param == "tables":
+        monkeypatch.setattr(mixing, "_COLLECTED_CELLS", 0)
+
+
+@pytest.fixture
+def hosts(spark):
+    return spark.range(300).selectExpr("id AS doc_id", "'' AS text", "'host' || id AS source", "1 + id AS n_tokens")
+
+
+@pytest.mark.parametrize("power", [0, 0.5])
+def test_each_of_many_levels_meets_its_own_target(hosts, either_rake, power):
+    held = tokens_by(hosts, "source", "1")
+    per_weight = 0.005 * sum(held.values()) / sum(tokens**power for tokens in held.values())
+    wanted = {source: per_weight * tokens**power for source, tokens in held.items()}
+    assert tokens_by(mix(hosts, {"source": Tempered(power)}, 0.005), "source") == pytest.approx(wanted)
+
+
+def test_levels_that_a_long_mapping_does_not_list_are_never_sampled(hosts, either_rake):
+    listed = {f"host{number}": 1 for number in range(200)}
+    expected = tokens_by(mix(hosts, {"source": listed}, 0.2), "source")
+    assert {source for source, tokens in expected.items() if tokens} == set(listed)
+    assert sum(expected.values()) == pytest.approx(0.2 * sum(range(301)))
+
+
+def test_raking_as_tables_gives_the_same_rows(hosts, either_join, monkeypatch):
+    docs = hosts.selectExpr("*", "explode(array('north', NULL)) AS lang", "'own' AS _hash", "'own' AS row")
+    docs = docs.where("lang IS NULL OR doc_id % 50 > 0")
+    targets = {"source": Tempered(0.5), "lang": {"north": 2, None: 1}}
+    collected = bag(mix(docs, targets, 0.01))
+    monkeypatch.setattr(mixing, "_COLLECTED_CELLS", 0)
+    assert bag(mix(docs, targets, 0.01)) == collected
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(corpus):
