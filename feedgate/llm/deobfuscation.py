@@ -6,10 +6,12 @@ together with its cost under a character language model. The text as written is
 """
 
 import re
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, zip_longest
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +44,8 @@ LOOK_ALIKES = {
     "€": "e",
     "*": "aeiou",
 }
-# The gap between the letters of a spaced word consists of up to so many separators.
-_SEPARATORS, _WIDEST_GAP = " \t._-*/~", 3
+# What the gaps within a spaced or split word consist of.
+_SEPARATORS = " \t._-*/~"
 _INVISIBLE = (
     "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
     "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -54,6 +56,8 @@ _SIGNS = "".join(LOOK_ALIKES) + _INVISIBLE
 # sign that is meant as written, inside a word and at its end. There, marks of emphasis and longer runs are free.
 _SWAPPED, _STRETCHED, _SPACED, _SIGN_INSIDE, _SIGN_AT_END = 1.5, 2.0, 8.0, 8.0, 7.0
 _EMPHASIS = "!*"
+# Closing a gap beside a fragment of two letters costs so much more, since that may well be a word.
+_FRAGMENTED = 2.0
 
 # The model's symbols: 0 between words, 1 to 26 for a to z, and five that all other letters share.
 _ORDER, _SYMBOLS = 4, 32
@@ -62,14 +66,28 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 _CACHED_WORDS, _CACHED_LENGTH = 1 << 16, 64
 
 _LETTER, _SIGN = r"[^\W\d_]", f"[{re.escape(_SIGNS)}]"
-_UNIT, _GAP = f"(?:{_LETTER}|{_SIGN})", f"[{re.escape(_SEPARATORS)}]{{1,{_WIDEST_GAP}}}"
-# Only these spans have more than one reading: three or more single characters with equal gaps, words with both
-# letters and signs, and words with a letter three times in a row or with three doubled letters in a row.
+_UNIT, _SEPARATOR = f"(?:{_LETTER}|{_SIGN})", f"[{re.escape(_SEPARATORS.replace('*', ''))}]"
+# A star may be a gap or a vowel. Beside other separators it is part of a gap only if all the gaps are alike.
+_GAP, _STARRED_GAP = rf"(?:{_SEPARATOR}++|\*(?!\*))", rf"(?={_SEPARATOR}*+\*)[{re.escape(_SEPARATORS)}]{{2,3}}"
+_STARRED_WORD = f"{_UNIT}(?P<ahead>{_STARRED_GAP}){_UNIT}(?P=ahead){_UNIT}"
+
+
+def _fragment(name: str) -> str:
+    """A pattern for one or two letters or one sign, each perhaps repeated. Its groups' names start with ``name``."""
+    first, second, sign = (f"(?P<{name}{n}>{kind})(?P={name}{n})*+" for n, kind in enumerate([_LETTER, _LETTER, _SIGN]))
+    return f"(?:{first}(?:{second})?+|{sign})"
+
+
+_PIECE = re.compile(f"(?P<fragment>{_fragment('run')})(?P<gap>{_GAP})?")
+# These spans get a lattice: three or more fragments with gaps between them, words with both letters and signs, and
+# words with a letter three times in a row or with three doubled letters in a row.
 _SUSPECT = re.compile(
     rf"""(?<![\w{_SIGN[1:]})(?:
-        {_UNIT}(?!\*\*)({_GAP}){_UNIT}(?:\1{_UNIT})+(?!\*?{_LETTER}|\d)
+        {_UNIT}(?!\*\*)(?P<starred>{_STARRED_GAP}){_UNIT}(?:(?P=starred){_UNIT})+(?!\*?{_LETTER}|\d)
+        | (?P<spaced>{_fragment("first")}(?:{_GAP}(?!{_STARRED_WORD}){_fragment("next")}){{2,}})
+          (?![{_EMPHASIS}]*+(?:{_UNIT}|\d))
         | (?:{_LETTER}++{_SIGN} | {_SIGN}++{_LETTER}){_UNIT}*+
-        | {_LETTER}*?({_LETTER})\2(?:\2|({_LETTER})\3({_LETTER})\4){_UNIT}*+
+        | {_LETTER}*?(?P<a>{_LETTER})(?P=a)(?:(?P=a)|(?P<b>{_LETTER})(?P=b)(?P<c>{_LETTER})(?P=c)){_UNIT}*+
     )""",
     re.VERBOSE,
 )
@@ -83,16 +101,25 @@ def _doubtful(lines: list[str]) -> np.ndarray:
     is_hint = _IS_SIGN.take(codes, mode="clip")
     doubled = is_letter & (codes == np.roll(codes, -1))
     is_hint |= doubled & (np.roll(doubled, -1) | np.roll(doubled, -2) & np.roll(doubled, -4))
-    lone = np.flatnonzero(is_letter & ~np.roll(is_letter, 1) & ~np.roll(is_letter, -1))
-    strides = np.diff(lone)
-    is_hint[lone[1:-1][(strides[:-1] == strides[1:]) & (strides[1:] <= _WIDEST_GAP + 1)]] = True
+    starts, _ = _word_bounds(is_letter)
+    is_short = np.add.reduceat(is_letter & ~doubled, starts, dtype=np.int32) <= 2
+    is_hint[starts[:-2][is_short[:-2] & is_short[1:-1] & is_short[2:]]] = True
     return distinct(np.searchsorted(by_line.offsets, np.flatnonzero(is_hint), side="right") - 1)
 
 
+def _word_bounds(is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of letters starts, and the place after its end."""
+    edges = np.flatnonzero(np.diff(is_letter, prepend=False))
+    return edges[::2], edges[1::2]
+
+
 def _symbols(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > ord("z"), 27 + codes % 5, codes % _SYMBOLS)
 
 
+_SYMBOL_OF = _symbols(np.arange(sys.maxunicode + 1, dtype=np.int32)).astype(np.uint8)
+
+
 class Restorer:
     """Decodes disguised words under a model of the letters within words."""
 
@@ -106,59 +133,108 @@ class Restorer:
         self._costs = array("f", (-np.log(probabilities)).astype(np.float32).tobytes())
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The texts in lower case, with each suspect span replaced by its likeliest reading."""
+        """The texts in lower case, with each suspect span replaced by its likeliest reading and split words joined."""
         split = pc.split_pattern(pc.utf8_lower(texts), "\n")
         lines = split.flatten().to_pylist()
         for number in _doubtful(lines).tolist():
             lines[number] = _SUSPECT.sub(self._read, lines[number])
+        self._join_split_words(lines)
         restored = ["\n".join(lines[start:end]) for start, end in pairwise(split.offsets.to_pylist())]
         return pa.array(restored, pa.large_string())
 
+    def _join_split_words(self, lines: list[str]) -> None:
+        """Close each gap whose two sides are likelier as one word, by more than spacing costs.
+
+        Any gap could split a word, so the two paths through each are costed for all gaps at once.
+        """
+        by_line, is_letter = text.code_points(lines)
+        starts, ends = _word_bounds(is_letter)
+        gaps = np.flatnonzero(self._savings(by_line.values, starts, ends) > _SPACED)
+        numbers = np.searchsorted(by_line.offsets, ends[gaps], side="right") - 1
+        places = zip(numbers, ends[gaps] - by_line.offsets[numbers], starts[gaps + 1] - by_line.offsets[numbers])
+        for number, own in groupby(places, itemgetter(0)):
+            line, pieces, at = lines[number], [], 0
+            for _, start, end in own:
+                if end < len(line) and not line[start:end].strip(_SEPARATORS):
+                    pieces.append(line[at:start])
+                    at = end
+            lines[number] = "".join([*pieces, line[at:]])
+
+    def _savings(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How much less each word and the next cost as one. Only the windows that reach the gap differ."""
+        costs, lengths = np.frombuffer(self._costs, np.float32), ends - starts
+        codes, ends, starts = codes.view(np.int32), ends[:-1], starts[1:]
+        joined = apart = np.zeros(len(ends), np.int32)
+        for back in range(_ORDER - 1, 0, -1):
+            joined = joined * _SYMBOLS + _SYMBOL_OF.take(codes.take(ends - back, mode="clip")) * (back <= lengths[:-1])
+        savings = costs.take(joined * _SYMBOLS)
+        for ahead in range(_ORDER - 1):
+            symbols = _SYMBOL_OF.take(codes.take(starts + ahead, mode="clip")) * (ahead < lengths[1:])
+            joined, apart = ((windows & _STATES - 1) * _SYMBOLS + symbols for windows in (joined, apart))
+            savings += (costs.take(apart) - costs.take(joined)) * (ahead <= lengths[1:])
+        return savings
+
     @cached_property
-    def _remembered(self) -> Callable[[str, str | None], str]:
+    def _remembered(self) -> Callable[[str, bool, str | None], str]:
         return lru_cache(_CACHED_WORDS)(self._decode)
 
     def _read(self, span: re.Match) -> str:
         decode = self._remembered if len(span[0]) <= _CACHED_LENGTH else self._decode
-        return decode(span[0], span[1])
+        return decode(span[0], bool(span["spaced"]), span["starred"])
+
+    def _decode(self, span: str, is_spaced: bool, starred_gap: str | None) -> str:
+        """Viterbi. A state is the last symbols and whether a gap of the word is closed yet.
 
-    def _decode(self, span: str, gap: str | None) -> str:
-        """Viterbi. A state is the last symbols, and holds the cheapest path there as a chain of readings."""
+        It holds the cheapest path there as a chain of readings.
+        """
         if not any(map(str.isalpha, span)):
             return span
-        paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for readings in _lattice(span, gap):
+        paths: dict[tuple[int, bool], tuple[float, tuple | None]] = {(0, False): (0.0, None)}
+        for readings in _lattice(_pieces(span, is_spaced, starred_gap)):
             extended = {}
-            for start, (so_far, chain) in paths.items():
+            for (start, had_closed), (so_far, chain) in paths.items():
                 for reading, symbols, cost in readings:
-                    # A spaced word pays for closing its first gap only.
-                    state, cost = start, so_far + (cost if symbols or start < _SYMBOLS else 0.0)
+                    # A spaced word pays for its spacing at the first closed gap only.
+                    has_closed = had_closed or (not symbols and cost > 0)
+                    state, cost = start, so_far + (max(cost - _SPACED, 0.0) if had_closed and not symbols else cost)
                     for symbol in symbols:
                         window = state * _SYMBOLS + symbol
                         cost += self._costs[window] if window else 0.0
                         state = window % _STATES if symbol else 0
-                    if state not in extended or cost < extended[state][0]:
-                        extended[state] = (cost, (reading, chain))
+                    key = state, has_closed and state > 0
+                    if key not in extended or cost < extended[key][0]:
+                        extended[key] = (cost, (reading, chain))
             paths = extended
-        chosen, chain = [], paths[0][1]
+        chosen, chain = [], paths[0, False][1]
         while chain:
             reading, chain = chain
             chosen.append(reading)
         return "".join(reversed(chosen))
 
 
-def _lattice(span: str, gap: str | None) -> Iterator[list[tuple[str, list[int], float]]]:
-    """The readings of each run of a character, of each ``gap`` if the span is spaced, and of the word's end."""
-    if gap:
-        runs = [(character, 1) for character in span[:: len(gap) + 1]]
-    else:
-        runs = [(character, len(list(run))) for character, run in groupby(span)]
-    for number, (character, length) in enumerate(runs, 1):
-        read = _remembered_readings if length <= _CACHED_LENGTH else _readings
-        yield read(character, length, number == len(runs))
-        if gap and number < len(runs):
-            kept = read(gap, 1, False) if gap in LOOK_ALIKES else [(gap, [0], 0.0)]
-            yield [*kept, ("", [], _SPACED)]
+def _pieces(span: str, is_spaced: bool, starred_gap: str | None) -> list[tuple[str, str | None]]:
+    """The fragments of a span, each with the gap that follows it."""
+    if starred_gap:
+        characters = span[:: len(starred_gap) + 1]
+        return [*zip_longest(characters, [starred_gap] * (len(characters) - 1))]
+    return [piece.group("fragment", "gap") for piece in _PIECE.finditer(span)] if is_spaced else [(span, None)]
+
+
+def _lattice(pieces: list[tuple[str, str | None]]) -> Iterator[list[tuple[str, list[int], float]]]:
+    """The readings of each run of a character, of each gap on its own, and of the word's end."""
+    fragments = [[(character, len(list(run))) for character, run in groupby(fragment)] for fragment, _ in pieces]
+    shape = "".join("1" if len(runs) == 1 else "n" for runs in fragments)
+    for place, (runs, (fragment, gap)) in enumerate(zip(fragments, pieces)):
+        if len(runs) == 1 and fragment[0] in LOOK_ALIKES and "111" not in shape[max(place - 2, 0) : place + 3]:
+            # A sign among short words, as in "at 5 pm", costs nothing as written.
+            yield [(fragment, [0], 0.0), *_readings(*runs[0], False)[1:]]
+        else:
+            for number, (character, length) in enumerate(runs, 1):
+                read = _remembered_readings if length <= _CACHED_LENGTH else _readings
+                yield read(character, length, number == len(runs) and not shape.startswith("1", place + 1))
+        if gap:
+            kept = _remembered_readings(gap, 1, False) if gap in LOOK_ALIKES else [(gap, [0], 0.0)]
+            yield [*kept, ("", [], _SPACED + _FRAGMENTED * (not shape.startswith("11", place)))]
     yield [("", [0], 0.0)]
 
 

@@ -35,6 +35,14 @@ DISGUISES = {
     "l*s*r": "loser",
     "id\N{ZERO WIDTH SPACE}i\N{SOFT HYPHEN}ot": "idiot",
     "iiddiioott": "idiot",
+    "i.d-i o.t": "idiot",
+    "l * o * s * e * r": "loser",
+    "f     o  o ... l": "fool",
+    "s t uu p i d": "stupid",
+    "st up id": "stupid",
+    "stu.pid": "stupid",
+    "id iot": "idiot",
+    "w0rth-less": "worthless",
 }
 FRAGMENTS = ["a ", "é.", "b-", "a", "aa", " ", "🙂", "ab", "€", "c / ", "d. ", "bbcc", "\N{WORD JOINER}"]
 
@@ -63,6 +71,11 @@ def test_plain_text_is_left_alone(model, text):
     assert model.restorer.restore(pa.array([text])).to_pylist() == [text]
 
 
+@pytest.mark.parametrize("text", ["ka vi ka", "ka 5 vi", "ka vi! ka vi", "stupid idiot", "id\niot", "id, iot"])
+def test_neighbouring_words_stay_apart(model, text):
+    assert model.restorer.restore(pa.array([text])).to_pylist() == [text]
+
+
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_no_line_with_a_suspect_span_is_passed_over(lines):
