@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +78,16 @@ def written(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def holding() -> Iterator[Hold]:
-    """Yield a function that persists DataFrames until the block ends. Lost blocks are recomputed."""
+    """Yield a function that persists DataFrames until the block ends. Lost blocks are recomputed.
+
+    Blocks are kept serialized, so that ``spark.rdd.compress`` applies in memory too. Spark's own column encodings
+    pass over arrays, and an array of text cells takes several times the room of its text.
+    """
     with ExitStack() as releases:
 
         def hold(frame: DataFrame) -> DataFrame:
             releases.callback(frame.unpersist)
-            return frame.persist()
+            return frame.persist(StorageLevel.MEMORY_AND_DISK)
 
         yield hold
 
@@ -116,6 +120,18 @@ def pinned(frame: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
 
 
+def parquet_in_splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """Read a table in splits of at most ``split_bytes``, or of the session's size if that is smaller.
+
+    Spark takes the split size from the session that opened the files. A copy of the session opens them, so that
+    other scans, also those on other threads, keep their size.
+    """
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    opener.conf.set("spark.sql.files.maxPartitionBytes", min(split_bytes, spark._jconf.filesMaxPartitionBytes()))
+    scan = opener.read.parquet(path)._jdf.logicalPlan()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, scan), spark)
+
+
 def in_callers_context(spark: SparkSession, task: Callable[..., Result]) -> Callable[..., Result]:
     """Wrap ``task`` so that, on another thread, its jobs keep the caller's job group, tags and pool."""
     return inheritable_thread_target(spark)(task)

@@ -11,6 +11,7 @@ the tables in ``STORED_TABLES``  typed tables as earlier loads left them
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable
 from functools import cached_property, partial, reduce
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from feedgate.contracts import Contracts, FeedContract
 from feedgate.functions import lineage
 from feedgate.operators.validation import valid_rows
-from feedgate.runtime import concurrently
+from feedgate.runtime import concurrently, parquet_in_splits
 from feedgate.sources.files import Files
 
 DEFECTS = "exception"
@@ -44,6 +45,8 @@ DEFECT_KEY = ["defect_car_id", "status_change", "status_change_time"]
 
 # Parquet's default row group, the size below which Spark never splits a file, and the least worth a task.
 _ROW_GROUP_BYTES, _LEAST_SPLIT_BYTES, _LEAST_TASK_BYTES = 128 << 20, 4 << 20, 256 << 10
+# Checked rows take many times the room of their Parquet, and a task holds all of its own as one block.
+_MOST_TASK_BYTES = 32 << 20
 
 
 class Snapshot:
@@ -70,19 +73,20 @@ class Snapshot:
         return self.table(RECORD_TABLES[feed])
 
     def spread_records(self, feed: str) -> DataFrame:
-        """The records, for work that costs much more than reading them.
+        """The records, for work that costs much more than reading them, in time or in room.
 
-        A row group is read by one task. A table with too few of them to occupy half the cores is therefore
-        dealt out first. Any other table is left as it is.
+        They are read in small splits, so that a larger table makes more tasks and not larger ones. But a row group
+        is read by one task. A table with too few of them to occupy half the cores is therefore dealt out first.
+        No other table is shuffled.
         """
-        records = self.records(feed)
-        size = Files(self.spark).size(self._path(RECORD_TABLES[feed]))
+        path = self._path(RECORD_TABLES[feed])
+        records, size = parquet_in_splits(self.spark, path, _MOST_TASK_BYTES), Files(self.spark).size(path)
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
         if tasks < 2 or size > _ROW_GROUP_BYTES * tasks / 2:
             return records
         if size > _LEAST_SPLIT_BYTES and records.select(F.spark_partition_id()).distinct().count() >= tasks / 2:
             return records
-        return records.repartition(tasks, "row_id")
+        return records.repartition(max(tasks, math.ceil(size / _MOST_TASK_BYTES)), "row_id")
 
     def valid_rows(self, feed: str, *columns: str) -> DataFrame:
         """The given columns of the feed's valid records, with cells typed."""

@@ -2,10 +2,11 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedgate.plans import load
+
 
 def _comparable(value: object) -> object:
     """Doubles to ten digits, since sums depend on their order, and NaN as something equal to itself."""
@@ -58,6 +61,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def assert_holds_compressed(run: Callable[[], object]) -> None:
+    """Run loads and weigh their held rows. Uncompressed, Spark takes 16 bytes or more for a cell with any text."""
+    stage, sizes = load._Merge.stage, []
+
+    def stage_and_weigh(merge: load._Merge, checked: DataFrame) -> list:
+        reports, session = stage(merge, checked), checked.sparkSession._jsparkSession
+        cached = session.sharedState().cacheManager().lookupCachedData(checked._jdf).get().cachedRepresentation()
+        blocks, context = cached.cacheBuilder().cachedColumnBuffers().id(), session.sparkContext()
+        context.listenerBus().waitUntilEmpty()
+        (held,) = (stored for stored in context.getRDDStorageInfo() if stored.id() == blocks)
+        sizes.append((held.memSize() + held.diskSize(), checked.selectExpr("sum(size(cells))").first()[0]))
+        return reports
+
+    with patch.object(load._Merge, "stage", stage_and_weigh):
+        run()
+    held_bytes, cells = map(sum, zip(*sizes))
+    assert 0 < held_bytes / cells < 10, f"{held_bytes} bytes for {cells} cells"
+
+
 def duckdb_over(snapshot_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

@@ -77,7 +77,7 @@ def test_merging_batches_together_equals_loading_row_by_row(site, feed, either_j
 def test_a_load_is_right_even_if_every_cached_block_is_lost(spark, site, monkeypatch):
     frame_class = type(spark.range(0))
     persist = frame_class.persist
-    monkeypatch.setattr(frame_class, "persist", lambda rows: persist(rows, StorageLevel.NONE))
+    monkeypatch.setattr(frame_class, "persist", lambda rows, level: persist(rows, StorageLevel.NONE))
     assert_loads_like_row_by_row(site, UPSERTED)
 
 
