@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.queries import loads, merges
+from feedgate.queries import drills, loads, merges
 from feedgate.runtime import holding
 from feedgate.sources.snapshot import DEFECTS, RECORD_TABLES, Snapshot
 from tests.support import assert_holds_compressed, bag
@@ -36,6 +36,7 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
     [
         merges.merge_upsert_keep_months,
         loads.ingest_all_feeds,
+        drills.ingest_restart_upsert,
     ],
 )
 def test_a_load_holds_its_checked_rows_compressed(spark, snapshot_dir, query):
