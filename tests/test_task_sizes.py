@@ -37,6 +37,7 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
         merges.merge_upsert_keep_months,
         loads.ingest_all_feeds,
         drills.ingest_restart_upsert,
+        loads.ingest_shared_quarantine,
     ],
 )
 def test_a_load_holds_its_checked_rows_compressed(spark, snapshot_dir, query):
