@@ -38,6 +38,7 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
         loads.ingest_all_feeds,
         drills.ingest_restart_upsert,
         loads.ingest_shared_quarantine,
+        loads.ingest_with_joined_keys,
     ],
 )
 def test_a_load_holds_its_checked_rows_compressed(spark, snapshot_dir, query):
