@@ -39,6 +39,7 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
         drills.ingest_restart_upsert,
         loads.ingest_shared_quarantine,
         loads.ingest_with_joined_keys,
+        loads.ingest_late_batches,
     ],
 )
 def test_a_load_holds_its_checked_rows_compressed(spark, snapshot_dir, query):
