@@ -100,7 +100,7 @@ def merge_all_batches(workspace: Workspace, feed: str) -> DataFrame:
     """Merge all the feed's records into its table, leaving untouched rows in their month, and read it back."""
     contract = workspace.snapshot.contracts[feed]
     with workspace.warehouse.commit() as commit, holding() as hold:
-        checked = hold(check_records(workspace.snapshot.spread_records(feed), contract))
+        checked = hold(check_records(workspace.snapshot.records_to_hold(feed), contract))
         stage_merge(commit, checked, contract, replace(workspace.options, restamp=False))
     return workspace.table(feed)
 

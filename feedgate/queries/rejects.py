@@ -26,7 +26,7 @@ def quarantine_payload(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     key = RowKey(contract)
     reason = f"IF({IS_VALID}, {sql.literal(reasons.REPEAT_IN_BATCH)}, failed_reason)"
     with workspace.warehouse.commit() as commit, holding() as hold:
-        checked = hold(check_records(workspace.snapshot.spread_records(LOCATIONS), contract))
+        checked = hold(check_records(workspace.snapshot.records_to_hold(LOCATIONS), contract))
         firsts = first_row_ids(key.of_checked(checked), key.names).selectExpr("row_id", "true AS is_first")
         rejected = joins.flag_rows(checked, firsts, checked.count(), hold).where("NOT is_first")
         rejects = quarantine.pack_rejects(rejected, contract, workspace.options.loaded_at, reason)

@@ -64,7 +64,7 @@ def validate_split(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     workspace = Workspace(spark, snapshot_dir)
     contract = workspace.snapshot.contracts[INSPECTIONS]
     with workspace.warehouse.commit() as commit, holding() as hold:
-        checked = hold(check_records(workspace.snapshot.spread_records(INSPECTIONS), contract))
+        checked = hold(check_records(workspace.snapshot.records_to_hold(INSPECTIONS), contract))
         stage_split(commit, checked, contract, workspace.options.loaded_at)
     return rows_by_file(workspace.warehouse, [INSPECTIONS], unmerged=True)
 

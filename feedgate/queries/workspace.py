@@ -62,7 +62,7 @@ class Workspace:
 
     def deliveries(self, *feeds: str) -> dict[str, TableDeliveries]:
         """Sources for those of the feeds that the snapshot holds as records rather than as lines."""
-        return {feed: TableDeliveries(self.snapshot.spread_records(feed)) for feed in feeds if feed in RECORD_TABLES}
+        return {feed: TableDeliveries(self.snapshot.records_to_hold(feed)) for feed in feeds if feed in RECORD_TABLES}
 
     def ingestion(self, *feeds: str, **settings: Any) -> Ingestion:
         contracts = self.snapshot.contracts

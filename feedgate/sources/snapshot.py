@@ -47,6 +47,8 @@ DEFECT_KEY = ["defect_car_id", "status_change", "status_change_time"]
 _ROW_GROUP_BYTES, _LEAST_SPLIT_BYTES, _LEAST_TASK_BYTES = 128 << 20, 4 << 20, 256 << 10
 # Checked rows take many times the room of their Parquet, and a task holds all of its own as one block.
 _MOST_TASK_BYTES = 32 << 20
+# Held, a cell takes some 7 bytes, however little room it took in its file.
+_MOST_HELD_CELLS = 50_000_000
 
 
 class Snapshot:
@@ -88,6 +90,22 @@ class Snapshot:
             return records
         return records.repartition(max(tasks, math.ceil(size / _MOST_TASK_BYTES)), "row_id")
 
+    def records_to_hold(self, feed: str) -> DataFrame:
+        """The spread records, with no more of them in a task than it can hold as one block.
+
+        Small splits do not ensure that, since a row group can be of any size. So the rows of each task are counted,
+        which reads no cell. If one has too many, all are dealt out, to tasks that get half the limit or less.
+        """
+        records, size = self.spread_records(feed), Files(self.spark).size(self._path(RECORD_TABLES[feed]))
+        if size <= _LEAST_SPLIT_BYTES:
+            return records
+        width, by_task = len(records.columns), records.groupBy(F.spark_partition_id()).count()
+        cells = [rows * width for _, rows in by_task.collect()]
+        if max(cells, default=0) <= _MOST_HELD_CELLS:
+            return records
+        needed = math.ceil(max(2 * sum(cells) / _MOST_HELD_CELLS, size / _MOST_TASK_BYTES))
+        return records.repartition(max(self.spark.sparkContext.defaultParallelism, needed), "row_id")
+
     def valid_rows(self, feed: str, *columns: str) -> DataFrame:
         """The given columns of the feed's valid records, with cells typed."""
         return valid_rows(self.records(feed), self.contracts[feed], *columns)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedgate.plans import load
+from feedgate.sources import snapshot
 
 
 def _comparable(value: object) -> object:
@@ -80,6 +81,22 @@ def assert_holds_compressed(run: Callable[[], object]) -> None:
     assert 0 < held_bytes / cells < 10, f"{held_bytes} bytes for {cells} cells"
 
 
+def assert_holds_small_blocks(run: Callable[[], object], most_cells: int = 60_000) -> None:
+    """Run loads of a small snapshot under a limit that its row groups exceed. Held rows are counted, not merged."""
+    blocks = []
+
+    def count_cells(merge: load._Merge, checked: DataFrame) -> list:
+        if merge.contract.feed in snapshot.RECORD_TABLES:
+            sizes = checked.selectExpr("spark_partition_id() AS task", "size(cells) AS cells")
+            blocks.extend(cells for _, cells in sizes.groupBy("task").sum("cells").collect())
+        return []
+
+    limits = patch.multiple(snapshot, _LEAST_SPLIT_BYTES=0, _MOST_HELD_CELLS=most_cells)
+    with limits, patch.object(load._Merge, "stage", count_cells):
+        run()
+    assert max(blocks) <= most_cells < sum(blocks), f"cells per block: {blocks}"
+
+
 def duckdb_over(snapshot_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

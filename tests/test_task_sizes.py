@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate import ColumnSpec, FeedContract
 from feedgate.queries import drills, loads, merges
+from feedgate.queries.workspace import CUTOFF, Workspace
 from feedgate.runtime import holding
 from feedgate.sources.snapshot import DEFECTS, RECORD_TABLES, Snapshot
-from tests.support import assert_holds_compressed, bag
+from tests.support import assert_holds_compressed, assert_holds_small_blocks, bag
 
 
 @pytest.mark.parametrize(("split_size", "files_per_task", "files_per_plain_task"), [("128m", 2, 8), ("16m", 1, 1)])
@@ -31,6 +33,27 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
     assert most_rows_in_a_task(snapshot.records(DEFECTS)) == 10 * files_per_plain_task
 
 
+@pytest.mark.parametrize(("group_rows", "is_dealt_out"), [(300_000, False), (600_000, True)])
+def test_only_a_row_group_too_large_to_hold_is_dealt_out(spark, tmp_path, group_rows, is_dealt_out):
+    names = [f"cell_{number}" for number in range(100)]
+    contract = FeedContract(DEFECTS, tuple(ColumnSpec(name, name, "string", None, False) for name in names))
+    origin = "id AS row_id", f"'{CUTOFF}' AS process_date", "'defects.CSV' AS file_name"
+    cells = f"md5(string(id)) AS {names[0]}", *(f"string(NULL) AS {name}" for name in names[1:])
+    # Beside the one large row group, there are enough small files to occupy the cores.
+    total, small_files = group_rows + 1000, 2 * spark.sparkContext.defaultParallelism
+    ids = spark.range(0, group_rows, numPartitions=1).union(spark.range(group_rows, total, numPartitions=small_files))
+    ids.selectExpr(*origin, *cells).write.parquet(f"{tmp_path}/{RECORD_TABLES[DEFECTS]}.parquet")
+
+    deliveries = Workspace(spark, str(tmp_path)).deliveries(DEFECTS)[DEFECTS]
+    checked = deliveries.checked_rows(contract, [CUTOFF], lambda rows: rows)
+    _, rows, id_sums = zip(*checked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("row_id")).collect())
+    assert (sum(rows), sum(id_sums)) == (total, sum(range(total)))
+    if is_dealt_out:
+        assert max(rows) < 250_000
+    else:
+        assert max(rows) >= group_rows
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -44,3 +67,13 @@ def test_records_for_a_load_are_read_in_small_splits(spark, tmp_path, split_size
 )
 def test_a_load_holds_its_checked_rows_compressed(spark, snapshot_dir, query):
     assert_holds_compressed(lambda: query(spark, snapshot_dir))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        merges.merge_upsert_keep_months,
+    ],
+)
+def test_a_load_holds_a_large_row_group_in_small_blocks(spark, snapshot_dir, query):
+    assert_holds_small_blocks(lambda: query(spark, snapshot_dir))
