@@ -35,7 +35,8 @@ def flag_rows(rows: DataFrame, flags: DataFrame, at_most: int, hold: Hold) -> Da
 
     ``flags`` has ``at_most`` rows. If those are too many to broadcast, the flags of 64 neighbouring ids are
     packed into one word. Only if the words are still too many are the wide rows shuffled, once, and then held.
-    Ids are unique, so that shuffle cannot be skewed.
+    Ids are unique, so that shuffle cannot be skewed. It has no fewer tasks than ``rows`` has blocks, so that more
+    rows make more blocks and not larger ones.
     """
     names = [name for name in flags.columns if name != "row_id"]
     own_columns = [sql.name(column) for column in rows.columns]
@@ -47,7 +48,10 @@ def flag_rows(rows: DataFrame, flags: DataFrame, at_most: int, hold: Hold) -> Da
     packed = (F.expr(f"bit_or(IF({name}, {bit}, 0L)) AS {name}") for name in names)
     words = checkpoint(flags.groupBy(word).agg(*packed))
     are_few = words.count() <= BROADCAST_ROWS
-    joined = rows.select("*", word).join(F.broadcast(words) if are_few else words, "_word", "left")
+    with_word = rows.select("*", word)
+    if not are_few:
+        with_word = with_word.repartition(max(full_width(rows.sparkSession), rows.rdd.getNumPartitions()), "_word")
+    joined = with_word.join(F.broadcast(words) if are_few else words, "_word", "left")
     flagged = joined.selectExpr(*own_columns, *(f"({name} & {bit} != 0) IS TRUE AS {name}" for name in names))
     return flagged if are_few else computed(hold(flagged))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators import joins
-from feedgate.runtime import holding
+from feedgate.runtime import full_width, holding
 from tests.support import bag, frame, physical_plan, settings
 
 
@@ -42,6 +42,20 @@ def test_flags_reach_their_rows_as_rows_as_words_or_by_shuffle(spark, monkeypatc
         assert ("BroadcastHashJoin" in physical_plan(flagged)) == broadcasts
 
 
+@pytest.mark.parametrize("growth", [2, 4])
+def test_rows_flagged_by_shuffle_are_held_in_blocks_that_do_not_grow(spark, monkeypatch, growth):
+    blocks, block_rows = growth * full_width(spark), 1000
+    total = blocks * block_rows
+    # No two of these ids share a word of flags.
+    rows = spark.range(0, 64 * total, 64, numPartitions=blocks).toDF("row_id")
+    flags = rows.where("row_id % 128 = 0").selectExpr("row_id", "true AS wins")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", block_rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), holding() as hold:
+        flagged = joins.flag_rows(hold(rows), flags, total, hold)
+        assert bag(flagged) == bag(rows.selectExpr("row_id", "row_id % 128 = 0"))
+        assert max(bag(flagged.select(F.spark_partition_id())).values()) < 1.25 * block_rows
+
+
 def test_the_range_of_wanted_keys_reaches_the_scan(spark, tmp_path):
     spark.range(100).selectExpr(
         "id AS post", "string(DATE '2020-01-01' + int(id)) AS day", "double('NaN') AS mile", "'\U0001f6e4' AS name"
