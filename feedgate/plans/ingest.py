@@ -15,7 +15,7 @@ from feedgate.plans.load import LoadOptions, SchemaDrift, stage_merge
 from feedgate.runtime import holding, in_callers_context, shared_folder
 from feedgate.sources import ledger
 from feedgate.sources.contract_file import read_contracts
-from feedgate.sources.deliveries import CsvDeliveries, Deliveries
+from feedgate.sources.deliveries import CsvDeliveries, Deliveries, TableDeliveries
 from feedgate.sources.files import Files
 from feedgate.sources.landing import DELIVERED, FAILED, PROCESSED, Landing
 from feedgate.sources.ledger import BatchReport
@@ -122,20 +122,36 @@ class Ingestion:
 
     def _stage(self, commit: Commit, feed: str, batches: Sequence[str]) -> list[BatchReport]:
         source = self.deliveries.get(feed) or CsvDeliveries(self.landing, self.options.skip_corrupt_files)
-        outcomes = dict.fromkeys(batches, "skipped_empty")
-        merged = []
-        if filled := source.with_files(feed, batches):
-            contract = self.contracts[feed].with_wide_zones() if self.options.wide_zones else self.contracts[feed]
-            outcomes |= dict.fromkeys(filled, "loaded" if contract.key else "skipped_no_key")
-            if contract.key:
-                with holding() as hold:
-                    merged = stage_merge(commit, source.checked_rows(contract, filled, hold), contract, self.options)
-        with_rows = {report.process_date: report for report in merged}
+        merged = self._merge_records(commit, source, feed, batches) if isinstance(source, TableDeliveries) else {}
+        outcomes = {batch: "skipped_empty" for batch in batches if batch not in merged}
+        if outcomes and (filled := source.with_files(feed, list(outcomes))):
+            outcomes |= dict.fromkeys(filled, "loaded" if self.contracts[feed].key else "skipped_no_key")
+            merged |= self._merge(commit, source, feed, filled)
         return [
-            with_rows.get(batch) or BatchReport(feed, batch, outcome, self.options.loaded_at)
-            for batch, outcome in outcomes.items()
+            merged.get(batch) or BatchReport(feed, batch, outcomes[batch], self.options.loaded_at) for batch in batches
         ]
 
+    def _merge_records(
+        self, commit: Commit, source: TableDeliveries, feed: str, batches: Sequence[str]
+    ) -> dict[str, BatchReport]:
+        """Merge without first asking which batches have a file: a table would read all their records to tell."""
+        try:
+            return self._merge(commit, source, feed, batches)
+        except Exception:
+            # Batches without a file are skipped, whatever is wrong with the contract or the stored table.
+            if source.with_files(feed, batches):
+                raise
+            return {}
+
+    def _merge(self, commit: Commit, source: Deliveries, feed: str, batches: Sequence[str]) -> dict[str, BatchReport]:
+        """The report of each batch that has rows, by batch key. A feed without a key is not read."""
+        contract = self.contracts[feed].with_wide_zones() if self.options.wide_zones else self.contracts[feed]
+        if not contract.key:
+            return {}
+        with holding() as hold:
+            reports = stage_merge(commit, source.checked_rows(contract, batches, hold), contract, self.options)
+        return {report.process_date: report for report in reports}
+
     def _record(self, commit: Commit, reports: Sequence[BatchReport], marker: str) -> None:
         ledger.record(commit, reports)
         for report in reports:
