@@ -24,6 +24,8 @@ from feedgate.sources.warehouse import LEDGER, QUARANTINE, UNMERGED, Commit, War
 _DELIVERY_COLUMNS = T.StructType().add("process_date", T.StringType()).add("row_id", T.LongType())
 # Greater for the row that an upsert prefers, and least for a stored row that lacks these columns.
 _PRECEDENCE = "struct(process_date, ~row_id AS earliness)"
+# Fewer batches than this are counted in passing, each on a counter of its own.
+_BATCH_COUNTERS = 1000
 
 
 class SchemaDrift(Exception):
@@ -103,14 +105,25 @@ def _types_by_name(schema: T.StructType) -> dict[str, str]:
 
 def _totals(condition: str) -> str:
     """The aggregate that ``_count_per_batch`` starts from."""
-    return f"struct(collect_set(process_date), count(*), count_if({condition}))"
+    counters = ", ".join(
+        f"approx_top_k({batch}, {_BATCH_COUNTERS}, {_BATCH_COUNTERS})"
+        for batch in ("process_date", f"IF({condition}, process_date, NULL)")
+    )
+    return f"struct(collect_set(process_date), count(*), count_if({condition}), {counters})"
 
 
 def _count_per_batch(rows: DataFrame, condition: str, totals: Sequence) -> dict[str, tuple[int, int]]:
-    """For each batch key, its number of rows and how many meet ``condition``. A single batch takes no job."""
-    batches, total, meeting = totals
+    """For each batch key, its exact number of rows and how many meet ``condition``.
+
+    ``approx_top_k`` counts exactly until it runs out of counters. Its counts are used only if the set of batch
+    keys shows that it cannot have. Otherwise the rows are read again.
+    """
+    batches, total, meeting, total_by_batch, meeting_by_batch = totals
     if len(batches) <= 1:
         return dict.fromkeys(batches, (total, meeting))
+    if len(batches) < _BATCH_COUNTERS:
+        meeting_by_batch = dict(meeting_by_batch)
+        return {batch: (total, meeting_by_batch.get(batch, 0)) for batch, total in total_by_batch}
     counts = rows.groupBy("process_date").agg(F.count("*"), F.count_if(F.expr(condition)))
     return {batch: (total, meeting) for batch, total, meeting in counts.collect()}
 

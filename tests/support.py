@@ -1,6 +1,7 @@
 """Helpers to evaluate expressions and to compare results."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -97,6 +98,25 @@ def assert_holds_small_blocks(run: Callable[[], object], most_cells: int = 60_00
     assert max(blocks) <= most_cells < sum(blocks), f"cells per block: {blocks}"
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that, when the block ends, gets the jobs which merges ran only to count each batch's rows."""
+    count, context, group, jobs = load._count_per_batch, spark.sparkContext, uuid.uuid4().hex, []
+
+    def count_in_group(rows: DataFrame, condition: str, totals: Sequence) -> dict:
+        before = context.getLocalProperty("spark.jobGroup.id")
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            return count(rows, condition, totals)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", before)
+
+    with patch.object(load, "_count_per_batch", count_in_group):
+        yield jobs
+    spark._jsparkSession.sparkContext().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def duckdb_over(snapshot_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

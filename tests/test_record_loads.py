@@ -1,13 +1,16 @@
 """Loads from a table of records: how often they read it, and what becomes of empty and odd batches."""
 
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 
+from feedgate.plans import load
+from feedgate.runtime import measure
 from feedgate.sources.deliveries import TableDeliveries
 from tests.site import CUTOFF, INSERTED, KEYLESS, RECORD_COLUMNS, UPSERTED, records
-from tests.support import bag, frame
+from tests.support import bag, counting_jobs, frame
 
 JUNE, JULY, AUGUST = "2020060100", "2020070100", "2020080100"
 
@@ -68,3 +71,30 @@ def test_empty_batches_alone_leave_the_table_as_it_is(spark, site, feed):
     assert [report.outcome for report in load_records(site, feed, rows, [JULY, AUGUST])] == ["skipped_empty"] * 2
     assert list(site.warehouse.table(feed).data_files()) == files
     assert site.rejects("*").isEmpty()
+
+
+def test_no_row_is_read_again_just_to_be_counted(spark, site, either_join):
+    # Made up for the test, faults included.
+    rows = [(JUNE, "A", "1"), (JUNE, "A", "1"), (JUNE, "A", "x"), (JULY, None, None), (AUGUST, "A", "01")]
+    with counting_jobs(spark) as jobs:
+        reports = load_records(site, INSERTED, records(spark, [(*row, "1", "") for row in rows]), [JUNE, JULY, AUGUST])
+    assert [account(report)[1:] for report in reports] == [(3, 1, 1, 0, 1), (1, 1, 0, 0, 0), (1, 0, 0, 1, 0)]
+    assert bag(site.rejects("payload.post")) == bag([("1",), ("x",), (None,), ("1",)])
+    assert jobs == []
+
+
+def test_batches_without_any_valid_row_are_counted(spark, site):
+    rows = records(spark, [(JUNE, None, "1", None, None), (JULY, "A", None, None, None)])
+    assert list(map(account, load_records(site, UPSERTED, rows, [JUNE, JULY]))) == [("loaded", 1, 1, 0, 0, 0)] * 2
+
+
+@pytest.mark.parametrize("batches", [1, 2, 999, 1000, 5000])
+def test_counts_are_exact_however_many_batches_there_are(spark, batches):
+    """Half of the rows are of one batch, and every batch is spread over several tasks."""
+    rows = spark.range(60_000, numPartitions=7).selectExpr(
+        "id % 7 = 0 AS meets", f"string(IF(id < 30000, id % {batches}, 0)) AS process_date"
+    )
+    collected = rows.collect()
+    total, meeting = Counter(batch for _, batch in collected), Counter(batch for meets, batch in collected if meets)
+    counts = load._count_per_batch(rows, "meets", measure(rows, totals=load._totals("meets"))["totals"])
+    assert counts == {batch: (total[batch], meeting[batch]) for batch in total}
