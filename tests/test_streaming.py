@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
+from feedgate.sources.ledger import read_ledger
 from feedgate.streaming.daily_counts import DailyCounts
 from feedgate.streaming.increments import catch_up
 from feedgate.streaming.loads import merge_landing, merge_stream, split_stream, watch_landing
 from tests.site import CONTRACTS, INSERTED, RECORD_COLUMNS, UPSERTED, records
-from tests.support import bag
+from tests.support import bag, counting_jobs
 
 JUNE, JULY, AUGUST = "2020060100", "2020070100", "2020080100"
 
@@ -48,6 +49,22 @@ def test_the_highest_batch_key_wins_an_upsert_even_if_it_arrives_first(site, inb
     assert bag(site.table(UPSERTED).select("post", "note", "process_month")) == bag(expected)
 
 
+def test_an_increment_of_several_batches_is_not_read_again_for_the_ledger(spark, site, inbox):
+    writer = merge_stream(inbox.stream, CONTRACTS[UPSERTED], site.warehouse, inbox.position)
+    with counting_jobs(spark) as jobs:
+        inbox.send((JULY, "A", "1", None, "july"), (JULY, "A", "1", None, "july"), (AUGUST, None, None, None, None))
+        catch_up(writer)
+        inbox.send()
+        catch_up(writer)
+        inbox.send((JUNE, "A", "1", None, "june"), (AUGUST, "A", "2", None, None))
+        catch_up(writer)
+    counts = ["raw_rows", "invalid_rows", "repeated_rows", "replaced_rows", "inserted_rows"]
+    expected = [(JULY, 2, 0, 1, 0, 1), (AUGUST, 1, 1, 0, 0, 0), (JUNE, 1, 0, 0, 1, 0), (AUGUST, 1, 0, 0, 0, 1)]
+    assert bag(read_ledger(site.warehouse).select("process_date", *counts)) == bag(expected)
+    assert bag(site.table(UPSERTED).select("post", "note")) == bag([(1, "july"), (2, None)])
+    assert jobs == []
+
+
 def test_a_stream_takes_over_a_loaded_table_without_rewriting_it(site, inbox):
     site.deliver(UPSERTED, JUNE, "A,1,,loaded")
     site.deliver(UPSERTED, JULY, "A,2,,loaded")
